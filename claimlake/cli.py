@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import SparkSession
 
 from claimlake.plans.full_run import LEGACY_EXPORT, REGISTRY_EXPORT, STAGES, Inputs, rerun, stage_by_stage
-from claimlake.plans.returns import export_returns
+from claimlake.plans.returns import export_returns, generate_returns
 from claimlake.plans.stage import StageReport, send_back
 from claimlake.session import build_session
 from claimlake.sources.lake import Lake
@@ -36,12 +36,14 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     common.add_argument("--inbox", help="the folder that holds the lot folders (default: BASE/inbox)")
     common.add_argument("--registry", help=f"the registry's CSV file or folder (default: INBOX/{REGISTRY_EXPORT})")
     common.add_argument("--legacy", help=f"the old system's CSV file or folder (default: INBOX/{LEGACY_EXPORT})")
-    common.add_argument("--export-to", help="also lay the status documents out as files in this folder")
     common.add_argument("--master", help="the Spark master, if spark-submit doesn't name one")
 
     parser = argparse.ArgumentParser(prog="claimlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     parsers = {name: commands.add_parser(name, help=purpose, parents=[common]) for name, purpose in COMMANDS.items()}
+    for name in ("returns", "run"):
+        parsers[name].add_argument("--export-to", help="also lay the status documents out as files in this folder")
+    parsers["returns"].add_argument("--all-lots", action="store_true", help="also check lots that have not changed")
     parsers["send-back"].add_argument("file_ids", nargs="+", metavar="FILE_ID")
     return parser.parse_args(arguments)
 
@@ -53,11 +55,12 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> Iterator[Stage
         yield send_back(lake, spark.createDataFrame([(file_id,) for file_id in options.file_ids], "file_id string"))
     elif options.command == "rerun":
         yield rerun(lake, inputs)
+    elif options.command == "returns":
+        yield generate_returns(lake, options.all_lots)
     else:
-        for report in stage_by_stage(lake, inputs, STAGES if options.command == "run" else [options.command]):
-            yield report
-            if report.stage == "returns" and options.export_to:
-                yield export_returns(lake, options.export_to)
+        yield from stage_by_stage(lake, inputs, STAGES if options.command == "run" else [options.command])
+    if options.command in ("returns", "run") and options.export_to:
+        yield export_returns(lake, options.export_to)
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -10,8 +10,6 @@ from claimlake.functions.text import matches_wholly
 # Hours, minutes and seconds in this order, at least one of them; only seconds take a fraction.
 DURATION_PATTERN = r"PT(?=[0-9])(?:[0-9]+H)?(?:[0-9]+M)?(?:[0-9]+(?:\.[0-9]+)?S)?"
 
-_SECONDS_PER_PART = {"T([0-9]+)H": 3600, "[TH]([0-9]+)M": 60, "[THM]([0-9]+)[.S]": 1}
-
 
 def is_duration(text: Column) -> Column:
     """True if the text is a well-formed duration, however long; false for null."""
@@ -19,14 +17,23 @@ def is_duration(text: Column) -> Column:
 
 
 def whole_seconds(text: Column) -> Column:
-    """The duration in seconds, halves going up; null if it is malformed or exceeds 32 bits.
+    """The duration in seconds, halves going up; null if it is malformed or exceeds 32 bits."""
+    return F.when(is_duration(text), seconds_of_well_formed(text))
+
+
+def seconds_of_well_formed(text: Column) -> Column:
+    """:func:`whole_seconds` for text that is known to be a duration.
 
-    The first decimal alone decides about the half, so no floating-point error can tip it.
+    The numbers are cut out at their unit letters, which is much cheaper than matching them. The first
+    decimal alone decides about the half, so no floating-point error can tip it.
     """
-    seconds = text.rlike(r"\.[5-9]").cast("double")
-    for part, factor in _SECONDS_PER_PART.items():
-        seconds += F.concat(F.lit("0"), F.regexp_extract(text, part, 1)).cast("double") * factor
-    return F.when(is_duration(text), seconds.try_cast("int"))
+    seconds = (text.contains(".") & (F.substring_index(text, ".", -1) >= "5")).cast("double")
+    rest = F.substring_index(F.substring_index(text, ".", 1), "T", -1)
+    for unit, factor in (("H", 3600.0), ("M", 60.0), ("S", 1.0)):
+        amount = F.substring_index(rest, unit, 1).try_cast("bigint")
+        seconds += F.when(text.contains(unit), amount * factor).otherwise(0)
+        rest = F.substring_index(rest, unit, -1)
+    return seconds.try_cast("int")
 
 
 def floor_to_minute(seconds: Column) -> Column:

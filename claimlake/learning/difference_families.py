@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from claimlake.functions.dates import valid_date
 from claimlake.functions.durations import floor_to_minute
 from claimlake.functions.text import integer_value, upper_cut
+from claimlake.operators.families import KEY, LEGACY_TITLE_LENGTH
 from claimlake.operators.joins import lookup
-from claimlake.operators.parity import KEY, LEGACY_TITLE_LENGTH
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import Extract
 from claimlake.workspace import checkpoint, measured

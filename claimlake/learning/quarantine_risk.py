@@ -20,7 +20,9 @@ from claimlake.workspace import checkpoint, measured, work_folder
 
 def gate_losses(messages: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each message that has recordings, with how many it ``declared`` and how many were ``quarantined``."""
-    counts = recordings.groupBy("file_id").agg(F.count("*").alias("declared"), F.count(gate_reason()).alias("quarantined"))
+    counts = recordings.groupBy("file_id").agg(
+        F.count("*").alias("declared"), F.count(gate_reason()).alias("quarantined")
+    )
     return messages.select("file_id", "lot", "sender_id").join(counts, "file_id")
 
 
@@ -71,7 +73,8 @@ class RiskModel:
 def learn_quarantine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of each file in the last eight lots, learned from the lots before, beside what it really lost."""
     tables = Extract(spark, data_dir)
-    files, is_recent = checkpoint(gate_losses(tables["messages"], tables["recordings"])), in_recent_lots(tables["messages"])
+    files = checkpoint(gate_losses(tables["messages"], tables["recordings"]))
+    is_recent = in_recent_lots(tables["messages"])
     model = RiskModel(spark, work_folder(spark, "risk-model"))
     model.fit(files.where(~is_recent))
     return model.score(files.where(is_recent).drop("lot"))

@@ -26,7 +26,8 @@ def claims_of(gold: DataFrame, file_index: DataFrame) -> DataFrame:
 
 def current_claims(claims: DataFrame) -> DataFrame:
     """Each holder's latest claim per ISRC, with the times of its first and last claim."""
-    return _latest(claims.withColumns({"first_received_at": F.col("received_at"), "last_received_at": F.col("received_at")}))
+    time = F.col("received_at")
+    return _latest(claims.withColumns({"first_received_at": time, "last_received_at": time}))
 
 
 def merge_current_claims(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ WITHOUT_CONTRIBUTORS = tuple(name for name in RECORDING_PATHS if name != "contri
 
 
 def read_declarations(
-    files: DataFrame, fields: Collection[str] = tuple(RECORDING_PATHS), keep_payload: bool = False
+    files: DataFrame, fields: Collection[str] = tuple(RECORDING_PATHS), count_paths: bool = False
 ) -> DataFrame:
     """Read each ``payload`` into the header's columns and ``recordings``, or refuse it.
 
@@ -68,7 +68,7 @@ def read_declarations(
     )
     is_valid = F.col("detail").isNull()
     return (
-        shred(files, shapes, keep_payload)
+        shred(files, shapes, count_paths)
         .withColumn("detail", F.substring(objection, 1, MAX_DETAIL_LENGTH))
         .withColumns(
             {

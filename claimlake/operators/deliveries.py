@@ -13,6 +13,7 @@ from claimlake.vocabulary import RECEIVED
 
 # A delivery is an XML file that lies directly in a lot folder.
 DELIVERY_PATH = r"lote_[^/]*/[^/]*\.xml"
+ARCHIVE_PREFIX = "raw/"
 
 NEW = "NEW"
 REPEATED = "REPEATED"
@@ -38,7 +39,7 @@ def new_index_rows(deliveries: DataFrame, file_index: DataFrame) -> DataFrame:
     return (
         first_per_key(described, ["file_id"], PLACE)
         .join(file_index, "file_id", "left_anti")
-        .withColumn("raw_path", F.format_string("raw/%s/%s.xml", "lot", "file_id"))
+        .withColumn("raw_path", F.format_string(f"{ARCHIVE_PREFIX}%s/%s.xml", "lot", "file_id"))
         .withColumn("file_state", F.lit(RECEIVED))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.logic import any_of, named
 from claimlake.operators.gate import MAX_TITLE_LENGTH
 from claimlake.operators.joins import first_per_key, flag_matching, lookup
+from claimlake.operators.states import of_files
 from claimlake.vocabulary import FAILED, INSERTED, LOAD_OUTCOMES, LOADED, RECOVERED, RULED, SKIPPED
 from claimlake.workspace import checkpoint, measured, side_by_side
 
@@ -30,8 +31,7 @@ def refused_by_target() -> Column:
 def pending_offers(gold: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The gold rows of ``files``, with the file's name and whether the ledger has noted them already."""
     offers = gold.join(files.select("file_id", "file_name"), "file_id")
-    noted = ledger.join(files.select("file_id"), "file_id", "left_semi")
-    return flag_matching(offers, noted, LEDGER_KEY, "in_ledger")
+    return flag_matching(offers, of_files(ledger, files), LEDGER_KEY, "in_ledger")
 
 
 def plan_load(offers: DataFrame, target: DataFrame, held_back: Column | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def plan_load(offers: DataFrame, target: DataFrame, held_back: Column | None = N
     if their key is then in the target, and FAILED if not. Rows for which ``held_back`` is true are
     FAILED in any case, which leaves them for a later load.
     """
-    known = target.select(*TARGET_KEY, F.col("target_id").alias("prior_target_id"), F.col("file_id").alias("prior_file_id"))
+    known = target.select(*TARGET_KEY, *(F.col(name).alias(f"prior_{name}") for name in ("target_id", "file_id")))
     is_held_back = F.lit(False) if held_back is None else F.coalesce(held_back, F.lit(False))
     offers = _with_unused_ids(offers.join(known, TARGET_KEY, "left").withColumn("is_held_back", is_held_back), target)
 

@@ -14,26 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import lookup
+from claimlake.operators.sizing import group_limit, has_hot_group
 from claimlake.workspace import checkpoint, measured
 
-GROUP_LIMIT_SETTING = "spark.claimlake.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
-
 _ROW = "_row"
 _SLICE = "_slice"
 
 
-def group_limit(rows: DataFrame) -> int:
-    """The most rows of one group that are given to a single task."""
-    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """True if some key holds more rows than a single task should get."""
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > group_limit(rows)
-
-
 @dataclass(frozen=True)
 class Running:
     """Something that a row learns from the rows before it, or after it, in its group."""
@@ -151,8 +138,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
     A row with very many copies is first cut into runs, which are spread over the tasks.
     """
-    run_length = group_limit(rows)
-    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("bigint"), copies, F.lit(run_length))))
+    run_length, is_single = group_limit(rows), F.col(copies) == 1
+    runs = rows.where(~is_single).withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(run_length))))
     spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *runs.columns)
     last = F.least(F.col("_start") + (run_length - 1), F.col(copies))
-    return spread.withColumn("copy_no", F.explode(F.sequence("_start", last))).drop("_start", copies)
+    repeated = spread.withColumn("copy_no", F.explode(F.sequence("_start", last))).drop("_start")
+    return repeated.unionByName(rows.where(is_single).withColumn("copy_no", F.lit(1))).drop(copies)

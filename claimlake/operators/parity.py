@@ -1,73 +1,37 @@
 """Compare gold with the old system's output, cell by cell.
 
-Rows pair on message id and ISRC, and repeated keys pair each with each. The counts are found without
-forming those pairs: each side is reduced to how often each value occurs under a key, and the counts
-are multiplied. Pairs are formed only to list differences, and then only of rows that are distinct.
+Rows pair on message id and ISRC, and repeated keys pair each with each. For nearly all keys that is a
+plain join. The few crowded keys, whose pairs could outnumber all other rows, are set apart and counted
+without forming their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.durations import floor_to_minute
-from claimlake.functions.logic import first_that_applies, named, null, total
-from claimlake.functions.text import empty_as_null, integer_value, upper_cut
+from claimlake.functions.logic import first_that_applies, named, total
+from claimlake.functions.text import empty_as_null
+from claimlake.operators.families import COMPARED, FAMILIES, KEY, Family
 from claimlake.operators.gate import LABEL
-from claimlake.operators.joins import stack
+from claimlake.operators.joins import lookup, stack
+from claimlake.operators.pairing import ByFrequency, RowByRow
+from claimlake.operators.sizing import CrowdedKeys, group_limit
+from claimlake.workspace import checkpoint, side_by_side
 
-KEY = ["message_id", "isrc"]
-COMPARED = ["title", "duration_sec", "reference_date", "holder_id"]
 DIFFERENCE = [*KEY, "column_name", "new_value", "legacy_value"]
+TOTALS = ("common_rows", "only_new", "only_legacy", "cells", "equal_cells", "explained_cells", "unexplained_cells")
 
 EQUAL = "EQUAL"
 UNEXPLAINED = "UNEXPLAINED"
 ONLY_NEW = "ONLY_NEW"
 ONLY_LEGACY = "ONLY_LEGACY"
 
-# The old system keeps this many code points of a title.
-LEGACY_TITLE_LENGTH = 40
-
-
-@dataclass(frozen=True)
-class Family:
-    """A known habit of the old system in one column; a column has at most one.
-
-    It explains a differing cell if ``predict``, given the new text, yields what ``observe`` reads
-    from the legacy text. Being an equality, it can be counted by grouping. Nulls explain nothing.
-    """
-
-    code: str
-    column: str
-    description: str
-    predict: Callable[[Column], Column]
-    observe: Callable[[Column], Column] = lambda legacy: legacy
-
-
-FAMILIES = (
-    Family(
-        "TITLE_UPPER_CUT",
-        "title",
-        f"The old system writes titles in upper case and keeps their first {LEGACY_TITLE_LENGTH} characters.",
-        predict=lambda title: upper_cut(title, LEGACY_TITLE_LENGTH),
-    ),
-    Family(
-        "DURATION_IN_MINUTES",
-        "duration_sec",
-        "The old system drops the seconds beyond the last whole minute.",
-        predict=lambda seconds: floor_to_minute(seconds.cast("bigint")),
-        observe=integer_value,
-    ),
-    Family(
-        "LEGACY_PREFERS_CREATION",
-        "reference_date",
-        "Given both dates, the old system books the creation date, and gold the release date.",
-        predict=lambda _date: F.col("passed_over_date"),
-    ),
-)
+# A key with more rows than this, on both sides together, is not joined row by row.
+MAX_JOINED_ROWS = 64
 
 
 def legacy_side(legacy: DataFrame) -> DataFrame:
@@ -76,31 +40,39 @@ def legacy_side(legacy: DataFrame) -> DataFrame:
 
 
 def new_side(gold: DataFrame, silver: DataFrame) -> DataFrame:
-    """Gold as text. A row stands for ``weight`` rows: one per silver row with its file and label.
+    """Gold as text. A row stands for ``weight`` rows: one per source, a silver row with its file and label.
 
-    ``passed_over_date`` is that silver row's creation date if its release date is the one booked.
-    Where a file uses one label many times, the weights grow instead of the number of rows. The
-    windows see only the distinct rows under one label of one delivered file.
+    Usually a row is its own only source. ``passed_over_date`` is the source's creation date if its
+    release date is the one booked.
     """
-    both = stack(
-        gold.select(*LABEL, *KEY, *(F.col(column).cast("string") for column in COMPARED), F.lit(False).alias("is_source")),
-        silver.select(*LABEL, F.col("release_date").alias("reference_date"), "creation_date", F.lit(True).alias("is_source")),
-    )
-    distinct = both.groupBy(*both.columns).agg(F.count("*").alias("copies"))
+    texts = [F.col(column).cast("string") for column in COMPARED]
+    rows = gold.select(*LABEL, *KEY, *texts, "passed_over_date", F.lit(1).cast("bigint").alias("weight"))
+    if shared_labels := CrowdedKeys(silver, LABEL, limit=1):
+        rows = stack(shared_labels.drop(rows), _per_source(shared_labels.keep(rows), shared_labels.keep(silver)))
+    return checkpoint(rows.drop(*LABEL))
+
 
-    def context(date: Column, sources: Column) -> Column:
-        return F.struct(date.alias("passed_over_date"), sources.alias("sources"))
+def _per_source(rows: DataFrame, silver: DataFrame) -> DataFrame:
+    """Weigh rows whose label has several sources, giving one row per passed-over date and not per source.
 
-    same_label, same_date = Window.partitionBy(*LABEL), Window.partitionBy(*LABEL, "reference_date")
-    sources = F.sum(F.when(F.col("is_source"), F.col("copies")).otherwise(0))
-    dated = F.collect_list(F.when(F.col("is_source"), context(F.col("creation_date"), F.col("copies"))))
-    undated = context(null("string"), sources.over(same_label) - sources.over(same_date))
+    A row starts with all its sources under no date. Those whose release date it has booked are then
+    taken out again and counted under their creation date.
+    """
+    described = [*LABEL, *KEY, *COMPARED]
+    dates = [F.col("release_date").alias("reference_date"), F.col("creation_date").alias("passed_over_date")]
+    rows, sources = side_by_side(
+        rows.sparkSession,
+        lambda: checkpoint(rows.groupBy(*described).agg(F.count("*").alias("copies"))),
+        lambda: checkpoint(silver.groupBy(*LABEL, *dates).agg(F.count("*").alias("sources"))),
+    )
+    undated = lookup(rows, sources.groupBy(*LABEL).agg(F.sum("sources").alias("sources")), LABEL, "inner")
+    dated = lookup(rows, sources, [*LABEL, "reference_date"], "inner")
+    taken_out = dated.select(*described, "copies", (-F.col("sources")).alias("sources"))
     return (
-        distinct.withColumn("contexts", F.array_append(dated.over(same_date), undated))
-        .where(~F.col("is_source"))
-        .select(*KEY, *COMPARED, "copies", F.inline("contexts"))
-        .where(F.col("sources") > 0)
-        .select(*KEY, *COMPARED, "passed_over_date", (F.col("copies") * F.col("sources")).alias("weight"))
+        stack(undated, taken_out, dated)
+        .groupBy(*described, "passed_over_date")
+        .agg(F.sum(F.col("copies") * F.col("sources")).alias("weight"))
+        .where(F.col("weight") > 0)
     )
 
 
@@ -110,45 +82,24 @@ class Comparison:
     def __init__(self, new: DataFrame, legacy: DataFrame, families: Sequence[Family] = FAMILIES):
         self.new = new
         self.legacy = legacy
-        self.families = {family.column: family for family in families}
-        if len(self.families) < len(families) or not self.families.keys() <= set(COMPARED):
-            raise ValueError(f"each family needs a column of its own among {COMPARED}")
-
-    def tally(self) -> DataFrame:
-        """Per key, its pairs and partnerless rows, and its equal and explained cells in all and per column."""
-        probes = stack(self._new_probes(), self._legacy_probes())
-        per_value = probes.groupBy(*KEY, "probe", "text").agg(
-            total("new").alias("new"), total("unaltered").alias("unaltered"), total("legacy").alias("legacy")
-        )
+        self.families = families
 
-        def summed(probe: int, amount: Column) -> Column:
-            return total(F.when(F.col("probe") == probe, amount))
+    @cached_property
+    def _pairings(self) -> list[RowByRow]:
+        keys = stack(self.new.select(*KEY, "weight"), self.legacy.select(*KEY, F.lit(1).alias("weight")))
+        crowded = CrowdedKeys(keys, KEY, min(MAX_JOINED_ROWS, group_limit(keys)), weight="weight")
+        pairings = [RowByRow(crowded.drop(self.new), crowded.drop(self.legacy), self.families)]
+        if crowded:
+            pairings.append(ByFrequency(crowded.keep(self.new), crowded.keep(self.legacy), self.families))
+        return pairings
 
-        matches = F.col("new") * F.col("legacy")
-        counts = {"new_rows": summed(_value_probe(COMPARED[0]), F.col("new"))}
-        counts["legacy_rows"] = summed(_value_probe(COMPARED[0]), F.col("legacy"))
-        for column in COMPARED:
-            counts[f"equal_{column}"] = summed(_value_probe(column), matches)
-            # Where the habit leaves a value as it is, its matches are equal cells and not explained ones.
-            also_equal = summed(_value_probe(column), F.col("unaltered") * F.col("legacy"))
-            counts[f"explained_{column}"] = summed(_habit_probe(column), matches) - also_equal
-
-        new_rows, legacy_rows = F.col("new_rows"), F.col("legacy_rows")
-        cells = new_rows * legacy_rows * len(COMPARED)
+    def tally(self) -> DataFrame:
+        """Rows of counts under ``message_id`` and ``isrc`` that add up to the comparison's totals."""
+        cells = F.col("common_rows") * len(COMPARED)
         equal = sum(F.col(f"equal_{column}") for column in COMPARED)
-        explained = sum(F.col(f"explained_{column}") for column in COMPARED)
-        per_key = per_value.groupBy(*KEY).agg(*named(counts))
-        return per_key.withColumns(
-            {
-                "common_rows": new_rows * legacy_rows,
-                "only_new": F.when(legacy_rows == 0, new_rows).otherwise(0),
-                "only_legacy": F.when(new_rows == 0, legacy_rows).otherwise(0),
-                "cells": cells,
-                "equal_cells": equal,
-                "explained_cells": explained,
-                "unexplained_cells": cells - equal - explained,
-            }
-        )
+        explained = sum((F.col(family.code) for family in self.families), F.lit(0).cast("bigint"))
+        sums = {"equal_cells": equal, "explained_cells": explained, "unexplained_cells": cells - equal - explained}
+        return stack(*(pairing.tally() for pairing in self._pairings)).withColumns({"cells": cells, **sums})
 
     def family_ranking(self, tally: DataFrame) -> DataFrame:
         """Cells per column and verdict, with their share of the pairs; families are ranked and described."""
@@ -157,12 +108,12 @@ class Comparison:
             labels = {"column_name": F.lit(column), "verdict": F.lit(name)}
             return F.struct(*named({**labels, "cells": cells, "description": F.lit(description).cast("string")}))
 
-        pairs, verdicts = total("common_rows"), []
+        pairs = total("common_rows")
+        verdicts = [verdict(known.column, known.code, total(known.code), known.description) for known in self.families]
         for column in COMPARED:
-            equal, explained = total(f"equal_{column}"), total(f"explained_{column}")
+            equal = total(f"equal_{column}")
+            explained = sum(total(family.code) for family in self.families if family.column == column)
             verdicts += [verdict(column, EQUAL, equal), verdict(column, UNEXPLAINED, pairs - equal - explained)]
-            if family := self.families.get(column):
-                verdicts.append(verdict(column, family.code, explained, family.description))
         is_family = F.col("description").isNotNull()
         rank = F.row_number().over(Window.partitionBy(is_family).orderBy(F.desc("cells"), "verdict"))
         return (
@@ -181,22 +132,7 @@ class Comparison:
 
     def differing_cells(self) -> DataFrame:
         """The unequal cells with their ``family``, or null; a row stands for ``weight`` cells."""
-        new = self.new.groupBy(*KEY, *COMPARED, "passed_over_date").agg(F.sum("weight").alias("new_rows"))
-        legacy = self.legacy.groupBy(*KEY, *(F.col(column).alias(f"legacy_{column}") for column in COMPARED))
-
-        def cell(column: str) -> Column:
-            new_value, legacy_value = F.col(column), F.col(f"legacy_{column}")
-            family = self.families.get(column)
-            explains = {family.code: family.predict(new_value) == family.observe(legacy_value)} if family else {}
-            values = {"column_name": F.lit(column), "new_value": new_value, "legacy_value": legacy_value}
-            return F.struct(*named({**values, "family": first_that_applies(explains)}))
-
-        weight = (F.col("new_rows") * F.col("legacy_rows")).alias("weight")
-        return (
-            new.join(legacy.agg(F.count("*").alias("legacy_rows")), KEY)
-            .select(*KEY, F.inline(F.array(*map(cell, COMPARED))), weight)
-            .where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
-        )
+        return stack(*(pairing.differing_cells() for pairing in self._pairings))
 
     def one_sided(self) -> DataFrame:
         """The keys that only one ``side`` has, with their ``row_count``."""
@@ -216,30 +152,6 @@ class Comparison:
         cells = self.differing_cells().where(F.col("family").isNull()).select(*DIFFERENCE, "weight")
         return cells.union(self.one_sided().select(*KEY, F.lit("presence"), "side", F.lit(""), "row_count"))
 
-    def _new_probes(self) -> DataFrame:
-        """Per new row: each value as it is, and each value as the old system's habit would have it."""
-        probes = []
-        for column in COMPARED:
-            value, family = F.col(column), self.families.get(column)
-            is_unaltered = family.predict(value) == family.observe(value) if family else F.lit(False)
-            probes.append(_probe(_value_probe(column), value, is_unaltered))
-            if family:
-                probes.append(_probe(_habit_probe(column), family.predict(value)))
-        exploded = self.new.select(*KEY, F.inline(F.array(*probes)), F.col("weight").alias("new"))
-        return _usable(exploded).withColumn("unaltered", F.when(F.col("is_unaltered"), F.col("new")))
-
-    def _legacy_probes(self) -> DataFrame:
-        """Per legacy row: each value as it is, and each value as its column's family reads it."""
-        probes = [_probe(_value_probe(column), F.col(column)) for column in COMPARED]
-        probes += [_probe(_habit_probe(name), family.observe(F.col(name))) for name, family in self.families.items()]
-        return _usable(self.legacy.select(*KEY, F.inline(F.array(*probes)), F.lit(1).alias("legacy")))
-
-
-def verdict_totals() -> dict[str, Column]:
-    """Aggregates that add up a tally."""
-    counts = ("common_rows", "only_new", "only_legacy", "cells", "equal_cells", "explained_cells", "unexplained_cells")
-    return {name: total(name) for name in counts}
-
 
 def has_failures() -> Column:
     """True for a tally row, or a sum of them, with an unexplained cell or a row without a partner."""
@@ -248,22 +160,4 @@ def has_failures() -> Column:
 
 def summary(tally: DataFrame) -> DataFrame:
     """The whole comparison in one row; ``ok`` if every difference has an explanation."""
-    return tally.agg(*named(verdict_totals())).withColumn("ok", ~has_failures())
-
-
-def _value_probe(column: str) -> int:
-    return COMPARED.index(column)
-
-
-def _habit_probe(column: str) -> int:
-    return len(COMPARED) + COMPARED.index(column)
-
-
-def _probe(number: int, text: Column, is_unaltered: Column | None = None) -> Column:
-    flag = F.lit(False) if is_unaltered is None else is_unaltered
-    return F.struct(F.lit(number).alias("probe"), text.cast("string").alias("text"), flag.alias("is_unaltered"))
-
-
-def _usable(probes: DataFrame) -> DataFrame:
-    """Two null values are equal, but a habit that yields null explains nothing."""
-    return probes.where((F.col("probe") < len(COMPARED)) | F.col("text").isNotNull())
+    return tally.agg(*(total(name).alias(name) for name in TOTALS)).withColumn("ok", ~has_failures())

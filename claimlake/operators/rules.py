@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.codes import role_class
 from claimlake.functions.dates import reference_date
-from claimlake.functions.durations import whole_seconds
+from claimlake.functions.durations import seconds_of_well_formed
 from claimlake.functions.logic import first_that_applies
 from claimlake.operators.gate import IDENTITY, LABEL, gate_reason, passing
 from claimlake.operators.joins import flag_matching, lookup
@@ -44,14 +44,18 @@ def rejected(silver: DataFrame) -> DataFrame:
 
 
 def accepted(silver: DataFrame) -> DataFrame:
-    """The silver recordings that the rules accept, as gold rows that still lack their flags."""
+    """The silver recordings that the rules accept, as gold rows that still lack their flags.
+
+    ``passed_over_date`` keeps the creation date where the release date is booked just as it was written.
+    """
     return silver.where(rejection_reason().isNull()).select(
         *IDENTITY,
         "title",
-        whole_seconds(F.col("duration_iso")).alias("duration_sec"),
+        seconds_of_well_formed(F.col("duration_iso")).alias("duration_sec"),
         _reference_date().alias("reference_date"),
         "holder_id",
         "share_pct",
+        F.when(F.col("release_date") == _reference_date(), F.col("creation_date")).alias("passed_over_date"),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
-from claimlake.operators.parity import DIFFERENCE, KEY, Comparison, legacy_side, new_side, summary
+from claimlake.operators.families import KEY
+from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side, new_side, summary
 from claimlake.plans.stage import SHOWN_FINDINGS, StageReport
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint

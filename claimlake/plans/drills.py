@@ -48,4 +48,5 @@ def load_recover_lost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger_rows=lake.ledger.read(),
     )
     files = of_files(lake.file_index.read(), stopped.files)
-    return files.join(counts, "file_id", "left").select(*counts.columns, F.col("file_state").alias("final_state")).fillna(0)
+    final_state = F.col("file_state").alias("final_state")
+    return files.join(counts, "file_id", "left").select(*counts.columns, final_state).fillna(0)

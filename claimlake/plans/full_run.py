@@ -58,7 +58,9 @@ class Inputs:
     legacy: Callable[[], DataFrame]
 
     @classmethod
-    def from_inbox(cls, spark: SparkSession, inbox: str, registry: str | None = None, legacy: str | None = None) -> Inputs:
+    def from_inbox(
+        cls, spark: SparkSession, inbox: str, registry: str | None = None, legacy: str | None = None
+    ) -> Inputs:
         """Lot folders of XML files and the two CSV exports, which by default lie beside the lots."""
         return cls(
             partial(read_inbox, spark, inbox),

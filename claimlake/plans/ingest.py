@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import any_of
-from claimlake.operators.deliveries import PLACE, archive_around, deliveries_among, delivery_outcomes, new_index_rows
+from claimlake.operators.deliveries import ARCHIVE_PREFIX, PLACE, deliveries_among, delivery_outcomes, new_index_rows
+from claimlake.operators.sizing import broadcast_if_few
 from claimlake.plans.stage import StageReport
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint, measured
@@ -23,18 +24,23 @@ def ingest(lake: Lake, files: DataFrame) -> StageReport:
         checkpoint, new_index_rows(deliveries, lake.file_index.read()), files=F.count("*"), lots=F.collect_set("lot")
     )
     if new["files"]:
-        _archive(lake, files, new_rows, new["lots"])
+        _archive(lake, files, new_rows, new["lots"], new["files"])
         lake.file_index.append(new_rows)
     counts = {"new": new["files"], "repeated": delivered["files"] - new["files"]}
     return StageReport("ingest", counts, delivery_outcomes(deliveries, new_rows))
 
 
-def _archive(lake: Lake, files: DataFrame, new_rows: DataFrame, lots: list[str]) -> None:
+def _archive(lake: Lake, files: DataFrame, new_rows: DataFrame, lots: list[str], new_files: int) -> None:
     """Store the bytes of the new files, except where an interrupted run has stored them already."""
-    archived = archive_around(lake.raw_archive.covering(lots), new_rows)
-    wanted = new_rows.join(archived, "raw_path", "left_anti").select(*PLACE, "raw_path", F.col("file_id").alias("hashed_as"))
-    in_lots = files.where(any_of([F.col("file_path").startswith(f"{lot}/") for lot in lots]))
+
+    def under(column: str, prefix: str) -> Column:
+        return any_of([F.col(column).startswith(f"{prefix}{lot}/") for lot in lots])
+
+    archived = lake.raw_archive.covering(lots).where(under("raw_path", ARCHIVE_PREFIX))
+    missing = new_rows.join(archived, "raw_path", "left_anti")
+    wanted = broadcast_if_few(missing.select(*PLACE, "raw_path", F.col("file_id").alias("hashed_as")), new_files)
     payload = F.when(F.col("file_id") == F.col("hashed_as"), F.col("payload")).otherwise(
         F.raise_error(F.format_string("%s changed while it was being ingested", "file_path"))
     )
-    lake.raw_archive.append(deliveries_among(in_lots).join(wanted, PLACE).withColumn("payload", payload))
+    deliveries = deliveries_among(files.where(under("file_path", "")))
+    lake.raw_archive.append(deliveries.join(wanted, PLACE).withColumn("payload", payload))

@@ -20,7 +20,7 @@ from claimlake.operators.loading import (
     target_contributors,
     with_outcome,
 )
-from claimlake.operators.states import files_in
+from claimlake.operators.states import files_in, of_files
 from claimlake.plans.stage import Scope, StageReport
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import INSERTED, LOADED, RECOVERED, RULED
@@ -33,8 +33,8 @@ class LoadRun:
     def __init__(self, lake: Lake, held_back: Column | None = None):
         self.lake = lake
         self.scope = Scope.awaiting(lake, RULED)
-        files = files_in(self.scope.files, RULED)
-        offers = pending_offers(lake.gold_recordings.covering(self.scope.lots), files, lake.ledger.read())
+        lots = self.scope.lots
+        offers = pending_offers(lake.gold_recordings.covering(lots), self.scope.waiting, lake.ledger.read())
         self.outcomes, self.counts = measured(
             checkpoint,
             plan_load(offers, lake.target_recordings.read(), held_back),
@@ -43,7 +43,7 @@ class LoadRun:
         )
         self.files, completed = measured(
             checkpoint,
-            file_completion(files, self.outcomes, lake.silver_messages.covering(self.scope.lots)),
+            file_completion(files_in(self.scope.files, RULED), self.outcomes, lake.silver_messages.covering(lots)),
             files=F.count_if(F.col("new_state") == LOADED),
         )
         self.counts = {**completed, **self.counts}
@@ -79,7 +79,7 @@ class LoadRun:
             unfinished = self.outcomes.where(_was_left_unfinished()).select(*recording).distinct()
             owed = owed.union(drop_matching(unfinished, self.lake.target_contributors.read(), ["target_id"]))
         if self.counts["inserted"] or self.counts["resumed"]:
-            people = self.lake.gold_contributors.covering(self.scope.lots)
+            people = of_files(self.lake.gold_contributors.covering(self.scope.lots), self.scope.waiting)
             self.lake.target_contributors.append(target_contributors(owed, people))
 
 

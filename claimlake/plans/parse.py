@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
@@ -50,10 +50,11 @@ class ParseRun:
         """Replace the lots in the named tables."""
         is_good = F.col("reason").isNull()
         recordings = recording_rows(self.files, *_ORIGIN)
+        credited = self.files.withColumn("recordings", credited_recordings())
         rows = {
             "silver_messages": self.files.where(is_good),
             "silver_recordings": recordings.where(is_good),
-            "silver_contributors": contributor_rows(self.files.withColumn("recordings", credited_recordings()), *_ORIGIN),
+            "silver_contributors": contributor_rows(credited, *_ORIGIN),
             "file_quarantine": self.files.where(~is_good),
             "record_quarantine": recordings.where(~is_good),
         }

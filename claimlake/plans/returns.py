@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,47 @@ from claimlake.operators.returns import (
     status_documents,
     stored_statuses,
 )
+from claimlake.operators.sizing import broadcast_if_few
 from claimlake.plans.stage import StageReport
 from claimlake.sources.lake import Lake
 from claimlake.sources.outbox import export_documents
 from claimlake.workspace import checkpoint, measured
 
 
-def generate_returns(lake: Lake) -> StageReport:
-    """Answer the messages of all LOADED files from gold, the rejections and the record quarantine."""
-    messages = loaded_messages(lake.silver_messages.read(), lake.file_index.read())
-    statuses = stored_statuses(lake.gold_recordings.read(), lake.gold_rejections.read(), lake.record_quarantine.read())
-    return publish_returns(lake, messages, statuses)
+def generate_returns(lake: Lake, all_lots: bool = False) -> StageReport:
+    """Answer the messages of LOADED files from gold, the rejections and the record quarantine.
+
+    Whatever alters a lot's returns also alters its index rows. Unless ``all_lots`` is set, a lot is
+    therefore passed over if those rows have the digest that they had when it was last answered.
+    """
+    index = lake.file_index.read()
+    digest = F.bit_xor(F.xxhash64("file_id", "file_state", "updated_at")).alias("index_digest")
+    digests = index.groupBy("lot").agg(digest)
+    due = digests if all_lots else digests.join(lake.answered_lots.read(), digests.columns, "left_anti")
+    lots = [row.lot for row in due.collect()]
+
+    messages = loaded_messages(lake.silver_messages.read_lots(lots), index.where(F.col("lot").isin(lots)))
+    destinations = (lake.gold_recordings, lake.gold_rejections, lake.record_quarantine)
+    report = publish_returns(lake, messages, stored_statuses(*(table.read_lots(lots) for table in destinations)), lots)
+    if lots:
+        lake.answered_lots.replace(digests)
+    return report
 
 
-def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame) -> StageReport:
-    """Replace the return items, and add a revision to the outbox for each document that has changed.
+def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame, lots: Iterable[str] = ()) -> StageReport:
+    """Add a revision to the outbox for each document of ``messages`` that has changed.
 
-    A document and its manifest share a row, so they appear together and whole or not at all.
+    The return items are replaced for the messages' lots and any further ``lots``. A document and its
+    manifest share a row, so they appear together and whole or not at all.
     """
-    messages, counts = measured(checkpoint, messages, messages=F.count("*"))
-    lake.return_items.replace(items_of(messages, statuses))
-    documents = status_documents(messages, lake.return_items.read())
-    written = lake.outbox.append(changed_documents(documents, lake.outbox.read()))
-    return StageReport("returns", {**counts, "written": written}, latest_revisions(lake.outbox.read()))
+    messages, seen = measured(checkpoint, messages, messages=F.count("*"), lots=F.collect_set("lot"))
+    lots, written = {*lots, *seen["lots"]}, 0
+    if lots:
+        lake.return_items.replace_lots(items_of(broadcast_if_few(messages, seen["messages"]), statuses), lots)
+        documents = status_documents(messages, lake.return_items.read_lots(lots))
+        written = lake.outbox.append(changed_documents(documents, lake.outbox.read_lots(lots)))
+    counts = {"messages": seen["messages"], "written": written}
+    return StageReport("returns", counts, latest_revisions(lake.outbox.read()))
 
 
 def export_returns(lake: Lake, folder: str) -> StageReport:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimlake.operators.rules import accepted, credited, decision_counts, rejected, with_flags
-from claimlake.operators.states import files_in, of_files
+from claimlake.operators.states import of_files
 from claimlake.plans.stage import Scope, StageReport
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import PARSED, RULED
-from claimlake.workspace import side_by_side
+from claimlake.workspace import checkpoint, side_by_side
 
 
 def apply_rules(lake: Lake) -> StageReport:
@@ -18,19 +18,17 @@ def apply_rules(lake: Lake) -> StageReport:
     The report counts only the files that advance to RULED, not the rest of their lots.
     """
     scope = Scope.awaiting(lake, PARSED)
-    advancing = files_in(scope.files, PARSED)
     silver = lake.silver_recordings.read_lots(scope.lots)
     contributors = lake.silver_contributors.covering(scope.lots)
     registry = lake.registry_snapshot.read()
 
     gold = accepted(silver)
-    summary = decision_counts(of_files(silver, advancing), registry)
-    counts, *_ = side_by_side(
+    summary, *_ = side_by_side(
         lake.spark,
-        summary.collect,
+        lambda: checkpoint(decision_counts(of_files(silver, scope.waiting), registry)),
         lambda: lake.gold_recordings.replace_lots(with_flags(gold, registry), scope.lots),
         lambda: lake.gold_contributors.replace_lots(credited(gold, contributors), scope.lots),
         lambda: lake.gold_rejections.replace_lots(rejected(silver), scope.lots),
     )
-    scope.advance(advancing.withColumn("new_state", F.lit(RULED)))
-    return StageReport("rules", {row.metric: row.amount for row in sorted(counts)}, summary)
+    scope.advance(scope.waiting.withColumn("new_state", F.lit(RULED)))
+    return StageReport("rules", {row.metric: row.amount for row in sorted(summary.collect())}, summary)

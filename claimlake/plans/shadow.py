@@ -13,6 +13,8 @@ from claimlake.operators.gate import IDENTITY, LABEL, failing, passing
 from claimlake.operators.joins import lookup, stack
 from claimlake.operators.returns import MESSAGE, loaded_messages, with_status
 from claimlake.operators.rules import credited, loadable, with_flags
+from claimlake.operators.sizing import broadcast_if_few
+from claimlake.operators.states import files_in, of_files
 from claimlake.plans.audit import audit
 from claimlake.plans.compare import compare
 from claimlake.plans.full_run import Inputs, file_outcomes, rerun, run_stages
@@ -24,6 +26,7 @@ from claimlake.plans.rules import apply_rules
 from claimlake.plans.stage import merge_state_log
 from claimlake.sources.extract import Extract
 from claimlake.sources.lake import Lake
+from claimlake.vocabulary import RULED
 from claimlake.workspace import side_by_side, spread, work_folder
 
 
@@ -33,7 +36,11 @@ def scratch_lake(spark: SparkSession, **inherited: DataFrame) -> Lake:
 
 
 def shadow_lake(tables: Extract, **inherited: DataFrame) -> Lake:
-    """A scratch lake with its own copy of the extract's file index, in which states can move."""
+    """A scratch lake on top of the extract's file index. It stores only the lots in which states move."""
+    return scratch_lake(tables.spark, file_index=tables["file_index"], **inherited)
+
+
+def _lake_with_own_index(tables: Extract, **inherited: DataFrame) -> Lake:
     lake = scratch_lake(tables.spark, **inherited)
     lake.file_index.append(tables["file_index"])
     return lake
@@ -45,13 +52,15 @@ def lake_before_parse(tables: Extract) -> Lake:
 
 
 def lake_before_load(tables: Extract) -> Lake:
-    """A shadow lake with everything that the load stage reads; gold is derived from the recordings."""
-    gold = loadable(tables["recordings"])
+    """A shadow lake with everything that the load stage reads; the RULED files' gold is derived on the fly."""
+    ruled = files_in(tables["file_index"], RULED)
+    ruled = broadcast_if_few(ruled, ruled.count())
+    gold = loadable(of_files(tables["recordings"], ruled))
     return shadow_lake(
         tables,
         silver_messages=tables["messages"],
         gold_recordings=with_flags(gold, tables["registered_isrcs"]),
-        gold_contributors=credited(gold, tables["contributors"]),
+        gold_contributors=credited(gold, of_files(tables["contributors"], ruled)),
         ledger=tables["load_ledger"],
         target_recordings=tables["target_keys"],
     )
@@ -60,7 +69,7 @@ def lake_before_load(tables: Extract) -> Lake:
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index the delivered files, and tell for each whether it was NEW or REPEATED."""
     tables = Extract(spark, data_dir)
-    return ingest(shadow_lake(tables, raw_archive=tables["raw_archive"]), tables["delivered_files"]).rows
+    return ingest(_lake_with_own_index(tables, raw_archive=tables["raw_archive"]), tables["delivered_files"]).rows
 
 
 def parse_received_lots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +118,7 @@ def apply_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
             "duration_sec",
             "reference_date",
             "flags",
-            F.coalesce("credits", F.lit(0)).alias("credits"),
+            F.coalesce(F.when(F.col("reason").isNull(), F.col("credits")), F.lit(0)).alias("credits"),
             "new_state",
         )
     )
@@ -124,9 +133,8 @@ def load_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_file_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum a load up per RULED file, and write the control rows of the files that it completes."""
     tables = Extract(spark, data_dir)
-    lake = scratch_lake(
-        spark,
-        file_index=tables["file_index"],
+    lake = shadow_lake(
+        tables,
         silver_messages=tables["messages"],
         gold_recordings=loadable(tables["recordings"]),
         ledger=tables["load_ledger"],
@@ -157,7 +165,7 @@ def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged state changes into the file index, and return the index as it then stands."""
     tables = Extract(spark, data_dir)
-    index = merge_state_log(shadow_lake(tables), tables["state_changes"]).rows
+    index = merge_state_log(_lake_with_own_index(tables), tables["state_changes"]).rows
     return index.select("file_id", "lot", "file_state", "received_at", "updated_at", "merged")
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files, with_logged_changes, with_states
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import RECEIVED
@@ -34,22 +35,29 @@ class StageReport:
 
 @dataclass(frozen=True)
 class Scope:
-    """Some lots, with all their index rows as they stood when the work began."""
+    """The files that are ``waiting`` for some work, their ``lots``, and all ``files`` of those lots.
+
+    ``waiting`` is broadcast if it is small. Both read the index, so they are spent once it has advanced.
+    """
 
     lake: Lake
     lots: list[str]
     files: DataFrame
+    waiting: DataFrame
 
     @classmethod
     def awaiting(cls, lake: Lake, state: str) -> Scope:
-        """The lots that hold a file in ``state``."""
-        return cls.around(lake, files_in(lake.file_index.read(), state))
+        """The scope of the files that are in ``state``."""
+        return cls.around(lake, lambda index: files_in(index, state))
 
     @classmethod
-    def around(cls, lake: Lake, files: DataFrame) -> Scope:
-        """The lots of some index rows. Only their names are collected: one a week, at any volume."""
-        lots = sorted(row.lot for row in files.select("lot").distinct().collect())
-        return cls(lake, lots, checkpoint(lake.file_index.read_lots(lots)))
+    def around(cls, lake: Lake, choose: Callable[[DataFrame], DataFrame]) -> Scope:
+        """The scope of the chosen index rows. Only lots are collected: one a week, at any volume."""
+        index = lake.file_index.read()
+        files_per_lot = dict(choose(index).groupBy("lot").count().collect())
+        lots = sorted(files_per_lot)
+        files = index.where(F.col("lot").isin(lots))
+        return cls(lake, lots, files, broadcast_if_few(choose(files), sum(files_per_lot.values())))
 
     def advance(self, changes: DataFrame) -> None:
         """Store each file's ``new_state``. This is the last thing that a stage does."""
@@ -58,8 +66,8 @@ class Scope:
 
 def send_back(lake: Lake, file_ids: DataFrame) -> StageReport:
     """Set files back to RECEIVED, so that the next run rebuilds their lots; unknown ids are ignored."""
-    files, counts = measured(checkpoint, of_files(lake.file_index.read(), file_ids), files=F.count("*"))
-    scope = Scope.around(lake, files)
+    scope = Scope.around(lake, lambda index: of_files(index, file_ids))
+    files, counts = measured(checkpoint, of_files(scope.files, file_ids), files=F.count("*"))
     scope.advance(files.withColumn("new_state", F.lit(RECEIVED)))
     return StageReport("send-back", {**counts, "lots": len(scope.lots)}, files)
 

@@ -22,16 +22,15 @@ from claimlake.operators.joins import stack
 from claimlake.operators.states import files_in
 from claimlake.plans.parse import reading_counts
 from claimlake.sources.extract import Extract
-from claimlake.sources.xml import count_paths
 from claimlake.vocabulary import GATE_REASONS, RECEIVED, REFUSAL_REASONS
 from claimlake.workspace import spread
 
 
 def _read_inbox(
-    tables: Extract, columns: Collection[str], fields: Collection[str] = (), keep_payload: bool = False
+    tables: Extract, columns: Collection[str], fields: Collection[str] = (), count_paths: bool = False
 ) -> DataFrame:
     deliveries = deliveries_among(spread(tables["delivered_files"])).select(*columns, "payload")
-    return read_declarations(deliveries, fields, keep_payload)
+    return read_declarations(deliveries, fields, count_paths)
 
 
 def xml_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +64,10 @@ def xml_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element path in the valid deliveries, which reveals elements that the reading ignores."""
-    files = _read_inbox(Extract(spark, data_dir), ["lot"], keep_payload=True)
-    counted = count_paths(files.where(F.col("detail").isNull()).select("lot", "payload"))
+    files = _read_inbox(Extract(spark, data_dir), ["lot"], count_paths=True)
     return (
-        counted.select("lot", F.explode("path_counts").alias("element_path", "occurrences"))
+        files.where(F.col("detail").isNull())
+        .select("lot", F.explode("path_counts").alias("element_path", "occurrences"))
         .groupBy("element_path")
         .agg(
             F.sum("occurrences").alias("elements"),

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.codes import OTHER_ROLES, role_class
-from claimlake.functions.logic import named, total
+from claimlake.functions.logic import total
 from claimlake.operators.gate import LABEL, passing
-from claimlake.operators.joins import flag_matching, lookup, stack
+from claimlake.operators.joins import flag_matching, lookup
 from claimlake.operators.loading import LEDGER_KEY
 from claimlake.operators.rules import credited, decision_counts, loadable, refusal_reason, rejected, with_flags
+from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
 from claimlake.sources.extract import Extract
 from claimlake.vocabulary import GATE_REASONS, PARSED, REJECTION_REASONS
+from claimlake.workspace import checkpoint
 
 # The lists of a credit sheet, and the class of contributor that each names.
 CREDIT_LISTS = {"authors": "AUTHOR", "performers": "PERFORMER", "producers": "PRODUCER", "other_names": OTHER_ROLES}
@@ -22,7 +24,7 @@ CREDIT_LISTS = {"authors": "AUTHOR", "performers": "PERFORMER", "producers": "PR
 def gold_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable recordings, with seconds, booked date and a flag for ISRCs that are registered already."""
     tables = Extract(spark, data_dir)
-    return with_flags(loadable(tables["recordings"]), tables["registered_isrcs"])
+    return with_flags(loadable(tables["recordings"]), tables["registered_isrcs"]).drop("passed_over_date")
 
 
 def gold_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def gold_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recordings of the PARSED files are loadable, rejected and flagged."""
     tables = Extract(spark, data_dir)
-    waiting = of_files(tables["recordings"], files_in(tables["file_index"], PARSED))
+    files = files_in(tables["file_index"], PARSED)
+    waiting = of_files(tables["recordings"], broadcast_if_few(files, files.count()))
     return decision_counts(passing(waiting), tables["registered_isrcs"])
 
 
@@ -96,17 +99,23 @@ def credit_sheets(gold: DataFrame, contributors: DataFrame) -> DataFrame:
 
     Names are made distinct across tasks first, so a sheet's task holds no more than the sheet itself.
     """
-    recordings = gold.select(*LABEL, "isrc").distinct()
+    recordings = checkpoint(gold.select(*LABEL, "isrc").distinct())
     people = contributors.where(F.col("party_name") != "").select(
         *LABEL, "party_name", role_class(F.col("party_role")).alias("role_class")
     )
     names = lookup(recordings, people, LABEL, "inner").select("isrc", "party_name", "role_class").distinct()
-    files = gold.groupBy("isrc").agg(F.count_distinct("file_id").alias("files"))
-    lists = {
-        column: F.sort_array(F.collect_list(F.when(F.col("role_class") == name, F.col("party_name"))))
-        for column, name in CREDIT_LISTS.items()
-    }
-    sheets = stack(names, files).groupBy("isrc").agg(F.sum("files").alias("files"), *named(lists))
+    credits = names.groupBy("isrc").agg(F.collect_list(F.struct("role_class", "party_name")).alias("credits"))
+
+    def names_of(wanted: str) -> Column:
+        chosen = F.filter("credits", lambda credit: credit["role_class"] == wanted)
+        return F.coalesce(F.sort_array(chosen["party_name"]), F.array())
+
+    sheets = (
+        recordings.groupBy("isrc")
+        .agg(F.count_distinct("file_id").alias("files"))
+        .join(credits, "isrc", "left")
+        .select("isrc", "files", *(names_of(wanted).alias(column) for column, wanted in CREDIT_LISTS.items()))
+    )
     return sheets.withColumn("is_complete", (F.size("authors") > 0) & (F.size("performers") > 0))
 
 

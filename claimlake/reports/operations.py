@@ -63,7 +63,8 @@ def transition_times(steps: DataFrame) -> DataFrame:
     """
     histogram = steps.groupBy(*_STEP, "wait_sec").agg(F.count("*").alias("waits"))
     waits = F.col("waits")
-    ranked = OrderedGroups.of(histogram, _STEP, ["wait_sec"]).scan(shorter=total_before(waits), longer=total_after(waits))
+    by_wait = OrderedGroups.of(histogram, _STEP, ["wait_sec"])
+    ranked = by_wait.scan(shorter=total_before(waits), longer=total_after(waits))
 
     def percentile(percent: int) -> Column:
         up_to_here = F.col("shorter") + waits

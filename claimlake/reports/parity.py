@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import first_that_applies, total
+from claimlake.operators.families import KEY
 from claimlake.operators.gate import passing
 from claimlake.operators.joins import lookup, stack
 from claimlake.operators.ordered import OrderedGroups, repeat_rows, total_before
-from claimlake.operators.parity import DIFFERENCE, KEY, ONLY_LEGACY, Comparison, has_failures, legacy_side, new_side
+from claimlake.operators.parity import DIFFERENCE, ONLY_LEGACY, Comparison, has_failures, legacy_side, new_side
 from claimlake.operators.rules import accepted, refusal_reason
 from claimlake.sources.extract import Extract
 from claimlake.vocabulary import FINAL_STATES, REJECTION_REASONS, RULED

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.logic import null
 from claimlake.operators.loading import TARGET_KEY, pending_offers, plan_load, target_contributors, with_outcome
 from claimlake.operators.rules import credited, loadable
+from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
 from claimlake.sources.extract import Extract
 from claimlake.vocabulary import INSERTED, RULED
@@ -16,10 +17,13 @@ from claimlake.vocabulary import INSERTED, RULED
 def load_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributor rows that a load adds to the target, each under its new recording's id."""
     tables = Extract(spark, data_dir)
-    gold, files = loadable(tables["recordings"]), files_in(tables["file_index"], RULED)
+    files = files_in(tables["file_index"], RULED)
+    files = broadcast_if_few(files, files.count())
+    gold = loadable(of_files(tables["recordings"], files))
     target = tables["target_keys"].withColumn("file_id", null("string"))
     outcomes = plan_load(pending_offers(gold, files, tables["load_ledger"]), target)
-    return target_contributors(with_outcome(outcomes, INSERTED), credited(of_files(gold, files), tables["contributors"]))
+    people = credited(gold, of_files(tables["contributors"], files))
+    return target_contributors(with_outcome(outcomes, INSERTED), people)
 
 
 def lineage(target: DataFrame, ledger: DataFrame, file_index: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """CSV exports of other systems: UTF-8, a header, commas, quotes doubled, line breaks inside quotes.
 
 Because values may hold line breaks, one file is read by one task. Give a large export as a folder
-of many files.
+of many files. In a file whose rows end in CR LF, Spark reads that pair within a value as a line feed,
+just as an XML parser does.
 """
 
 from __future__ import annotations

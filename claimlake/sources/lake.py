@@ -45,6 +45,7 @@ class Lake:
         self.target_control = table(Table, "target_control", "target/control", schemas.TARGET_CONTROL)
         self.return_items = table(LotTable, "return_items", "returns/items", schemas.RETURN_ITEMS)
         self.outbox = table(LotTable, "outbox", "returns/outbox", schemas.OUTBOX)
+        self.answered_lots = table(Table, "answered_lots", "returns/answered_lots", schemas.ANSWERED_LOTS)
         if inherited:
             raise ValueError(f"the lake has no tables named {sorted(inherited)}")
 

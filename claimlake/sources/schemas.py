@@ -24,7 +24,7 @@ REFUSED_RECORDINGS = f"{_ORIGIN}, resource_ref string, isrc string, reason strin
 REGISTRY = "isrc string"
 GOLD_RECORDINGS = (
     f"{_ORIGIN}, resource_ref string, isrc string, title string, duration_sec int, "
-    "reference_date string, holder_id string, share_pct double, flags string"
+    "reference_date string, holder_id string, share_pct double, flags string, passed_over_date string"
 )
 GOLD_CONTRIBUTORS = f"{_ORIGIN}, isrc string, party_name string, role_class string"
 
@@ -38,6 +38,7 @@ TARGET_CONTROL = "file_id string, message_id string, loaded_at timestamp"
 LEDGER = "file_id string, message_id string, isrc string, target_id bigint, loaded_at timestamp"
 
 RETURN_ITEMS = f"{_ORIGIN}, resource_ref string, isrc string, status string, reason string"
+ANSWERED_LOTS = "lot string, index_digest bigint"
 SENT_RETURNS = "file_id string, lot string, message_id string, status_xml string, manifest string"
 OUTBOX = (
     f"{SENT_RETURNS}, file_name string, sha256 string, item_count bigint, accepted bigint, "

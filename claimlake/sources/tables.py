@@ -23,7 +23,7 @@ class Table:
     """A folder of Parquet files with a fixed schema. A table that was never written is empty.
 
     ``inherited`` rows are read in place as if they had been stored first. They let a stage run on
-    top of an extract without copying or touching it, and they can't be replaced.
+    top of an extract without copying or touching it. Replacing them hides them from this object.
     """
 
     partition_column: str | None = None
@@ -58,7 +58,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number."""
-        return self._write(rows, "overwrite")["rows"]
+        written = self._write(rows, "overwrite")
+        self._inherited = None
+        return written["rows"]
 
     def _with_inherited(self, stored: DataFrame) -> DataFrame:
         if self._inherited is None:
@@ -82,8 +84,6 @@ class Table:
         Rebalancing gathers small partitions into few files and spreads a huge one over many tasks.
         An overwrite swaps in only the partitions that get rows, after all of them were written.
         """
-        if mode == "overwrite" and self._inherited is not None:
-            raise ValueError(f"{self.path} has inherited rows, which cannot be replaced")
         by = [self.partition_column] if self.partition_column else []
 
         def save(frame: DataFrame) -> None:
@@ -136,6 +136,8 @@ class LotTable(Table):
         written = self._write(rows, "overwrite")
         for lot in sorted(outdated.difference(written["partitions"])):
             self._empty_lot(lot)
+        if self._inherited is not None:
+            self._inherited = None if lots is None else self._inherited.where(~F.col("lot").isin(*lots))
         return written["rows"]
 
     def _empty_lot(self, lot: str) -> None:

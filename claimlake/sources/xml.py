@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
@@ -19,12 +18,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType
 
 # The functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_SIZE = 1 << 20
+FILES_PER_BATCH = 256
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)["']""")
 _BUILT_IN_ENCODINGS = (b"utf-8", b"utf-16", b"iso-8859-1", b"us-ascii")
@@ -43,65 +43,61 @@ class Shape(NamedTuple):
         return ArrayType(fields)
 
 
-def shred(files: DataFrame, shapes: Mapping[str, Shape], keep_payload: bool = False) -> DataFrame:
-    """Add ``root_tag``, ``parse_error`` and, per shape, an array of its elements in document order.
+def shred(files: DataFrame, shapes: Mapping[str, Shape], count_paths: bool = False) -> DataFrame:
+    """Replace ``payload`` by ``root_tag``, ``parse_error`` and, per shape, its elements in document order.
 
     Elements are found at any depth. A value is the stripped text of the first element on its path,
-    null if absent or empty. A file that is not well-formed has an error and empty arrays, but keeps
-    its ``root_tag`` if the parser got that far.
+    null if absent or empty. A file that is not well-formed has an error and no elements, but keeps
+    its ``root_tag`` if the parser got that far. On request, ``path_counts`` maps each element path, as
+    written, to its number of occurrences.
     """
     result_type = StructType().add("root_tag", StringType()).add("parse_error", StringType())
+    result_type.add("path_counts", MapType(StringType(), LongType()))
     for name, shape in shapes.items():
         result_type.add(name, shape.data_type())
     readers = {shape.tag: _element_reader(shape) for shape in shapes.values()}
+    arrow_type = to_arrow_type(result_type)
 
     def read_document(payload: bytes) -> tuple:
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
-        found, error = {tag: [] for tag in readers}, None
+        found, paths, error = {tag: [] for tag in readers}, None, None
         try:
-            for subtree in _finished_subtrees(_decoded(payload), builder, document, readers):
+            source = _decoded(payload)
+            for subtree in _finished_subtrees(source, builder, document, readers):
                 for tag, read in readers.items():
                     found[tag].extend(map(read, subtree.iter(tag)))
+            paths = _path_counts(source) if count_paths else None
         except (ElementTree.ParseError, LookupError, ValueError) as problem:
             found, error = {tag: [] for tag in readers}, str(problem)
-        return (document[0].tag if len(document) else None, error, *found.values())
+        return (document[0].tag if len(document) else None, error, paths, *found.values())
 
-    shredded = _map_payloads(files, "_xml", result_type, read_document, keep_payload)
-    return shredded.select("*", "_xml.*").drop("_xml")
-
-
-def count_paths(files: DataFrame) -> DataFrame:
-    """Replace each well-formed ``payload`` by ``path_counts``: occurrences per element path as written."""
-
-    def count(payload: bytes) -> list[tuple[str, int]]:
-        counts, open_paths = Counter(), [""]
-
-        def enter(name: str, _attributes: Any) -> None:
-            open_paths.append(f"{open_paths[-1]}/{name}")
-            counts[open_paths[-1]] += 1
-
-        parser = expat.ParserCreate()
-        parser.StartElementHandler = enter
-        parser.EndElementHandler = lambda _name: open_paths.pop()
-        parser.Parse(_decoded(payload), True)
-        return list(counts.items())
-
-    return _map_payloads(files, "path_counts", MapType(StringType(), LongType()), count, keep_payload=False)
-
-
-def _map_payloads(
-    files: DataFrame, name: str, data_type: DataType, convert: Callable[[bytes], Any], keep_payload: bool
-) -> DataFrame:
-    kept = files if keep_payload else files.drop("payload")
-    kept_names, arrow_type = kept.columns, to_arrow_type(data_type)
-
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [convert(payload.as_py()) for payload in batch.column("payload")]
-            yield batch.select(kept_names).append_column(name, pa.array(values, arrow_type))
-
-    return files.mapInArrow(convert_batches, StructType([*kept.schema]).add(name, data_type))
+            for start in range(0, len(batch), FILES_PER_BATCH):
+                part = batch.slice(start, FILES_PER_BATCH)
+                documents = [read_document(payload.as_py()) for payload in part.column("payload")]
+                yield part.append_column("_xml", pa.array(documents, arrow_type)).drop_columns("payload")
+
+    schema = StructType([*files.drop("payload").schema]).add("_xml", result_type)
+    shredded = files.mapInArrow(read_batches, schema).select("*", "_xml.*").drop("_xml")
+    return shredded if count_paths else shredded.drop("path_counts")
+
+
+def _path_counts(source: bytes | str) -> dict[str, int]:
+    """A pass of its own, without namespaces, because a tree no longer knows the prefixes as written."""
+    counts, open_paths = {}, [""]
+
+    def enter(name: str, _attributes: Any) -> None:
+        path = f"{open_paths[-1]}/{name}"
+        counts[path] = counts.get(path, 0) + 1
+        open_paths.append(path)
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = enter
+    parser.EndElementHandler = lambda _name: open_paths.pop()
+    parser.Parse(source, True)
+    return counts
 
 
 def _decoded(payload: bytes) -> bytes | str:

@@ -11,7 +11,7 @@ from claimlake.operators.deliveries import PLACE, deliveries_among
 from claimlake.operators.joins import first_per_key
 from claimlake.operators.returns import with_status
 from claimlake.plans.ingest import ingest
-from claimlake.plans.shadow import scratch_lake
+from claimlake.plans.shadow import shadow_lake
 from claimlake.sources import schemas
 from claimlake.sources.extract import Extract
 from claimlake.sources.lake import Lake
@@ -40,7 +40,7 @@ class ContinuousIngest(StreamJob):
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index deliveries as they arrive, each content once, and return the added index rows."""
     tables = Extract(spark, data_dir)
-    job = ContinuousIngest(scratch_lake(spark, file_index=tables["file_index"]))
+    job = ContinuousIngest(shadow_lake(tables))
     return job.catch_up(tables.stream("delivered_files"))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import keep_matching
+from claimlake.functions.logic import total
+from claimlake.operators.families import KEY
+from claimlake.operators.joins import keep_matching, stack
 from claimlake.operators.loading import plan_load, refused_by_target, with_outcome
 from claimlake.operators.ordered import repeat_rows
-from claimlake.operators.parity import DIFFERENCE, KEY, Comparison, legacy_side
+from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side
 from claimlake.operators.rules import loadable, with_flags
 from claimlake.plans.shadow import scratch_lake
 from claimlake.reports.parity import comparison_of
@@ -58,17 +60,19 @@ class ShadowParity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, new: DataFrame):
         super().__init__(folder)
-        self.new = checkpoint(new)
+        self.new = new
         counts = ", ".join(f"{name} bigint" for name in TALLIED)
         self.tallies = BatchTable(spark, f"{folder}/tallies", f"message_id string, {counts}")
-        self.unexplained = BatchTable(spark, f"{folder}/unexplained", ", ".join(f"{name} string" for name in DIFFERENCE))
+        texts = ", ".join(f"{name} string" for name in DIFFERENCE)
+        self.unexplained = BatchTable(spark, f"{folder}/unexplained", texts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         legacy = legacy_side(batch)
         comparison = Comparison(checkpoint(keep_matching(self.new, legacy, KEY)), legacy)
+        tally = stack(comparison.tally(), legacy.select("message_id", F.lit(1).alias("legacy_rows")))
         side_by_side(
             batch.sparkSession,
-            lambda: self.tallies.write_batch(_per_message(comparison.tally()), batch_id),
+            lambda: self.tallies.write_batch(_per_message(tally), batch_id),
             lambda: self.unexplained.write_batch(repeat_rows(comparison.unexplained(), "weight"), batch_id),
         )
 
@@ -77,7 +81,7 @@ class ShadowParity(StreamJob):
 
 
 def _per_message(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("message_id").agg(*(F.sum(name).alias(name) for name in TALLIED))
+    return tallies.groupBy("message_id").agg(*(total(name).alias(name) for name in TALLIED))
 
 
 def stream_shadow_parity(spark: SparkSession, data_dir: str) -> DataFrame:
