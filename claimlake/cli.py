@@ -1,4 +1,4 @@
-"""Run the stages of a rights-declaration lake. The exit status is 1 if a stage isn't ok."""
+"""Run the stages and reports of a rights-declaration lake. The exit status is 1 if a stage isn't ok."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
-from claimlake.plans.full_run import LEGACY_EXPORT, REGISTRY_EXPORT, STAGES, Inputs, rerun, stage_by_stage
+from claimlake.catalog import jobs
+from claimlake.plans.full_run import STAGES, Inputs, rerun, stage_by_stage
 from claimlake.plans.returns import export_returns, generate_returns
 from claimlake.plans.stage import StageReport, send_back
 from claimlake.session import build_session
+from claimlake.sources.csv_exports import LEGACY_EXPORT, REGISTRY_EXPORT
+from claimlake.sources.extract import Extract
 from claimlake.sources.lake import Lake
 
 COMMANDS = {
@@ -31,26 +34,39 @@ COMMANDS = {
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The command and its options."""
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--base", required=True, help="the lake's folder, as a path or URI")
-    common.add_argument("--inbox", help="the folder that holds the lot folders (default: BASE/inbox)")
-    common.add_argument("--registry", help=f"the registry's CSV file or folder (default: INBOX/{REGISTRY_EXPORT})")
-    common.add_argument("--legacy", help=f"the old system's CSV file or folder (default: INBOX/{LEGACY_EXPORT})")
-    common.add_argument("--master", help="the Spark master, if spark-submit doesn't name one")
+    where = argparse.ArgumentParser(add_help=False)
+    where.add_argument("--base", required=True, help="the lake's folder, as a path or URI")
+    where.add_argument("--master", help="the Spark master, if spark-submit doesn't name one")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[where])
+    inputs.add_argument("--inbox", help="the folder that holds the lot folders (default: BASE/inbox)")
+    inputs.add_argument("--registry", help=f"the registry's CSV file or folder (default: INBOX/{REGISTRY_EXPORT})")
+    inputs.add_argument("--legacy", help=f"the old system's CSV file or folder (default: INBOX/{LEGACY_EXPORT})")
+    inputs.add_argument("--extract", help="take deliveries, registry and legacy rows from these Parquet tables")
 
     parser = argparse.ArgumentParser(prog="claimlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    parsers = {name: commands.add_parser(name, help=purpose, parents=[common]) for name, purpose in COMMANDS.items()}
+    parsers = {name: commands.add_parser(name, help=purpose, parents=[inputs]) for name, purpose in COMMANDS.items()}
     for name in ("returns", "run"):
         parsers[name].add_argument("--export-to", help="also lay the status documents out as files in this folder")
     parsers["returns"].add_argument("--all-lots", action="store_true", help="also check lots that have not changed")
     parsers["send-back"].add_argument("file_ids", nargs="+", metavar="FILE_ID")
+
+    report = commands.add_parser("report", help="run one report on a lake or an extract, changing neither")
+    names = report.add_subparsers(required=True, metavar="NAME")
+    for name, job in jobs().items():
+        one = names.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"), parents=[where])
+        one.add_argument("--output", help="a new folder for the whole result as Parquet (default: show its start)")
+        one.set_defaults(job=job)
     return parser.parse_args(arguments)
 
 
-def _reports(spark: SparkSession, options: argparse.Namespace) -> Iterator[StageReport]:
+def _stage_reports(spark: SparkSession, options: argparse.Namespace) -> Iterator[StageReport]:
     lake = Lake(spark, options.base)
-    inputs = Inputs.from_inbox(spark, options.inbox or f"{lake.base}/inbox", options.registry, options.legacy)
+    if options.extract:
+        inputs = Inputs.from_extract(Extract(spark, options.extract))
+    else:
+        inputs = Inputs.from_inbox(spark, options.inbox or lake.inbox, options.registry, options.legacy)
+
     if options.command == "send-back":
         yield send_back(lake, spark.createDataFrame([(file_id,) for file_id in options.file_ids], "file_id string"))
     elif options.command == "rerun":
@@ -64,9 +80,16 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> Iterator[Stage
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Carry out a command in a running session, print what each stage did, and return the exit status."""
+    """Carry out a command in a running session, print what it did, and return the exit status."""
+    if options.command == "report":
+        result = options.job(spark, options.base)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
+        return 0
     all_ok = True
-    for report in _reports(spark, options):
+    for report in _stage_reports(spark, options):
         print(report, *report.findings(), sep="\n    ")
         all_ok &= report.ok
     return 0 if all_ok else 1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.gate import passing
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.tables import LotTable
 from claimlake.workspace import work_folder
 
@@ -49,5 +49,5 @@ class DistinctSummaries:
 def approx_audit_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ISRCs and holders in silver, per lot and over all lots so far."""
     summaries = DistinctSummaries(spark, work_folder(spark, "distincts"))
-    summaries.refresh(passing(Extract(spark, data_dir)["recordings"]))
+    summaries.refresh(passing(open_extract(spark, data_dir)["recordings"]))
     return summaries.estimates()

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 
 # Sketches are merged in this many groups first, so that no task receives those of all others.
 MERGE_GROUPS = 256
@@ -40,7 +40,7 @@ def frequent_values(cells: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISRCs, holders and contributor names that make up at least 0.2% of their column."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     names = ("column_name", "key_value")
     codes = tables["recordings"].unpivot([], ["isrc", "holder_id"], *names)
     return frequent_values(codes.union(tables["contributors"].unpivot([], ["party_name"], *names)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.rules import loadable
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 
 QUANTILES = {"p05_sec": 0.05, "p50_sec": 0.5, "p95_sec": 0.95}
 
@@ -31,4 +31,4 @@ def duration_ranges(gold: DataFrame) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated 5th, 50th and 95th percentile of each holder's accepted durations."""
-    return duration_ranges(loadable(Extract(spark, data_dir)["recordings"]))
+    return duration_ranges(loadable(open_extract(spark, data_dir)["recordings"]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.codes import is_isrc
 from claimlake.operators.gate import passing
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.tables import Table
 from claimlake.workspace import work_folder
 
@@ -63,7 +63,7 @@ class RegistryScreen:
 
 def approx_registry_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver ISRC with its number of rows, and whether the registry's filter may know it."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     screen = RegistryScreen(spark, work_folder(spark, "screen"))
     screen.build(tables["registered_isrcs"])
     return screen.screen(passing(tables["recordings"]).groupBy("isrc").agg(F.count("*").alias("row_count")))

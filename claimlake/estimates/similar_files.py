@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimlake.operators.gate import passing
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordered import OrderedGroups, total_after
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.workspace import checkpoint
 
 
@@ -95,4 +95,4 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def approx_repeated_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of files with nearly the same silver ISRCs, such as re-exports that the content hash lets through."""
-    return similar_files(passing(Extract(spark, data_dir)["recordings"]))
+    return similar_files(passing(open_extract(spark, data_dir)["recordings"]))

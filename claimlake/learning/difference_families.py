@@ -18,7 +18,7 @@ from claimlake.functions.text import integer_value, upper_cut
 from claimlake.operators.families import KEY, LEGACY_TITLE_LENGTH
 from claimlake.operators.joins import lookup
 from claimlake.reports.parity import comparison_of
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.workspace import checkpoint, measured
 
 NO_PATTERN = "NO_PATTERN"
@@ -138,6 +138,6 @@ def proposed_families(
 
 def discover_difference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """New families proposed for the differences that the known ones leave unexplained."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     cells = comparison_of(tables).differing_cells().where(F.col("family").isNull())
     return proposed_families(cells, tables["recordings"])

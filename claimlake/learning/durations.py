@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.durations import whole_seconds
+from claimlake.functions.logic import pinned
 from claimlake.learning.holdout import in_recent_lots
 from claimlake.operators.joins import lookup
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.tables import Table
 from claimlake.workspace import checkpoint, side_by_side, work_folder
 
@@ -26,15 +27,17 @@ MIN_VERSION_ROWS = 20
 _STEPS = 1000
 
 
-def declared_seconds() -> Column:
-    """A recording's declared duration in seconds if it is plausible, else null."""
-    seconds = whole_seconds(F.col("duration_iso"))
-    return F.when(seconds.between(*PLAUSIBLE_SECONDS), seconds)
+def with_declared_seconds(recordings: DataFrame) -> DataFrame:
+    """Add ``declared_sec``: the declared duration in seconds if it is plausible, else null."""
+    seconds = F.col("declared_sec")
+    converted = recordings.withColumn("declared_sec", pinned(whole_seconds(F.col("duration_iso"))))
+    return converted.withColumn("declared_sec", F.when(seconds.between(*PLAUSIBLE_SECONDS), seconds))
 
 
 def _version() -> Column:
     """The first word inside the title's last bracket, in lower case; empty if there is none."""
-    return F.lower(F.regexp_extract(F.coalesce("title", F.lit("")), r"\((\p{L}++)[^(]*+\z", 1))
+    word = F.regexp_extract(F.substring_index("title", "(", -1), r"\A\p{L}+", 0)
+    return F.when(F.col("title").contains("("), F.lower(word)).otherwise("")
 
 
 class DurationModel:
@@ -84,8 +87,9 @@ class DurationModel:
 
 def learn_duration_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for each recording of the last eight lots, and for each earlier one without a duration."""
-    recordings = Extract(spark, data_dir)["recordings"].withColumn("declared_sec", declared_seconds())
-    is_training = F.col("declared_sec").isNotNull() & ~in_recent_lots(recordings)
+    declared = open_extract(spark, data_dir)["recordings"]
+    recordings = with_declared_seconds(declared)
+    is_training = F.col("declared_sec").isNotNull() & ~in_recent_lots(declared)
     model = DurationModel(spark, work_folder(spark, "duration-model"))
     model.fit(recordings.where(is_training))
     estimated = model.estimate(recordings.where(~is_training))

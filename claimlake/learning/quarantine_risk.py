@@ -13,7 +13,7 @@ from claimlake.functions.logic import total
 from claimlake.learning.holdout import in_recent_lots
 from claimlake.operators.gate import gate_reason
 from claimlake.operators.joins import stack
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.tables import Table
 from claimlake.workspace import checkpoint, measured, work_folder
 
@@ -72,7 +72,7 @@ class RiskModel:
 
 def learn_quarantine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of each file in the last eight lots, learned from the lots before, beside what it really lost."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     files = checkpoint(gate_losses(tables["messages"], tables["recordings"]))
     is_recent = in_recent_lots(tables["messages"])
     model = RiskModel(spark, work_folder(spark, "risk-model"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.gate import gate_reason
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import DURATION_INVALID, ISRC_INVALID, NO_HOLDER, TITLE_MISSING, TITLE_TOO_LONG
 from claimlake.workspace import checkpoint
 
@@ -84,5 +84,5 @@ def _segment_means(senders: DataFrame, centres: list[Point]) -> list[Point]:
 
 def learn_sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's fault rates, and which of five segments of like senders it belongs to."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return with_segments(fault_rates(tables["messages"], tables["recordings"]))

@@ -47,7 +47,7 @@ def passing(recordings: DataFrame) -> DataFrame:
 
 def failing(recordings: DataFrame) -> DataFrame:
     """The recordings that fail, with their ``reason``: the record quarantine."""
-    return recordings.select(*IDENTITY, gate_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return with_gate_reason(recordings).where(F.col("reason").isNotNull())
 
 
 def contributors_of(contributors: DataFrame, silver: DataFrame) -> DataFrame:

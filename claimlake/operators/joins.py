@@ -1,8 +1,8 @@
 """Joins and picks that stay balanced when one key holds a large part of the rows.
 
-The side that is looked up is reduced to one row per key, which happens before its shuffle. The rows
-of a hot key on the other side are then divided among tasks by Spark's adaptive skew join. In all of
-these joins a null key equals a null key.
+Where only the presence of a key matters, the side that is looked up is reduced to one row per key
+before its shuffle. The rows of a hot key on the other side are then divided among tasks by Spark's
+adaptive skew join. In all of these joins a null key equals a null key.
 """
 
 from __future__ import annotations

@@ -110,12 +110,6 @@ def status_documents(messages: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def latest_revisions(outbox: DataFrame) -> DataFrame:
-    """Each file's current document: the revision that no other one follows."""
-    superseded = outbox.where(F.col("revision") > 1).select("file_id", (F.col("revision") - 1).alias("revision"))
-    return outbox.join(superseded, ["file_id", "revision"], "left_anti")
-
-
 def changed_documents(documents: DataFrame, outbox: DataFrame) -> DataFrame:
     """The documents that the outbox lacks or holds with another text or manifest, with their ``revision``.
 

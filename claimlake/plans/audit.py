@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.audit import audit_metrics
 from claimlake.plans.stage import StageReport
-from claimlake.sources.extract import escape_glob
+from claimlake.sources.folders import escape_glob
 from claimlake.sources.lake import Lake
 
 

@@ -11,14 +11,14 @@ from claimlake.plans.full_run import row_counts
 from claimlake.plans.load import LoadRun, load
 from claimlake.plans.parse import ParseRun, parse
 from claimlake.plans.shadow import lake_before_load, lake_before_parse
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import INSERTED, RECEIVED, RECOVERED
 from claimlake.workspace import checkpoint
 
 
 def parse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the parse stage after two of its five tables, restart it, and count each lot's stored rows."""
-    lake = lake_before_parse(Extract(spark, data_dir))
+    lake = lake_before_parse(open_extract(spark, data_dir))
     ParseRun(lake).write("silver_messages", "silver_recordings")
     waiting_at_stop = checkpoint(files_in(lake.file_index.read(), RECEIVED).select("lot"))
     parse(lake)
@@ -36,7 +36,7 @@ def parse_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_recover_lost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between the target and the ledger, run it again, and show per file how the ledger healed."""
-    lake = lake_before_load(Extract(spark, data_dir))
+    lake = lake_before_load(open_extract(spark, data_dir))
     stopped = LoadRun(lake)
     stopped.commit_target()
     second = load(lake).rows

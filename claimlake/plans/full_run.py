@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import named
 from claimlake.operators.joins import stack
-from claimlake.operators.returns import latest_revisions
 from claimlake.plans.audit import audit
 from claimlake.plans.compare import compare
 from claimlake.plans.ingest import ingest
@@ -22,15 +21,12 @@ from claimlake.plans.registry import refresh_registry
 from claimlake.plans.returns import generate_returns
 from claimlake.plans.rules import apply_rules
 from claimlake.plans.stage import StageReport
-from claimlake.sources.csv_exports import read_legacy_export, read_registry_export
+from claimlake.sources.csv_exports import LEGACY_EXPORT, REGISTRY_EXPORT, read_legacy_export, read_registry_export
 from claimlake.sources.extract import Extract
 from claimlake.sources.inbox import read_inbox
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint
 
-REGISTRY_EXPORT = "registry.csv"
-LEGACY_EXPORT = "legacy.csv"
-
 # The tables whose sizes show whether a run added anything; the returns are counted besides.
 COUNTED_TABLES = (
     "file_index",
@@ -139,7 +135,7 @@ def file_outcomes(lake: Lake) -> DataFrame:
         accepted=lake.gold_recordings.read(),
         inserted=lake.target_recordings.read(),
     )
-    returns = latest_revisions(lake.outbox.read()).select("file_id", F.col("sha256").alias("return_sha256"))
+    returns = lake.current_returns().select("file_id", F.col("sha256").alias("return_sha256"))
     return (
         lake.file_index.read()
         .select("file_id", "lot", "file_name", F.col("file_state").alias("final_state"))

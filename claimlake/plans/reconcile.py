@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.joins import stack
 from claimlake.operators.reconciliation import Layers, all_gaps, without_destination
-from claimlake.operators.returns import latest_revisions
 from claimlake.plans.stage import SHOWN_FINDINGS, StageReport
-from claimlake.sources.extract import escape_glob
+from claimlake.sources.folders import escape_glob
 from claimlake.sources.lake import Lake
 from claimlake.workspace import measured
 
@@ -28,7 +27,7 @@ def stored_layers(lake: Lake) -> Layers:
         gold=gold,
         ledger=lake.ledger.read(),
         target=lake.target_recordings.read(),
-        returns=latest_revisions(lake.outbox.read()),
+        returns=lake.current_returns(),
     )
 
 

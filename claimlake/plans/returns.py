@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from claimlake.operators.returns import (
     changed_documents,
     items_of,
-    latest_revisions,
     loaded_messages,
     status_documents,
     stored_statuses,
@@ -55,10 +54,10 @@ def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame, lots:
         documents = status_documents(messages, lake.return_items.read_lots(lots))
         written = lake.outbox.append(changed_documents(documents, lake.outbox.read_lots(lots)))
     counts = {"messages": seen["messages"], "written": written}
-    return StageReport("returns", counts, latest_revisions(lake.outbox.read()))
+    return StageReport("returns", counts, lake.current_returns())
 
 
 def export_returns(lake: Lake, folder: str) -> StageReport:
     """Lay the current documents and manifests out as files for the partners, in one folder per lot."""
-    documents = latest_revisions(lake.outbox.read())
+    documents = lake.current_returns()
     return StageReport("export", {"written": export_documents(documents, folder)}, documents)

@@ -24,7 +24,7 @@ from claimlake.plans.parse import parse
 from claimlake.plans.returns import publish_returns
 from claimlake.plans.rules import apply_rules
 from claimlake.plans.stage import merge_state_log
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import Extract, open_extract
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import RULED
 from claimlake.workspace import side_by_side, spread, work_folder
@@ -68,35 +68,35 @@ def lake_before_load(tables: Extract) -> Lake:
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index the delivered files, and tell for each whether it was NEW or REPEATED."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return ingest(_lake_with_own_index(tables, raw_archive=tables["raw_archive"]), tables["delivered_files"]).rows
 
 
 def parse_received_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and quarantine for lots with a RECEIVED file, and tell what each of their files gave."""
-    return parse(lake_before_parse(Extract(spark, data_dir))).rows
+    return parse(lake_before_parse(open_extract(spark, data_dir))).rows
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the declared recordings into silver and the record quarantine; silver rows have no reason."""
-    recordings, lake = Extract(spark, data_dir)["recordings"], scratch_lake(spark)
+    recordings, lake = open_extract(spark, data_dir)["recordings"], scratch_lake(spark)
     side_by_side(
         spark,
         lambda: lake.silver_recordings.append(passing(recordings)),
         lambda: lake.record_quarantine.append(failing(recordings)),
     )
-    return stack(lake.record_quarantine.read(), lake.silver_recordings.read().select(*IDENTITY))
+    return stack(lake.record_quarantine.read(), lake.silver_recordings.read()).select(*IDENTITY, "reason")
 
 
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure silver and the record quarantine, and file the report."""
-    recordings = Extract(spark, data_dir)["recordings"]
+    recordings = open_extract(spark, data_dir)["recordings"]
     return audit(scratch_lake(spark, silver_recordings=passing(recordings), record_quarantine=failing(recordings))).rows
 
 
 def apply_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold for lots with a PARSED file, and give the decision on each of their silver recordings."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     contributors = tables["contributors"]
     lake = shadow_lake(
         tables,
@@ -126,13 +126,13 @@ def apply_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the gold recordings of RULED files into the target, and give each row's outcome and id."""
-    outcomes = load(lake_before_load(Extract(spark, data_dir))).rows
+    outcomes = load(lake_before_load(open_extract(spark, data_dir))).rows
     return outcomes.select("file_id", "message_id", "resource_ref", "isrc", "outcome", "prior_target_id", "target_id")
 
 
 def load_file_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum a load up per RULED file, and write the control rows of the files that it completes."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     lake = shadow_lake(
         tables,
         silver_messages=tables["messages"],
@@ -147,7 +147,7 @@ def load_file_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_status_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the status document and manifest of every loaded message, and return the documents."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     messages = loaded_messages(tables["messages"], tables["file_index"])
     statuses = with_status(tables["recordings"], tables["registered_isrcs"])
     documents = publish_returns(scratch_lake(spark), messages, statuses).rows
@@ -156,7 +156,7 @@ def generate_status_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare gold with the old system's output cell by cell, and give the verdict in one row."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     recordings = tables["recordings"]
     lake = scratch_lake(spark, silver_recordings=passing(recordings), gold_recordings=loadable(recordings))
     return compare(lake, tables["legacy_recordings"]).rows
@@ -164,7 +164,7 @@ def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged state changes into the file index, and return the index as it then stands."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     index = merge_state_log(_lake_with_own_index(tables), tables["state_changes"]).rows
     return index.select("file_id", "lot", "file_state", "received_at", "updated_at", "merged")
 
@@ -172,13 +172,13 @@ def merge_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through all nine stages of an empty lake, and tell what became of each."""
     lake = scratch_lake(spark)
-    run_stages(lake, Inputs.from_extract(Extract(spark, data_dir)))
+    run_stages(lake, Inputs.from_extract(open_extract(spark, data_dir)))
     return file_outcomes(lake)
 
 
 def rerun_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages twice on the same input and give each layer's totals; fail if the second run adds any."""
-    lake, inputs = scratch_lake(spark), Inputs.from_extract(Extract(spark, data_dir))
+    lake, inputs = scratch_lake(spark), Inputs.from_extract(open_extract(spark, data_dir))
     run_stages(lake, inputs)
     report = rerun(lake, inputs)
     if not report.ok:

@@ -21,7 +21,7 @@ from claimlake.operators.deliveries import PLACE, deliveries_among
 from claimlake.operators.joins import stack
 from claimlake.operators.states import files_in
 from claimlake.plans.parse import reading_counts
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import Extract, open_extract
 from claimlake.vocabulary import GATE_REASONS, RECEIVED, REFUSAL_REASONS
 from claimlake.workspace import spread
 
@@ -35,20 +35,20 @@ def _read_inbox(
 
 def xml_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that are of another message type or are no valid declarations, with the reason."""
-    files = _read_inbox(Extract(spark, data_dir), ["file_path", "file_id"])
+    files = _read_inbox(open_extract(spark, data_dir), ["file_path", "file_id"])
     return files.where(F.col("detail").isNotNull()).select("file_path", "file_id", "reason", "root_tag", "detail")
 
 
 def xml_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of every valid delivery, and its number of recordings."""
-    files = _read_inbox(Extract(spark, data_dir), ["file_path", "file_id"])
+    files = _read_inbox(open_extract(spark, data_dir), ["file_path", "file_id"])
     recording_count = F.size("recordings").cast("bigint").alias("recording_count")
     return files.where(F.col("detail").isNull()).select("file_path", "file_id", *HEADER_PATHS, recording_count)
 
 
 def xml_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording of every valid delivery as declared, numbered in document order."""
-    files = _read_inbox(Extract(spark, data_dir), ["file_path"], WITHOUT_CONTRIBUTORS)
+    files = _read_inbox(open_extract(spark, data_dir), ["file_path"], WITHOUT_CONTRIBUTORS)
     rows = recording_rows(files, "file_path", "message_id")
     place = ["file_path", "recording_no"]
     return rows.select(*place, *rows.drop(*place).columns)
@@ -56,7 +56,7 @@ def xml_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contributor that a valid delivery credits, numbered within its recording."""
-    files = _read_inbox(Extract(spark, data_dir), ["file_path"], ["resource_ref", "contributors"])
+    files = _read_inbox(open_extract(spark, data_dir), ["file_path"], ["resource_ref", "contributors"])
     return contributor_rows(files, "file_path", "message_id").select(
         "file_path", "recording_no", "contributor_no", "message_id", "resource_ref", "party_name", "party_role"
     )
@@ -64,7 +64,7 @@ def xml_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element path in the valid deliveries, which reveals elements that the reading ignores."""
-    files = _read_inbox(Extract(spark, data_dir), ["lot"], count_paths=True)
+    files = _read_inbox(open_extract(spark, data_dir), ["lot"], count_paths=True)
     return (
         files.where(F.col("detail").isNull())
         .select("lot", F.explode("path_counts").alias("element_path", "occurrences"))
@@ -81,7 +81,7 @@ def xml_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reading makes of the RECEIVED files: how much passes, and how much is refused for each reason."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     received = files_in(tables["file_index"], RECEIVED)
     files = gate_declarations(read_archived(received, spread(tables["raw_archive"]), WITHOUT_CONTRIBUTORS))
     counts, metric = reading_counts(), F.col("metric")
@@ -127,5 +127,5 @@ def resends(files: DataFrame, file_index: DataFrame) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contents that partners sent more than once."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return resends(tables["delivered_files"], tables["file_index"])

@@ -13,7 +13,7 @@ from claimlake.operators.loading import LEDGER_KEY
 from claimlake.operators.rules import credited, decision_counts, loadable, refusal_reason, rejected, with_flags
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import GATE_REASONS, PARSED, REJECTION_REASONS
 from claimlake.workspace import checkpoint
 
@@ -23,24 +23,24 @@ CREDIT_LISTS = {"authors": "AUTHOR", "performers": "PERFORMER", "producers": "PR
 
 def gold_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable recordings, with seconds, booked date and a flag for ISRCs that are registered already."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return with_flags(loadable(tables["recordings"]), tables["registered_isrcs"]).drop("passed_over_date")
 
 
 def gold_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver recordings that the business rules reject, with the reason."""
-    return rejected(passing(Extract(spark, data_dir)["recordings"]))
+    return rejected(passing(open_extract(spark, data_dir)["recordings"]))
 
 
 def gold_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributors of the loadable recordings, with their roles mapped to classes."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return credited(loadable(tables["recordings"]), tables["contributors"])
 
 
 def gold_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recordings of the PARSED files are loadable, rejected and flagged."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     files = files_in(tables["file_index"], PARSED)
     waiting = of_files(tables["recordings"], broadcast_if_few(files, files.count()))
     return decision_counts(passing(waiting), tables["registered_isrcs"])
@@ -68,7 +68,7 @@ def funnel(recordings: DataFrame, registry: DataFrame, ledger: DataFrame) -> Dat
 
 def lot_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's recordings on their way from declaration through gate and rules to the ledger."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return funnel(tables["recordings"], tables["registered_isrcs"], tables["load_ledger"])
 
 
@@ -121,5 +121,5 @@ def credit_sheets(gold: DataFrame, contributors: DataFrame) -> DataFrame:
 
 def recording_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit sheet of each accepted ISRC; it is complete if it names an author and a performer."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return credit_sheets(loadable(tables["recordings"]), tables["contributors"])

@@ -10,7 +10,7 @@ from claimlake.operators.reconciliation import Layers, all_gaps, archive_problem
 from claimlake.operators.returns import loaded_messages
 from claimlake.operators.rules import loadable
 from claimlake.operators.states import files_in
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import LOADED, RULED
 
 
@@ -19,7 +19,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An extract stores no gold, so a file counts as answered in gold once it is RULED or LOADED.
     """
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     index, recordings = tables["file_index"], tables["recordings"]
     in_gold = files_in(index, RULED, LOADED).select("file_id", "file_state")
     is_unanswered = F.col("resource_ref").isNull() | F.col("file_state").isNull()
@@ -39,19 +39,19 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived files that are lost, were changed after receipt, or never reached the index."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return archive_problems(tables["file_index"], tables["raw_archive"])
 
 
 def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on which gold, ledger and target disagree, so that they can be repaired."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     gold = loadable(tables["recordings"])
     return ledger_problems(gold, tables["file_index"], tables["load_ledger"], tables["target_keys"])
 
 
 def return_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded messages that lack an unaltered status document with one item per recording."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     messages = loaded_messages(tables["messages"], tables["file_index"])
     return return_problems(messages, tables["recordings"], tables["sent_returns"])

@@ -9,7 +9,7 @@ from claimlake.functions.dates import epoch_day, seconds_between
 from claimlake.functions.logic import any_of, first_that_applies
 from claimlake.operators.joins import first_per_key
 from claimlake.operators.ordered import OrderedGroups, previous, total_after, total_before
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import FINAL_STATES, LOADED, PARSED, QUARANTINED, RECEIVED, RULED
 
 # Per stage, the state from which it takes files and the state in which it leaves them.
@@ -18,6 +18,12 @@ STAGE_STEPS = {"PARSE": (RECEIVED, PARSED), "RULES": (PARSED, RULED), "LOAD": (R
 _STEP = ["from_state", "to_state"]
 
 
+def file_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files, and how many lots, are in each state. After a clean run only final states remain."""
+    states = open_extract(spark, data_dir)["file_index"].groupBy("file_state")
+    return states.agg(F.count("*").alias("files"), F.count_distinct("lot").alias("lots"))
+
+
 def work_queue(file_index: DataFrame) -> DataFrame:
     """Files and bytes per lot and state, with the stage that must take them next."""
     state = F.col("file_state")
@@ -36,7 +42,7 @@ def work_queue(file_index: DataFrame) -> DataFrame:
 
 def lot_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that waits in each lot."""
-    return work_queue(Extract(spark, data_dir)["file_index"])
+    return work_queue(open_extract(spark, data_dir)["file_index"])
 
 
 def transitions(log: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def transition_times(steps: DataFrame) -> DataFrame:
 
 def stage_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long files wait between states, and which steps break the life cycle."""
-    return transition_times(transitions(Extract(spark, data_dir)["state_changes"]))
+    return transition_times(transitions(open_extract(spark, data_dir)["state_changes"]))
 
 
 def backlog_by_day(log: DataFrame) -> DataFrame:
@@ -123,4 +129,4 @@ def backlog_by_day(log: DataFrame) -> DataFrame:
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of every day, rebuilt from the change log."""
-    return backlog_by_day(Extract(spark, data_dir)["state_changes"])
+    return backlog_by_day(open_extract(spark, data_dir)["state_changes"])

@@ -12,7 +12,7 @@ from claimlake.operators.joins import lookup, stack
 from claimlake.operators.ordered import OrderedGroups, repeat_rows, total_before
 from claimlake.operators.parity import DIFFERENCE, ONLY_LEGACY, Comparison, has_failures, legacy_side, new_side
 from claimlake.operators.rules import accepted, refusal_reason
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import Extract, open_extract
 from claimlake.vocabulary import FINAL_STATES, REJECTION_REASONS, RULED
 
 
@@ -24,13 +24,13 @@ def comparison_of(tables: Extract) -> Comparison:
 
 def parity_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell in which gold and the old system differ, with the family that explains it."""
-    cells = comparison_of(Extract(spark, data_dir)).differing_cells()
+    cells = comparison_of(open_extract(spark, data_dir)).differing_cells()
     return repeat_rows(cells, "weight").select(*DIFFERENCE, "family")
 
 
 def parity_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal, explained and unexplained cells per compared column, with the families ranked."""
-    comparison = comparison_of(Extract(spark, data_dir))
+    comparison = comparison_of(open_extract(spark, data_dir))
     return comparison.family_ranking(comparison.tally())
 
 
@@ -56,13 +56,13 @@ def with_absence_cause(one_sided: DataFrame, recordings: DataFrame) -> DataFrame
 
 def parity_one_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings that exist only in gold or only in the old system, and why gold lacks them."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return with_absence_cause(comparison_of(tables).one_sided(), tables["recordings"])
 
 
 def parity_unexplained_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All differences that fail the comparison, with line numbers in sorted order."""
-    differences = OrderedGroups.of(comparison_of(Extract(spark, data_dir)).unexplained(), [], DIFFERENCE)
+    differences = OrderedGroups.of(comparison_of(open_extract(spark, data_dir)).unexplained(), [], DIFFERENCE)
     lines = repeat_rows(differences.scan(earlier=total_before(F.col("weight"))).rows(), "weight")
     return lines.select((F.col("earlier") + F.col("copy_no")).alias("line_no"), *DIFFERENCE)
 
@@ -85,5 +85,5 @@ def signoff(tally: DataFrame, messages: DataFrame, file_index: DataFrame) -> Dat
 
 def lot_parity_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each complete lot matches the old system."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return signoff(comparison_of(tables).tally(), tables["messages"], tables["file_index"])

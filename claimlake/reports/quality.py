@@ -13,7 +13,7 @@ from claimlake.functions.logic import first_that_applies, named, total
 from claimlake.operators.gate import contributors_of, gate_reason, passing, with_gate_reason
 from claimlake.operators.joins import stack
 from claimlake.operators.rules import refusal_reason
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import GATE_REASONS, REJECTION_REASONS
 
 PROFILED_COLUMNS = (
@@ -34,13 +34,13 @@ def _reason_counts(reasons: Sequence[str]) -> dict[str, Column]:
 
 def silver_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributors of recordings that pass the quality gate."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return contributors_of(tables["contributors"], passing(tables["recordings"]))
 
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct spelling of a duration, how often it occurs, and the seconds that it stands for."""
-    spellings = Extract(spark, data_dir)["recordings"].groupBy("duration_iso").agg(F.count("*").alias("row_count"))
+    spellings = open_extract(spark, data_dir)["recordings"].groupBy("duration_iso").agg(F.count("*").alias("row_count"))
     text = F.col("duration_iso")
     converted = spellings.withColumns({"is_valid": is_duration(text), "duration_sec": whole_seconds(text)})
     return converted.withColumn("whole_minute_sec", floor_to_minute(F.col("duration_sec")))
@@ -52,7 +52,7 @@ def reference_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     source = first_that_applies(
         {"RELEASE": valid_date(release).isNotNull(), "CREATION": valid_date(creation).isNotNull(), "NONE": F.lit(True)}
     )
-    pairs = Extract(spark, data_dir)["recordings"].groupBy(release, creation).agg(F.count("*").alias("row_count"))
+    pairs = open_extract(spark, data_dir)["recordings"].groupBy(release, creation).agg(F.count("*").alias("row_count"))
     return pairs.withColumns({"reference_date": reference_date(release, creation), "taken_from": source})
 
 
@@ -78,7 +78,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every declared text column in silver."""
-    return column_profile(passing(Extract(spark, data_dir)["recordings"]), PROFILED_COLUMNS)
+    return column_profile(passing(open_extract(spark, data_dir)["recordings"]), PROFILED_COLUMNS)
 
 
 def repeated_keys(recordings: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def repeated_keys(recordings: DataFrame) -> DataFrame:
 
 def repeated_keys_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur twice in one file, which distort the load and the comparison."""
-    return repeated_keys(Extract(spark, data_dir)["recordings"])
+    return repeated_keys(open_extract(spark, data_dir)["recordings"])
 
 
 def quality_drift(recordings: DataFrame, baseline_lots: int = 4, min_failed: int = 10, factor: int = 2) -> DataFrame:
@@ -120,7 +120,7 @@ def quality_drift(recordings: DataFrame, baseline_lots: int = 4, min_failed: int
 
 def lot_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots in which a quarantine reason jumps compared with the four lots before."""
-    return quality_drift(Extract(spark, data_dir)["recordings"])
+    return quality_drift(open_extract(spark, data_dir)["recordings"])
 
 
 def scorecard(messages: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -155,5 +155,5 @@ def scorecard(messages: DataFrame, recordings: DataFrame) -> DataFrame:
 
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating of each sending partner."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return scorecard(tables["messages"], tables["recordings"])

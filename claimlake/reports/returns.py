@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.logic import named
+from claimlake.functions.logic import named, pinned
 from claimlake.functions.manifests import STATUS_COUNTS, parse_manifest
 from claimlake.operators.returns import items_of, loaded_messages, numbered_items, status_counts, with_status
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import Extract, open_extract
 
 
 def _messages_and_statuses(tables: Extract) -> tuple[DataFrame, DataFrame]:
@@ -18,15 +18,15 @@ def _messages_and_statuses(tables: Extract) -> tuple[DataFrame, DataFrame]:
 
 def status_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every recording of a loaded message, numbered as in its status document."""
-    return numbered_items(items_of(*_messages_and_statuses(Extract(spark, data_dir))))
+    return numbered_items(items_of(*_messages_and_statuses(open_extract(spark, data_dir))))
 
 
 def outdated_returns(messages: DataFrame, statuses: DataFrame, sent: DataFrame) -> DataFrame:
     """The messages whose manifest states three status counts of which at least one no longer holds."""
     present_columns = list(STATUS_COUNTS.values())
     sent_columns = [f"sent_{column}" for column in present_columns]
-    # Unpacking through a generator keeps the filters below from parsing each manifest again.
-    stated = sent.select("file_id", F.inline(F.array(parse_manifest(F.col("manifest"))["by_status"])))
+    manifests = sent.withColumn("stated", pinned(parse_manifest(F.col("manifest"))))
+    stated = manifests.select("file_id", "stated.by_status.*")
     return (
         messages.join(stated.toDF("file_id", *sent_columns).dropna(), "file_id")
         .join(statuses.groupBy("file_id").agg(*named(status_counts())), "file_id", "left")
@@ -37,5 +37,5 @@ def outdated_returns(messages: DataFrame, statuses: DataFrame, sent: DataFrame)
 
 def stale_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns already sent whose status counts don't hold under today's registry and rules."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return outdated_returns(*_messages_and_statuses(tables), tables["sent_returns"])

@@ -17,7 +17,7 @@ from claimlake.operators.claims import (
 from claimlake.operators.components import component_roots
 from claimlake.operators.joins import flag_matching, lookup
 from claimlake.operators.rules import loadable
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import Extract, open_extract
 from claimlake.sources.tables import KeyedTable
 from claimlake.workspace import checkpoint, work_folder
 
@@ -39,7 +39,7 @@ class ClaimBook:
 
 def upsert_current_claims(spark: SparkSession, data_dir: str, first_new_lot: str = "lote_31") -> DataFrame:
     """Store the current claims of the lots before ``first_new_lot``, then merge in those of the rest."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     gold, is_old = loadable(tables["recordings"]), F.col("lot") < first_new_lot
     book = ClaimBook(spark, work_folder(spark, "claims"))
     for batch in (gold.where(is_old), gold.where(~is_old)):
@@ -49,12 +49,12 @@ def upsert_current_claims(spark: SparkSession, data_dir: str, first_new_lot: str
 
 def claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each holder claimed a given share of an ISRC, for point-in-time questions."""
-    return claim_periods(_claims(Extract(spark, data_dir)))
+    return claim_periods(_claims(open_extract(spark, data_dir)))
 
 
 def overclaimed_isrcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISRCs whose holders together currently claim more than the whole recording."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     excessive = overclaimed(current_claims(_claims(tables)))
     return flag_matching(excessive, tables["registered_isrcs"], ["isrc"], "is_registered")
 
@@ -78,7 +78,7 @@ def dispute_groups(current: DataFrame) -> DataFrame:
 
 def holder_dispute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of holders whose disputes hang together, so that each can be settled once."""
-    return dispute_groups(checkpoint(current_claims(_claims(Extract(spark, data_dir)))))
+    return dispute_groups(checkpoint(current_claims(_claims(open_extract(spark, data_dir)))))
 
 
 def identity_clusters(gold: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def identity_clusters(gold: DataFrame) -> DataFrame:
 
 def recording_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISRCs that stand for the same recording through reissues and retitlings, under one code."""
-    return identity_clusters(loadable(Extract(spark, data_dir)["recordings"]))
+    return identity_clusters(loadable(open_extract(spark, data_dir)["recordings"]))

@@ -1,22 +1,32 @@
-"""The target: what a load would add to it, and where its rows came from."""
+"""The target: what a load would add to it, where its rows came from, and what it has missed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import null
-from claimlake.operators.loading import TARGET_KEY, pending_offers, plan_load, target_contributors, with_outcome
+from claimlake.operators.joins import lookup
+from claimlake.operators.loading import (
+    TARGET_KEY,
+    pending_offers,
+    plan_load,
+    refused_by_target,
+    target_contributors,
+    with_outcome,
+)
 from claimlake.operators.rules import credited, loadable
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import INSERTED, RULED
 
+CORRECTABLE = ("title", "duration_sec", "reference_date", "holder_id", "share_pct")
+
 
 def load_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributor rows that a load adds to the target, each under its new recording's id."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     files = files_in(tables["file_index"], RULED)
     files = broadcast_if_few(files, files.count())
     gold = loadable(of_files(tables["recordings"], files))
@@ -36,9 +46,8 @@ def lineage(target: DataFrame, ledger: DataFrame, file_index: DataFrame, message
         earliest["file_id"].alias("file_id"),
         earliest["loaded_at"].alias("loaded_at"),
     )
-    traced = entries.join(file_index.select("file_id", "lot", "raw_path"), "file_id", "left").join(
-        messages.select("file_id", "sender_id"), "file_id", "left"
-    )
+    copies, senders = file_index.select("file_id", "lot", "raw_path"), messages.select("file_id", "sender_id")
+    traced = lookup(entries, copies.join(senders, "file_id", "full"), ["file_id"])
     return (
         target.select(*row)
         .join(traced, row, "left")
@@ -49,5 +58,41 @@ def lineage(target: DataFrame, ledger: DataFrame, file_index: DataFrame, message
 
 def target_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target row traced back to the delivery that first brought it."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return lineage(tables["target_keys"], tables["load_ledger"], tables["file_index"], tables["messages"])
+
+
+def unapplied_corrections(gold: DataFrame, ledger: DataFrame, file_index: DataFrame) -> DataFrame:
+    """The values in which a key's latest loaded file differs from the file that first loaded the key.
+
+    A file that declares a key twice speaks through its first acceptable row by label, as in a load.
+    """
+    entries = ledger.join(file_index.select("file_id", "received_at"), "file_id")
+    files = entries.groupBy(*TARGET_KEY).agg(
+        F.min(F.struct("loaded_at", "file_id"))["file_id"].alias("loaded_file_id"),
+        F.max(F.struct("received_at", "file_id"))["file_id"].alias("latest_file_id"),
+    )
+    sides = files.where(F.col("loaded_file_id") != F.col("latest_file_id")).select(
+        "*", F.posexplode(F.array("loaded_file_id", "latest_file_id")).alias("is_latest", "file_id")
+    )
+    values = F.struct("resource_ref", *CORRECTABLE)
+    loaded, latest = (F.min(F.when(F.col("is_latest") == side, values)) for side in (0, 1))
+
+    def cell(column: str) -> Column:
+        texts = [F.col(side)[column].cast("string").alias(f"{side}_value") for side in ("loaded", "latest")]
+        return F.struct(F.lit(column).alias("column_name"), *texts)
+
+    return (
+        gold.where(~refused_by_target())
+        .join(sides, [*TARGET_KEY, "file_id"])
+        .groupBy(*files.columns)
+        .agg(loaded.alias("loaded"), latest.alias("latest"))
+        .select(*files.columns, F.inline(F.array(*map(cell, CORRECTABLE))))
+        .where(F.col("loaded_value") != F.col("latest_value"))
+    )
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that partners sent and the target never took, because its rows don't change once loaded."""
+    tables = open_extract(spark, data_dir)
+    return unapplied_corrections(loadable(tables["recordings"]), tables["load_ledger"], tables["file_index"])

@@ -10,7 +10,7 @@ from claimlake.functions.logic import first_that_applies
 from claimlake.operators.gate import failing, passing
 from claimlake.operators.joins import keep_matching, stack
 from claimlake.operators.ordered import OrderedGroups, following, previous, total_before
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 
 # The declared values whose change makes a recording a different one.
 CONTENT = ["isrc", "title", "duration_iso", "release_date", "creation_date", "holder_id", "share_pct"]
@@ -55,7 +55,7 @@ def version_differences(steps: DataFrame, recordings: DataFrame) -> DataFrame:
 
 def redeclaration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings that a partner added, removed or changed each time it sent a message again."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return version_differences(successions(tables["messages"], tables["file_index"]), tables["recordings"])
 
 
@@ -95,5 +95,5 @@ def repairs(recordings: DataFrame, file_index: DataFrame) -> DataFrame:
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a later version of the message repaired each quarantined recording, and how long that took."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     return repairs(tables["recordings"], tables["file_index"])

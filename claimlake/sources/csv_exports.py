@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.sources import folders, schemas
-from claimlake.sources.extract import escape_glob
+from claimlake.sources.folders import escape_glob
 from claimlake.sources.tables import no_rows
 
+# The names under which the two exports lie in the inbox.
+REGISTRY_EXPORT = "registry.csv"
+LEGACY_EXPORT = "legacy.csv"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",

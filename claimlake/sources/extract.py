@@ -1,13 +1,17 @@
-"""An extract: a read-only folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""Extracts: the read-only tables that reports, models and shadow runs work on."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from claimlake.sources import schemas
+from claimlake.sources import folders, schemas
+from claimlake.sources.csv_exports import LEGACY_EXPORT, read_legacy_export
+from claimlake.sources.folders import escape_glob
+from claimlake.sources.inbox import batch_bytes, read_inbox, stream_inbox
+from claimlake.sources.lake import Lake
 
 TABLE_SCHEMAS = {
     "delivered_files": schemas.DELIVERED_FILES,
@@ -24,33 +28,55 @@ TABLE_SCHEMAS = {
     "sent_returns": schemas.SENT_RETURNS,
 }
 
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-
-
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog a stream takes at a time; the rest waits for the next batch."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def escape_glob(path: str) -> str:
-    """The path as a glob pattern that matches nothing but itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
 
 @dataclass(frozen=True)
 class Extract:
-    """The tables of a lake as they stood between two runs."""
+    """A lake as it stood between two runs, with one Parquet file or folder ``<table>.parquet`` per table."""
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
-        return reader.parquet(f"{escape_glob(str(self.folder))}/{table}.parquet")
+        return reader.parquet(f"{escape_glob(self.folder)}/{table}.parquet")
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
         reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         # A stream refuses a plain path to a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{escape_glob(str(self.folder))}/{{{table}.parquet}}")
+        return reader.parquet(f"{escape_glob(self.folder)}/{{{table}.parquet}}")
+
+
+class LiveExtract(Extract):
+    """The same tables, read straight from a lake's base folder and its inbox. A lake keeps no change log."""
+
+    def __getitem__(self, table: str) -> DataFrame:
+        lake = Lake(self.spark, self.folder)
+        readers = {
+            "delivered_files": lambda: read_inbox(self.spark, lake.inbox),
+            "file_index": lake.file_index.read,
+            "raw_archive": lake.raw_archive.read,
+            "messages": lake.silver_messages.read,
+            "recordings": lambda: lake.silver_recordings.read().union(lake.record_quarantine.read().drop("reason")),
+            "contributors": lake.silver_contributors.read,
+            "registered_isrcs": lake.registry_snapshot.read,
+            "legacy_recordings": lambda: read_legacy_export(self.spark, f"{lake.inbox}/{LEGACY_EXPORT}"),
+            "target_keys": lake.target_recordings.read,
+            "load_ledger": lake.ledger.read,
+            "sent_returns": lake.current_returns,
+        }
+        if table not in readers:
+            raise KeyError(f"the lake at {self.folder} has no {table}; that table needs an extract")
+        return readers[table]().select(*StructType.fromDDL(TABLE_SCHEMAS[table]).names)
+
+    def stream(self, table: str) -> DataFrame:
+        if table != "delivered_files":
+            raise KeyError(f"a lake's {table} is rewritten in place and can't be streamed; use an extract")
+        return stream_inbox(self.spark, Lake(self.spark, self.folder).inbox)
+
+
+def open_extract(spark: SparkSession, folder: str) -> Extract:
+    """The tables in ``folder``, whether it is an extract or the base folder of a lake."""
+    is_lake = folders.exists(spark, Lake(spark, folder).file_index.path)
+    return (LiveExtract if is_lake else Extract)(spark, str(folder))

@@ -1,10 +1,18 @@
-"""Questions about folders, on whatever file system the session reaches."""
+"""Folders, on whatever file system the session reaches."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The path as a glob pattern that matches nothing but itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -22,6 +30,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_passing_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name in ``parent``; it is removed again when the application ends."""
+    path = f"{parent}/spool-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def is_filled(spark: SparkSession, path: str) -> bool:
     """True if the folder exists and holds anything."""
     file_system, location = _locate(spark, path)

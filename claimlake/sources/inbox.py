@@ -9,20 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.sources import folders, schemas
-from claimlake.sources.extract import batch_bytes, escape_glob
+from claimlake.sources.folders import escape_glob
 from claimlake.sources.tables import no_rows
 
 # How partners name the folder of a lot and the files in it.
 LOT_FOLDERS = "lote_*"
 DECLARATION_FILES = "*.xml"
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream takes at a time; the rest waits for the next batch."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Every XML file that lies directly in a lot folder, empty ones included."""
-    lots = f"{escape_glob(folder)}/{LOT_FOLDERS}"
-    if not folders.folder_names(spark, lots):
+    names = folders.folder_names(spark, f"{escape_glob(folder)}/{LOT_FOLDERS}")
+    lots = [escape_glob(f"{folder}/{name}") for name in names]
+    if not lots:
         return no_rows(spark, schemas.DELIVERED_FILES)
     files = spark.read.load(lots, format="binaryFile", pathGlobFilter=DECLARATION_FILES)
     return _as_delivered(files).unionByName(_empty_files(files), allowMissingColumns=True)

@@ -6,6 +6,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.sources import schemas
 from claimlake.sources.tables import LotTable, Table
@@ -20,6 +21,7 @@ class Lake:
     def __init__(self, spark: SparkSession, base: str, **inherited: DataFrame):
         self.spark = spark
         self.base = str(base).rstrip("/")
+        self.inbox = f"{self.base}/inbox"
         self.tables: dict[str, Table] = {}
 
         def table(kind: type[Table], name: str, folder: str, ddl: str):
@@ -32,11 +34,13 @@ class Lake:
         self.silver_recordings = table(LotTable, "silver_recordings", "silver/recordings", schemas.RECORDINGS)
         self.silver_contributors = table(LotTable, "silver_contributors", "silver/contributors", schemas.CONTRIBUTORS)
         self.file_quarantine = table(LotTable, "file_quarantine", "quarantine/files", schemas.REFUSED_FILES)
-        self.record_quarantine = table(LotTable, "record_quarantine", "quarantine/records", schemas.REFUSED_RECORDINGS)
+        self.record_quarantine = table(
+            LotTable, "record_quarantine", "quarantine/records", schemas.QUARANTINED_RECORDINGS
+        )
         self.registry_snapshot = table(Table, "registry_snapshot", "registry/snapshot", schemas.REGISTRY)
         self.gold_recordings = table(LotTable, "gold_recordings", "gold/recordings", schemas.GOLD_RECORDINGS)
         self.gold_contributors = table(LotTable, "gold_contributors", "gold/contributors", schemas.GOLD_CONTRIBUTORS)
-        self.gold_rejections = table(LotTable, "gold_rejections", "gold/rejections", schemas.REFUSED_RECORDINGS)
+        self.gold_rejections = table(LotTable, "gold_rejections", "gold/rejections", schemas.REJECTED_RECORDINGS)
         self.ledger = table(Table, "ledger", "gold/ledger", schemas.LEDGER)
         self.target_recordings = table(Table, "target_recordings", "target/recordings", schemas.TARGET_RECORDINGS)
         self.target_contributors = table(
@@ -54,6 +58,12 @@ class Lake:
         for table in self.tables.values():
             table.create()
 
+    def current_returns(self) -> DataFrame:
+        """Each file's current document in the outbox: the revision that no other one follows."""
+        outbox, revision = self.outbox.read(), F.col("revision")
+        superseded = outbox.where(revision > 1).select("file_id", (revision - 1).alias("revision"))
+        return outbox.join(superseded, ["file_id", "revision"], "left_anti")
+
     def new_report_folder(self, kind: str, generated_at: datetime) -> str:
         """A path for a report that no earlier report has; the paths of one kind sort by time."""
         return f"{self.base}/reports/{kind}/{generated_at:%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"

@@ -19,7 +19,8 @@ RECORDINGS = (
 )
 CONTRIBUTORS = f"{_ORIGIN}, resource_ref string, party_name string, party_role string"
 REFUSED_FILES = "lot string, file_id string, file_name string, reason string, detail string"
-REFUSED_RECORDINGS = f"{_ORIGIN}, resource_ref string, isrc string, reason string"
+QUARANTINED_RECORDINGS = f"{RECORDINGS}, reason string"
+REJECTED_RECORDINGS = f"{_ORIGIN}, resource_ref string, isrc string, reason string"
 
 REGISTRY = "isrc string"
 GOLD_RECORDINGS = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from claimlake.sources import folders
-from claimlake.sources.extract import escape_glob
+from claimlake.sources.folders import escape_glob
 from claimlake.workspace import checkpoint, measured
 
 

@@ -7,9 +7,11 @@ depth. The helpers here only pick out texts; what they mean is decided by column
 
 from __future__ import annotations
 
+import gc
 import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -76,7 +78,8 @@ def shred(files: DataFrame, shapes: Mapping[str, Shape], count_paths: bool = Fal
         for batch in batches:
             for start in range(0, len(batch), FILES_PER_BATCH):
                 part = batch.slice(start, FILES_PER_BATCH)
-                documents = [read_document(payload.as_py()) for payload in part.column("payload")]
+                with _without_cycle_collection():
+                    documents = [read_document(payload.as_py()) for payload in part.column("payload")]
                 yield part.append_column("_xml", pa.array(documents, arrow_type)).drop_columns("payload")
 
     schema = StructType([*files.drop("payload").schema]).add("_xml", result_type)
@@ -84,6 +87,16 @@ def shred(files: DataFrame, shapes: Mapping[str, Shape], count_paths: bool = Fal
     return shredded if count_paths else shredded.drop("path_counts")
 
 
+@contextmanager
+def _without_cycle_collection() -> Iterator[None]:
+    """Trees hold no cycles, so searching their many elements for some only costs time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def _path_counts(source: bytes | str) -> dict[str, int]:
     """A pass of its own, without namespaces, because a tree no longer knows the prefixes as written."""
     counts, open_paths = {}, [""]

@@ -13,11 +13,11 @@ from claimlake.operators.returns import with_status
 from claimlake.plans.ingest import ingest
 from claimlake.plans.shadow import shadow_lake
 from claimlake.sources import schemas
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable, Table
 from claimlake.streaming.job import StreamJob
-from claimlake.workspace import side_by_side, spool, work_folder
+from claimlake.workspace import checkpoint, side_by_side, work_folder
 
 STATUSES = "file_id string, recording_no int, message_id string, isrc string, status string, reason string"
 SESSIONS = "lot string, first_at timestamp, last_at timestamp, files bigint, total_bytes bigint"
@@ -39,7 +39,7 @@ class ContinuousIngest(StreamJob):
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and index deliveries as they arrive, each content once, and return the added index rows."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     job = ContinuousIngest(shadow_lake(tables))
     return job.catch_up(tables.stream("delivered_files"))
 
@@ -57,7 +57,7 @@ class DeclarationStatuses(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         contents = first_per_key(deliveries_among(batch).select("file_id", *PLACE, "payload"), ["file_id"], PLACE)
         unseen = contents.join(self.contents.read_before(batch_id), "file_id", "left_anti")
-        files = spool(read_declarations(unseen, WITHOUT_CONTRIBUTORS))
+        files = checkpoint(read_declarations(unseen, WITHOUT_CONTRIBUTORS))
         statuses = with_status(recording_rows(files, "file_id", "message_id"), self.registry)
         side_by_side(
             batch.sparkSession,
@@ -72,7 +72,7 @@ class DeclarationStatuses(StreamJob):
 
 def stream_declaration_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each delivered recording its status on arrival, without waiting for the morning run."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     job = DeclarationStatuses(spark, work_folder(spark, "statuses"), tables["registered_isrcs"])
     return job.catch_up(tables.stream("delivered_files"))
 
@@ -123,4 +123,4 @@ class UploadSessions(StreamJob):
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's upload sessions, which show when a transfer has gone quiet and the lot can be processed."""
     job = UploadSessions(spark, work_folder(spark, "sessions"))
-    return job.catch_up(Extract(spark, data_dir).stream("delivered_files"))
+    return job.catch_up(open_extract(spark, data_dir).stream("delivered_files"))

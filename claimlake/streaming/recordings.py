@@ -15,7 +15,7 @@ from claimlake.operators.rules import loadable, with_flags
 from claimlake.plans.shadow import scratch_lake
 from claimlake.reports.parity import comparison_of
 from claimlake.sources import schemas
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable
 from claimlake.streaming.job import StreamJob
@@ -50,7 +50,7 @@ class ContinuousLoad(StreamJob):
 
 def stream_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load accepted recordings as they come, each message and ISRC once, and return the added rows."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     job = ContinuousLoad(scratch_lake(spark, target_recordings=tables["target_keys"]))
     return job.catch_up(tables.stream("recordings"))
 
@@ -86,6 +86,6 @@ def _per_message(tallies: DataFrame) -> DataFrame:
 
 def stream_shadow_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the old system's rows against gold as they are exported, with a running tally per message."""
-    tables = Extract(spark, data_dir)
+    tables = open_extract(spark, data_dir)
     job = ShadowParity(spark, work_folder(spark, "parity"), comparison_of(tables).new)
     return job.catch_up(tables.stream("legacy_recordings"))

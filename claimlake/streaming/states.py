@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.dates import SECONDS_PER_DAY, epoch_day, seconds_later
 from claimlake.operators.joins import lookup
-from claimlake.sources.extract import Extract
+from claimlake.sources.extract import open_extract
 from claimlake.sources.tables import BatchTable, KeyedTable, Table
 from claimlake.streaming.job import StreamJob
 from claimlake.vocabulary import FINAL_STATES, RECEIVED
@@ -57,7 +57,8 @@ class FileStates(StreamJob):
 
 def stream_file_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's current state, kept up to date from the change stream."""
-    return FileStates(spark, work_folder(spark, "states")).catch_up(Extract(spark, data_dir).stream("state_changes"))
+    job = FileStates(spark, work_folder(spark, "states"))
+    return job.catch_up(open_extract(spark, data_dir).stream("state_changes"))
 
 
 class StageThroughput(StreamJob):
@@ -92,7 +93,7 @@ class StageThroughput(StreamJob):
 def stream_stage_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files enter each state per run day, and how many of those changes are logged late."""
     job = StageThroughput(spark, work_folder(spark, "throughput"))
-    return job.catch_up(Extract(spark, data_dir).stream("state_changes"))
+    return job.catch_up(open_extract(spark, data_dir).stream("state_changes"))
 
 
 def unmet(receipts: DataFrame, endings: DataFrame) -> DataFrame:
@@ -160,4 +161,4 @@ class OverdueFiles(StreamJob):
 def stream_overdue_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for files that reach no final state within a day of being received."""
     job = OverdueFiles(spark, work_folder(spark, "overdue"))
-    return job.catch_up(Extract(spark, data_dir).stream("state_changes"))
+    return job.catch_up(open_extract(spark, data_dir).stream("state_changes"))

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimlake.functions.logic import named
+from claimlake.sources.folders import escape_glob, make_passing_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,14 +39,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, so that they survive lost executors and inputs."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the identity of its columns, which can make a join with its own source fail.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and Spark knows the true size."""
-    path = work_folder(rows.sparkSession, "spool")
+    spark = rows.sparkSession
+    path = f"{make_passing_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def measured(

@@ -51,6 +51,7 @@ JOBS = [
     integrity.reconcile_layers,
     integrity.return_integrity,
     operations.daily_backlog,
+    operations.file_state_counts,
     operations.lot_work_queue,
     parity.lot_parity_signoff,
     parity.parity_one_sided,
@@ -78,6 +79,7 @@ JOBS = [
     stream_shadow_parity,
     stream_stage_throughput,
     stream_upload_sessions,
+    target.ignored_corrections,
     target.target_lineage,
 ]
 

@@ -144,6 +144,17 @@ def test_partners_get_a_document_and_a_manifest_inside_their_lot_folder(finished
     }
 
 
+def test_reports_read_a_live_lake_without_changing_it(finished, tmp_path):
+    before, spark = finished.files(""), finished.lake.spark
+    for name in ("lot_funnel", "reconcile_layers", "resent_files"):
+        assert finished.command("report", name, "--output", str(tmp_path / name)) == 0
+    funnel = spark.read.parquet(str(tmp_path / "lot_funnel"))
+    assert tuples(funnel) == [("lote_01", 1, 4, 1, 1, 2, 1, 2, 1.0), ("lote_02", 1, 1, 0, 0, 1, 0, 1, 1.0)]
+    assert spark.read.parquet(str(tmp_path / "reconcile_layers")).isEmpty()
+    assert tuples(spark.read.parquet(str(tmp_path / "resent_files")), "kept_name", "places") == [("first.xml", 2)]
+    assert finished.files("") == before
+
+
 def test_a_second_run_writes_nothing_but_the_snapshot_and_new_reports(site):
     before = site.files("")
     site.stages("rerun")

@@ -15,7 +15,7 @@ from claimlake.sources.inbox import read_inbox
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable, KeyedTable, LotTable, Table
 from claimlake.workspace import checkpoint, shared_folder, side_by_side
-from tests.support.tables import arrow_table, assert_same_rows, at, data_files, frame, tuples
+from tests.support.tables import arrow_table, assert_same_rows, at, data_files, frame, settings, tuples
 
 ROWS = "lot string, n int"
 
@@ -97,6 +97,12 @@ def test_an_export_comes_back_unbent(spark, tmp_path):
     assert_same_rows(read_legacy_export(spark, str(tmp_path / "export")), rows)
 
 
+def test_a_registry_export_keeps_codes_that_look_like_blank_lines(spark, tmp_path):
+    codes = frame(spark, schemas.REGISTRY, [row[:1] for row in awkward_csv_rows()] + [("\t",), ("isrc",)])
+    write_export(codes, str(tmp_path / "export"))
+    assert_same_rows(read_registry_export(spark, str(tmp_path / "export")).dropna(), codes.dropna())
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_an_export_by_another_program_is_read_with_its_line_ends_as_line_feeds(spark, tmp_path, line_end):
     rows = [tuple(text and text.replace(line_end, "\n") for text in row) for row in awkward_csv_rows()]
@@ -140,6 +146,12 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert set(folder.glob("*/rdd-*")) - before and rows.count() == 3
 
 
+def test_a_checkpoint_can_be_joined_with_its_own_source(spark):
+    source = spark.range(3).selectExpr("string(id) AS lot").union(frame(spark, "lot string", [("a",)]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert source.join(checkpoint(source.where("lot <> '0'")), "lot").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
