@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from claimlake.catalog import jobs
 from claimlake.plans.full_run import STAGES, Inputs, rerun, stage_by_stage
+from claimlake.plans.reconcile import reconcile
 from claimlake.plans.returns import export_returns, generate_returns
 from claimlake.plans.stage import StageReport, send_back
 from claimlake.session import build_session
@@ -49,6 +50,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     for name in ("returns", "run"):
         parsers[name].add_argument("--export-to", help="also lay the status documents out as files in this folder")
     parsers["returns"].add_argument("--all-lots", action="store_true", help="also check lots that have not changed")
+    parsers["reconcile"].add_argument("--lots", nargs="+", help="check only these lots, and ledger against target")
     parsers["send-back"].add_argument("file_ids", nargs="+", metavar="FILE_ID")
 
     report = commands.add_parser("report", help="run one report on a lake or an extract, changing neither")
@@ -73,6 +75,8 @@ def _stage_reports(spark: SparkSession, options: argparse.Namespace) -> Iterator
         yield rerun(lake, inputs)
     elif options.command == "returns":
         yield generate_returns(lake, options.all_lots)
+    elif options.command == "reconcile":
+        yield reconcile(lake, options.lots)
     else:
         yield from stage_by_stage(lake, inputs, STAGES if options.command == "run" else [options.command])
     if options.command in ("returns", "run") and options.export_to:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.gate import passing
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import join_in_blocks, lookup
 from claimlake.operators.ordered import OrderedGroups, total_after
 from claimlake.sources.extract import open_extract
 from claimlake.workspace import checkpoint
@@ -31,8 +31,7 @@ def similar_files(silver: DataFrame, min_similarity: Fraction = Fraction(4, 5),
 
     file_x, file_y = F.col("file_id_x"), F.col("file_id_y")
     return (
-        matches.join(_suffixed(files, "x"), "set_id_x")
-        .join(_suffixed(files, "y"), "set_id_y")
+        join_in_blocks(matches.join(_suffixed(files, "x"), "set_id_x"), _suffixed(files, "y"), ["set_id_y"])
         .where((F.col("set_id_x") != F.col("set_id_y")) | (file_x < file_y))
         .select(
             F.least(file_x, file_y).alias("file_id_a"),
@@ -67,7 +66,7 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     recurring = members.groupBy("isrc").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     ordered = OrderedGroups.of(lookup(members, recurring, ["isrc"], "inner"), ["set_id"], ["sets", "isrc"])
     codes = ordered.scan(later=total_after(F.lit(1))).rows()
-    ranked = codes.select("set_id", "size", "isrc", (F.col("later") + 1).alias("rest"))
+    ranked = checkpoint(codes.select("set_id", "size", "isrc", (F.col("later") + 1).alias("rest")))
 
     rest, size = F.col("rest"), F.col("size")
     size_x, size_y = F.col("size_x"), F.col("size_y")
@@ -76,13 +75,13 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     is_smaller = (size_x < size_y) | ((size_x == size_y) & (F.col("set_id_x") < F.col("set_id_y")))
     pair = ["set_id_x", "set_id_y", "size_x", "size_y"]
     candidates = (
-        as_smaller.join(as_larger, "isrc")
+        join_in_blocks(as_larger, as_smaller, ["isrc"])
         .where(is_smaller & suffices(F.least("rest_x", "rest_y"), size_x, size_y))
         .select(*pair)
         .distinct()
     )
 
-    contents, shared = codes.select("set_id", "isrc"), F.col("shared_isrcs")
+    contents, shared = ranked.select("set_id", "isrc"), F.col("shared_isrcs")
     return (
         candidates.join(_suffixed(contents, "x"), "set_id_x")
         .join(_suffixed(contents, "y"), ["set_id_y", "isrc"])

@@ -40,6 +40,14 @@ def _version() -> Column:
     return F.when(F.col("title").contains("("), F.lower(word)).otherwise("")
 
 
+def _medians(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Per key, its ``rows`` and the exact median of ``value``, taken from a histogram that all tasks build."""
+    histogram = rows.groupBy(*keys, value.alias("value")).agg(F.sum("rows").alias("rows"))
+    return histogram.groupBy(*keys).agg(
+        F.percentile("value", 0.5, F.col("rows")).alias(name), F.sum("rows").alias("rows")
+    )
+
+
 class DurationModel:
     """Four stored tables of log-seconds: overall, per version, per holder, and per holder and title."""
 
@@ -52,11 +60,12 @@ class DurationModel:
     def fit(self, recordings: DataFrame) -> None:
         """Learn from rows with ``holder_id``, ``title`` and a ``declared_sec``, and store the model."""
         level = F.round(F.log("declared_sec") * _STEPS).alias("level")
-        rows = checkpoint(recordings.select("holder_id", "title", _version().alias("version"), level))
-        typical = rows.groupBy("holder_id").agg(F.median("level").alias("typical"))
-        shift = F.median(F.col("level") - F.col("typical")).alias("version_shift")
-        versions = lookup(rows, typical, ["holder_id"]).groupBy("version").agg(shift, F.count("*").alias("rows"))
-        titles = rows.dropna().groupBy("holder_id", "title").agg(F.median("level").alias("title_level"))
+        counted = recordings.groupBy("holder_id", "title", level).agg(F.count("*").alias("rows"))
+        rows = checkpoint(counted.withColumn("version", _version()))
+        typical = _medians(rows, ["holder_id"], F.col("level"), "typical").drop("rows")
+        shift = F.col("level") - F.col("typical")
+        versions = _medians(lookup(rows, typical, ["holder_id"]), ["version"], shift, "version_shift")
+        titles = _medians(rows.dropna(), ["holder_id", "title"], F.col("level"), "title_level")
         side_by_side(
             rows.sparkSession,
             lambda: self.versions.replace(versions.where(F.col("rows") >= MIN_VERSION_ROWS)),
@@ -64,11 +73,11 @@ class DurationModel:
         )
 
         shifted = rows.join(self.versions.read(), "version", "left")
-        plain_level = F.median(F.col("level") - F.coalesce("version_shift", F.lit(0)))
+        plain_level = F.col("level") - F.coalesce("version_shift", F.lit(0))
         side_by_side(
             rows.sparkSession,
-            lambda: self.holders.replace(shifted.groupBy("holder_id").agg(plain_level.alias("holder_level"))),
-            lambda: self.overall.replace(shifted.agg(plain_level.alias("overall_level"))),
+            lambda: self.holders.replace(_medians(shifted, ["holder_id"], plain_level, "holder_level")),
+            lambda: self.overall.replace(_medians(shifted, [], plain_level, "overall_level")),
         )
 
     def estimate(self, recordings: DataFrame) -> DataFrame:

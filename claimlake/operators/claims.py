@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,17 @@ def claims_of(gold: DataFrame, file_index: DataFrame) -> DataFrame:
 def current_claims(claims: DataFrame) -> DataFrame:
     """Each holder's latest claim per ISRC, with the times of its first and last claim."""
     time = F.col("received_at")
-    return _latest(claims.withColumns({"first_received_at": time, "last_received_at": time}))
+    return _latest(claims.withColumns({"first_received_at": time, "last_received_at": time}), CLAIM_KEY)
 
 
-def merge_current_claims(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_current_claims(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine two sets of current claims. Neither their order nor merging one twice matters."""
-    return _latest(stored.unionByName(batch))
+    return _latest(stored.unionByName(batch), keys)
 
 
-def _latest(claims: DataFrame) -> DataFrame:
+def _latest(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     winner = F.max(F.struct("last_received_at", "file_id", "share_pct"))
-    return claims.groupBy(*CLAIM_KEY).agg(
+    return claims.groupBy(*keys).agg(
         winner["share_pct"].alias("share_pct"),
         winner["file_id"].alias("file_id"),
         F.min("first_received_at").alias("first_received_at"),

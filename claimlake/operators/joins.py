@@ -40,6 +40,20 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 256) -> DataFrame:
+    """An inner join for keys that repeat on both sides, where the output far outgrows the input.
+
+    Spark divides joins by their input, so it would leave such a key to one task. Here its distinct
+    ``right`` rows are dealt into blocks of about ``block_rows``, and each block meets ``left`` apart.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    large, blocks = sizes.where(F.col("_blocks") > 1), F.coalesce("_blocks", F.lit(1))
+    own_block, every_block = F.pmod(F.xxhash64(*right.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = lookup(right, large, keys).select(*right.columns, own_block.alias("_block"))
+    copied = lookup(left, large, keys).select(*left.columns, every_block.alias("_block"))
+    return lookup(copied, dealt.hint("merge"), [*keys, "_block"], "inner").drop("_block")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark applies the limit on both sides of the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import any_of, first_that_applies, named, total
 from claimlake.operators.families import COMPARED, KEY, Family
-from claimlake.operators.joins import stack
+from claimlake.operators.joins import join_in_blocks, stack
 
 _AS_LEGACY = {column: f"legacy_{column}" for column in COMPARED}
 
@@ -118,7 +118,7 @@ class ByFrequency(RowByRow):
         """Only distinct rows are paired, so copies that agree cost nothing."""
         new = self.new.groupBy(*self.new.drop("weight").columns).agg(F.sum("weight").alias("new_rows"))
         legacy = self.legacy.groupBy(*self.legacy.columns).agg(F.count("*").alias("legacy_rows"))
-        pairs = new.join(legacy.withColumnsRenamed(_AS_LEGACY), KEY)
+        pairs = join_in_blocks(new, legacy.withColumnsRenamed(_AS_LEGACY), KEY)
         return pairs.withColumn("weight", F.col("new_rows") * F.col("legacy_rows"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -15,26 +15,30 @@ from claimlake.sources.lake import Lake
 from claimlake.workspace import measured
 
 
-def stored_layers(lake: Lake) -> Layers:
-    """The lake's tables as a reconciliation needs them."""
-    silver, gold = lake.silver_recordings.read(), lake.gold_recordings.read()
+def stored_layers(lake: Lake, lots: Collection[str] | None = None) -> Layers:
+    """The lake's tables as a reconciliation needs them. Ledger and target have no lots and stay whole."""
+    in_scope = F.lit(True) if lots is None else F.col("lot").isin(*lots)
+    silver, gold = lake.silver_recordings.read().where(in_scope), lake.gold_recordings.read().where(in_scope)
     return Layers(
-        file_index=lake.file_index.read(),
-        archive=lake.raw_archive.read(),
-        messages=lake.silver_messages.read(),
-        declared=stack(silver, lake.record_quarantine.read()),
-        unanswered_silver=without_destination(silver, gold, lake.gold_rejections.read()),
+        file_index=lake.file_index.read().where(in_scope),
+        archive=lake.raw_archive.read().where(in_scope),
+        messages=lake.silver_messages.read().where(in_scope),
+        declared=stack(silver, lake.record_quarantine.read().where(in_scope)),
+        unanswered_silver=without_destination(silver, gold, lake.gold_rejections.read().where(in_scope)),
         gold=gold,
         ledger=lake.ledger.read(),
         target=lake.target_recordings.read(),
-        returns=lake.current_returns(),
+        returns=lake.current_returns().where(in_scope),
     )
 
 
-def reconcile(lake: Lake) -> StageReport:
-    """Write all gaps as a new JSON report; the stage fails if there is any."""
+def reconcile(lake: Lake, lots: Collection[str] | None = None) -> StageReport:
+    """Write all gaps as a new JSON report; the stage fails if there is any.
+
+    It hashes the whole archive. Naming ``lots`` gives a cheap daily check between such full ones.
+    """
     folder = lake.new_report_folder("reconciliation", datetime.now(timezone.utc))
-    gaps = all_gaps(stored_layers(lake))
+    gaps = all_gaps(stored_layers(lake, lots))
     _, counts = measured(lambda rows: rows.write.json(folder), gaps.hint("rebalance"), gaps=F.count("*"))
     report = lake.spark.read.json(escape_glob(folder), schema=gaps.schema)
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose measured partitions are this small on one side is hashed rather than sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A table has one folder a week, and listing some years of them is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The stages run the same expressions many times; the default cache would compile them anew.

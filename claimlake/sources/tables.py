@@ -7,6 +7,7 @@ transactional table format therefore means changing this module only.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime, timezone
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -18,6 +19,8 @@ from claimlake.sources import folders
 from claimlake.sources.folders import escape_glob
 from claimlake.workspace import checkpoint, measured
 
+Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 class Table:
     """A folder of Parquet files with a fixed schema. A table that was never written is empty.
@@ -173,28 +176,34 @@ class BatchTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key. A merge rewrites only the hash buckets that it has keys for."""
+    """A table with one row per key, partitioned by the UTC day on which the key was first stored.
+
+    Keys mostly change soon after they appear, so a merge reads only the keys of the older days and
+    rewrites a few recent ones. A key never moves, which keeps a repeated merge from doubling it.
+    """
 
-    partition_column = "bucket"
+    partition_column = "first_stored"
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], buckets: int = 8):
-        super().__init__(spark, path, f"{ddl}, bucket int")
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{ddl}, first_stored date")
         self.keys = list(keys)
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
     def read(self) -> DataFrame:
-        return super().read().drop("bucket")
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store ``combine(stored, rows)``, which must return one row for each key of either."""
-        rows, touched = measured(checkpoint, rows, buckets=F.collect_set(self._bucket))
-        if touched["buckets"]:
-            stored = self.stored().where(F.col("bucket").isin(*touched["buckets"])).drop("bucket")
-            self._write(combine(stored, rows).withColumn("bucket", self._bucket), "overwrite")
-
-    def upsert(self, rows: DataFrame) -> None:
+        return super().read().drop("first_stored")
+
+    def merge(self, rows: DataFrame, combine: Combine, today: date | None = None) -> None:
+        """Store ``combine(stored, rows, keys)``, which must return one row for each key of either."""
+        stored, today = self.stored(), today or datetime.now(timezone.utc).date()
+        placed = rows.join(stored.select(*self.keys, "first_stored"), self.keys, "left")
+        placed = placed.withColumn("first_stored", F.coalesce("first_stored", F.lit(today)))
+        placed, touched = measured(checkpoint, placed, days=F.collect_set("first_stored"))
+        if touched["days"]:
+            neighbours = stored.where(F.col("first_stored").isin(touched["days"]))
+            self._write(combine(neighbours, placed, [*self.keys, "first_stored"]), "overwrite")
+
+    def upsert(self, rows: DataFrame, today: date | None = None) -> None:
         """Insert the rows, each in place of the stored row with its key."""
-        self.merge(rows, lambda stored, new: stored.join(new, self.keys, "left_anti").unionByName(new))
+        self.merge(rows, lambda stored, new, keys: stored.join(new, keys, "left_anti").unionByName(new), today)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

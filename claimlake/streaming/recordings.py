@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
 from claimlake.operators.families import KEY
-from claimlake.operators.joins import keep_matching, stack
+from claimlake.operators.joins import flag_matching, keep_matching, stack
 from claimlake.operators.loading import plan_load, refused_by_target, with_outcome
 from claimlake.operators.ordered import repeat_rows
 from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side
 from claimlake.operators.rules import loadable, with_flags
 from claimlake.plans.shadow import scratch_lake
 from claimlake.reports.parity import comparison_of
-from claimlake.sources import schemas
 from claimlake.sources.extract import open_extract
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable
 from claimlake.streaming.job import StreamJob
-from claimlake.vocabulary import INSERTED
+from claimlake.vocabulary import INSERTED, RECOVERED
 from claimlake.workspace import checkpoint, side_by_side, work_folder
 
 TALLIED = ("legacy_rows", "only_legacy", "common_rows", "equal_cells", "explained_cells", "unexplained_cells")
@@ -28,20 +27,20 @@ TALLIED = ("legacy_rows", "only_legacy", "common_rows", "equal_cells", "explaine
 class ContinuousLoad(StreamJob):
     """Inserts the accepted recordings of each batch whose key the target lacks, then notes all of them.
 
-    A replayed batch finds its keys in the target, inserts nothing, and writes its ledger part anew.
+    A replayed batch finds its keys in the target and its offers in the ledger, and adds nothing.
     """
 
     def __init__(self, lake: Lake):
         super().__init__(f"{lake.base}/streams/load")
         self.lake = lake
-        self.ledger = BatchTable(lake.spark, f"{self.folder}/ledger", schemas.LEDGER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         gold = with_flags(loadable(batch).where(~refused_by_target()), self.lake.registry_snapshot.read())
-        offers = gold.withColumns({"file_name": F.col("file_id"), "in_ledger": F.lit(False)})
+        unnamed = gold.withColumn("file_name", F.lit(""))
+        offers = flag_matching(unnamed, self.lake.ledger.read(), ["file_id", *KEY], "in_ledger")
         outcomes = checkpoint(plan_load(offers, self.lake.target_recordings.read()))
         self.lake.target_recordings.append(with_outcome(outcomes, INSERTED))
-        self.ledger.write_batch(outcomes, batch_id)
+        self.lake.ledger.append(with_outcome(outcomes, INSERTED, RECOVERED))
 
     def result(self) -> DataFrame:
         added = self.lake.target_recordings.stored()

@@ -125,7 +125,8 @@ class OverdueFiles(StreamJob):
         super().__init__(folder)
         self.endings = BatchTable(spark, f"{folder}/endings", ENDINGS)
         self.clock = BatchTable(spark, f"{folder}/clock", "latest_at timestamp")
-        self.open_receipts = BatchTable(spark, f"{folder}/open_receipts", RECEIPTS)
+        # Batches take turns at two tables, so a replay still finds what the batch before it left open.
+        self.open_receipts = [Table(spark, f"{folder}/open_receipts_{turn}", RECEIPTS) for turn in (0, 1)]
         self.alerts = Table(spark, f"{folder}/alerts", RECEIPTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,11 +149,12 @@ class OverdueFiles(StreamJob):
             seconds_later("changed_at", SECONDS_PER_DAY).alias("due_at"),
         )
         newly_open = unmet(receipts, self.endings.read().where(F.col("day") >= F.lit(first_day)))
-        still_open = unmet(self.open_receipts.read_batch(batch_id - 1), self.endings.read_batch(batch_id))
-        self.open_receipts.write_batch(newly_open.unionByName(still_open).distinct(), batch_id)
+        open_before, open_now = self.open_receipts[(batch_id - 1) % 2], self.open_receipts[batch_id % 2]
+        still_open = unmet(open_before.read(), self.endings.read_batch(batch_id))
+        open_now.replace(newly_open.unionByName(still_open).distinct())
 
         now = self.clock.read().agg(F.max("latest_at")).scalar()
-        self.alerts.replace(self.open_receipts.read_batch(batch_id).where(F.col("due_at") < now))
+        self.alerts.replace(open_now.read().where(F.col("due_at") < now))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -261,6 +261,11 @@ def test_reconciliation_finds_every_kind_of_damage(site, capsys):
     assert site.command("returns", "--all-lots") == 0 and "written 2" in capsys.readouterr().out
 
 
+def test_a_reconciliation_of_some_lots_looks_at_no_others(site):
+    site.lake.raw_archive.replace_lots(site.lake.raw_archive.read().limit(0), ["lote_02"])
+    assert [site.command("reconcile", "--lots", lot) for lot in ("lote_01", "lote_02")] == [0, 1]
+
+
 def test_the_comparison_fails_on_a_new_difference_and_on_a_missing_row(site, capsys):
     site.deliver({"legacy.csv": LEGACY.replace("2024-01-15,PA-1", "2024-01-15,PA-2").partition("../M2")[0].encode()})
     assert site.command("compare") == 1

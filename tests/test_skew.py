@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.components import component_roots
 from claimlake.operators.families import FAMILIES, Family
-from claimlake.operators.joins import drop_matching, first_per_key, flag_matching, keep_matching
+from claimlake.operators.joins import drop_matching, first_per_key, flag_matching, join_in_blocks, keep_matching
 from claimlake.operators.ordered import OrderedGroups, following, previous, repeat_rows, total_after, total_before
 from claimlake.operators.parity import Comparison, new_side, summary
 from claimlake.operators.rules import accepted
@@ -43,6 +43,14 @@ def test_a_hot_join_key_is_divided_among_tasks(spark, skewed, join, capsys):
         assert "skew=true" in final_plan(joined.agg(*map(F.max, joined.columns)), capsys)
 
 
+def test_the_pairs_of_one_key_are_made_by_several_tasks(spark):
+    left, right = (spark.range(60).selectExpr("nullif(greatest(id, 50), 59) AS key", f"id AS {side}") for side in "ab")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = tuples(join_in_blocks(left, right, ["key"], block_rows=5).select("a", "b", F.spark_partition_id()))
+    assert [pair[:2] for pair in pairs] == [(a, b) for a in range(60) for b in range(60) if max(a, 50) == max(b, 50)]
+    assert len({task for a, _, task in pairs if a == 0}) > 2
+
+
 def test_first_rows_are_picked_before_the_shuffle(skewed, capsys):
     assert "row_number(), 1, Partial" in final_plan(first_per_key(skewed, ["lot"], ["id"]), capsys)
 

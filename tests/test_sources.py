@@ -1,7 +1,7 @@
 """Stored tables, CSV exports, the inbox and the work folder."""
 
 import csv
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -71,13 +71,14 @@ def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
     assert tuples(table.read_before(1)) == [("a", 0)]
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_days_that_hold_its_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ROWS, ["lot"])
-    table.upsert(frame(spark, ROWS, [(f"{n:02}", n) for n in range(40)]))
-    before = data_files(tmp_path)
-    table.upsert(frame(spark, ROWS, [("00", -1)]))
-    assert tuples(table.read(), "n") == [(-1,), *((n,) for n in range(1, 40))]
-    assert len(before.keys() - data_files(tmp_path).keys()) == 1
+    table.upsert(frame(spark, ROWS, [("a", 1)]), date(2025, 1, 1))
+    oldest = data_files(tmp_path)
+    table.upsert(frame(spark, ROWS, [("b", 2), ("c", 3)]), date(2025, 1, 2))
+    table.upsert(frame(spark, ROWS, [("b", 4), ("d", 5)]), date(2025, 1, 3))
+    assert tuples(table.read()) == [("a", 1), ("b", 4), ("c", 3), ("d", 5)]
+    assert data_files(tmp_path / "first_stored=2025-01-01") == oldest
 
 
 def test_a_lake_refuses_rows_for_a_table_that_it_lacks(spark, tmp_path):

@@ -148,12 +148,17 @@ def assert_loaded_once(added, folder):
     assert len({row[-1] for row in rows} - {None, *target.values()}) == len(rows)
 
 
-def test_each_key_is_loaded_once_and_each_offer_noted_once(spark, awkward_dir, bumpy_run):
+def test_each_key_is_loaded_once_each_offer_is_noted_and_a_replay_adds_nothing(spark, awkward_dir, bumpy_run):
     keys = Extract(spark, awkward_dir)["target_keys"]
     job = bumpy_run("recordings", lambda base: recording_jobs.ContinuousLoad(Lake(spark, base, target_recordings=keys)))
     assert_loaded_once(job.result(), awkward_dir)
-    noted = job.ledger.read().join(job.lake.target_recordings.read(), ["target_id", "message_id", "isrc"], "left_semi")
-    assert tuples(noted, "file_id", "isrc") == sorted((row["file_id"], row["isrc"]) for row in offers(awkward_dir))
+    ledger, target = job.lake.ledger, job.lake.target_recordings
+    noted = tuples(ledger.read().join(target.read(), ["target_id", "message_id", "isrc"], "semi"), "file_id", "isrc")
+    assert set(noted) == {(row["file_id"], row["isrc"]) for row in offers(awkward_dir)}
+
+    sizes = len(noted), target.read().count()
+    job.store(Extract(spark, awkward_dir)["recordings"], batch_id=3)
+    assert (ledger.read().count(), target.read().count()) == sizes
 
 
 @on_every_extract
