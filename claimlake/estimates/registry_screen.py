@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.codes import is_isrc
 from claimlake.operators.gate import passing
 from claimlake.sources.extract import open_extract
-from claimlake.sources.tables import Table
+from claimlake.sources.tables import SnapshotTable
 from claimlake.workspace import work_folder
 
 CODES_PER_BLOCK = 16
@@ -40,7 +40,7 @@ class RegistryScreen:
 
     def __init__(self, spark: SparkSession, path: str):
         words = ", ".join(f"{word} bigint" for word in WORDS)
-        self.table = Table(spark, path, f"block bigint, blocks bigint, {words}")
+        self.table = SnapshotTable(spark, path, f"block bigint, blocks bigint, {words}")
 
     def build(self, registry: DataFrame) -> None:
         """Replace the filter by one that is sized for ``registry``."""

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.dates import valid_date
 from claimlake.functions.durations import floor_to_minute
+from claimlake.functions.logic import any_of, total
 from claimlake.functions.text import integer_value, upper_cut
-from claimlake.operators.families import KEY, LEGACY_TITLE_LENGTH
+from claimlake.operators.families import COMPARED, KEY, LEGACY_TITLE_LENGTH
 from claimlake.operators.joins import lookup
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import open_extract
 from claimlake.workspace import checkpoint, measured
 
+CONSTANT = "REPLACED_BY"
 NO_PATTERN = "NO_PATTERN"
 
 # Ways to rewrite a date, as replacements for its year ($1), month ($2) and day ($3).
 DATE_LAYOUTS = {
-    "DAY_ONLY": ("$1-$2-$3", "as a plain day"),
+    "DAY_ONLY": ("$1-$2-$3", "without what follows the day"),
     "YEAR_ONLY": ("$1-01-01", "as the first day of its year"),
     "MONTH_ONLY": ("$1-$2-01", "as the first day of its month"),
     "DAY_FIRST": ("$3/$2/$1", "as DD/MM/YYYY"),
@@ -87,7 +89,7 @@ def simplest_edit() -> Column:
         _edit("LEFT_EMPTY", "leaves the cell empty", old.isNull()),
         _edit("FILLED_IN", "has a value where gold has none", new.isNull()),
         by_kind,
-        _edit("REPLACED_BY(%s)", "puts %s in place of the value", F.lit(True), old),
+        _edit(f"{CONSTANT}(%s)", "puts %s in place of the value", F.lit(True), old),
     )
 
 
@@ -97,21 +99,24 @@ def proposed_families(
     """The recurring edits among weighted unexplained cells, ranked, each with an example.
 
     An edit is proposed if it occurs in ``min_messages`` messages and covers ``min_share`` of all the
-    cells, which also bounds the number of proposals. The other cells are counted under NO_PATTERN.
+    cells, which also bounds the number of proposals. Common values also recur by chance, so a constant
+    must besides fill most of its column's cells that no other edit fits. The rest count as NO_PATTERN.
     """
     created = recordings.groupBy(*KEY).agg(F.min(valid_date(F.col("creation_date"))).alias("creation_day"))
     described = lookup(cells.drop("family"), created, KEY).select("*", F.inline(F.array(simplest_edit())))
-    edits, seen = measured(
-        checkpoint,
-        described.groupBy("column_name", "family", "description").agg(
-            F.sum("weight").alias("cells"),
-            F.count_distinct("message_id").alias("messages"),
-            F.min(F.struct("new_value", "legacy_value")).alias("example"),
-        ),
-        cells=F.sum("cells"),
+    counted = described.groupBy("column_name", "family", "description").agg(
+        F.sum("weight").alias("cells"),
+        F.count_distinct("message_id").alias("messages"),
+        F.min(F.struct("new_value", "legacy_value")).alias("example"),
     )
-    share = F.col("cells") / F.lit(seen["cells"])
-    recurs = (F.col("messages") >= min_messages) & (share >= min_share)
+    count = F.col("cells")
+    is_constant_in = {name: F.col("family").startswith(CONSTANT) & (F.col("column_name") == name) for name in COMPARED}
+    constants = {name: total(F.when(is_constant, count)) for name, is_constant in is_constant_in.items()}
+    edits, sums = measured(checkpoint, counted, cells=F.sum(count), **constants)
+
+    share = count / F.lit(sums["cells"])
+    is_chance = any_of([is_constant & (count * 2 <= sums[name]) for name, is_constant in is_constant_in.items()])
+    recurs = (F.col("messages") >= min_messages) & (share >= min_share) & ~is_chance
     proposals = edits.groupBy(
         "column_name",
         F.when(recurs, F.col("family")).otherwise(NO_PATTERN).alias("proposed_family"),

@@ -15,7 +15,7 @@ from claimlake.functions.logic import pinned
 from claimlake.learning.holdout import in_recent_lots
 from claimlake.operators.joins import lookup
 from claimlake.sources.extract import open_extract
-from claimlake.sources.tables import Table
+from claimlake.sources.tables import SnapshotTable
 from claimlake.workspace import checkpoint, side_by_side, work_folder
 
 PLAUSIBLE_SECONDS = (1, 86_400)
@@ -52,10 +52,10 @@ class DurationModel:
     """Four stored tables of log-seconds: overall, per version, per holder, and per holder and title."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.overall = Table(spark, f"{folder}/overall", "overall_level double")
-        self.versions = Table(spark, f"{folder}/versions", "version string, version_shift double")
-        self.holders = Table(spark, f"{folder}/holders", "holder_id string, holder_level double")
-        self.titles = Table(spark, f"{folder}/titles", "holder_id string, title string, title_level double")
+        self.overall = SnapshotTable(spark, f"{folder}/overall", "overall_level double")
+        self.versions = SnapshotTable(spark, f"{folder}/versions", "version string, version_shift double")
+        self.holders = SnapshotTable(spark, f"{folder}/holders", "holder_id string, holder_level double")
+        self.titles = SnapshotTable(spark, f"{folder}/titles", "holder_id string, title string, title_level double")
 
     def fit(self, recordings: DataFrame) -> None:
         """Learn from rows with ``holder_id``, ``title`` and a ``declared_sec``, and store the model."""

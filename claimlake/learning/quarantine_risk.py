@@ -14,7 +14,7 @@ from claimlake.learning.holdout import in_recent_lots
 from claimlake.operators.gate import gate_reason
 from claimlake.operators.joins import stack
 from claimlake.sources.extract import open_extract
-from claimlake.sources.tables import Table
+from claimlake.sources.tables import SnapshotTable
 from claimlake.workspace import checkpoint, measured, work_folder
 
 
@@ -45,7 +45,7 @@ class RiskModel:
     """A stored table of one risk per sender; the row without a sender is for null and unseen ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "sender_id string, risk double")
+        self.table = SnapshotTable(spark, path, "sender_id string, risk double")
 
     def fit(self, files: DataFrame) -> None:
         """Learn from :func:`gate_losses` and store the model."""

@@ -34,7 +34,7 @@ def pending_offers(gold: DataFrame, files: DataFrame, ledger: DataFrame) -> Data
     return flag_matching(offers, of_files(ledger, files), LEDGER_KEY, "in_ledger")
 
 
-def plan_load(offers: DataFrame, target: DataFrame, held_back: Column | None = None) -> DataFrame:
+def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back: Column | None = None) -> DataFrame:
     """Give each of :func:`pending_offers` its ``outcome`` and ``target_id``.
 
     ``prior_target_id`` and ``prior_file_id`` describe the target's row with that key, if it has one.
@@ -45,7 +45,9 @@ def plan_load(offers: DataFrame, target: DataFrame, held_back: Column | None = N
     """
     known = target.select(*TARGET_KEY, *(F.col(name).alias(f"prior_{name}") for name in ("target_id", "file_id")))
     is_held_back = F.lit(False) if held_back is None else F.coalesce(held_back, F.lit(False))
-    offers = _with_unused_ids(offers.join(known, TARGET_KEY, "left").withColumn("is_held_back", is_held_back), target)
+    offers = offers.join(known, TARGET_KEY, "left").withColumn("is_held_back", is_held_back)
+    # The ledger remembers the ids of rows that were deleted from the target; those are not given out again.
+    offers = _with_unused_ids(offers, target.select("target_id").union(ledger.select("target_id")))
 
     can_insert = F.col("prior_target_id").isNull() & ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
     firsts = first_per_key(offers.where(can_insert), TARGET_KEY, ["file_name", "file_id", "resource_ref", "unused_id"])
@@ -64,8 +66,8 @@ def plan_load(offers: DataFrame, target: DataFrame, held_back: Column | None = N
     )
 
 
-def _with_unused_ids(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """Fix the rows and give each an ``unused_id`` above all of the target's ids, without a global order.
+def _with_unused_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
+    """Fix the rows and give each an ``unused_id`` above all ``used`` ids, without a global order.
 
     Partitions take turns: with P of them, the n-th row of partition p is number n * P + p. The ids
     thus stay close together, and daily loads don't exhaust their range.
@@ -76,7 +78,7 @@ def _with_unused_ids(rows: DataFrame, target: DataFrame) -> DataFrame:
     (fixed, seen), highest_id = side_by_side(
         rows.sparkSession,
         lambda: measured(checkpoint, numbered, last_partition=F.max(partition)),
-        lambda: target.agg(F.max("target_id")).first()[0],
+        lambda: used.agg(F.max("target_id")).first()[0],
     )
     partitions = (seen["last_partition"] or 0) + 1
     return fixed.withColumn("unused_id", position * partitions + partition + (highest_id or 0) + 1).drop("_row_id")

@@ -33,11 +33,11 @@ class LoadRun:
     def __init__(self, lake: Lake, held_back: Column | None = None):
         self.lake = lake
         self.scope = Scope.awaiting(lake, RULED)
-        lots = self.scope.lots
-        offers = pending_offers(lake.gold_recordings.covering(lots), self.scope.waiting, lake.ledger.read())
-        self.outcomes, self.counts = measured(
+        lots, ledger = self.scope.lots, lake.ledger.read()
+        offers = pending_offers(lake.gold_recordings.covering(lots), self.scope.waiting, ledger)
+        self.outcomes, rows = measured(
             checkpoint,
-            plan_load(offers, lake.target_recordings.read(), held_back),
+            plan_load(offers, lake.target_recordings.read(), ledger, held_back),
             **outcome_counts(),
             resumed=F.count_if(_was_left_unfinished()),
         )
@@ -46,7 +46,7 @@ class LoadRun:
             file_completion(files_in(self.scope.files, RULED), self.outcomes, lake.silver_messages.covering(lots)),
             files=F.count_if(F.col("new_state") == LOADED),
         )
-        self.counts = {**completed, **self.counts}
+        self.counts = {**completed, **rows}
 
     def commit_target(self) -> None:
         """Write the new recordings, and after them their contributors and the control rows."""

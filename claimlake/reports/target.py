@@ -31,7 +31,8 @@ def load_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     files = broadcast_if_few(files, files.count())
     gold = loadable(of_files(tables["recordings"], files))
     target = tables["target_keys"].withColumn("file_id", null("string"))
-    outcomes = plan_load(pending_offers(gold, files, tables["load_ledger"]), target)
+    ledger = tables["load_ledger"]
+    outcomes = plan_load(pending_offers(gold, files, ledger), target, ledger)
     people = credited(gold, of_files(tables["contributors"], files))
     return target_contributors(with_outcome(outcomes, INSERTED), people)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.sources import schemas
-from claimlake.sources.tables import LotTable, Table
+from claimlake.sources.tables import LotTable, SnapshotTable, Table
 
 
 class Lake:
@@ -37,7 +37,7 @@ class Lake:
         self.record_quarantine = table(
             LotTable, "record_quarantine", "quarantine/records", schemas.QUARANTINED_RECORDINGS
         )
-        self.registry_snapshot = table(Table, "registry_snapshot", "registry/snapshot", schemas.REGISTRY)
+        self.registry_snapshot = table(SnapshotTable, "registry_snapshot", "registry/snapshot", schemas.REGISTRY)
         self.gold_recordings = table(LotTable, "gold_recordings", "gold/recordings", schemas.GOLD_RECORDINGS)
         self.gold_contributors = table(LotTable, "gold_contributors", "gold/contributors", schemas.GOLD_CONTRIBUTORS)
         self.gold_rejections = table(LotTable, "gold_rejections", "gold/rejections", schemas.REJECTED_RECORDINGS)
@@ -49,7 +49,7 @@ class Lake:
         self.target_control = table(Table, "target_control", "target/control", schemas.TARGET_CONTROL)
         self.return_items = table(LotTable, "return_items", "returns/items", schemas.RETURN_ITEMS)
         self.outbox = table(LotTable, "outbox", "returns/outbox", schemas.OUTBOX)
-        self.answered_lots = table(Table, "answered_lots", "returns/answered_lots", schemas.ANSWERED_LOTS)
+        self.answered_lots = table(SnapshotTable, "answered_lots", "returns/answered_lots", schemas.ANSWERED_LOTS)
         if inherited:
             raise ValueError(f"the lake has no tables named {sorted(inherited)}")
 

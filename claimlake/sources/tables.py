@@ -1,7 +1,7 @@
 """Stored Parquet tables and the ways in which jobs write them.
 
-Every write is one of Spark's own: append, overwrite, or overwrite of single partitions. Moving to a
-transactional table format therefore means changing this module only.
+Every write is one of Spark's own: an append, or an overwrite of single partitions. No table's folder
+is ever cleared as a whole. Moving to a transactional table format means changing this module only.
 """
 
 from __future__ import annotations
@@ -59,12 +59,6 @@ class Table:
         """Add rows and return their number."""
         return self._write(rows, "append")["rows"]
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content and return their number."""
-        written = self._write(rows, "overwrite")
-        self._inherited = None
-        return written["rows"]
-
     def _with_inherited(self, stored: DataFrame) -> DataFrame:
         if self._inherited is None:
             return stored
@@ -96,6 +90,36 @@ class Table:
         partitions = {"partitions": F.collect_set(*by)} if by else {}
         return measured(save, self._conform(rows).hint("rebalance", *by), rows=F.count("*"), **partitions)[1]
 
+    def _empty_partition(self, value: str) -> None:
+        """A dynamic overwrite passes over a partition without rows, so such a one is overwritten by name."""
+        reader = self.spark.read.schema(self._ddl).option("partitionOverwriteMode", "static")
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({self.partition_column} = :value) SELECT * FROM {{nothing}}",
+            args={"value": value},
+            table=reader.parquet(escape_glob(self.path)),
+            nothing=no_rows(self.spark, self.schema).drop(self.partition_column),
+        )
+
+
+class SnapshotTable(Table):
+    """A table that is replaced whole. It has one partition, so the old rows stay until the new are written."""
+
+    partition_column = "snapshot"
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, inherited: DataFrame | None = None):
+        super().__init__(spark, path, f"{ddl}, snapshot string", inherited)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("snapshot")
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table's whole content and return their number."""
+        written = self._write(rows.withColumn("snapshot", F.lit("current")), "overwrite")["rows"]
+        if not written and folders.exists(self.spark, f"{self.path}/snapshot=current"):
+            self._empty_partition("current")
+        self._inherited = None
+        return written
+
 
 class LotTable(Table):
     """A table partitioned by lot, the unit in which work is done and redone."""
@@ -138,21 +162,11 @@ class LotTable(Table):
         outdated = {lot for lot in self.stored_lots() if lots is None or lot in lots}
         written = self._write(rows, "overwrite")
         for lot in sorted(outdated.difference(written["partitions"])):
-            self._empty_lot(lot)
+            self._empty_partition(lot)
         if self._inherited is not None:
             self._inherited = None if lots is None else self._inherited.where(~F.col("lot").isin(*lots))
         return written["rows"]
 
-    def _empty_lot(self, lot: str) -> None:
-        """A dynamic overwrite passes over a lot without rows, so such a lot is overwritten by name."""
-        reader = self.spark.read.schema(self._ddl).option("partitionOverwriteMode", "static")
-        self.spark.sql(
-            "INSERT OVERWRITE {table} PARTITION (lot = :lot) SELECT * FROM {nothing}",
-            args={"lot": lot},
-            table=reader.parquet(escape_glob(self.path)),
-            nothing=no_rows(self.spark, self.schema).drop("lot"),
-        )
-
 
 class BatchTable(Table):
     """A table that a stream adds to. Each batch owns a partition, so a replay doubles nothing."""

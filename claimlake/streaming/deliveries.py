@@ -15,7 +15,7 @@ from claimlake.plans.shadow import shadow_lake
 from claimlake.sources import schemas
 from claimlake.sources.extract import open_extract
 from claimlake.sources.lake import Lake
-from claimlake.sources.tables import BatchTable, Table
+from claimlake.sources.tables import BatchTable, SnapshotTable
 from claimlake.streaming.job import StreamJob
 from claimlake.workspace import checkpoint, side_by_side, work_folder
 
@@ -90,7 +90,7 @@ class UploadSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, quiet_sec: int = 30 * 60):
         super().__init__(folder)
         self.quiet_sec = quiet_sec
-        self.sessions = Table(spark, f"{folder}/sessions", SESSIONS)
+        self.sessions = SnapshotTable(spark, f"{folder}/sessions", SESSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slots = deliveries_among(stream).groupBy("lot", F.window("delivered_at", f"{self.quiet_sec} seconds"))

@@ -36,9 +36,9 @@ class ContinuousLoad(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         gold = with_flags(loadable(batch).where(~refused_by_target()), self.lake.registry_snapshot.read())
-        unnamed = gold.withColumn("file_name", F.lit(""))
-        offers = flag_matching(unnamed, self.lake.ledger.read(), ["file_id", *KEY], "in_ledger")
-        outcomes = checkpoint(plan_load(offers, self.lake.target_recordings.read()))
+        ledger = self.lake.ledger.read()
+        offers = flag_matching(gold.withColumn("file_name", F.lit("")), ledger, ["file_id", *KEY], "in_ledger")
+        outcomes = checkpoint(plan_load(offers, self.lake.target_recordings.read(), ledger))
         self.lake.target_recordings.append(with_outcome(outcomes, INSERTED))
         self.lake.ledger.append(with_outcome(outcomes, INSERTED, RECOVERED))
 

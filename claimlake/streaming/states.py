@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.dates import SECONDS_PER_DAY, epoch_day, seconds_later
 from claimlake.operators.joins import lookup
 from claimlake.sources.extract import open_extract
-from claimlake.sources.tables import BatchTable, KeyedTable, Table
+from claimlake.sources.tables import BatchTable, KeyedTable, SnapshotTable
 from claimlake.streaming.job import StreamJob
 from claimlake.vocabulary import FINAL_STATES, RECEIVED
 from claimlake.workspace import side_by_side, work_folder
@@ -68,7 +68,7 @@ class StageThroughput(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.counts = Table(spark, f"{folder}/counts", THROUGHPUT)
+        self.counts = SnapshotTable(spark, f"{folder}/counts", THROUGHPUT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("logged_at") > seconds_later("changed_at", LATE_AFTER_SEC)
@@ -126,8 +126,8 @@ class OverdueFiles(StreamJob):
         self.endings = BatchTable(spark, f"{folder}/endings", ENDINGS)
         self.clock = BatchTable(spark, f"{folder}/clock", "latest_at timestamp")
         # Batches take turns at two tables, so a replay still finds what the batch before it left open.
-        self.open_receipts = [Table(spark, f"{folder}/open_receipts_{turn}", RECEIPTS) for turn in (0, 1)]
-        self.alerts = Table(spark, f"{folder}/alerts", RECEIPTS)
+        self.open_receipts = [SnapshotTable(spark, f"{folder}/open_receipts_{turn}", RECEIPTS) for turn in (0, 1)]
+        self.alerts = SnapshotTable(spark, f"{folder}/alerts", RECEIPTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("day", epoch_day("changed_at"))

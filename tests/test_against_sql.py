@@ -20,8 +20,9 @@ from claimlake.reports import (
 from claimlake.streaming.deliveries import stream_upload_sessions
 from claimlake.streaming.recordings import stream_shadow_parity
 from claimlake.streaming.states import stream_file_states, stream_overdue_files, stream_stage_throughput
+from tests.support.documents import recording
 from tests.support.fixtures import on_every_extract
-from tests.support.tables import assert_same_rows, by_sql, dicts, read_rows, settings
+from tests.support.tables import assert_same_rows, at, by_sql, dicts, read_rows, settings, write_extract
 
 # The jobs that treat a group differently once it is too large for one task.
 SPLITTING_JOBS = [
@@ -125,6 +126,18 @@ def test_load_gives_each_row_its_outcome_and_each_key_one_id(spark, folder):
     assert_ids_match_keys([row for row in rows if row["target_id"] is not None], folder)
 
 
+def test_the_id_of_a_deleted_target_row_is_not_given_out_again(spark, tmp_path):
+    folder = write_extract(
+        tmp_path,
+        file_index=[("f", "f.xml", "lote_01", 1, "raw/f", "RULED", at(), at())],
+        recordings=[recording(lot="lote_01", file_id="f", message_id="M1")],
+        target_keys=[(7, "M0", "kept")],
+        load_ledger=[("e", "M0", "deleted", 8, at())],
+    )
+    (row,) = dicts(shadow.load_target(spark, folder))
+    assert row["outcome"] == "INSERTED" and row["target_id"] > 8
+
+
 @on_every_extract
 def test_loaded_contributors_carry_the_new_id_of_their_recording(spark, folder):
     contributors = target.load_contributors(spark, folder).toArrow()

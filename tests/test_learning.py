@@ -159,7 +159,8 @@ def test_planted_habits_are_proposed_and_chance_is_not(spark):
         "REPLACED_BY(N/A)": ("holder_id", "PA-17", "N/A"),
     }
     planted = [(f"M{n}", "I", *cell, 20 - place) for place, cell in enumerate(habits.values()) for n in range(3)]
-    chance = [(f"M{n}", "I", "duration_sec", "200", text, 1) for n, text in enumerate(["7", "x:", "1e999", "NaN"])]
+    strays = ["240", "x:", "1e999", "NaN"] * 3
+    chance = [(f"M{n}", "I", "duration_sec", "200", text, 1) for n, text in enumerate(strays)]
     ddl = "message_id string, isrc string, column_name string, new_value string, legacy_value string, weight bigint"
     sources = [{"message_id": f"M{n}", "isrc": "I", "creation_date": "2024-01-15T10:00"} for n in range(3)]
     found = proposed_families(frame(spark, ddl, planted + chance), frame(spark, schemas.RECORDINGS, sources))

@@ -13,7 +13,7 @@ from claimlake.sources import schemas
 from claimlake.sources.csv_exports import read_legacy_export, read_registry_export, write_export
 from claimlake.sources.inbox import read_inbox
 from claimlake.sources.lake import Lake
-from claimlake.sources.tables import BatchTable, KeyedTable, LotTable, Table
+from claimlake.sources.tables import BatchTable, KeyedTable, LotTable, SnapshotTable, Table
 from claimlake.workspace import checkpoint, shared_folder, side_by_side
 from tests.support.tables import arrow_table, assert_same_rows, at, data_files, frame, settings, tuples
 
@@ -48,6 +48,17 @@ def test_replacing_everything_empties_the_lots_that_get_nothing(spark, lots):
     assert tuples(lots.read()) == [("c", 4)]
 
 
+def test_a_snapshot_survives_a_failed_refresh_and_spares_other_files(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    table, rows = SnapshotTable(spark, str(tmp_path), ROWS), frame(spark, ROWS, [("a", 1)])
+    table.replace(rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.raises(PySparkException, match="broken"):
+        table.replace(spark.range(1).selectExpr("'b' AS lot", "raise_error('broken') AS n"))
+    assert tuples(table.read()) == [("a", 1)]
+    assert table.replace(rows.limit(0)) == 0 and table.read().isEmpty()
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_inherited_rows_show_until_their_lot_is_replaced(spark, tmp_path):
     table = LotTable(spark, str(tmp_path), ROWS, frame(spark, ROWS, [("a", 1), ("b", 2), ("c", 3)]))
     table.append(frame(spark, ROWS, [("a", 4)]))
