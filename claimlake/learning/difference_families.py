@@ -86,6 +86,7 @@ def simplest_edit() -> Column:
         .otherwise(F.coalesce(*_text_edits(new, old)))
     )
     return F.coalesce(
+        _edit("CROWDED_KEY", "has a key so often that its rows pair at random", old.isNull() & new.isNull()),
         _edit("LEFT_EMPTY", "leaves the cell empty", old.isNull()),
         _edit("FILLED_IN", "has a value where gold has none", new.isNull()),
         by_kind,
@@ -103,7 +104,7 @@ def proposed_families(
     must besides fill most of its column's cells that no other edit fits. The rest count as NO_PATTERN.
     """
     created = recordings.groupBy(*KEY).agg(F.min(valid_date(F.col("creation_date"))).alias("creation_day"))
-    described = lookup(cells.drop("family"), created, KEY).select("*", F.inline(F.array(simplest_edit())))
+    described = lookup(cells, created, KEY).select("*", F.inline(F.array(simplest_edit())))
     counted = described.groupBy("column_name", "family", "description").agg(
         F.sum("weight").alias("cells"),
         F.count_distinct("message_id").alias("messages"),
@@ -144,5 +145,4 @@ def proposed_families(
 def discover_difference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """New families proposed for the differences that the known ones leave unexplained."""
     tables = open_extract(spark, data_dir)
-    cells = comparison_of(tables).differing_cells().where(F.col("family").isNull())
-    return proposed_families(cells, tables["recordings"])
+    return proposed_families(comparison_of(tables).unexplained_cells(in_brief=True), tables["recordings"])

@@ -127,9 +127,11 @@ def credited_recordings() -> Column:
 
 def recording_rows(declarations: DataFrame, *file_columns: str) -> DataFrame:
     """One row per recording: ``file_columns``, ``recording_no`` from 1, its fields and ``share_pct``."""
-    exploded = declarations.select(*file_columns, F.posexplode("recordings").alias("position", "recording"))
+    # An inner explode would get a filter for empty arrays, which computes each array twice more.
+    exploded = declarations.select(*file_columns, F.posexplode_outer("recordings").alias("position", "recording"))
     return (
-        exploded.select(*file_columns, (F.col("position") + 1).alias("recording_no"), "recording.*")
+        exploded.where(F.col("position").isNotNull())
+        .select(*file_columns, (F.col("position") + 1).alias("recording_no"), "recording.*")
         .withColumn("share_pct", F.coalesce(F.col("share_text").cast("double"), F.lit(0.0)))
         .drop("share_text")
     )

@@ -51,6 +51,10 @@ class RowByRow:
         cells = self._pairs().select(*KEY, F.inline(F.array(*map(cell, COMPARED))), "weight")
         return cells.where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
 
+    def unexplained_in_brief(self) -> DataFrame:
+        """The differing cells without a family."""
+        return self.differing_cells().where(F.col("family").isNull()).drop("family")
+
     def _pairs(self) -> DataFrame:
         singly = self.new.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "weight")))
         pairs = singly.join(self.legacy.withColumnsRenamed(_AS_LEGACY), KEY)
@@ -103,6 +107,14 @@ class ByFrequency(RowByRow):
             counts[agreement.counted_as] = counts.get(agreement.counted_as, 0) + agreement.sign * pairs
         return per_value.groupBy(*KEY).agg(*named(counts))
 
+    def unexplained_in_brief(self) -> DataFrame:
+        """Per key and column, only the number of such cells, as the ``weight`` of a row without values."""
+        unexplained = {column: F.col("common_rows") - F.col(f"equal_{column}") for column in COMPARED}
+        for family in self.families:
+            unexplained[family.column] -= F.col(family.code)
+        counts = self.tally().select(*KEY, *named(unexplained))
+        return counts.unpivot(KEY, COMPARED, "column_name", "weight").where(F.col("weight") > 0)
+
     def _agreements(self) -> Iterator[_Agreement]:
         """A family's cells are its matches less those that are equal or taken, by inclusion and exclusion."""
         for column in COMPARED:

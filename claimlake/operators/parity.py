@@ -147,9 +147,19 @@ class Comparison:
             .select("side", *KEY, "row_count")
         )
 
-    def unexplained(self) -> DataFrame:
-        """All that fails the comparison: cells without a family, and partnerless rows as ``presence``."""
-        cells = self.differing_cells().where(F.col("family").isNull()).select(*DIFFERENCE, "weight")
+    def unexplained_cells(self, in_brief: bool = False) -> DataFrame:
+        """The differing cells without a family.
+
+        ``in_brief``, those of a crowded key are counted instead of listed: one row per column, whose
+        two values are null. The work then stays proportional to the input.
+        """
+        if in_brief:
+            return stack(*(pairing.unexplained_in_brief() for pairing in self._pairings))
+        return self.differing_cells().where(F.col("family").isNull()).drop("family")
+
+    def unexplained(self, in_brief: bool = False) -> DataFrame:
+        """All that fails the comparison: those cells, and partnerless rows under the column ``presence``."""
+        cells = self.unexplained_cells(in_brief).select(*DIFFERENCE, "weight")
         return cells.union(self.one_sided().select(*KEY, F.lit("presence"), "side", F.lit(""), "row_count"))
 
 

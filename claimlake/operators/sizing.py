@@ -34,6 +34,16 @@ def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
     return F.broadcast(rows) if counted <= _limit(rows, BROADCAST_LIMIT_SETTING) else rows
 
 
+def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], counted: int) -> DataFrame:
+    """As much of a large table as a join with ``batch`` needs, so that a small batch doesn't shuffle it all.
+
+    If the batch's counted rows can be broadcast, the table is filtered while it is scanned.
+    """
+    if counted > _limit(batch, BROADCAST_LIMIT_SETTING):
+        return history
+    return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 class CrowdedKeys:
     """The keys that hold more than ``limit`` rows, or more than that much ``weight``; false if none does.
 

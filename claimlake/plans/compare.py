@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, islice, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
@@ -30,9 +29,16 @@ def compare(lake: Lake, legacy: DataFrame) -> StageReport:
         families = comparison.family_ranking(totals).where(F.col("family_rank").isNotNull())
         for family in families.orderBy("family_rank").collect():
             yield f"{family.cells} x {family.verdict}: {family.description}"
-        first = [] if ok else comparison.unexplained().orderBy(*DIFFERENCE).take(SHOWN_FINDINGS)
-        for row in islice(chain.from_iterable(repeat(row, row.weight) for row in first), SHOWN_FINDINGS):
-            place = f"{row.message_id} {row.isrc} {row.column_name}"
-            yield f"unexplained {place}: new {row.new_value!r}, legacy {row.legacy_value!r}"
+        if not ok:
+            first = comparison.unexplained(in_brief=True).orderBy(*DIFFERENCE).take(SHOWN_FINDINGS)
+            yield from map(_describe, first)
 
     return StageReport("compare", counts, verdict, ok, findings)
+
+
+def _describe(difference: Row) -> str:
+    place = f"unexplained {difference.message_id} {difference.isrc} {difference.column_name}"
+    if difference.new_value is None and difference.legacy_value is None:
+        return f"{place}: {difference.weight} cells among the pairs of this often repeated key"
+    times = f" ({difference.weight} times)" if difference.weight > 1 else ""
+    return f"{place}: new {difference.new_value!r}, legacy {difference.legacy_value!r}{times}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import any_of
 from claimlake.operators.deliveries import ARCHIVE_PREFIX, PLACE, deliveries_among, delivery_outcomes, new_index_rows
-from claimlake.operators.sizing import broadcast_if_few
+from claimlake.operators.sizing import broadcast_if_few, narrowed
 from claimlake.plans.stage import StageReport
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint, measured
@@ -20,8 +20,9 @@ def ingest(lake: Lake, files: DataFrame) -> StageReport:
     """
     hashed = deliveries_among(files).select(*PLACE, "file_id", "size_bytes")
     deliveries, delivered = measured(checkpoint, hashed, files=F.count("*"))
+    known = narrowed(lake.file_index.read(), deliveries, ["file_id"], delivered["files"])
     new_rows, new = measured(
-        checkpoint, new_index_rows(deliveries, lake.file_index.read()), files=F.count("*"), lots=F.collect_set("lot")
+        checkpoint, new_index_rows(deliveries, known), files=F.count("*"), lots=F.collect_set("lot")
     )
     if new["files"]:
         _archive(lake, files, new_rows, new["lots"], new["files"])

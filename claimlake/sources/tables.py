@@ -30,6 +30,7 @@ class Table:
     """
 
     partition_column: str | None = None
+    writes_one_partition = False
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, inherited: DataFrame | None = None):
         self.spark = spark
@@ -76,19 +77,20 @@ class Table:
         return rows.selectExpr(*columns)
 
     def _write(self, rows: DataFrame, mode: str) -> dict:
-        """Write, and report the number of rows and the partitions that got some.
+        """Write, and report the number of rows and the partitions that an overwrite has filled.
 
         Rebalancing gathers small partitions into few files and spreads a huge one over many tasks.
         An overwrite swaps in only the partitions that get rows, after all of them were written.
         """
-        by = [self.partition_column] if self.partition_column else []
+        gathered_by = [self.partition_column] if self.partition_column and not self.writes_one_partition else []
 
         def save(frame: DataFrame) -> None:
             writer = frame.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, partitionBy=by or None)
+            writer.parquet(self.path, partitionBy=self.partition_column)
 
-        partitions = {"partitions": F.collect_set(*by)} if by else {}
-        return measured(save, self._conform(rows).hint("rebalance", *by), rows=F.count("*"), **partitions)[1]
+        partitions = {"partitions": F.collect_set(*gathered_by)} if gathered_by and mode == "overwrite" else {}
+        balanced = self._conform(rows).hint("rebalance", *gathered_by)
+        return measured(save, balanced, rows=F.count("*"), **partitions)[1]
 
     def _empty_partition(self, value: str) -> None:
         """A dynamic overwrite passes over a partition without rows, so such a one is overwritten by name."""
@@ -105,6 +107,7 @@ class SnapshotTable(Table):
     """A table that is replaced whole. It has one partition, so the old rows stay until the new are written."""
 
     partition_column = "snapshot"
+    writes_one_partition = True
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, inherited: DataFrame | None = None):
         super().__init__(spark, path, f"{ddl}, snapshot string", inherited)
@@ -172,6 +175,7 @@ class BatchTable(Table):
     """A table that a stream adds to. Each batch owns a partition, so a replay doubles nothing."""
 
     partition_column = "batch_id"
+    writes_one_partition = True
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         super().__init__(spark, path, f"{ddl}, batch_id bigint")

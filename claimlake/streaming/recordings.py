@@ -9,7 +9,6 @@ from claimlake.functions.logic import total
 from claimlake.operators.families import KEY
 from claimlake.operators.joins import flag_matching, keep_matching, stack
 from claimlake.operators.loading import plan_load, refused_by_target, with_outcome
-from claimlake.operators.ordered import repeat_rows
 from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side
 from claimlake.operators.rules import loadable, with_flags
 from claimlake.plans.shadow import scratch_lake
@@ -55,7 +54,10 @@ def stream_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ShadowParity(StreamJob):
-    """Holds each batch of legacy rows against a fixed new side; tallies add up over the batches."""
+    """Holds each batch of legacy rows against a fixed new side; tallies add up over the batches.
+
+    Unexplained differences are stored as they are found, each with the ``weight`` of its repetitions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, new: DataFrame):
         super().__init__(folder)
@@ -63,7 +65,7 @@ class ShadowParity(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in TALLIED)
         self.tallies = BatchTable(spark, f"{folder}/tallies", f"message_id string, {counts}")
         texts = ", ".join(f"{name} string" for name in DIFFERENCE)
-        self.unexplained = BatchTable(spark, f"{folder}/unexplained", texts)
+        self.unexplained = BatchTable(spark, f"{folder}/unexplained", f"{texts}, weight bigint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         legacy = legacy_side(batch)
@@ -72,7 +74,7 @@ class ShadowParity(StreamJob):
         side_by_side(
             batch.sparkSession,
             lambda: self.tallies.write_batch(_per_message(tally), batch_id),
-            lambda: self.unexplained.write_batch(repeat_rows(comparison.unexplained(), "weight"), batch_id),
+            lambda: self.unexplained.write_batch(comparison.unexplained(), batch_id),
         )
 
     def result(self) -> DataFrame:

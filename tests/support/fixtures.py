@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         # A zone with daylight saving and a half-hour offset exposes any reliance on the session's.

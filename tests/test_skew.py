@@ -11,10 +11,11 @@ from claimlake.operators.joins import drop_matching, first_per_key, flag_matchin
 from claimlake.operators.ordered import OrderedGroups, following, previous, repeat_rows, total_after, total_before
 from claimlake.operators.parity import Comparison, new_side, summary
 from claimlake.operators.rules import accepted
-from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, broadcast_if_few
+from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, broadcast_if_few, narrowed
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import Extract
 from claimlake.sources.tables import LotTable
+from claimlake.workspace import checkpoint
 from tests.support.tables import assert_same_rows, data_files, frame, settings, tuples
 
 SMALL_TASKS = {
@@ -68,6 +69,12 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, counted, is_broadcast,
         assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
 
 
+@pytest.mark.parametrize(("counted", "left"), [(10, 10), (11, 99)])
+def test_a_large_table_is_narrowed_only_by_a_batch_within_the_limit(spark, counted, left):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
+        assert narrowed(spark.range(99), spark.range(counted), ["id"], counted).count() == left
+
+
 @pytest.mark.parametrize("limit", ["5", "1000"])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_plain_loop(spark, keys, limit):
@@ -131,9 +138,12 @@ def test_a_trillion_pairs_are_counted_without_being_formed(spark):
         "100d AS share_pct",
     )
     habits = ["upper(title) AS title", "'60' AS duration_sec", "creation_date AS reference_date"]
-    legacy = silver.selectExpr(*common, *habits)
-    verdict = summary(Comparison(new_side(accepted(silver), silver), legacy).tally()).first()
+    silver, legacy = checkpoint(silver), checkpoint(silver.selectExpr(*common, *habits))
+    comparison = Comparison(new_side(accepted(silver), silver), legacy)
+    verdict = summary(comparison.tally()).first()
     assert (verdict.common_rows, verdict.equal_cells, verdict.explained_cells) == (n**3, n**3, n**3 + n**2 + n)
+    unexplained = tuples(comparison.unexplained(in_brief=True), "column_name", "weight")
+    assert unexplained == [("reference_date", n**3 - n), ("title", n**3 - n**2)]
 
 
 def test_overlapping_families_are_counted_alike_by_pairs_and_by_frequencies(spark, awkward_dir):

@@ -72,7 +72,8 @@ def test_parity_tallies_and_differences_add_up_over_batches(spark, awkward_dir,
     job = bumpy_run("legacy_recordings", lambda folder: recording_jobs.ShadowParity(spark, folder, new))
     assert_same_rows(job.result(), by_sql(awkward_dir, "stream_shadow_parity"))
     report = dicts(by_sql(awkward_dir, "parity_unexplained_report").drop_columns("line_no"))
-    assert_same_rows(job.unexplained.read().drop("batch_id"), [row for row in report if row["new_value"] != "ONLY_NEW"])
+    stored = [row for row in dicts(job.unexplained.read().drop("batch_id")) for _ in range(row.pop("weight"))]
+    assert_same_rows(stored, [row for row in report if row["new_value"] != "ONLY_NEW"])
 
 
 def assert_indexed_once(added, folder):
