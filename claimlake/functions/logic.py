@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +39,3 @@ def any_of(conditions: Sequence[Column]) -> Column:
 def pinned(value: Column) -> Column:
     """``value`` as a column that later filters read, rather than being pushed below it to compute it again."""
     return F.explode(F.array(value))
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, even if it is used for each array element."""
-    return F.transform(F.array(value), use)[0]

@@ -1,7 +1,6 @@
 """Read declarations: one row per file, with its header and its recordings as a nested array.
 
-Everything that concerns a single file, from refusing it to gating its recordings, happens within
-that row. Nothing here shuffles until the rows are joined to the file index.
+Refusing a file and gating its recordings happen within that row, and need no shuffle.
 """
 
 from __future__ import annotations
@@ -11,10 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.logic import once
 from claimlake.functions.text import matches_wholly
 from claimlake.operators.deliveries import archive_around
-from claimlake.operators.gate import gate_reason
+from claimlake.operators.gate import LABEL, gate_reason
+from claimlake.operators.joins import lookup
 from claimlake.sources.xml import Shape, shred
 from claimlake.vocabulary import INVALID_XML, UNSUPPORTED_TYPE
 
@@ -100,9 +99,14 @@ def read_archived(files: DataFrame, archive: DataFrame, fields: Collection[str]
 
 
 def gate_declarations(declarations: DataFrame) -> DataFrame:
-    """Give each nested recording the ``reason`` for which it fails the quality gate, or null."""
+    """Give each nested recording the ``reason`` for which it fails the quality gate, or null.
+
+    ``mixed_labels`` lists the labels that the file uses for both a passing and a failing recording.
+    """
     gated = F.transform("recordings", lambda recording: recording.withField("reason", gate_reason(recording.getField)))
-    return declarations.withColumn("recordings", gated)
+    failed = F.filter("recordings", lambda recording: recording["reason"].isNotNull())
+    mixed_labels = F.array_intersect(failed["resource_ref"], recordings_with_reason(None)["resource_ref"])
+    return declarations.withColumn("recordings", gated).withColumn("mixed_labels", mixed_labels)
 
 
 def recordings_with_reason(reason: str | None) -> Column:
@@ -110,21 +114,6 @@ def recordings_with_reason(reason: str | None) -> Column:
     return F.filter("recordings", lambda recording: recording["reason"].eqNullSafe(reason))
 
 
-def credited_recordings() -> Column:
-    """A gated file's recordings whose contributors reach silver: those with the label of one that passes."""
-    failed = F.filter("recordings", lambda recording: recording["reason"].isNotNull())
-    shared_labels = F.array_intersect(failed["resource_ref"], recordings_with_reason(None)["resource_ref"])
-
-    def keep(labels: Column) -> Column:
-        return F.filter(
-            "recordings",
-            lambda recording: recording["reason"].isNull()
-            | F.exists(labels, lambda label: label.eqNullSafe(recording["resource_ref"])),
-        )
-
-    return once(shared_labels, keep)
-
-
 def recording_rows(declarations: DataFrame, *file_columns: str) -> DataFrame:
     """One row per recording: ``file_columns``, ``recording_no`` from 1, its fields and ``share_pct``."""
     # An inner explode would get a filter for empty arrays, which computes each array twice more.
@@ -137,10 +126,20 @@ def recording_rows(declarations: DataFrame, *file_columns: str) -> DataFrame:
     )
 
 
-def contributor_rows(declarations: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per contributor, with its recording's number and label and ``contributor_no`` from 1."""
-    owner = [*file_columns, "recording_no", "resource_ref"]
-    exploded = recording_rows(declarations, *file_columns).select(
-        *owner, F.posexplode("contributors").alias("position", "contributor")
-    )
-    return exploded.select(*owner, (F.col("position") + 1).alias("contributor_no"), "contributor.*")
+def contributor_rows(recordings: DataFrame) -> DataFrame:
+    """One row per contributor of :func:`recording_rows`, with its recording's columns and ``contributor_no``."""
+    kept = recordings.drop("contributors").columns
+    exploded = recordings.select(*kept, F.posexplode("contributors").alias("position", "contributor"))
+    return exploded.select(*kept, (F.col("position") + 1).alias("contributor_no"), "contributor.*")
+
+
+def silver_contributor_rows(gated: DataFrame, *file_columns: str) -> DataFrame:
+    """The contributors of gated files whose label is that of some passing recording.
+
+    For nearly all of them, their own recording settles this. Only files with mixed labels need a join.
+    """
+    has_passed = F.col("reason").isNull()
+    mixed = gated.where(F.size("mixed_labels") > 0)
+    labels = mixed.select("file_id", F.explode("mixed_labels").alias("resource_ref"))
+    vouched_for = lookup(recording_rows(mixed, *file_columns).where(~has_passed), labels, LABEL, "left_semi")
+    return contributor_rows(recording_rows(gated, *file_columns).where(has_passed).union(vouched_for))

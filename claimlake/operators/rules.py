@@ -10,7 +10,7 @@ from claimlake.functions.dates import reference_date
 from claimlake.functions.durations import seconds_of_well_formed
 from claimlake.functions.logic import first_that_applies
 from claimlake.operators.gate import IDENTITY, LABEL, gate_reason, passing
-from claimlake.operators.joins import flag_matching, lookup
+from claimlake.operators.joins import lookup
 from claimlake.vocabulary import ISRC_ALREADY_REGISTERED, NO_DATE, TEST_RESOURCE
 
 # Holder ids that partners use for trial declarations.
@@ -65,10 +65,15 @@ def loadable(recordings: DataFrame) -> DataFrame:
 
 
 def with_flags(recordings: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`with_snapshot_flags` for a registry as exported, with its repeats and blanks."""
+    return with_snapshot_flags(recordings, registry_snapshot(registry))
+
+
+def with_snapshot_flags(recordings: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add ``flags``: the warnings that don't stop a load, joined by commas; null if there are none."""
     warnings = F.concat_ws(",", F.when(F.col("is_registered"), ISRC_ALREADY_REGISTERED))
     return (
-        flag_matching(recordings, registry.where(F.col("isrc").isNotNull()), ["isrc"], "is_registered")
+        lookup(recordings, snapshot.withColumn("is_registered", F.lit(True)), ["isrc"])
         .withColumn("flags", F.nullif(warnings, F.lit("")))
         .drop("is_registered")
     )
@@ -80,8 +85,8 @@ def credited(gold: DataFrame, contributors: DataFrame) -> DataFrame:
     return lookup(gold.select(*IDENTITY), people, LABEL, "inner").drop("resource_ref")
 
 
-def decision_counts(silver: DataFrame, registry: DataFrame) -> DataFrame:
-    """How many of the recordings are loadable, rejected and flagged, as ``section``, ``metric``, ``amount``."""
+def decision_counts(decided: DataFrame) -> DataFrame:
+    """How many silver rows are loadable, rejected and flagged, going by their ``reason`` and ``flags``."""
 
     def tally(section: str, metric: Column) -> Column:
         return F.struct(F.lit(section).alias("section"), metric.alias("metric"))
@@ -92,8 +97,7 @@ def decision_counts(silver: DataFrame, registry: DataFrame) -> DataFrame:
     tallies = F.when(reason.isNull(), F.array_append(flagged, is_loadable)).otherwise(
         F.array(tally("REJECTED", reason))
     )
-    decided = with_flags(silver.select("isrc", rejection_reason().alias("reason")), registry)
-    always_shown = silver.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(is_loadable)), F.lit(0))
+    always_shown = decided.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(is_loadable)), F.lit(0))
     return (
         decided.select(F.inline(tallies), F.lit(1).alias("amount"))
         .union(always_shown)

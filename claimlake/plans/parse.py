@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
 from claimlake.operators.declarations import (
-    contributor_rows,
-    credited_recordings,
     gate_declarations,
     read_archived,
     recording_rows,
     recordings_with_reason,
+    silver_contributor_rows,
 )
 from claimlake.plans.stage import Scope, StageReport
 from claimlake.sources.lake import Lake
@@ -50,11 +49,10 @@ class ParseRun:
         """Replace the lots in the named tables."""
         is_good = F.col("reason").isNull()
         recordings = recording_rows(self.files, *_ORIGIN)
-        credited = self.files.withColumn("recordings", credited_recordings())
         rows = {
             "silver_messages": self.files.where(is_good),
             "silver_recordings": recordings.where(is_good),
-            "silver_contributors": contributor_rows(credited, *_ORIGIN),
+            "silver_contributors": silver_contributor_rows(self.files, *_ORIGIN),
             "file_quarantine": self.files.where(~is_good),
             "record_quarantine": recordings.where(~is_good),
         }
@@ -74,9 +72,10 @@ class ParseRun:
             "message_id",
             passed.alias("passed"),
             (F.size("recordings") - passed).alias("quarantined"),
-            F.size(F.flatten(credited_recordings()["contributors"])).cast("bigint").alias("credits"),
         )
-        return StageReport("parse", self.counts, outcomes)
+        stored = self.lake.silver_contributors.read_lots(self.scope.lots)
+        credits = stored.groupBy("file_id").agg(F.count("*").alias("credits"))
+        return StageReport("parse", self.counts, outcomes.join(credits, "file_id", "left").fillna(0, ["credits"]))
 
 
 def parse(lake: Lake) -> StageReport:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from claimlake.operators.rules import accepted, credited, decision_counts, rejected, with_flags
+from claimlake.operators.joins import stack
+from claimlake.operators.rules import accepted, credited, decision_counts, rejected, with_snapshot_flags
 from claimlake.operators.states import of_files
 from claimlake.plans.stage import Scope, StageReport
 from claimlake.sources.lake import Lake
@@ -20,15 +21,16 @@ def apply_rules(lake: Lake) -> StageReport:
     scope = Scope.awaiting(lake, PARSED)
     silver = lake.silver_recordings.read_lots(scope.lots)
     contributors = lake.silver_contributors.covering(scope.lots)
-    registry = lake.registry_snapshot.read()
+    snapshot = lake.registry_snapshot.read()
 
     gold = accepted(silver)
-    summary, *_ = side_by_side(
+    side_by_side(
         lake.spark,
-        lambda: checkpoint(decision_counts(of_files(silver, scope.waiting), registry)),
-        lambda: lake.gold_recordings.replace_lots(with_flags(gold, registry), scope.lots),
+        lambda: lake.gold_recordings.replace_lots(with_snapshot_flags(gold, snapshot), scope.lots),
         lambda: lake.gold_contributors.replace_lots(credited(gold, contributors), scope.lots),
         lambda: lake.gold_rejections.replace_lots(rejected(silver), scope.lots),
     )
+    decided = stack(lake.gold_recordings.read_lots(scope.lots), lake.gold_rejections.read_lots(scope.lots))
+    summary = checkpoint(decision_counts(of_files(decided, scope.waiting)))
     scope.advance(scope.waiting.withColumn("new_state", F.lit(RULED)))
     return StageReport("rules", {row.metric: row.amount for row in sorted(summary.collect())}, summary)

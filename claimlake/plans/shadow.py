@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.operators.gate import IDENTITY, LABEL, failing, passing
 from claimlake.operators.joins import lookup, stack
 from claimlake.operators.returns import MESSAGE, loaded_messages, with_status
-from claimlake.operators.rules import credited, loadable, with_flags
+from claimlake.operators.rules import credited, loadable, registry_snapshot, with_flags
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
 from claimlake.plans.audit import audit
@@ -102,7 +102,7 @@ def apply_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         tables,
         silver_recordings=passing(tables["recordings"]),
         silver_contributors=contributors,
-        registry_snapshot=tables["registered_isrcs"],
+        registry_snapshot=registry_snapshot(tables["registered_isrcs"]),
     )
     apply_rules(lake)
 

@@ -57,7 +57,7 @@ def xml_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contributor that a valid delivery credits, numbered within its recording."""
     files = _read_inbox(open_extract(spark, data_dir), ["file_path"], ["resource_ref", "contributors"])
-    return contributor_rows(files, "file_path", "message_id").select(
+    return contributor_rows(recording_rows(files, "file_path", "message_id")).select(
         "file_path", "recording_no", "contributor_no", "message_id", "resource_ref", "party_name", "party_role"
     )
 

@@ -10,7 +10,15 @@ from claimlake.functions.logic import total
 from claimlake.operators.gate import LABEL, passing
 from claimlake.operators.joins import flag_matching, lookup
 from claimlake.operators.loading import LEDGER_KEY
-from claimlake.operators.rules import credited, decision_counts, loadable, refusal_reason, rejected, with_flags
+from claimlake.operators.rules import (
+    credited,
+    decision_counts,
+    loadable,
+    refusal_reason,
+    rejected,
+    rejection_reason,
+    with_flags,
+)
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
 from claimlake.sources.extract import open_extract
@@ -43,7 +51,8 @@ def gold_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_extract(spark, data_dir)
     files = files_in(tables["file_index"], PARSED)
     waiting = of_files(tables["recordings"], broadcast_if_few(files, files.count()))
-    return decision_counts(passing(waiting), tables["registered_isrcs"])
+    decided = passing(waiting).withColumn("reason", rejection_reason())
+    return decision_counts(with_flags(decided, tables["registered_isrcs"]))
 
 
 def funnel(recordings: DataFrame, registry: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from claimlake.operators.families import KEY
 from claimlake.operators.joins import flag_matching, keep_matching, stack
 from claimlake.operators.loading import plan_load, refused_by_target, with_outcome
 from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side
-from claimlake.operators.rules import loadable, with_flags
+from claimlake.operators.rules import loadable, with_snapshot_flags
 from claimlake.plans.shadow import scratch_lake
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import open_extract
@@ -34,7 +34,7 @@ class ContinuousLoad(StreamJob):
         self.lake = lake
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        gold = with_flags(loadable(batch).where(~refused_by_target()), self.lake.registry_snapshot.read())
+        gold = with_snapshot_flags(loadable(batch).where(~refused_by_target()), self.lake.registry_snapshot.read())
         ledger = self.lake.ledger.read()
         offers = flag_matching(gold.withColumn("file_name", F.lit("")), ledger, ["file_id", *KEY], "in_ledger")
         outcomes = checkpoint(plan_load(offers, self.lake.target_recordings.read(), ledger))

@@ -8,6 +8,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimlake.cli import COMMANDS, execute, parse_arguments
@@ -170,13 +171,18 @@ def test_checking_all_returns_rewrites_no_unchanged_document(site):
     assert (site.files("returns/outbox"), site.files("partners")) == before
 
 
-def test_a_file_sent_back_rebuilds_its_lot_under_the_present_registry(site):
+def test_a_file_sent_back_rebuilds_its_lot_under_the_present_registry(site, capsys):
     totals = tuples(layer_totals(site.lake))
     other_lot, target = site.files("lot=lote_01"), site.files("target/recordings")
     site.deliver({"registry.csv": b"isrc\nZZTST2500005\n"})
     assert site.command("send-back", sha256(SECOND), "unknown") == 0
     assert site.states()["second file.xml"] == "RECEIVED"
     site.stages("parse", "registry", "rules", "load", "returns")
+    assert capsys.readouterr().out.splitlines()[-3:] == [
+        "rules: ok (loadable 1, ISRC_ALREADY_REGISTERED 1)",
+        "load: ok (files 1, skipped 1, inserted 0, recovered 0, failed 0, resumed 0)",
+        "returns: ok (messages 1, written 1)",
+    ]
     assert tuples(site.lake.outbox.read_lots(["lote_02"]), "revision", "conflicts") == [(1, 0), (2, 1)]
     assert tuples(layer_totals(site.lake)) == totals and site.lake.target_control.read().count() == 2
     assert (site.files("lot=lote_01"), site.files("target/recordings")) == (other_lot, target)
@@ -233,17 +239,39 @@ def test_a_failed_row_leaves_its_file_open_and_its_siblings_committed(ruled, tmp
     assert_late_file_is_loaded_once(site)
 
 
+def test_a_row_that_the_target_refuses_fails_the_run_but_stops_no_later_stage(site, capsys):
+    site.deliver({"lote_03/endless.xml": declaration("M4", recording(8, duration_iso="PT999999H"))})
+    assert site.command("run") == 1
+    verdicts = dict(line.split()[:2] for line in capsys.readouterr().out.splitlines() if not line.startswith(" "))
+    assert list(verdicts) == [f"{stage}:" for stage in STAGES]
+    assert [stage for stage, verdict in verdicts.items() if verdict != "ok"] == ["load:", "reconcile:", "compare:"]
+
+
+def test_a_file_that_changes_during_ingest_is_not_indexed(site, monkeypatch):
+    site.deliver({"lote_03/late.xml": LATE})
+
+    def finish_the_upload(index, *_):
+        site.deliver({"lote_03/late.xml": LATE.replace(b"M3", b"M9")})
+        return index
+
+    monkeypatch.setattr("claimlake.plans.ingest.narrowed", finish_the_upload)
+    with pytest.raises(PySparkException, match="changed while it was being ingested"):
+        site.command("ingest")
+    assert "late.xml" not in site.states()
+
+
 def test_reconciliation_finds_every_kind_of_damage(site, capsys):
     lake, in_first_lot = site.lake, F.col("lot") == "lote_01"
     damaged = {
         lake.raw_archive: lake.raw_archive.read().where(in_first_lot).withColumn("payload", F.lit(FIRST)),
         lake.file_index: lake.file_index.read().replace("QUARANTINED", "PARSED"),
         lake.gold_rejections: lake.gold_rejections.read().limit(0),
-        lake.ledger: lake.ledger.read().where("message_id = 'M1'").withColumn("target_id", F.lit(-1)),
         lake.outbox: lake.outbox.read().where(in_first_lot).withColumn("manifest", F.lit('{"items": 3}')),
     }
     for table, rows in damaged.items():
         table.replace(checkpoint(rows))
+    misnoted = lake.ledger.read().where("message_id = 'M1'").withColumn("target_id", F.lit(-1).cast("bigint"))
+    checkpoint(misnoted).write.parquet(lake.ledger.path, mode="overwrite")
     assert site.command("reconcile") == 1
     report = lake.spark.read.json(capsys.readouterr().out.split()[-1])
     assert dict(tuples(report.groupBy("gap").sum("amount"))) == {

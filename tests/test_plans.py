@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from claimlake.operators.declarations import contributor_rows, credited_recordings, gate_declarations, read_declarations
+from claimlake.operators.declarations import contributor_rows, gate_declarations, read_declarations, recording_rows
 from claimlake.operators.deliveries import archive_around
 from claimlake.reports import gold, integrity, quality
 from claimlake.sources import schemas
@@ -36,7 +36,7 @@ def test_the_range_of_wanted_paths_reaches_the_archive_scan(spark, sample_dir, p
 
 def test_files_are_parsed_once_and_gated_without_a_shuffle(spark, sample_dir, plan_of):
     files = gate_declarations(read_declarations(Extract(spark, sample_dir)["raw_archive"]))
-    plan = plan_of(contributor_rows(files.withColumn("recordings", credited_recordings()), "raw_path"))
+    plan = plan_of(contributor_rows(recording_rows(files, "raw_path").where("reason IS NULL")))
     assert plan.count(") MapInArrow") == 1 and "Exchange" not in plan
 
 

@@ -26,9 +26,10 @@ def test_parsing_rebuilds_every_file_of_a_lot_with_a_received_one(spark, folder)
     assert_same_rows(shadow.parse_received_lots(spark, folder), expected)
 
 
-def test_a_restarted_parse_stores_what_an_unbroken_one_would(spark, awkward_dir):
+@on_every_extract
+def test_a_restarted_parse_stores_what_an_unbroken_one_would(spark, folder):
     lots = defaultdict(Counter)
-    for file in files_to_parse(read_rows(awkward_dir, "file_index"), read_rows(awkward_dir, "raw_archive")):
+    for file in files_to_parse(read_rows(folder, "file_index"), read_rows(folder, "raw_archive")):
         lots[file.lot].update(
             received_at_stop=int(file.state == "RECEIVED"),
             received_at_end=0,
@@ -39,7 +40,7 @@ def test_a_restarted_parse_stores_what_an_unbroken_one_would(spark, awkward_dir)
             quarantined_rows=len(file.quarantined),
         )
     expected = [{"lot": lot, **counts} for lot, counts in lots.items()]
-    assert_same_rows(drills.parse_restart_after_stop(spark, awkward_dir), expected)
+    assert_same_rows(drills.parse_restart_after_stop(spark, folder), expected)
 
 
 @on_every_extract
@@ -64,11 +65,16 @@ def test_a_whole_run_takes_each_file_to_its_end(spark, folder):
     assert_same_rows(shadow.run_all_stages(spark, folder), expected)
 
 
-def test_a_second_run_adds_nothing_to_any_layer(spark, awkward_dir):
+def test_the_awkward_files_end_in_every_state(awkward_dir):
+    files = PlainLake().run(read_rows(awkward_dir, "delivered_files"))
+    assert {file.state for file in files} == {"LOADED", "RULED", "QUARANTINED"}
+
+
+@on_every_extract
+def test_a_second_run_adds_nothing_to_any_layer(spark, folder):
     plain = PlainLake()
-    files = plain.run(read_rows(awkward_dir, "delivered_files"))
+    files = plain.run(read_rows(folder, "delivered_files"))
     loaded = [file for file in files if file.state == "LOADED"]
-    assert {file.state for file in files} == {"LOADED", "RULED", "QUARANTINED"}
     totals = {
         "file_index": len(files),
         "silver_messages": sum(not file.reading.reason for file in files),
@@ -76,7 +82,7 @@ def test_a_second_run_adds_nothing_to_any_layer(spark, awkward_dir):
         "silver_contributors": sum(len(file.credits) for file in files),
         "file_quarantine": sum(bool(file.reading.reason) for file in files),
         "record_quarantine": sum(len(file.quarantined) for file in files),
-        "registry_snapshot": len({row["isrc"] for row in read_rows(awkward_dir, "registered_isrcs") if row["isrc"]}),
+        "registry_snapshot": len({row["isrc"] for row in read_rows(folder, "registered_isrcs") if row["isrc"]}),
         "gold_recordings": sum(len(file.gold) for file in files),
         "gold_contributors": sum(len(file.gold_credits) for file in files),
         "gold_rejections": sum(len(file.rejected) for file in files),
@@ -85,4 +91,4 @@ def test_a_second_run_adds_nothing_to_any_layer(spark, awkward_dir):
         "return_items": sum(len(file.reading.recordings) for file in loaded),
         "returns": len(loaded),
     }
-    assert tuples(shadow.rerun_layer_totals(spark, awkward_dir)) == sorted((name, n, n) for name, n in totals.items())
+    assert tuples(shadow.rerun_layer_totals(spark, folder)) == sorted((name, n, n) for name, n in totals.items())
