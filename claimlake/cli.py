@@ -64,6 +64,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 def _stage_reports(spark: SparkSession, options: argparse.Namespace) -> Iterator[StageReport]:
     lake = Lake(spark, options.base)
+    lake.prepare()
     if options.extract:
         inputs = Inputs.from_extract(Extract(spark, options.extract))
     else:
@@ -77,8 +78,10 @@ def _stage_reports(spark: SparkSession, options: argparse.Namespace) -> Iterator
         yield generate_returns(lake, options.all_lots)
     elif options.command == "reconcile":
         yield reconcile(lake, options.lots)
+    elif options.command == "run":
+        yield from stage_by_stage(lake, inputs)
     else:
-        yield from stage_by_stage(lake, inputs, STAGES if options.command == "run" else [options.command])
+        yield STAGES[options.command](lake, inputs)
     if options.command in ("returns", "run") and options.export_to:
         yield export_returns(lake, options.export_to)
 

@@ -7,6 +7,7 @@ counts under a message id and ISRC, which add up. It has ``common_rows``, ``only
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -23,23 +24,20 @@ _AS_LEGACY = {column: f"legacy_{column}" for column in COMPARED}
 
 
 @dataclass(frozen=True)
-class RowByRow:
-    """For keys with few rows: join the sides and look at each pair."""
+class Pairing(ABC):
+    """The two sides of some keys, and the families that may explain their differences."""
 
     new: DataFrame
     legacy: DataFrame
     families: Sequence[Family]
 
+    @abstractmethod
     def tally(self) -> DataFrame:
-        """One row of counts for each pair, and for each row without a partner."""
-        has_new, has_legacy = F.col("weight").isNotNull(), F.col("legacy_rows").isNotNull()
-        conditions = {"common_rows": has_legacy, "only_new": ~has_legacy}
-        conditions |= {f"equal_{column}": has_legacy & _is_equal(column) for column in COMPARED}
-        conditions |= {family.code: self._family_of(family.column) == family.code for family in self.families}
-        counts = {name: F.when(has_new & holds, F.col("weight")).otherwise(0) for name, holds in conditions.items()}
-        legacy = self.legacy.withColumnsRenamed(_AS_LEGACY).withColumn("legacy_rows", F.lit(1))
-        pairs = self.new.join(legacy, KEY, "full")
-        return pairs.select(*KEY, (~has_new).cast("bigint").alias("only_legacy"), *named(counts))
+        """The rows of counts for these keys."""
+
+    @abstractmethod
+    def _pairs(self) -> DataFrame:
+        """Both sides' values side by side; a row stands for ``weight`` pairs."""
 
     def differing_cells(self) -> DataFrame:
         """The unequal cells with their ``family``, or null; a row stands for ``weight`` cells."""
@@ -51,15 +49,10 @@ class RowByRow:
         cells = self._pairs().select(*KEY, F.inline(F.array(*map(cell, COMPARED))), "weight")
         return cells.where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
 
-    def unexplained_in_brief(self) -> DataFrame:
-        """The differing cells without a family."""
+    def unexplained_cells(self, in_brief: bool) -> DataFrame:
+        """The differing cells without a family. ``in_brief`` allows counting them instead."""
         return self.differing_cells().where(F.col("family").isNull()).drop("family")
 
-    def _pairs(self) -> DataFrame:
-        singly = self.new.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "weight")))
-        pairs = singly.join(self.legacy.withColumnsRenamed(_AS_LEGACY), KEY)
-        return pairs.withColumn("weight", F.lit(1).cast("bigint"))
-
     def _family_of(self, column: str) -> Column:
         new_value, legacy_value = F.col(column), F.col(_AS_LEGACY[column])
         explains = {
@@ -70,6 +63,26 @@ class RowByRow:
         return F.when(new_value != legacy_value, first_that_applies(explains))
 
 
+class RowByRow(Pairing):
+    """For keys with few rows: join the sides and look at each pair."""
+
+    def tally(self) -> DataFrame:
+        """One row of counts for each pair, and for each row without a partner."""
+        has_new, has_legacy = F.col("weight").isNotNull(), F.col("legacy_rows").isNotNull()
+        conditions = {"common_rows": has_legacy, "only_new": ~has_legacy}
+        conditions |= {f"equal_{column}": has_legacy & _is_equal(column) for column in COMPARED}
+        conditions |= {family.code: self._family_of(family.column) == family.code for family in self.families}
+        counts = {name: F.when(has_new & holds, F.col("weight")).otherwise(0) for name, holds in conditions.items()}
+        legacy = self.legacy.withColumnsRenamed(_AS_LEGACY).withColumn("legacy_rows", F.lit(1))
+        pairs = self.new.join(legacy, KEY, "full")
+        return pairs.select(*KEY, (~has_new).cast("bigint").alias("only_legacy"), *named(counts))
+
+    def _pairs(self) -> DataFrame:
+        singly = self.new.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "weight")))
+        pairs = singly.join(self.legacy.withColumnsRenamed(_AS_LEGACY), KEY)
+        return pairs.withColumn("weight", F.lit(1).cast("bigint"))
+
+
 class _Agreement(NamedTuple):
     """Pairs that agree in a column, under all of some families and perhaps also literally."""
 
@@ -80,7 +93,7 @@ class _Agreement(NamedTuple):
     sign: int
 
 
-class ByFrequency(RowByRow):
+class ByFrequency(Pairing):
     """For keys with any number of rows: count how often each value occurs on each side, and multiply."""
 
     def tally(self) -> DataFrame:
@@ -107,8 +120,10 @@ class ByFrequency(RowByRow):
             counts[agreement.counted_as] = counts.get(agreement.counted_as, 0) + agreement.sign * pairs
         return per_value.groupBy(*KEY).agg(*named(counts))
 
-    def unexplained_in_brief(self) -> DataFrame:
-        """Per key and column, only the number of such cells, as the ``weight`` of a row without values."""
+    def unexplained_cells(self, in_brief: bool) -> DataFrame:
+        """In brief, only their number per key and column, as the ``weight`` of a row without values."""
+        if not in_brief:
+            return super().unexplained_cells(in_brief)
         unexplained = {column: F.col("common_rows") - F.col(f"equal_{column}") for column in COMPARED}
         for family in self.families:
             unexplained[family.column] -= F.col(family.code)

@@ -18,7 +18,7 @@ from claimlake.functions.text import empty_as_null
 from claimlake.operators.families import COMPARED, FAMILIES, KEY, Family
 from claimlake.operators.gate import LABEL
 from claimlake.operators.joins import lookup, stack
-from claimlake.operators.pairing import ByFrequency, RowByRow
+from claimlake.operators.pairing import ByFrequency, Pairing, RowByRow
 from claimlake.operators.sizing import CrowdedKeys, group_limit
 from claimlake.workspace import checkpoint, side_by_side
 
@@ -85,10 +85,10 @@ class Comparison:
         self.families = families
 
     @cached_property
-    def _pairings(self) -> list[RowByRow]:
+    def _pairings(self) -> list[Pairing]:
         keys = stack(self.new.select(*KEY, "weight"), self.legacy.select(*KEY, F.lit(1).alias("weight")))
         crowded = CrowdedKeys(keys, KEY, min(MAX_JOINED_ROWS, group_limit(keys)), weight="weight")
-        pairings = [RowByRow(crowded.drop(self.new), crowded.drop(self.legacy), self.families)]
+        pairings: list[Pairing] = [RowByRow(crowded.drop(self.new), crowded.drop(self.legacy), self.families)]
         if crowded:
             pairings.append(ByFrequency(crowded.keep(self.new), crowded.keep(self.legacy), self.families))
         return pairings
@@ -153,9 +153,7 @@ class Comparison:
         ``in_brief``, those of a crowded key are counted instead of listed: one row per column, whose
         two values are null. The work then stays proportional to the input.
         """
-        if in_brief:
-            return stack(*(pairing.unexplained_in_brief() for pairing in self._pairings))
-        return self.differing_cells().where(F.col("family").isNull()).drop("family")
+        return stack(*(pairing.unexplained_cells(in_brief) for pairing in self._pairings))
 
     def unexplained(self, in_brief: bool = False) -> DataFrame:
         """All that fails the comparison: those cells, and partnerless rows under the column ``presence``."""

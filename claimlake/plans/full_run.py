@@ -87,7 +87,7 @@ STAGES: dict[str, Callable[[Lake, Inputs], StageReport]] = {
 
 def stage_by_stage(lake: Lake, inputs: Inputs, stages: Iterable[str] = STAGES) -> Iterator[StageReport]:
     """Run stages in order, giving each report as it comes. One that isn't ok doesn't stop the later ones."""
-    lake.create_missing_tables()
+    lake.prepare()
     for stage in stages:
         yield STAGES[stage](lake, inputs)
 

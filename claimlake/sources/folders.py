@@ -50,3 +50,17 @@ def folder_names(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     matches = file_system.globStatus(location) or []
     return sorted(match.getPath().getName() for match in matches if match.isDirectory())
+
+
+def finish_partition_swaps(spark: SparkSession, table_path: str) -> None:
+    """Put in place each partition that Spark had staged when its process died in the middle of a swap.
+
+    Spark drops the old partition and then renames the staged one, so in between neither is visible.
+    This is safe only for a table whose overwrites never create a partition: there, a missing
+    partition proves that the staged one is complete.
+    """
+    file_system, pattern = _locate(spark, f"{escape_glob(table_path)}/.spark-staging-*/*=*")
+    for staged in sorted(file_system.globStatus(pattern) or [], key=lambda found: -found.getModificationTime()):
+        _, place = _locate(spark, f"{table_path}/{staged.getPath().getName()}")
+        if not file_system.exists(place) and not file_system.rename(staged.getPath(), place):
+            raise OSError(f"could not restore {place.toString()}")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.sources import schemas
+from claimlake.sources import folders, schemas
 from claimlake.sources.tables import LotTable, SnapshotTable, Table
 
 
@@ -53,10 +53,14 @@ class Lake:
         if inherited:
             raise ValueError(f"the lake has no tables named {sorted(inherited)}")
 
-    def create_missing_tables(self) -> None:
-        """Give every table its folder; existing tables stay as they are."""
+    def prepare(self) -> None:
+        """Create missing tables, and complete an update of the index that a crash has cut short.
+
+        Other tables need no such care: the stage that was writing them finds its work again.
+        """
         for table in self.tables.values():
             table.create()
+        folders.finish_partition_swaps(self.spark, self.file_index.path)
 
     def current_returns(self) -> DataFrame:
         """Each file's current document in the outbox: the revision that no other one follows."""

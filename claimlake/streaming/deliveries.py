@@ -29,6 +29,7 @@ class ContinuousIngest(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(f"{lake.base}/streams/ingest")
         self.lake = lake
+        lake.prepare()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         ingest(self.lake, batch)

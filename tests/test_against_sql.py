@@ -17,12 +17,13 @@ from claimlake.reports import (
     target,
     versions,
 )
+from claimlake.sources import schemas
 from claimlake.streaming.deliveries import stream_upload_sessions
 from claimlake.streaming.recordings import stream_shadow_parity
 from claimlake.streaming.states import stream_file_states, stream_overdue_files, stream_stage_throughput
 from tests.support.documents import recording
 from tests.support.fixtures import on_every_extract
-from tests.support.tables import assert_same_rows, at, by_sql, dicts, read_rows, settings, write_extract
+from tests.support.tables import assert_same_rows, at, by_sql, dicts, frame, read_rows, settings, tuples, write_extract
 
 # The jobs that treat a group differently once it is too large for one task.
 SPLITTING_JOBS = [
@@ -112,6 +113,19 @@ def test_families_are_counted_ranked_and_described(spark, folder):
     assert all(bool(row["description"]) == bool(row["family_rank"]) for row in dicts(families))
 
 
+def test_a_drift_alert_needs_ten_failures_and_more_than_twice_the_earlier_rate(spark):
+    def alerts(failures_per_lot):
+        rows = [
+            recording(lot=f"lote_{lot}", holder_id=None if n < failed else "PA-1")
+            for lot, failed in enumerate(failures_per_lot)
+            for n in range(30)
+        ]
+        return tuples(quality.quality_drift(frame(spark, schemas.RECORDINGS, rows)).where("is_alert"), "lot", "reason")
+
+    assert alerts([5, 10]) == alerts([0, 9]) == alerts([30]) == []
+    assert alerts([30, 5, 5, 5, 5, 11]) == [("lote_5", "NO_HOLDER")]
+
+
 def assert_ids_match_keys(rows, folder):
     entries = {(row["target_id"], row["message_id"], row["isrc"]) for row in rows + read_rows(folder, "target_keys")}
     assert len(entries) == len({entry[0] for entry in entries} - {None}) == len({entry[1:] for entry in entries})

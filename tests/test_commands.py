@@ -205,6 +205,16 @@ def test_an_ingest_stopped_before_the_index_keeps_its_copy(site, monkeypatch, ca
     assert site.files("raw_archive") == archived and site.states()["late.xml"] == "RECEIVED"
 
 
+def test_an_index_update_that_died_in_its_swap_is_completed(site):
+    states, index = site.states(), Path(site.lake.file_index.path)
+    # The first lot is as a crash between drop and rename leaves it; the second had not had its turn.
+    (index / ".spark-staging-1" / "lot=lote_02").mkdir(parents=True)
+    (index / "lot=lote_01").rename(index / ".spark-staging-1" / "lot=lote_01")
+    assert site.states() != states
+    site.stages("reconcile")
+    assert site.states() == states
+
+
 def assert_late_file_is_loaded_once(site):
     lake = site.lake
     credits = lake.target_recordings.read().join(lake.target_contributors.read(), ["target_id", "message_id", "isrc"])

@@ -4,6 +4,7 @@ The broken and hostile payloads here are made up for the tests.
 """
 
 from collections import Counter
+from random import Random
 
 from claimlake.operators.declarations import read_declarations
 from claimlake.reports import deliveries as reports
@@ -85,6 +86,14 @@ def test_layout_and_encoding_do_not_change_values(spark):
     assert found == list(titles.values())
 
 
+def test_random_text_of_all_scripts_survives_being_written_and_read(spark):
+    draw = Random(7)
+    ranges = [(0x9, 0xA), (0x20, 0x7E), (0x85, 0x2FF), (0x2000, 0x206F), (0xE000, 0xFFFD), (0x10000, 0x10FFFF)]
+    texts = ["".join(chr(draw.randint(*draw.choice(ranges))) for _ in range(draw.randrange(9))) for _ in range(2000)]
+    (row,) = read_all(spark, [declaration("M1", *(recording(title=text) for text in texts))])
+    assert [sound["title"] for sound in row["recordings"]] == [text.strip() or None for text in texts]
+
+
 def test_the_last_header_stands_alone(spark):
     earlier = "<MessageHeader><MessageSender><PartyId>S1</PartyId></MessageSender></MessageHeader>"
     (row,) = read_all(spark, [message(f"{earlier}<Tail>{header_xml('M2')}</Tail>")])

@@ -8,8 +8,8 @@ from statistics import fmean, median
 import pytest
 
 from claimlake.learning.difference_families import discover_difference_families, proposed_families
-from claimlake.learning.durations import learn_duration_estimates
-from claimlake.learning.quarantine_risk import learn_quarantine_risk, prior_strength
+from claimlake.learning.durations import SECONDS_WITHOUT_EVIDENCE, DurationModel, learn_duration_estimates
+from claimlake.learning.quarantine_risk import RiskModel, learn_quarantine_risk, prior_strength
 from claimlake.learning.sender_segments import RATES, learn_sender_segments, with_segments
 from claimlake.sources import schemas
 from tests.support.fixtures import on_every_extract
@@ -71,6 +71,39 @@ def test_the_prior_is_strong_only_where_senders_are_alike():
     assert strength(10, 10, 10) == 300 > strength(5, 10, 15) > strength(0, 10, 90) == strength(0, 0) == 1
 
 
+def test_a_stored_risk_model_trusts_large_senders_and_falls_back_for_unknown_ones(spark, tmp_path):
+    history = [("clean", 1000, 10), ("faulty", 1000, 400), ("new", 2, 2), (None, 58, 0)]
+    RiskModel(spark, str(tmp_path)).fit(frame(spark, "sender_id string, declared bigint, quarantined bigint", history))
+    senders = frame(spark, "sender_id string", [row[:1] for row in history] + [("unseen",)])
+    risks = dict(tuples(RiskModel(spark, str(tmp_path)).score(senders)))
+    assert risks[None] == risks["unseen"] == 0.2 < risks["new"] < 0.9
+    assert (risks["clean"], risks["faulty"]) == pytest.approx((0.01, 0.4), abs=0.005)
+
+
+def test_a_stored_duration_model_combines_title_holder_and_version(spark, tmp_path):
+    history = [
+        (holder, f"Song {n}{version}", base * factor)
+        for holder, base in (("short", 100), ("middle", 200), ("long", 400))
+        for version, factor, count in (("", 1, 30), (" (Live at Home)", 2, 10))
+        for n in range(count)
+    ]
+    history += [("short", "Odd One", 77), ("short", "Mistyped", 86_000), ("short", None, 100)]
+    expected = {
+        ("short", "Odd One"): 77,
+        ("short", "Unheard (LIVE"): 200,
+        ("long", "Odd One"): 400,
+        ("long", None): 400,
+        ("unseen", "Unheard (live)"): 400,
+        (None, "("): 200,
+    }
+    asked = frame(spark, "holder_id string, title string", expected)
+    untrained = DurationModel(spark, str(tmp_path))
+    assert set(tuples(untrained.estimate(asked), "estimate_sec")) == {(SECONDS_WITHOUT_EVIDENCE,)}
+    untrained.fit(frame(spark, "holder_id string, title string, declared_sec int", history))
+    estimates = {row[:2]: row[2] for row in tuples(DurationModel(spark, str(tmp_path)).estimate(asked))}
+    assert estimates == pytest.approx(expected, rel=0.002)
+
+
 def durations(folder):
     """The training rows and all others."""
     rows = dicts(by_sql(folder, "gated_recordings"))

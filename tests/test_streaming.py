@@ -18,7 +18,7 @@ from claimlake.streaming import states as state_jobs
 from tests.support.documents import read, sha256
 from tests.support.fixtures import on_every_extract
 from tests.support.row_by_row import deliveries, status
-from tests.support.tables import assert_same_rows, by_sql, dicts, read_rows, tuples
+from tests.support.tables import assert_same_rows, at, by_sql, dicts, read_rows, tuples, write_extract
 
 
 @pytest.fixture
@@ -67,6 +67,21 @@ def test_late_and_repeated_rows_correct_what_was_stored(spark, awkward_dir, bump
     assert_same_rows(job.result(), by_sql(awkward_dir, statement))
 
 
+def test_a_receipt_is_met_from_its_own_instant_to_exactly_a_day_later(spark, tmp_path):
+    offsets = {"before": -1, "at once": 0, "just in time": 86_400_000_000, "too late": 86_400_000_001}
+    receipts = [(n, name, "RECEIVED", at(hours=30), at()) for n, name in enumerate(offsets)]
+    endings = [(n, name, "LOADED", at(hours=30, microseconds=offsets[name]), at()) for n, name in enumerate(offsets, 9)]
+    alerts = state_jobs.stream_overdue_files(spark, write_extract(tmp_path, state_changes=receipts + endings))
+    assert tuples(alerts, "file_id") == [("before",), ("too late",)]
+
+
+def test_a_session_lasts_through_a_gap_of_exactly_half_an_hour(spark, tmp_path):
+    times = [at(minutes=10), at(minutes=40), at(minutes=70, microseconds=1)]
+    folder = write_extract(tmp_path, delivered_files=[(f"lote_01/{n}.xml", b"x", time) for n, time in enumerate(times)])
+    sessions = delivery_jobs.stream_upload_sessions(spark, folder)
+    assert tuples(sessions, "last_at", "files") == [(times[1], 2), (times[2], 1)]
+
+
 def test_parity_tallies_and_differences_add_up_over_batches(spark, awkward_dir, bumpy_run):
     new = comparison_of(Extract(spark, awkward_dir)).new
     job = bumpy_run("legacy_recordings", lambda folder: recording_jobs.ShadowParity(spark, folder, new))
