@@ -124,6 +124,22 @@ def test_files_are_taken_from_lot_folders_as_they_appear(spark, tmp_path):
     assert tuples(added, "lot", "file_name") == places
 
 
+def test_a_running_job_picks_up_files_without_being_restarted(spark, tmp_path):
+    lake, lot = Lake(spark, str(tmp_path)), tmp_path / "inbox" / "lote_01"
+    lot.mkdir(parents=True)
+    job = delivery_jobs.ContinuousIngest(lake)
+    query = job.start(stream_inbox(spark, lake.inbox), processingTime="1 second")
+    try:
+        (lot / ".uploading").write_text("<Late/>")
+        (lot / ".uploading").rename(lot / "late.xml")
+        # A look at the folder that began before the file was there can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(), "file_name") == [("late.xml",)]
+
+
 def readings(folder):
     return {file["file_id"]: read(file["payload"]) for file in deliveries(read_rows(folder, "delivered_files"))}
 
