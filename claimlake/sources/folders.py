@@ -30,13 +30,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_passing_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new random name in ``parent``; it is removed again when the application ends."""
-    path = f"{parent}/spool-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class PassingFolder:
+    """A new folder with a random name in ``parent``. It goes when it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "spool"):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def is_filled(spark: SparkSession, path: str) -> bool:

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimlake.functions.logic import named
-from claimlake.sources.folders import escape_glob, make_passing_folder
+from claimlake.sources.folders import PassingFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +48,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and Spark knows the true size."""
     spark = rows.sparkSession
-    path = f"{make_passing_folder(spark, shared_folder(spark))}/rows"
+    path = f"{folder or PassingFolder(spark, shared_folder(spark)).path}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Give a :func:`spool` whose tables last only to the end of the block.
+
+    Within the block a job's shuffle files go as soon as its table is written, so a chain of large steps
+    needs the disk of its largest step rather than of all.
+    """
+    folder = PassingFolder(spark, shared_folder(spark), "scratch")
+    try:
+        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield partial(spool, folder=folder.path)
+    finally:
+        folder.remove()
+
+
 def measured(
     action: Callable[[DataFrame], Any], rows: DataFrame, /, **metrics: Column
 ) -> tuple[Any, dict[str, Any]]:
