@@ -69,6 +69,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def list_column(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+def merge_spans(starts: np.ndarray, ends: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the spans with equal keys that touch or overlap: the first span of each union, and the union's end."""
+    if not len(starts):
+        return np.zeros(0, np.int64), ends
+    order = np.lexsort((starts, *reversed(keys)))
+    groups = run_bounds(*(key[order] for key in keys))
+    apart = np.repeat(np.arange(len(groups) - 1) << 32, np.diff(groups))
+    reach = np.maximum.accumulate(ends[order] + apart)
+    opening = np.flatnonzero(np.append(True, (starts[order] + apart)[1:] > reach[:-1]))
+    return order[opening], np.maximum.reduceat(ends[order], opening)
+
+
+def list_column(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Ragged values as an Arrow column of lists."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -5,10 +5,9 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import first_per_key
 from claimlake.sources.folders import escape_glob
 from claimlake.workspace import spread
 
@@ -18,23 +17,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(data_dir)}/{table}.parquet")
 
 
-def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Rows whose first column identifies them.
+def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that ``key`` identifies.
 
-    A row with a null id can't be named in any result and is left out. Of rows that share an id, the one
-    that sorts last by the other columns stands for all. Only the ids are shuffled unless one repeats.
+    A row with a null id can't be named in any result and is left out. Of rows that share an id, the one that
+    sorts last, by its ``text`` first, stands for all. Only the ids are shuffled unless one repeats.
     """
-    key, *others = rows.columns
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().agg(F.max("count")).first()[0] in (None, 1):
         return spread(rows)
-    return first_per_key(rows, [key], [F.desc(name) for name in others])
+    comparable = sorted((name for name, kind in rows.dtypes if "map<" not in kind), key=lambda name: name != "text")
+    place = F.row_number().over(Window.partitionBy(f"row.{key}").orderBy(*(F.col("row")[n].desc() for n in comparable)))
+    return rows.select(F.struct("*").alias("row")).withColumn("place", place).where("place = 1").select("row.*")
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` and ``more`` columns, by :func:`one_row_per_id`. A null text is empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more), "doc_id")
 
 
 def tokenizer_file(spark: SparkSession, path: str | None, default_name: str) -> bytes:

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
-
-def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) -> Callable[[], T]:
+class PerWorker:
     """A function for tasks that returns ``build(*arguments)``, built once per worker.
 
     The arguments are broadcast, so they must be plain values of bounded size. A worker holds on to a
     broadcast value between tasks, and the built object is kept inside it.
     """
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
 
-    def built() -> T:
-        holder = shared.value
+    def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: Any):
+        self._build = build
+        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def __call__(self) -> Any:
+        holder = self._shared.value
         if "built" not in holder:
-            holder["built"] = build(*holder["arguments"])
+            holder["built"] = self._build(*holder["arguments"])
         return holder["built"]
 
-    return built
+    def release(self) -> None:
+        """Free the executors' copies of the arguments."""
+        self._shared.unpersist()

@@ -21,7 +21,7 @@ from claimlake.llm.common.arrays import bounds_of, list_column
 from claimlake.llm.common.inputs import texts_of, tokenizer_file
 from claimlake.llm.common.texts import Texts, chunks
 from claimlake.llm.common.word_cache import WordCache
-from claimlake.llm.common.workers import per_worker
+from claimlake.llm.common.workers import PerWorker
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -37,7 +37,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, round_trip: bo
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
     spark = docs.sparkSession
-    codec = per_worker(spark, _Codec, tokenizer_file(spark, model_path, DEFAULT_MODEL))
+    codec = PerWorker(spark, _Codec, tokenizer_file(spark, model_path, DEFAULT_MODEL))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -55,7 +55,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     Null ids are skipped, and a null or empty list gives an empty text. An id outside the vocabulary is an error.
     """
     spark = encoded.sparkSession
-    codec = per_worker(spark, _Codec, tokenizer_file(spark, model_path, DEFAULT_MODEL))
+    codec = PerWorker(spark, _Codec, tokenizer_file(spark, model_path, DEFAULT_MODEL))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

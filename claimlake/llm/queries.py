@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.common.inputs import read_table
+from claimlake.llm.decontamination import flag_contaminated
+from claimlake.llm.embedding_dedup import embedding_components
+from claimlake.llm.html_extraction import extract_main_text
+from claimlake.llm.jaccard_join import jaccard_components
+from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.pieces import encode_pieces
+from claimlake.llm.substring_dedup import remove_repeated_passages
+from claimlake.llm.suffix_dedup import remove_repeated_bytes
 from claimlake.llm.token_shards import write_token_shards
 from claimlake.llm.toxicity import DEFAULT_THRESHOLD, screen_toxicity
 from claimlake.sources.folders import PassingFolder
@@ -15,6 +22,11 @@ from claimlake.workspace import shared_folder
 END_OF_DOCUMENT = 2
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and which."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of their decoded text, and the source bytes that they span."""
     return encode_pieces(read_table(spark, data_dir, "documents"), round_trip=True).select(
@@ -26,6 +38,29 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word passages of an earlier one, and a digest of the rest."""
+    deduplicated = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page, and its length."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the third that is ``held_out``.
 
@@ -48,3 +83,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = PassingFolder(spark, shared_folder(spark), "tokens").path
     shards = write_token_shards(read_table(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
     return shards.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.95 or more, its component, and whether it is the one to keep."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on shingles of five words."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are equal or similar to an earlier one."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents"))

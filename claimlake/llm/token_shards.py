@@ -25,7 +25,7 @@ from claimlake.llm.common.arrays import bounds_of, list_column, owners, portions
 from claimlake.llm.common.inputs import texts_of, tokenizer_file
 from claimlake.llm.common.texts import Texts, chunks
 from claimlake.llm.common.word_cache import WordCache
-from claimlake.llm.common.workers import per_worker
+from claimlake.llm.common.workers import PerWorker
 from claimlake.llm.wavelet import WaveletMatrix
 from claimlake.sources.folders import escape_glob
 
@@ -48,7 +48,7 @@ def write_token_shards(
     without an id are left out, rows that share one count once, and other columns are ignored.
     """
     spark = docs.sparkSession
-    encoder = per_worker(spark, _Encoder, tokenizer_file(spark, tokenizer_path, DEFAULT_TOKENIZER))
+    encoder = PerWorker(spark, _Encoder, tokenizer_file(spark, tokenizer_path, DEFAULT_TOKENIZER))
     arrow_schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
     def filled_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.common.arrays import gram_hashes, list_column, mix
 from claimlake.llm.common.inputs import texts_of
 from claimlake.llm.common.texts import Texts, chunks
-from claimlake.llm.common.workers import per_worker
+from claimlake.llm.common.workers import PerWorker
 from claimlake.llm.convnet import ConvNet, Weights, hashed_words, train
 from claimlake.operators.joins import first_per_key, lookup, stack
 from claimlake.workspace import spool
@@ -109,7 +109,7 @@ def _fit(examples: DataFrame) -> Weights:
 
 
 def _scores(texts: DataFrame, weights: Weights) -> DataFrame:
-    net = per_worker(texts.sparkSession, ConvNet, *weights)
+    net = PerWorker(texts.sparkSession, ConvNet, *weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
