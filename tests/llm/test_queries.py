@@ -101,7 +101,7 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     texts = odd_texts() | clean | toxic | {200: f"{clean[0]}\nits own line", 201: rewrapped, 202: f"{prose(8, 40)} {item}"}
     folder = write_side_tables(tmp_path, [(n, int(n in toxic)) for n in range(20, 125)], [(1, item)])
     docs, left = documents(spark, texts).selectExpr("*", "length(text) AS n_chars", "map(1, 2) AS `odd.name`"), set(texts)
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [set(toxic), {2**63 - 1}, {201}, {202}]):
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [set(toxic), {2**63 - 1}, {201, -16}, {202}]):
         kept, left = spool(stage(spark, docs, folder)), left - dropped
         assert kept.dtypes == docs.dtypes and by_id(kept).keys() == left
         docs = kept

@@ -9,8 +9,8 @@ from claimlake.llm.substring_dedup import remove_repeated_passages
 from claimlake.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_bytes
 from claimlake.llm.suffix_index import SuffixIndex
 from claimlake.operators.sizing import GROUP_LIMIT_SETTING
+from claimlake.workspace import session_settings
 from tests.llm.corpora import by_id, documents, odd_texts, prose, reworded
-from tests.support.tables import settings
 
 with_and_without_crowds = pytest.mark.parametrize("group_limit", ["100000", "3"])
 
@@ -43,7 +43,7 @@ def without_repeated_bytes(texts: dict, length: int) -> dict:
 
 @with_and_without_crowds
 def test_every_repeated_byte_string_goes(spark, group_limit):
-    with settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
         found = remove_repeated_bytes(documents(spark, corpus()), batches=1 if group_limit == "3" else 4)
     assert by_id(found) == without_repeated_bytes(corpus(), 200)
 
@@ -62,7 +62,7 @@ def test_an_index_is_continued_later_and_merges_like_a_counter(spark, tmp_path):
 
 @with_and_without_crowds
 def test_passages_stay_only_in_their_first_document(spark, group_limit):
-    with settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: group_limit}):
         found = by_id(remove_repeated_passages(documents(spark, corpus())))
     split, earlier = {doc_id: (text or "").encode().split() for doc_id, text in sorted(corpus().items())}, set()
     assert found.keys() == split.keys()
