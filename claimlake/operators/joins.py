@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.operators.sizing import CrowdedKeys
+from claimlake.workspace import checkpoint, measured
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to the rows with equal ``keys``.
@@ -43,15 +46,27 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 256) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output far outgrows the input.
 
-    Spark divides joins by their input, so it would leave such a key to one task. Here its distinct
-    ``right`` rows are dealt into blocks of about ``block_rows``, and each block meets ``left`` apart.
+    Spark sizes tasks by their input, so it would leave such a key to one. Here the keys with more than
+    ``block_rows`` rows in ``right`` are found first. Their rows, identical ones too, are dealt into blocks of
+    about that size, and each block meets ``left`` apart. All other keys are joined plainly.
     """
-    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    large, blocks = sizes.where(F.col("_blocks") > 1), F.coalesce("_blocks", F.lit(1))
-    own_block, every_block = F.pmod(F.xxhash64(*right.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = lookup(right, large, keys).select(*right.columns, own_block.alias("_block"))
-    copied = lookup(left, large, keys).select(*left.columns, every_block.alias("_block"))
-    return lookup(copied, dealt.hint("merge"), [*keys, "_block"], "inner").drop("_block")
+    crowded = CrowdedKeys(right, keys, block_rows)
+    ordinary = lookup(crowded.drop(left), crowded.drop(right), keys, "inner")
+    if not crowded:
+        return ordinary
+    numbered = checkpoint(crowded.keep(right).withColumn("_row", F.monotonically_increasing_id()))
+    sizes = numbered.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    sizes, counted = measured(checkpoint, sizes, blocks=F.sum("_blocks"))
+    # A stated number of partitions keeps Spark from merging the small blocks into one task again.
+    tasks = min(counted["blocks"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        placed = lookup(rows, sizes, keys, "inner").withColumn("_block", block)
+        return placed.select(*rows.columns, F.struct(*keys, "_block").alias("_block")).repartition(tasks, "_block")
+
+    copied = in_blocks(crowded.keep(left), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    dealt = in_blocks(numbered, F.pmod(F.xxhash64("_row"), "_blocks")).drop("_row", *keys)
+    return ordinary.unionByName(copied.join(dealt.hint("merge"), "_block").drop("_block"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -10,7 +10,7 @@ from claimlake.functions.dates import reference_date
 from claimlake.functions.durations import seconds_of_well_formed
 from claimlake.functions.logic import first_that_applies
 from claimlake.operators.gate import IDENTITY, LABEL, gate_reason, passing
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import join_in_blocks, lookup
 from claimlake.vocabulary import ISRC_ALREADY_REGISTERED, NO_DATE, TEST_RESOURCE
 
 # Holder ids that partners use for trial declarations.
@@ -82,7 +82,7 @@ def with_snapshot_flags(recordings: DataFrame, snapshot: DataFrame) -> DataFrame
 def credited(gold: DataFrame, contributors: DataFrame) -> DataFrame:
     """The gold contributors: a row for each gold recording and contributor with the same label."""
     people = contributors.select(*LABEL, "party_name", role_class(F.col("party_role")).alias("role_class"))
-    return lookup(gold.select(*IDENTITY), people, LABEL, "inner").drop("resource_ref")
+    return join_in_blocks(gold.select(*IDENTITY), people, LABEL).drop("resource_ref")
 
 
 def decision_counts(decided: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.codes import OTHER_ROLES, role_class
 from claimlake.functions.logic import total
 from claimlake.operators.gate import LABEL, passing
-from claimlake.operators.joins import flag_matching, lookup
+from claimlake.operators.joins import flag_matching, join_in_blocks
 from claimlake.operators.loading import LEDGER_KEY
 from claimlake.operators.rules import (
     credited,
@@ -112,7 +112,7 @@ def credit_sheets(gold: DataFrame, contributors: DataFrame) -> DataFrame:
     people = contributors.where(F.col("party_name") != "").select(
         *LABEL, "party_name", role_class(F.col("party_role")).alias("role_class")
     )
-    names = lookup(recordings, people, LABEL, "inner").select("isrc", "party_name", "role_class").distinct()
+    names = join_in_blocks(recordings, people, LABEL).select("isrc", "party_name", "role_class").distinct()
     credits = names.groupBy("isrc").agg(F.collect_list(F.struct("role_class", "party_name")).alias("credits"))
 
     def names_of(wanted: str) -> Column:
