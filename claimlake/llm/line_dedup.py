@@ -4,14 +4,13 @@ Each distinct line gets a MinHash signature of its character shingles, cut into
 band share a bucket, their exact Jaccard similarity decides whether they link, and union-find joins the links.
 
 No bucket's pairs are listed. Its lines are first compared with one of them, the leader, which connects most
-groups. Only lines that are then still outside the bucket's main component are compared with its other lines.
-The components are the same as if every pair in every bucket had been verified.
+groups. Only lines that are then still outside the bucket's main component are held against its other lines, in
+blocks and by cheap bounds first. The components are those that verifying every pair in every bucket would give.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 from random import Random
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,9 @@ ROWS_PER_BAND = 4
 STRATA = 4
 
 _CHARACTER_BYTES = 4
+_BIT_WORDS = 16
+# In a bucket up to this size, verifying the pairs is cheaper than making the bits that would rule them out.
+_SMALL_BUCKET = 8
 _ROUNDING = 1e-9
 
 
@@ -107,40 +109,72 @@ def _components(members: DataFrame, lines: DataFrame, threshold: float, shingle_
     roots = find_roots(to_leader.where(is_link), store)
 
     members = store(with_root(members, roots, "line_id"))
+    pairs = _open_pairs(members, to_leader, lines, threshold, shingle_chars, store)
+    further = store(_with_similarity(pairs, lines, shingle_chars))
+    return unite(roots, further.where(is_link).select("low_root", "high_root").toDF("a", "b"), store)
+
+
+def _open_pairs(
+    members: DataFrame, to_leader: DataFrame, lines: DataFrame, threshold: float, shingle_chars: int, store: Store
+) -> DataFrame:
+    """The pairs within a bucket that lie in different components and that two exact bounds can't rule out."""
     parts = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = parts.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
-    rest = lookup(members, mixed.where(F.col("parts") > 1), ["bucket"], "inner")
+    main = F.max_by("root", F.struct("count", "root"))
+    mixed = parts.agg(main.alias("main"), F.count("*").alias("parts"), F.sum("count").alias("size"))
+    rest = lookup(members, mixed.where((F.col("parts") > 1) & (F.col("size") > 2)), ["bucket"], "inner")
     rest = store(rest.join(to_leader.toDF("line_id", "leader", "nearness"), ["line_id", "leader"]))
+    in_large_buckets = lines.join(rest.where(F.col("size") > _SMALL_BUCKET), "line_id", "left_semi")
+    rest = store(rest.join(_parity_bits(in_large_buckets, shingle_chars), "line_id", "left"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("bucket", F.struct("line_id", "root", "nearness").alias(name))
+        return rows.select("bucket", F.struct("line_id", "root", "nearness", "shingles", "bits").alias(name))
 
-    pairs = join_in_blocks(side(rest.where(F.col("root") != F.col("main")), "x"), side(rest, "y"), ["bucket"])
     # Jaccard distance is a metric: two lines are no nearer than their distances to the leader differ.
-    may_link = F.abs(F.col("x.nearness") - F.col("y.nearness")) <= 1 - threshold + _ROUNDING
-    pairs = pairs.where((F.col("x.root") != F.col("y.root")) & may_link).select(
-        F.least("x.line_id", "y.line_id").alias("a"),
-        F.greatest("x.line_id", "y.line_id").alias("b"),
-        F.least("x.root", "y.root").alias("low_root"),
-        F.greatest("x.root", "y.root").alias("high_root"),
+    is_too_far = F.abs(F.col("x.nearness") - F.col("y.nearness")) > 1 - threshold + _ROUNDING
+    differing = sum(F.bit_count(F.col("x.bits")[word].bitwiseXOR(F.col("y.bits")[word])) for word in range(_BIT_WORDS))
+    allowed = (F.col("x.shingles") + F.col("y.shingles")) * (1 - threshold) / (1 + threshold) + _ROUNDING
+    pairs = join_in_blocks(side(rest.where(F.col("root") != F.col("main")), "x"), side(rest, "y"), ["bucket"])
+    return (
+        pairs.where((F.col("x.root") != F.col("y.root")) & ~(is_too_far | (differing > allowed)).eqNullSafe(True))
+        .select(
+            F.least("x.line_id", "y.line_id").alias("a"),
+            F.greatest("x.line_id", "y.line_id").alias("b"),
+            F.least("x.root", "y.root").alias("low_root"),
+            F.greatest("x.root", "y.root").alias("high_root"),
+        )
+        .distinct()
     )
-    further = store(_with_similarity(pairs.distinct(), lines, shingle_chars)).where(is_link)
-    return unite(roots, further.select("low_root", "high_root").toDF("a", "b"), store)
 
 
-def _with_similarity(pairs: DataFrame, lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """The pairs of line ids ``a`` and ``b`` with the Jaccard ``similarity`` of their whole sets of shingles."""
+def _parity_bits(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """Each line's number of ``shingles``, and ``bits`` of which each shingle flips one.
 
+    Shared shingles cancel out, so two lines differ in at least as many shingles as bits.
+    """
+
+    def word(number: Column) -> Column:
+        own = F.filter("set", lambda shingle: F.shiftright(shingle, 8).bitwiseAND(_BIT_WORDS - 1) == number)
+        flips = F.transform(own, lambda shingle: F.call_function("shiftleft", one, F.shiftrightunsigned(shingle, 58)))
+        return F.aggregate(flips, one - 1, lambda bits, flip: bits.bitwiseXOR(flip))
+
+    one, sets = F.lit(1).cast("long"), lines.select("line_id", _shingle_set("line", shingle_chars).alias("set"))
+    bits = F.transform(F.sequence(F.lit(0), F.lit(_BIT_WORDS - 1)), word)
+    return sets.select("line_id", F.size("set").alias("shingles"), bits.alias("bits"))
+
+
+def _shingle_set(line: str, shingle_chars: int) -> Column:
     def shingles(wide: Column) -> Column:
         return F.transform(_shingle_starts(wide, shingle_chars), lambda start: _shingle(wide, start, shingle_chars))
 
-    def shingle_set(line: str) -> Column:
-        # As the variable of a function, the encoded line is not copied for each of its shingles.
-        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), shingles)[0])
+    # As the variable of a function, the encoded line is not copied for each of its shingles.
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), shingles)[0])
 
+
+def _with_similarity(pairs: DataFrame, lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """The pairs of line ids ``a`` and ``b`` with the Jaccard ``similarity`` of their whole sets of shingles."""
     texts = lines.select("line_id", "line")
-    joined = reduce(lambda rows, end: rows.join(texts.toDF(end, f"line_{end}"), end), "ab", pairs)
-    sets = joined.select(*pairs.columns, shingle_set("line_a").alias("of_a"), shingle_set("line_b").alias("of_b"))
+    joined = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    sets = joined.select(*pairs.columns, *(_shingle_set(f"line_{end}", shingle_chars).alias(f"of_{end}") for end in "ab"))
     common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     sizes = sets.select(*pairs.columns, common.alias("common"), both.alias("both"))
     return sizes.select(*pairs.columns, (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
