@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from claimlake.llm.common.inputs import texts_of
 from claimlake.llm.common.union_find import find_roots, unite, with_root
 from claimlake.operators.joins import first_per_key, join_in_blocks, lookup
-from claimlake.workspace import Store, scratch, spool
+from claimlake.operators.sizing import broadcast_if_few
+from claimlake.workspace import Store, measured, scratch, session_settings, spool
 
 ROWS_PER_BAND = 4
 STRATA = 4
@@ -29,6 +30,8 @@ _BIT_WORDS = 16
 # In a bucket up to this size, verifying the pairs is cheaper than making the bits that would rule them out.
 _SMALL_BUCKET = 8
 _ROUNDING = 1e-9
+# Lets the groups of a whole partition stay in the quicker of the aggregation's two hash maps.
+_LARGER_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def remove_similar_lines(
@@ -54,14 +57,18 @@ def remove_similar_lines(
         lines = store(firsts.withColumn("line_id", F.monotonically_increasing_id()))
 
         bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS_PER_BAND))
-        buckets = store(_buckets(lines, shingle_chars, math.ceil(bands / STRATA)))
+        with session_settings(docs.sparkSession, _LARGER_FAST_MAP):
+            buckets = store(_buckets(lines, shingle_chars, math.ceil(bands / STRATA)))
         leaders = buckets.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("size"))
-        members = store(lookup(buckets, leaders.where(F.col("size") > 1).drop("size"), ["bucket"], "inner"))
-        suspects = store(lines.join(members.select("line_id").distinct(), "line_id"))
+        shared = leaders.where(F.col("size") > 1).drop("size").hint("shuffle_hash")
+        members = store(lookup(buckets, shared, ["bucket"], "inner"))
+        ids, counted = measured(store, members.select("line_id").distinct(), rows=F.count("*"))
+        ids = broadcast_if_few(ids, counted["rows"])
+        suspects = store(lines.join(ids, "line_id"))
 
         grouped = with_root(suspects, _components(members, suspects, threshold, shingle_chars, store), "line_id")
         keepers = first_per_key(grouped, ["root"], ["doc_id", "place"]).select("doc_id", "place")
-        kept = lines.join(suspects.select("line_id"), "line_id", "left_anti").select("doc_id", "place").union(keepers)
+        kept = lines.join(ids, "line_id", "left_anti").select("doc_id", "place").union(keepers)
         kept = spool(kept.groupBy("doc_id").agg(F.collect_list("place").alias("kept")))
     return _rewritten(split.join(kept, "doc_id", "left"))
 
