@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimlake.llm.common.arrays import bounds_of, list_column, ranges
@@ -26,17 +26,19 @@ from claimlake.llm.common.tiles import TILE, tiled
 from claimlake.llm.common.union_find import find_roots, unite, with_root
 from claimlake.llm.shingle_counts import Shared, shared_shingles
 from claimlake.operators.joins import lookup
+from claimlake.operators.sizing import narrowed
 from claimlake.workspace import Store, measured, scratch, spool
 
 MAX_LEVEL = 16
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1 << 18
 
+# The first pass only has to connect near copies, for which a fraction of a block is enough.
+_FIRST_PASS_SPLIT = 8
 _PROFILES = (
     "doc_id long, n_shingles long, level long, prefix_length long, shingles array<long>, cells array<long>, "
     "digest binary"
 )
-_LINKS = "a long, b long, similarity double"
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -53,16 +55,17 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     """
     with scratch(docs.sparkSession) as store:
         join = _Join(docs, shingle_words, threshold, store)
-        cells = join.members.groupBy("cell").agg(F.ceil(F.sum("share")).alias("blocks"), F.count("*").alias("size"))
+        blocks = F.ceil(F.sum(F.least(F.col("share") * _FIRST_PASS_SPLIT, F.lit(0.5))))
+        cells = join.members.groupBy("cell").agg(blocks.alias("blocks"), F.count("*").alias("size"))
         members = lookup(join.members, cells.where(F.col("size") > 1).drop("size"), ["cell"], "inner")
-        members, counted = measured(store, members, divided=F.count_if(F.col("blocks") > 1))
-        roots = find_roots(join.links(_in_random_blocks(members), spanning=True), store)
+        members, counted = measured(store, members, rows=F.count("*"), divided=F.count_if(F.col("blocks") > 1))
+        roots = find_roots(join.spanning_links(_in_random_blocks(members), members, counted["rows"]), store)
         if counted["divided"]:
             divided = store(with_root(members.where(F.col("blocks") > 1), roots, "doc_id"))
             sizes = divided.groupBy("cell", "root").count()
             main = store(sizes.groupBy("cell").agg(F.max_by("root", "count").alias("main")))
             tiles = tiled(lookup(divided, main, ["cell"]), "doc_id", F.col("share"), F.col("root") == F.col("main"))
-            roots = unite(roots, join.links(tiles, spanning=True), store)
+            roots = unite(roots, join.spanning_links(tiles, divided, counted["divided"]), store)
         components = with_root(join.classes, roots, "class_id")
         return spool(components.select("doc_id", "n_shingles", F.col("root").alias("component_id")))
 
@@ -76,7 +79,7 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     with scratch(docs.sparkSession) as store:
         join = _Join(docs, shingle_words, threshold, store)
         tiles = tiled(join.members, "doc_id", F.col("share"), F.lit(False)).withColumn("root", F.col("doc_id"))
-        return spool(join.classes), spool(join.links(tiles, spanning=False).distinct())
+        return spool(join.classes), spool(join.all_links(tiles).distinct())
 
 
 class _Join:
@@ -98,13 +101,20 @@ class _Join:
         firsts = classed.where(F.col("doc_id") == F.col("class_id"))
         self.members = firsts.select(F.explode("cells").alias("cell"), "doc_id", "share")
 
-    def links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links between the ``root`` values within each tile; if ``spanning``, only enough to connect them."""
-        threshold = self._threshold
-        sets = self._profiles.where(F.col("level") > 0).drop("cells", "digest")
-        placed = tiles.select(*TILE, "is_high", "doc_id", "root").join(sets, "doc_id")
-        link, schema = (_spanning_links, "a long, b long") if spanning else (_all_links, _LINKS)
-        return placed.groupBy(*TILE).applyInArrow(lambda tile: link(tile, threshold), schema)
+    def spanning_links(self, tiles: DataFrame, members: DataFrame, counted: int) -> DataFrame:
+        """Links between ``root`` values that connect what each tile connects. The tiles hold only ``members``."""
+        threshold, groups = self._threshold, _with_sets(tiles, narrowed(self._profiles, members, ["doc_id"], counted))
+        return groups.applyInArrow(lambda tile: _spanning_links(tile, threshold), "a long, b long")
+
+    def all_links(self, tiles: DataFrame) -> DataFrame:
+        """Every link within each tile."""
+        threshold, groups = self._threshold, _with_sets(tiles, self._profiles)
+        return groups.applyInArrow(lambda tile: _all_links(tile, threshold), "a long, b long, similarity double")
+
+
+def _with_sets(tiles: DataFrame, profiles: DataFrame) -> GroupedData:
+    sets = profiles.where(F.col("level") > 0).drop("cells", "digest")
+    return tiles.select(*TILE, "is_high", "doc_id", "root").join(sets, "doc_id").groupBy(*TILE)
 
 
 def _in_random_blocks(members: DataFrame) -> DataFrame:

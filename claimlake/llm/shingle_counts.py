@@ -1,9 +1,9 @@
 """For every document, the word shingles that it shares with others, and with how many.
 
 Most shingles of a corpus occur once. They can add to no intersection, so a join needs only their number.
-Shingles travel to shards by hash, where their holders are counted, and the shared ones travel back to
-shards by document. The most frequent shingles would overload a shard. They are counted beforehand, task by
-task, and skip the first leg.
+Shingles travel to shards by hash, where their holders are counted. The shared ones are numbered there, which
+is far shorter than their hash, and travel back to shards by document. The most frequent shingles would
+overload a shard. They are counted beforehand, task by task, and skip the first leg.
 """
 
 from __future__ import annotations
@@ -71,20 +71,21 @@ def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
             docs, places = np.repeat(doc_ids, sizes), index.get_indexer(shingles)
             is_rare, nothing = places < 0, np.zeros_like(sizes)
             yield deal(shingles[is_rare] % shards, docs[is_rare], shingles[is_rare])
-            answered = docs[~is_rare], *(column[places[~is_rare]] for column in known.value)
+            places = places[~is_rare]
+            answered = docs[~is_rare], shards << 32 | places, *(column[places] for column in known.value[1:])
             yield homeward(*map(np.concatenate, zip(answered, (doc_ids, sizes, nothing, nothing))))
 
     def count(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        if key[0].as_py() < 0:
+        if (shard := key[0].as_py()) < 0:
             return group
         docs, shingles = gather(group, 2)
         order = shingles.argsort()
         runs = run_bounds(shingles[order])
         holders = np.diff(runs)
         starts, holders = runs[:-1][holders > 1], holders[holders > 1]
-        docs, shingles = (column[order[ranges(starts, holders)]] for column in (docs, shingles))
+        docs, numbers = docs[order[ranges(starts, holders)]], shard << 32 | np.arange(len(holders))
         leaders = np.minimum.reduceat(docs, bounds_of(holders)[:-1])
-        return pa.table(homeward(docs, shingles, np.repeat(holders, holders), np.repeat(leaders, holders)))
+        return pa.table(homeward(docs, *(np.repeat(column, holders) for column in (numbers, holders, leaders))))
 
     return texts.mapInArrow(send, BLOCKS).groupBy("shard").applyInArrow(count, BLOCKS).groupBy("shard")
 
