@@ -24,7 +24,9 @@ PLACE_SCHEMA = "doc_id long, anchor long, first long, last long"
 _WINDOWS_AT_ONCE = 1 << 16
 
 
-def winnow(grams: np.ndarray, gram: int, window: int, doc_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, dict]:
+def winnow(
+    grams: np.ndarray, gram: int, window: int, doc_ids: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """From the 32-bit hashes of all grams of some texts: the anchors' positions among them, and their :data:`PLACE`."""
     choices, chosen = window - gram + 1, [np.zeros(0, np.uint32)]
     for start in range(0, len(grams) - choices + 1, _WINDOWS_AT_ONCE):

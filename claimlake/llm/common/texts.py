@@ -17,7 +17,9 @@ LOWER_CASE = bytes(range(256)).lower()
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``size`` bytes in ``column``. A longer text comes whole and alone."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), size):

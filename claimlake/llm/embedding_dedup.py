@@ -142,7 +142,8 @@ def _link(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     links |= links.T
     ids, degrees, smallest, before = ids[rows], links @ copies[rows], ids[rows], None
     while not np.array_equal(smallest, before):
-        before, smallest = smallest, np.where(links, smallest, smallest[:, None]).min(axis=1, initial=ids.max(initial=0))
+        offered = np.where(links, smallest, smallest[:, None])
+        before, smallest = smallest, offered.min(axis=1, initial=np.iinfo(np.int64).max)
     return pa.table({"a": ids, "b": smallest, "links": degrees}).filter(degrees > 0)
 
 

@@ -11,7 +11,7 @@ Occurrence vectors are summed as fingerprints, page by page, so a host of any si
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -27,8 +27,14 @@ from claimlake.llm.markup import CLOSE, OPEN_ARTICLE, OPEN_REGION, TEXT, Token,
 from claimlake.operators.joins import first_per_key, lookup
 from claimlake.workspace import Store, scratch, spool
 
-_OUTLINES = "host string, page_id long, story long, keys array<long>, kinds array<int>, prose array<int>, new array<boolean>"
-_VERDICTS = "host string, token long, class_id long, place int, slot long, is_text boolean, broken long, pages long, share double"
+_OUTLINES = (
+    "host string, page_id long, story long, keys array<long>, kinds array<int>, prose array<int>, new array<boolean>"
+)
+_VERDICTS = (
+    "host string, token long, class_id long, place int, is_text boolean, slot long, broken long, pages long, "
+    "share double"
+)
+_PAGES_AT_ONCE = 1024
 _ROOT = 0
 
 
@@ -97,7 +103,8 @@ def _hosted(pages: DataFrame) -> DataFrame:
 def _templates(hosted: DataFrame, deduction: Deduction, store: Store) -> DataFrame:
     outlines = hosted.where(F.col("host").isNotNull()).mapInArrow(_tabulated(_outlines, _OUTLINES), _OUTLINES)
     outlines = store(first_per_key(outlines, ["host", "story"], ["page_id"]))
-    verdicts = outlines.join(store(_classes(outlines, deduction)), "host").mapInArrow(_tabulated(_verdicts, _VERDICTS), _VERDICTS)
+    classes = store(_classes(outlines, deduction))
+    verdicts = outlines.join(classes, "host").mapInArrow(_tabulated(_verdicts, _VERDICTS), _VERDICTS)
     tokens = verdicts.groupBy("host", "token", "class_id", "place", "is_text").agg(
         F.min("slot").alias("slot"),
         F.round(F.sum("share") / F.sum("pages"), 6).alias("share"),
@@ -106,14 +113,14 @@ def _templates(hosted: DataFrame, deduction: Deduction, store: Store) -> DataFra
     return tokens.where("is_valid").drop("is_valid")
 
 
-def _tabulated(rows_of, schema: str):
+def _tabulated(rows_of: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> Callable:
     """A function for ``mapInArrow`` from one that turns a batch into tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                if rows := list(rows_of(batch[start : start + 1024])):
+            for start in range(0, len(batch), _PAGES_AT_ONCE):
+                if rows := list(rows_of(batch[start : start + _PAGES_AT_ONCE])):
                     yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
     return run
@@ -146,10 +153,11 @@ def _classes(outlines: DataFrame, deduction: Deduction) -> DataFrame:
     )
     tokens = tokens.where(F.col("support") >= F.when(F.col("is_text"), deduction.min_text_pages).otherwise(2))
     tokens = lookup(tokens, outlines.groupBy("host").count(), ["host"], "inner")
+    members = F.sort_array(F.collect_list(F.struct("order", "token")))
     classes = (
         tokens.where(F.col("support") >= deduction.min_share * F.col("count"))
         .groupBy("host", "vector")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "token"))).alias("members"), F.min("is_text").alias("wording"))
+        .agg(members.alias("members"), F.min("is_text").alias("wording"))
     )
     # Texts that go together but with no markup of their own are a passage that pages quote, not a template.
     classes = classes.where((F.size("members") > 1) & ~F.col("wording"))
@@ -171,9 +179,10 @@ def _verdicts(outlines: pa.RecordBatch) -> Iterator[tuple]:
             shares.update(_prose_shares(zip(keys, kinds, prose), classes))
             kind_of.update(zip(keys, kinds))
         for class_id, count in seen.items():
+            of_class = slots.get(class_id), broken[class_id], count
             for place, token in enumerate(classes[class_id]):
                 is_text = kind_of.get(token) == TEXT
-                yield host, token, class_id, place, slots.get(class_id), is_text, broken[class_id], count, shares.get(token)
+                yield host, token, class_id, place, is_text, *of_class, shares.get(token)
 
 
 def nest_classes(keys: Iterable[int], classes: Mapping[int, Sequence[int]]) -> tuple[dict[int, int | None], set[int]]:

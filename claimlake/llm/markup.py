@@ -107,7 +107,9 @@ class _Reader:
             path = _key(f"<{tag} {label}", path)
             kind = OPEN_ARTICLE if tag == "article" else OPEN_REGION if tag in _REGIONS else OPEN
             self.tokens.append(Token(path, kind))
-        self._stack.append(_Element(tag, path, standing if is_story and inherited == _FRAME else max(standing, inherited)))
+        if not (is_story and inherited == _FRAME):
+            standing = max(standing, inherited)
+        self._stack.append(_Element(tag, path, standing))
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def close(self, tag: str) -> None:
@@ -132,7 +134,8 @@ class _Reader:
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.tokens.append(Token(_key(text, self._stack[-1].path), TEXT, max(len(text) - self._linked, 0), text))
+                key = _key(text, self._stack[-1].path)
+                self.tokens.append(Token(key, TEXT, max(len(text) - self._linked, 0), text))
             self._pieces, self._linked = [], 0
 
 

@@ -37,6 +37,8 @@ links AS MATERIALIZED (
     SELECT a, b FROM pairs JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.n_shingles + y.n_shingles - common)
 ),
-reachable(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reachable JOIN links ON a = other)
+reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reachable JOIN links ON a = other
+)
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """

@@ -91,7 +91,8 @@ class _Shard(NamedTuple):
 
     def describe(self, positions: np.ndarray) -> dict[str, np.ndarray]:
         docs = owners(self.bounds, positions)
-        return {"position": self.start + positions, "doc_id": self.doc_ids[docs], "offset": positions - self.bounds[docs]}
+        offsets = positions - self.bounds[docs]
+        return {"position": self.start + positions, "doc_id": self.doc_ids[docs], "offset": offsets}
 
 
 class TokenShards:

@@ -33,7 +33,8 @@ class WaveletMatrix(NamedTuple):
         for level, plane in enumerate(planes.reshape(len(planes), -1)):
             bits = ids & (1 << len(planes) - 1 - level) != 0
             plane[: (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ids = np.concatenate([ids[part].compress(side[part]) for side in (~bits, bits) for part in _parts(len(ids))])
+            parts = _parts(len(ids))
+            ids = np.concatenate([ids[part].compress(side[part]) for side in (~bits, bits) for part in parts])
         words = planes.view("<u8")
         ones = np.bitwise_count(words).sum(axis=2)
         return cls(len(ids), words, (ones.cumsum(axis=1) - ones).astype("<u4"))

@@ -41,13 +41,14 @@ def test_edited_items_are_recalled_with_their_exact_distance(spark):
         texts[number] = f"{prose(500 + number, number % 7)}{''.join(copy)}{prose(900 + number, 3)}"
     true = [(n, n, *least_distance(items[n].encode(), texts[n].encode())) for n in texts]
     true = {leak for leak in true if leak[2] <= len(items[leak[0]]) // 10}
-    found = set(tuples(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), Search(block_bytes=12_000))))
+    in_two_blocks = Search(block_bytes=12_000)
+    found = set(tuples(find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)), in_two_blocks)))
     assert found <= true and len(found) >= 0.98 * len(true) >= 0.98 * 120
 
 
 def test_odd_items_and_documents(spark):
     item, long_text = prose(5, 30), max(filter(None, odd_texts().values()), key=len)
-    items = [(1, item), (1, item), (2, item), (3, None), (4, " \n"), (None, "Two"), (5, long_text[-300:]), (6, "a" * 90)]
+    items = zip([1, 1, 2, 3, 4, None, 5, 6], [item, item, item, None, " \n", "Two", long_text[-300:], "a" * 90])
     texts = odd_texts() | {1: item.replace(" ", "\n").replace("k", "K"), 2: item[:100], 3: item[100:], 4: item * 3}
     found = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, items)))
     assert found.keys() == texts.keys()

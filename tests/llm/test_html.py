@@ -15,7 +15,7 @@ LONE_PAGES = {
     "<P>a<B>b</B>\n c<br>d<p><i>e<p>f &#233;&#x1F600;&nbsp;": "ab c d\n\ne\n\nf é😀",
     '<title>t</title><script>"</p><p>no"</script><!-- <p>no --><p title="a>b">yes<style>no</style><script>no': "yes",
     "<header>no</header><article><header><h1>Head</h1>by no one</header><p>Body<aside>no</aside>"
-    '<form>no</form><div class="ad-slot">no</div><p hidden>no<section id=comments><article>no</article>': "Head\n\nBody",
+    '<form>no</form><div class="ad-slot">no</div><p hidden>no<section id=comments><article>no': "Head\n\nBody",
     '<form><div class="has-sidebar"><main><ul><li>one<li>two</ul></main></div></form><footer>no': "one\n\ntwo",
     "<div>" * 20_000 + "<p>" + prose(1, 100_000): prose(1, 100_000),
 }
@@ -27,10 +27,15 @@ def unmarked_site() -> tuple[list[tuple], list[str]]:
     for story in stories[6:]:
         story += ["A passage that", "many articles quote."]
     layout = (
-        "<div id=p>{terms}</div><div id=q><div id=r>{blocks}<h5>Thanks for reading</h5></div><div id=s>{teaser}</div></div>"
+        "<div id=p>{terms}</div><div id=q><div id=r><p>{blocks}<h5>Thanks for reading</h5></div>"
+        "<div id=s>{teaser}</div></div>"
     )
     rows = [
-        (n, f"https://{'WWW' if n % 2 else 'www'}.site.test:8{n}/{n}", layout.format(terms=prose(999, 300), teaser=prose(-n, 8), blocks="<p>".join(["", *story])))
+        (
+            n,
+            f"https://{'WWW' if n % 2 else 'www'}.site.test:8{n}/{n}",
+            layout.format(terms=prose(999, 300), teaser=prose(-n, 8), blocks="<p>".join(story)),
+        )
         for n, story in enumerate(stories)
     ]
     return rows, ["\n\n".join(story) for story in stories]

@@ -67,7 +67,8 @@ def test_one_line_of_each_component_stays(spark):
     for step in range(8):
         chain.append(reworded(chain[-1], 1, step))
     texts = [f"{prose(100 + n, 12)}\n\n{reworded(base, n % 2 + 6 * (n % 5 == 4), n)}\nRead more" for n in range(30)]
-    texts += [*reversed(chain), "same\nsame\n \nsame", "😀" * 30 + "é", "😀" * 20 + "é", f"{prose(9, 30)}\r\n{prose(9, 30)}"]
+    texts += [*reversed(chain), "same\nsame\n \nsame", f"{prose(9, 30)}\r\n{prose(9, 30)}"]
+    texts += ["😀" * 30 + "é", "😀" * 20 + "é"]
     texts = odd_texts() | dict(enumerate(texts))
     split = {doc_id: (text or "").split("\n") for doc_id, text in texts.items()}
     lines = {(i, at): line for i, own in split.items() for at, line in enumerate(own) if line.encode().strip()}
@@ -106,11 +107,12 @@ def test_vectors_link_as_their_cosines_say(spark, monkeypatch):
     rows[200:210], rows[210] = rows[1], rows[1] * 3
     cosines = rows @ rows.T / np.outer(*[np.linalg.norm(rows, axis=1)] * 2)
     links = [(a, b) for a, b in combinations(range(300), 2) if cosines[a, b] >= 0.95] + [(-2, -1)]
-    odd = [None, [], [0.0] * 32, [0.0] * 32, [1.0, None], [math.nan, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 0.0]]
+    odd = [None, [], [0.0] * 32, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2 + [[1.0, 1.0, 0.0]]
     vectors = dict(enumerate([*rows.tolist(), *odd])) | {-1: [1e300, 1e300], -2: [1e-300, 1e-300]}
     roots = smallest_reachable(vectors, links)
     expected = {
-        i: {"n_links": sum(i in link for link in links), "component_id": roots[i], "kept": roots[i] == i} for i in vectors
+        i: {"n_links": sum(i in link for link in links), "component_id": roots[i], "kept": roots[i] == i}
+        for i in vectors
     }
     assert by_id(embedding_components(embeddings(spark, vectors)), "vec_id") == expected
 

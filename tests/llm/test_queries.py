@@ -35,7 +35,10 @@ def small_texts(small_dir) -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.repeated_passages, plain_sql.REPEATED_PASSAGES), (queries.similar_documents, plain_sql.SIMILAR_DOCUMENTS)],
+    [
+        (queries.repeated_passages, plain_sql.REPEATED_PASSAGES),
+        (queries.similar_documents, plain_sql.SIMILAR_DOCUMENTS),
+    ],
     ids=["passages", "documents"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, statement):
@@ -46,8 +49,8 @@ def test_query_matches_its_sql(spark, sample_dir, query, statement):
 
 def test_digests_of_repeated_bytes(spark, small_dir, small_texts):
     expected = [
-        (doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), sha256(row["kept"]).hexdigest())
-        for doc_id, row in without_repeated_bytes(small_texts, 200).items()
+        (i, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), sha256(row["kept"]).hexdigest())
+        for i, row in without_repeated_bytes(small_texts, 200).items()
     ]
     assert tuples(queries.repeated_bytes(spark, small_dir)) == expected
 
@@ -98,9 +101,11 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     clean, item = {n: prose(100 + n, 60) for n in range(100)}, prose(7, 25)
     toxic = {n: f"{prose(100 + n, 20)} blorf" for n in range(100, 130)}
     rewrapped = re.sub(r"((?:\S+ ){5}\S+) ", "\\1\n", clean[1])
-    texts = odd_texts() | clean | toxic | {200: f"{clean[0]}\nits own line", 201: rewrapped, 202: f"{prose(8, 40)} {item}"}
+    planted = {200: f"{clean[0]}\nits own line", 201: rewrapped, 202: f"{prose(8, 40)} {item}"}
+    texts = odd_texts() | clean | toxic | planted
     folder = write_side_tables(tmp_path, [(n, int(n in toxic)) for n in range(20, 125)], [(1, item)])
-    docs, left = documents(spark, texts).selectExpr("*", "length(text) AS n_chars", "map(1, 2) AS `odd.name`"), set(texts)
+    docs = documents(spark, texts).selectExpr("*", "length(text) AS n_chars", "map(1, 2) AS `odd.name`")
+    left = set(texts)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [set(toxic), {2**63 - 1}, {201, -16}, {202}]):
         kept, left = spool(stage(spark, docs, folder)), left - dropped
         assert kept.dtypes == docs.dtypes and by_id(kept).keys() == left

@@ -15,7 +15,8 @@ from claimlake.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import by_id, documents, odd_texts, prose, tokenizer_path
 from tests.support.tables import tuples
 
-TRICKY = [" ", "  a  b ", "a▁b ▁", "\u00a0 x \u2003 y", "ﬁx ①Ａ e\u0323\u0301 \x01", "a  <|endoftext|> b", "it's  'll\t", " y"]
+TRICKY = [" ", "  a  b ", "a▁b ▁", "\u00a0 x \u2003 y", "ﬁx ①Ａ e\u0323\u0301 \x01"]
+TRICKY += ["a  <|endoftext|> b", "it's  'll\t", " y"]
 TEXTS = odd_texts() | dict(enumerate(TRICKY))
 
 
@@ -25,7 +26,8 @@ def length_prefixed(field: int, content: bytes) -> bytes:
 
 
 # Settings appended to a model override its own: a compiled NFKC map, and squeezing of white space.
-NFKC = length_prefixed(3, length_prefixed(2, (files("sentencepiece") / "package_data/nmt_nfkc.bin").read_bytes()) + b" \x01")
+COMPILED_MAP = (files("sentencepiece") / "package_data/nmt_nfkc.bin").read_bytes()
+NFKC = length_prefixed(3, length_prefixed(2, COMPILED_MAP) + bytes([4 << 3, True]))
 
 
 @pytest.mark.parametrize("override", [b"", NFKC], ids=["identity", "nfkc"])
