@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's piece ``ids``, their ``offsets`` in its text, their number, and the text ``decoded`` from them."""
+    """Each document's piece ``ids``, their ``offsets`` in its text, their number, and their ``decoded`` text."""
     return encode_pieces(docs, round_trip=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
