@@ -86,7 +86,6 @@ def simplest_edit() -> Column:
         .otherwise(F.coalesce(*_text_edits(new, old)))
     )
     return F.coalesce(
-        _edit("CROWDED_KEY", "has a key so often that its rows pair at random", old.isNull() & new.isNull()),
         _edit("LEFT_EMPTY", "leaves the cell empty", old.isNull()),
         _edit("FILLED_IN", "has a value where gold has none", new.isNull()),
         by_kind,
@@ -145,4 +144,4 @@ def proposed_families(
 def discover_difference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """New families proposed for the differences that the known ones leave unexplained."""
     tables = open_extract(spark, data_dir)
-    return proposed_families(comparison_of(tables).unexplained_cells(in_brief=True), tables["recordings"])
+    return proposed_families(comparison_of(tables).unexplained_cells(), tables["recordings"])

@@ -16,9 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.logic import any_of, first_that_applies, named, total
+from claimlake.functions.logic import any_of, first_that_applies, named, null, total
 from claimlake.operators.families import COMPARED, KEY, Family
-from claimlake.operators.joins import join_in_blocks, stack
+from claimlake.operators.joins import join_in_blocks, keep_matching, stack
+from claimlake.workspace import checkpoint, measured
+
+DIFFERENCE = [*KEY, "column_name", "new_value", "legacy_value"]
 
 _AS_LEGACY = {column: f"legacy_{column}" for column in COMPARED}
 
@@ -36,31 +39,12 @@ class Pairing(ABC):
         """The rows of counts for these keys."""
 
     @abstractmethod
-    def _pairs(self) -> DataFrame:
-        """Both sides' values side by side; a row stands for ``weight`` pairs."""
-
     def differing_cells(self) -> DataFrame:
         """The unequal cells with their ``family``, or null; a row stands for ``weight`` cells."""
 
-        def cell(column: str) -> Column:
-            values = {"new_value": F.col(column), "legacy_value": F.col(_AS_LEGACY[column])}
-            return F.struct(*named({"column_name": F.lit(column), **values, "family": self._family_of(column)}))
-
-        cells = self._pairs().select(*KEY, F.inline(F.array(*map(cell, COMPARED))), "weight")
-        return cells.where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
-
-    def unexplained_cells(self, in_brief: bool) -> DataFrame:
-        """The differing cells without a family. ``in_brief`` allows counting them instead."""
-        return self.differing_cells().where(F.col("family").isNull()).drop("family")
-
-    def _family_of(self, column: str) -> Column:
-        new_value, legacy_value = F.col(column), F.col(_AS_LEGACY[column])
-        explains = {
-            family.code: family.predicted(new_value) == family.observed(legacy_value)
-            for family in self.families
-            if family.column == column
-        }
-        return F.when(new_value != legacy_value, first_that_applies(explains))
+    def first_unexplained(self, wanted: int) -> DataFrame:
+        """The first rows, in sorted order, of the differing cells that have no family."""
+        return _first_unexplained(self.differing_cells(), wanted)
 
 
 class RowByRow(Pairing):
@@ -77,10 +61,26 @@ class RowByRow(Pairing):
         pairs = self.new.join(legacy, KEY, "full")
         return pairs.select(*KEY, (~has_new).cast("bigint").alias("only_legacy"), *named(counts))
 
-    def _pairs(self) -> DataFrame:
+    def differing_cells(self) -> DataFrame:
+        """One row for each unequal cell of each pair."""
+
+        def cell(column: str) -> Column:
+            values = {"new_value": F.col(column), "legacy_value": F.col(_AS_LEGACY[column])}
+            return F.struct(*named({"column_name": F.lit(column), **values, "family": self._family_of(column)}))
+
         singly = self.new.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "weight")))
         pairs = singly.join(self.legacy.withColumnsRenamed(_AS_LEGACY), KEY)
-        return pairs.withColumn("weight", F.lit(1).cast("bigint"))
+        cells = pairs.select(*KEY, F.inline(F.array(*map(cell, COMPARED))), F.lit(1).cast("bigint").alias("weight"))
+        return cells.where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
+
+    def _family_of(self, column: str) -> Column:
+        new_value, legacy_value = F.col(column), F.col(_AS_LEGACY[column])
+        explains = {
+            family.code: family.predicted(new_value) == family.observed(legacy_value)
+            for family in self.families
+            if family.column == column
+        }
+        return F.when(new_value != legacy_value, first_that_applies(explains))
 
 
 class _Agreement(NamedTuple):
@@ -120,15 +120,21 @@ class ByFrequency(Pairing):
             counts[agreement.counted_as] = counts.get(agreement.counted_as, 0) + agreement.sign * pairs
         return per_value.groupBy(*KEY).agg(*named(counts))
 
-    def unexplained_cells(self, in_brief: bool) -> DataFrame:
-        """In brief, only their number per key and column, as the ``weight`` of a row without values."""
-        if not in_brief:
-            return super().unexplained_cells(in_brief)
-        unexplained = {column: F.col("common_rows") - F.col(f"equal_{column}") for column in COMPARED}
-        for family in self.families:
-            unexplained[family.column] -= F.col(family.code)
-        counts = self.tally().select(*KEY, *named(unexplained))
-        return counts.unpivot(KEY, COMPARED, "column_name", "weight").where(F.col("weight") > 0)
+    def differing_cells(self) -> DataFrame:
+        """Each column's distinct values are paired, so rows that repeat a value cost nothing."""
+        return self._paired(*self._values())
+
+    def first_unexplained(self, wanted: int) -> DataFrame:
+        """Only the first new values are paired, and more of them until enough cells are found."""
+        (new, legacy), order, size = self._values(), DIFFERENCE[:-1], wanted
+        while True:
+            first = new.select(*order).distinct().orderBy(*order).limit(size)
+            first, taken = measured(checkpoint, first, rows=F.count("*"))
+            cells = _first_unexplained(self._paired(keep_matching(new, first, order), legacy), wanted)
+            cells, found = measured(checkpoint, cells, rows=F.count("*"))
+            if found["rows"] == wanted or taken["rows"] < size:
+                return cells
+            size *= 32
 
     def _agreements(self) -> Iterator[_Agreement]:
         """A family's cells are its matches less those that are equal or taken, by inclusion and exclusion."""
@@ -141,12 +147,33 @@ class ByFrequency(Pairing):
                     yield _Agreement(family.column, False, (family, *others), family.code, (-1) ** size)
                     yield _Agreement(family.column, True, (family, *others), family.code, -((-1) ** size))
 
-    def _pairs(self) -> DataFrame:
-        """Only distinct rows are paired, so copies that agree cost nothing."""
-        new = self.new.groupBy(*self.new.drop("weight").columns).agg(F.sum("weight").alias("new_rows"))
-        legacy = self.legacy.groupBy(*self.legacy.columns).agg(F.count("*").alias("legacy_rows"))
-        pairs = join_in_blocks(new, legacy.withColumnsRenamed(_AS_LEGACY), KEY)
-        return pairs.withColumn("weight", F.col("new_rows") * F.col("legacy_rows"))
+    def _values(self) -> tuple[DataFrame, DataFrame]:
+        """Each side's distinct values per key and column, with how each family sees them and their frequency."""
+
+        def distinct(rows: DataFrame, side: str, as_seen_by: Callable[[Family, Column], Column], weight) -> DataFrame:
+            def cell(column: str) -> Column:
+                views = [as_seen_by(f, F.col(column)) if f.column == column else null("string") for f in self.families]
+                parts = {"column_name": F.lit(column), f"{side}_value": F.col(column)}
+                return F.struct(*named({**parts, f"{side}_views": F.array(*views).cast("array<string>")}))
+
+            cells = rows.select(*KEY, F.inline(F.array(*map(cell, COMPARED))), weight.alias("rows"))
+            return checkpoint(cells.groupBy(*cells.columns[:-1]).agg(F.sum("rows").alias(f"{side}_rows")))
+
+        new = distinct(self.new, "new", Family.predicted, F.col("weight"))
+        return new, distinct(self.legacy, "legacy", Family.observed, F.lit(1))
+
+    def _paired(self, new: DataFrame, legacy: DataFrame) -> DataFrame:
+        explains = {f.code: F.col("new_views")[i] == F.col("legacy_views")[i] for i, f in enumerate(self.families)}
+        family = F.when(F.col("new_value") != F.col("legacy_value"), first_that_applies(explains))
+        return (
+            join_in_blocks(new, legacy, [*KEY, "column_name"])
+            .where(~F.col("new_value").eqNullSafe(F.col("legacy_value")))
+            .select(*DIFFERENCE, family.alias("family"), (F.col("new_rows") * F.col("legacy_rows")).alias("weight"))
+        )
+
+
+def _first_unexplained(cells: DataFrame, wanted: int) -> DataFrame:
+    return cells.where(F.col("family").isNull()).drop("family").orderBy(*DIFFERENCE).limit(wanted)
 
 
 def _is_equal(column: str) -> Column:

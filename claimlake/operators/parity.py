@@ -18,11 +18,10 @@ from claimlake.functions.text import empty_as_null
 from claimlake.operators.families import COMPARED, FAMILIES, KEY, Family
 from claimlake.operators.gate import LABEL
 from claimlake.operators.joins import lookup, stack
-from claimlake.operators.pairing import ByFrequency, Pairing, RowByRow
+from claimlake.operators.pairing import DIFFERENCE, ByFrequency, Pairing, RowByRow
 from claimlake.operators.sizing import CrowdedKeys, group_limit
 from claimlake.workspace import checkpoint, side_by_side
 
-DIFFERENCE = [*KEY, "column_name", "new_value", "legacy_value"]
 TOTALS = ("common_rows", "only_new", "only_legacy", "cells", "equal_cells", "explained_cells", "unexplained_cells")
 
 EQUAL = "EQUAL"
@@ -30,7 +29,7 @@ UNEXPLAINED = "UNEXPLAINED"
 ONLY_NEW = "ONLY_NEW"
 ONLY_LEGACY = "ONLY_LEGACY"
 
-# A key with more rows than this, on both sides together, is not joined row by row.
+# A key with more rows than this, on both sides together, is not joined row by row. No result depends on it.
 MAX_JOINED_ROWS = 64
 
 
@@ -147,18 +146,22 @@ class Comparison:
             .select("side", *KEY, "row_count")
         )
 
-    def unexplained_cells(self, in_brief: bool = False) -> DataFrame:
-        """The differing cells without a family.
+    def unexplained_cells(self) -> DataFrame:
+        """The differing cells without a family."""
+        return self.differing_cells().where(F.col("family").isNull()).drop("family")
 
-        ``in_brief``, those of a crowded key are counted instead of listed: one row per column, whose
-        two values are null. The work then stays proportional to the input.
-        """
-        return stack(*(pairing.unexplained_cells(in_brief) for pairing in self._pairings))
-
-    def unexplained(self, in_brief: bool = False) -> DataFrame:
+    def unexplained(self) -> DataFrame:
         """All that fails the comparison: those cells, and partnerless rows under the column ``presence``."""
-        cells = self.unexplained_cells(in_brief).select(*DIFFERENCE, "weight")
-        return cells.union(self.one_sided().select(*KEY, F.lit("presence"), "side", F.lit(""), "row_count"))
+        return self._with_absences(self.unexplained_cells())
+
+    def first_unexplained(self, wanted: int) -> DataFrame:
+        """The first rows of :meth:`unexplained` in sorted order, without forming all pairs of a crowded key."""
+        cells = stack(*(pairing.first_unexplained(wanted) for pairing in self._pairings))
+        return self._with_absences(cells).orderBy(*DIFFERENCE).limit(wanted)
+
+    def _with_absences(self, cells: DataFrame) -> DataFrame:
+        absences = self.one_sided().select(*KEY, F.lit("presence"), "side", F.lit(""), "row_count")
+        return cells.select(*DIFFERENCE, "weight").union(absences)
 
 
 def has_failures() -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlake.functions.logic import total
 from claimlake.operators.families import KEY
-from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side, new_side, summary
+from claimlake.operators.parity import Comparison, legacy_side, new_side, summary
 from claimlake.plans.stage import SHOWN_FINDINGS, StageReport
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint
@@ -30,15 +31,12 @@ def compare(lake: Lake, legacy: DataFrame) -> StageReport:
         for family in families.orderBy("family_rank").collect():
             yield f"{family.cells} x {family.verdict}: {family.description}"
         if not ok:
-            first = comparison.unexplained(in_brief=True).orderBy(*DIFFERENCE).take(SHOWN_FINDINGS)
-            yield from map(_describe, first)
+            first = comparison.first_unexplained(SHOWN_FINDINGS).collect()
+            yield from islice((_describe(row) for row in first for _ in range(row.weight)), SHOWN_FINDINGS)
 
     return StageReport("compare", counts, verdict, ok, findings)
 
 
 def _describe(difference: Row) -> str:
     place = f"unexplained {difference.message_id} {difference.isrc} {difference.column_name}"
-    if difference.new_value is None and difference.legacy_value is None:
-        return f"{place}: {difference.weight} cells among the pairs of this often repeated key"
-    times = f" ({difference.weight} times)" if difference.weight > 1 else ""
-    return f"{place}: new {difference.new_value!r}, legacy {difference.legacy_value!r}{times}"
+    return f"{place}: new {difference.new_value!r}, legacy {difference.legacy_value!r}"
