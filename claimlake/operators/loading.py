@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.logic import any_of, named
 from claimlake.operators.gate import MAX_TITLE_LENGTH
 from claimlake.operators.joins import first_per_key, flag_matching, lookup
+from claimlake.operators.sizing import narrowed
 from claimlake.operators.states import of_files
 from claimlake.vocabulary import FAILED, INSERTED, LOAD_OUTCOMES, LOADED, RECOVERED, RULED, SKIPPED
 from claimlake.workspace import checkpoint, measured, side_by_side
@@ -42,32 +43,35 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
     acceptable one by file name, file id and label is INSERTED under a new id. The rest are RECOVERED
     if their key is then in the target, and FAILED if not. Rows for which ``held_back`` is true are
     FAILED in any case, which leaves them for a later load.
+
+    Few offers filter the target while it is scanned, so only its rows with their keys are shuffled.
     """
     known = target.select(*TARGET_KEY, *(F.col(name).alias(f"prior_{name}") for name in ("target_id", "file_id")))
     is_held_back = F.lit(False) if held_back is None else F.coalesce(held_back, F.lit(False))
-    offers = offers.join(known, TARGET_KEY, "left").withColumn("is_held_back", is_held_back)
     # The ledger remembers the ids of rows that were deleted from the target; those are not given out again.
-    offers = _with_unused_ids(offers, target.select("target_id").union(ledger.select("target_id")))
+    used = target.select("target_id").union(ledger.select("target_id"))
+    offers, offered = _with_unused_ids(offers.withColumn("is_held_back", is_held_back), used)
 
-    can_insert = F.col("prior_target_id").isNull() & ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
+    can_insert = ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
     firsts = first_per_key(offers.where(can_insert), TARGET_KEY, ["file_name", "file_id", "resource_ref", "unused_id"])
     key_id = F.coalesce("prior_target_id", "inserted_id")
     outcome = (
         F.when(F.col("in_ledger"), SKIPPED)
         .when(F.col("is_held_back") | key_id.isNull(), FAILED)
-        .when(F.col("unused_id") == F.col("inserted_id"), INSERTED)
+        .when(F.col("unused_id") == key_id, INSERTED)
         .otherwise(RECOVERED)
     )
     return (
         lookup(offers, firsts.select(*TARGET_KEY, F.col("unused_id").alias("inserted_id")), TARGET_KEY)
+        .join(narrowed(known, offers, TARGET_KEY, offered), TARGET_KEY, "left")
         .withColumn("outcome", outcome)
         .withColumn("target_id", F.when(F.col("outcome").isin(INSERTED, RECOVERED), key_id))
         .drop("in_ledger", "is_held_back", "unused_id", "inserted_id")
     )
 
 
-def _with_unused_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
-    """Fix the rows and give each an ``unused_id`` above all ``used`` ids, without a global order.
+def _with_unused_ids(rows: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
+    """Fix and count the rows, and give each an ``unused_id`` above all ``used`` ids, without a global order.
 
     Partitions take turns: with P of them, the n-th row of partition p is number n * P + p. The ids
     thus stay close together, and daily loads don't exhaust their range.
@@ -77,11 +81,12 @@ def _with_unused_ids(rows: DataFrame, used: DataFrame) -> DataFrame:
     numbered = rows.withColumn("_row_id", F.monotonically_increasing_id())
     (fixed, seen), highest_id = side_by_side(
         rows.sparkSession,
-        lambda: measured(checkpoint, numbered, last_partition=F.max(partition)),
+        lambda: measured(checkpoint, numbered, last_partition=F.max(partition), rows=F.count("*")),
         lambda: used.agg(F.max("target_id")).first()[0],
     )
     partitions = (seen["last_partition"] or 0) + 1
-    return fixed.withColumn("unused_id", position * partitions + partition + (highest_id or 0) + 1).drop("_row_id")
+    unused_id = position * partitions + partition + (highest_id or 0) + 1
+    return fixed.withColumn("unused_id", unused_id).drop("_row_id"), seen["rows"]
 
 
 def with_outcome(outcomes: DataFrame, *wanted: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Load: from gold into the target, exactly once.
 
-The writes come in a fixed order: recordings, then their contributors and the control rows, then the
-ledger, then the file states. Each adds only what is missing, so a load that was stopped between any
-two of them is completed by the next.
+The writes come in a fixed order: recordings, their contributors, the control rows, the ledger, the file
+states. Each adds only the rows that are missing, so a load that was stopped between two of them, or in the
+middle of one, is completed by the next.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import drop_matching
 from claimlake.operators.loading import (
     TARGET_KEY,
     file_completion,
@@ -20,11 +19,12 @@ from claimlake.operators.loading import (
     target_contributors,
     with_outcome,
 )
+from claimlake.operators.sizing import narrowed
 from claimlake.operators.states import files_in, of_files
 from claimlake.plans.stage import Scope, StageReport
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import INSERTED, LOADED, RECOVERED, RULED
-from claimlake.workspace import checkpoint, measured, side_by_side
+from claimlake.workspace import checkpoint, measured
 
 
 class LoadRun:
@@ -49,10 +49,11 @@ class LoadRun:
         self.counts = {**completed, **rows}
 
     def commit_target(self) -> None:
-        """Write the new recordings, and after them their contributors and the control rows."""
+        """Write the new recordings, then their contributors, then the control rows."""
         if self.counts["inserted"]:
             self.lake.target_recordings.append(with_outcome(self.outcomes, INSERTED))
-        side_by_side(self.lake.spark, self._write_contributors, self.write_control_rows)
+        self._write_contributors()
+        self.write_control_rows()
 
     def write_control_rows(self) -> None:
         """Give each completed file its control row, unless it has one."""
@@ -73,14 +74,16 @@ class LoadRun:
         return self.files.where(F.col("new_state") == LOADED)
 
     def _write_contributors(self) -> None:
+        if not (self.counts["inserted"] or self.counts["resumed"]):
+            return
         recording = ["target_id", "file_id", *TARGET_KEY]
-        owed = with_outcome(self.outcomes, INSERTED).select(*recording)
+        people = of_files(self.lake.gold_contributors.covering(self.scope.lots), self.scope.waiting)
+        owed = target_contributors(with_outcome(self.outcomes, INSERTED).select(*recording), people)
         if self.counts["resumed"]:
             unfinished = self.outcomes.where(_was_left_unfinished()).select(*recording).distinct()
-            owed = owed.union(drop_matching(unfinished, self.lake.target_contributors.read(), ["target_id"]))
-        if self.counts["inserted"] or self.counts["resumed"]:
-            people = of_files(self.lake.gold_contributors.covering(self.scope.lots), self.scope.waiting)
-            self.lake.target_contributors.append(target_contributors(owed, people))
+            stored = narrowed(self.lake.target_contributors.read(), unfinished, ["target_id"], self.counts["resumed"])
+            owed = owed.union(target_contributors(unfinished, people).exceptAll(stored.select(*owed.columns)))
+        self.lake.target_contributors.append(owed)
 
 
 def _was_left_unfinished() -> Column:
