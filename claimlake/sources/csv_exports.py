@@ -1,14 +1,15 @@
 """CSV exports of other systems: UTF-8, a header, commas, quotes doubled, line breaks inside quotes.
 
 Because values may hold line breaks, one file is read by one task. Give a large export as a folder
-of many files. In a file whose rows end in CR LF, Spark reads that pair within a value as a line feed,
-just as an XML parser does.
+of many files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlake.functions.text import empty_as_null
 from claimlake.sources import folders, schemas
 from claimlake.sources.folders import escape_glob
 from claimlake.sources.tables import no_rows
@@ -32,8 +33,20 @@ def write_export(rows: DataFrame, path: str) -> None:
 
 
 def read_legacy_export(spark: SparkSession, path: str) -> DataFrame:
-    """The old system's output as six text columns; empty fields are null."""
-    return spark.read.csv(escape_glob(path), schema=schemas.LEGACY_RECORDINGS, multiLine=True, **_DIALECT)
+    """The old system's output as six text columns; empty fields are null. Rows may end in LF or in CR LF.
+
+    Left to detect CR LF, Spark would turn that pair into LF within values too. So rows are cut at LF, and if that
+    leaves a CR on the header, one is taken off the end of each row. Only in such a file does a last value lose a
+    final CR of its own.
+    """
+    options = {"multiLine": True, "lineSep": "\n", **_DIALECT}
+    rows = spark.read.csv(escape_glob(path), schema=schemas.LEGACY_RECORDINGS, **options)
+    header = spark.read.csv(escape_glob(path), schema=rows.schema, **{**options, "header": False}).first()
+    if not (header and (header[-1] or "").endswith("\r")):
+        return rows
+    first, *others = rows.columns
+    is_blank_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others).isNull()
+    return rows.where(~is_blank_line).withColumn(others[-1], empty_as_null(F.regexp_replace(others[-1], r"\r\z", "")))
 
 
 def read_registry_export(spark: SparkSession, path: str) -> DataFrame:

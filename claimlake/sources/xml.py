@@ -117,7 +117,11 @@ def _decoded(payload: bytes) -> bytes | str:
     """The payload itself, or its text if it declares an encoding that the XML parser lacks."""
     declared = _DECLARED_ENCODING.match(payload)
     if declared and declared[1].lower() not in _BUILT_IN_ENCODINGS:
-        return payload.decode(declared[1].decode())
+        try:
+            return payload.decode(declared[1].decode())
+        except UnicodeDecodeError as problem:
+            # The parser must still see the root, and then fail where the bad byte stood.
+            return payload[: problem.start].decode(declared[1].decode()) + "\0"
     return payload
 
 
