@@ -66,8 +66,8 @@ def finish_partition_swaps(spark: SparkSession, table_path: str) -> None:
     """Put in place each partition that Spark had staged when its process died in the middle of a swap.
 
     Spark drops the old partition and then renames the staged one, so in between neither is visible.
-    This is safe only for a table whose overwrites never create a partition: there, a missing
-    partition proves that the staged one is complete.
+    A dropped partition proves that the staged one is complete. A partition that the overwrite was to
+    create may come with only some of its rows, so such a write has to be repeated.
     """
     file_system, pattern = _locate(spark, f"{escape_glob(table_path)}/.spark-staging-*/*=*")
     for staged in sorted(file_system.globStatus(pattern) or [], key=lambda found: -found.getModificationTime()):

@@ -210,7 +210,11 @@ class KeyedTable(Table):
         return super().read().drop("first_stored")
 
     def merge(self, rows: DataFrame, combine: Combine, today: date | None = None) -> None:
-        """Store ``combine(stored, rows, keys)``, which must return one row for each key of either."""
+        """Store ``combine(stored, rows, keys)``, which must return one row for each key of either.
+
+        A merge that stopped must be repeated. If it stopped in the middle of a swap, that is finished first.
+        """
+        folders.finish_partition_swaps(self.spark, self.path)
         stored, today = self.stored(), today or datetime.now(timezone.utc).date()
         placed = rows.join(stored.select(*self.keys, "first_stored"), self.keys, "left")
         placed = placed.withColumn("first_stored", F.coalesce("first_stored", F.lit(today)))

@@ -10,6 +10,7 @@ from claimlake.operators.declarations import WITHOUT_CONTRIBUTORS, read_declarat
 from claimlake.operators.deliveries import PLACE, deliveries_among
 from claimlake.operators.joins import first_per_key
 from claimlake.operators.returns import with_status
+from claimlake.operators.sizing import broadcast_if_few, narrowed
 from claimlake.plans.ingest import ingest
 from claimlake.plans.shadow import shadow_lake
 from claimlake.sources import schemas
@@ -17,7 +18,7 @@ from claimlake.sources.extract import open_extract
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable, SnapshotTable
 from claimlake.streaming.job import StreamJob
-from claimlake.workspace import checkpoint, side_by_side, work_folder
+from claimlake.workspace import checkpoint, measured, side_by_side, work_folder
 
 STATUSES = "file_id string, recording_no int, message_id string, isrc string, status string, reason string"
 SESSIONS = "lot string, first_at timestamp, last_at timestamp, files bigint, total_bytes bigint"
@@ -46,7 +47,10 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class DeclarationStatuses(StreamJob):
-    """Reads each content when it first arrives, and stores its recordings' statuses or its refusal."""
+    """Reads each content when it first arrives, and stores its recordings' statuses or its refusal.
+
+    What is new is decided on hashes, so payloads are parsed where they are scanned.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         super().__init__(folder)
@@ -56,9 +60,14 @@ class DeclarationStatuses(StreamJob):
         self.file_quarantine = BatchTable(spark, f"{folder}/file_quarantine", schemas.REFUSED_FILES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        contents = first_per_key(deliveries_among(batch).select("file_id", *PLACE, "payload"), ["file_id"], PLACE)
-        unseen = contents.join(self.contents.read_before(batch_id), "file_id", "left_anti")
-        files = checkpoint(read_declarations(unseen, WITHOUT_CONTRIBUTORS))
+        deliveries = deliveries_among(batch)
+        hashes, counted = measured(checkpoint, deliveries.select("file_id", *PLACE), files=F.count("*"))
+        seen = narrowed(self.contents.read_before(batch_id), hashes, ["file_id"], counted["files"])
+        unseen = first_per_key(hashes, ["file_id"], PLACE).join(seen, "file_id", "left_anti")
+        wanted = deliveries.join(broadcast_if_few(unseen, counted["files"]), hashes.columns, "left_semi")
+        read = read_declarations(wanted.select(*hashes.columns, "payload"), WITHOUT_CONTRIBUTORS)
+        # A file that was noted twice under one path is read twice, and counts once.
+        files = checkpoint(first_per_key(read, ["file_id"], PLACE))
         statuses = with_status(recording_rows(files, "file_id", "message_id"), self.registry)
         side_by_side(
             batch.sparkSession,

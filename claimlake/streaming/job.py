@@ -7,6 +7,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimlake.workspace import session_settings
+
+# Without a watermark the state grows with the stream, so it must not lie in the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose progress and state lie in ``folder``; a new job on that folder carries on from there.
@@ -36,7 +46,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with one of Spark's triggers, such as ``processingTime="1 minute"``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with session_settings(stream.sparkSession, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all that has arrived, stop, and return the result."""

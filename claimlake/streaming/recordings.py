@@ -11,6 +11,7 @@ from claimlake.operators.joins import flag_matching, keep_matching, stack
 from claimlake.operators.loading import plan_load, refused_by_target, with_outcome
 from claimlake.operators.parity import DIFFERENCE, Comparison, legacy_side
 from claimlake.operators.rules import loadable, with_snapshot_flags
+from claimlake.operators.sizing import narrowed
 from claimlake.plans.shadow import scratch_lake
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import open_extract
@@ -18,7 +19,7 @@ from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable
 from claimlake.streaming.job import StreamJob
 from claimlake.vocabulary import INSERTED, RECOVERED
-from claimlake.workspace import checkpoint, side_by_side, work_folder
+from claimlake.workspace import checkpoint, measured, side_by_side, spool, work_folder
 
 TALLIED = ("legacy_rows", "only_legacy", "common_rows", "equal_cells", "explained_cells", "unexplained_cells")
 
@@ -26,7 +27,8 @@ TALLIED = ("legacy_rows", "only_legacy", "common_rows", "equal_cells", "explaine
 class ContinuousLoad(StreamJob):
     """Inserts the accepted recordings of each batch whose key the target lacks, then notes all of them.
 
-    A replayed batch finds its keys in the target and its offers in the ledger, and adds nothing.
+    A replayed batch finds its keys in the target and its offers in the ledger, and adds nothing. Registry,
+    ledger and target are filtered by the batch's keys while they are scanned.
     """
 
     def __init__(self, lake: Lake):
@@ -34,9 +36,11 @@ class ContinuousLoad(StreamJob):
         self.lake = lake
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        gold = with_snapshot_flags(loadable(batch).where(~refused_by_target()), self.lake.registry_snapshot.read())
-        ledger = self.lake.ledger.read()
-        offers = flag_matching(gold.withColumn("file_name", F.lit("")), ledger, ["file_id", *KEY], "in_ledger")
+        gold, counted = measured(checkpoint, loadable(batch).where(~refused_by_target()), rows=F.count("*"))
+        ledger, entry = self.lake.ledger.read(), ["file_id", *KEY]
+        registered = narrowed(self.lake.registry_snapshot.read(), gold, ["isrc"], counted["rows"])
+        flagged = with_snapshot_flags(gold, registered).withColumn("file_name", F.lit(""))
+        offers = flag_matching(flagged, narrowed(ledger, gold, entry, counted["rows"]), entry, "in_ledger")
         outcomes = checkpoint(plan_load(offers, self.lake.target_recordings.read(), ledger))
         self.lake.target_recordings.append(with_outcome(outcomes, INSERTED))
         self.lake.ledger.append(with_outcome(outcomes, INSERTED, RECOVERED))
@@ -61,15 +65,16 @@ class ShadowParity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, new: DataFrame):
         super().__init__(folder)
-        self.new = new
+        self.new = spool(new)
         counts = ", ".join(f"{name} bigint" for name in TALLIED)
         self.tallies = BatchTable(spark, f"{folder}/tallies", f"message_id string, {counts}")
         texts = ", ".join(f"{name} string" for name in DIFFERENCE)
         self.unexplained = BatchTable(spark, f"{folder}/unexplained", f"{texts}, weight bigint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        legacy = legacy_side(batch)
-        comparison = Comparison(checkpoint(keep_matching(self.new, legacy, KEY)), legacy)
+        legacy, counted = measured(checkpoint, legacy_side(batch), rows=F.count("*"))
+        concerned = keep_matching(narrowed(self.new, legacy, KEY, counted["rows"]), legacy, KEY)
+        comparison = Comparison(checkpoint(concerned), legacy)
         tally = stack(comparison.tally(), legacy.select("message_id", F.lit(1).alias("legacy_rows")))
         side_by_side(
             batch.sparkSession,
