@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from claimlake.catalog import jobs
 from claimlake.plans.full_run import STAGES, Inputs, rerun, stage_by_stage
 from claimlake.plans.reconcile import reconcile
-from claimlake.plans.returns import export_returns, generate_returns
+from claimlake.plans.restore import restore_contributors
 from claimlake.plans.stage import StageReport, send_back
 from claimlake.session import build_session
 from claimlake.sources.csv_exports import LEGACY_EXPORT, REGISTRY_EXPORT
@@ -30,6 +31,7 @@ COMMANDS = {
     "run": "all of the above, in order",
     "rerun": "run all stages again, and fail if that changes any layer",
     "send-back": "set files back to RECEIVED, so that their lots are rebuilt",
+    "restore": "append the contributors that target rows have lost",
 }
 
 
@@ -43,13 +45,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     inputs.add_argument("--registry", help=f"the registry's CSV file or folder (default: INBOX/{REGISTRY_EXPORT})")
     inputs.add_argument("--legacy", help=f"the old system's CSV file or folder (default: INBOX/{LEGACY_EXPORT})")
     inputs.add_argument("--extract", help="take deliveries, registry and legacy rows from these Parquet tables")
+    inputs.add_argument("--export-to", help="the folder of the files that partners receive (default: BASE/partners)")
 
     parser = argparse.ArgumentParser(prog="claimlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     parsers = {name: commands.add_parser(name, help=purpose, parents=[inputs]) for name, purpose in COMMANDS.items()}
-    for name in ("returns", "run"):
-        parsers[name].add_argument("--export-to", help="also lay the status documents out as files in this folder")
-    parsers["returns"].add_argument("--all-lots", action="store_true", help="also check lots that have not changed")
     parsers["reconcile"].add_argument("--lots", nargs="+", help="check only these lots, and ledger against target")
     parsers["send-back"].add_argument("file_ids", nargs="+", metavar="FILE_ID")
 
@@ -69,21 +69,20 @@ def _stage_reports(spark: SparkSession, options: argparse.Namespace) -> Iterator
         inputs = Inputs.from_extract(Extract(spark, options.extract))
     else:
         inputs = Inputs.from_inbox(spark, options.inbox or lake.inbox, options.registry, options.legacy)
+    inputs = replace(inputs, export_folder=options.export_to or lake.partners)
 
     if options.command == "send-back":
         yield send_back(lake, spark.createDataFrame([(file_id,) for file_id in options.file_ids], "file_id string"))
     elif options.command == "rerun":
         yield rerun(lake, inputs)
-    elif options.command == "returns":
-        yield generate_returns(lake, options.all_lots)
+    elif options.command == "restore":
+        yield restore_contributors(lake)
     elif options.command == "reconcile":
-        yield reconcile(lake, options.lots)
+        yield reconcile(lake, options.lots, inputs.export_folder)
     elif options.command == "run":
         yield from stage_by_stage(lake, inputs)
     else:
         yield STAGES[options.command](lake, inputs)
-    if options.command in ("returns", "run") and options.export_to:
-        yield export_returns(lake, options.export_to)
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:

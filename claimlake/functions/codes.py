@@ -34,3 +34,9 @@ def role_class(role: Column) -> Column:
     """The class of a declared role. Roles compare exactly; unknown and null roles are OTHER."""
     known = first_that_applies({name: role.isin(*roles) for name, roles in ROLE_CLASSES.items()})
     return F.coalesce(known, F.lit(OTHER_ROLES))
+
+
+def rows_digest(*columns: str) -> Column:
+    """An aggregate of 128 bits that is equal for groups with the same rows equally often, in any order."""
+    row = F.to_json(F.struct(*columns))
+    return F.array(*(F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(28, 0)")) for seed in (0, 1)))

@@ -11,7 +11,7 @@ from claimlake.vocabulary import ACCEPTED, POTENTIAL_CONFLICT, REJECTED
 STATUS_COUNTS = {ACCEPTED: "accepted", POTENTIAL_CONFLICT: "conflicts", REJECTED: "rejected"}
 
 _BY_STATUS = ", ".join(f"{status}: bigint" for status in STATUS_COUNTS)
-_FIELDS = f"sha256 string, items bigint, by_status struct<{_BY_STATUS}>"
+_FIELDS = f"file string, sha256 string, items bigint, by_status struct<{_BY_STATUS}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,7 +42,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_manifest(text: Column) -> Column:
-    """A manifest's ``sha256``, ``items`` and ``by_status``; null unless it is a JSON object.
+    """A manifest's ``file``, ``sha256``, ``items`` and ``by_status``; null unless it is a JSON object.
 
     A count that is not a JSON integer is null and leaves the other fields readable.
     """

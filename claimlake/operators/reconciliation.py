@@ -84,16 +84,17 @@ def ledger_problems(gold: DataFrame, file_index: DataFrame, ledger: DataFrame, t
 
 def return_problems(messages: DataFrame, declared: DataFrame, returns: DataFrame) -> DataFrame:
     """The ``problem`` rows of messages whose return is missing, altered, or short of their recordings."""
-    expected = declared.groupBy("file_id").agg(F.count("resource_ref").alias("expected_items"))
+    expected = declared.groupBy("file_id").agg(F.count("*").alias("expected_items"))
     sent = returns.select(
         "file_id",
-        content_id("status_xml").alias("document_sha256"),
+        content_id("status_xml").alias("actual_sha256"),
+        F.octet_length("status_xml").cast("bigint").alias("actual_bytes"),
         parse_manifest(F.col("manifest")).alias("stated"),
     )
-    is_present = F.col("document_sha256").isNotNull() & F.col("stated").isNotNull()
+    is_present = F.col("actual_sha256").isNotNull() & F.col("stated").isNotNull()
     problems = F.array(
         F.when(~is_present, RETURN_MISSING),
-        F.when(is_present & ~F.col("stated.sha256").eqNullSafe(F.col("document_sha256")), RETURN_ALTERED),
+        F.when(is_present & ~F.col("stated.sha256").eqNullSafe(F.col("actual_sha256")), RETURN_ALTERED),
         F.when(is_present & ~F.col("stated.items").eqNullSafe(F.col("expected_items")), RETURN_COUNT),
     )
     return (
@@ -103,8 +104,9 @@ def return_problems(messages: DataFrame, declared: DataFrame, returns: DataFrame
         .select(
             "file_id",
             F.explode(problems).alias("problem"),
-            "lot",
-            "message_id",
+            *messages.drop("file_id").columns,
+            "actual_sha256",
+            "actual_bytes",
             "expected_items",
             F.when(is_present, F.col("stated.items")).alias("manifest_items"),
         )
@@ -112,9 +114,18 @@ def return_problems(messages: DataFrame, declared: DataFrame, returns: DataFrame
     )
 
 
+def unmatched_rows(stored: DataFrame, reread: DataFrame, name: str) -> DataFrame:
+    """Each ``file_id`` with surplus rows, repeats counted, as ``<name>_only_stored`` and ``<name>_only_reread``."""
+    columns, surplus = stored.drop("lot").columns, F.col("surplus")
+    signed = stored.select(*columns, F.lit(1).alias("sign")).union(reread.select(*columns, F.lit(-1)))
+    unmatched = signed.groupBy(*columns).agg(F.sum("sign").alias("surplus")).where(surplus != 0)
+    sides = {f"{name}_only_stored": surplus, f"{name}_only_reread": -surplus}
+    return unmatched.select("file_id", *named({side: F.greatest(rows, F.lit(0)) for side, rows in sides.items()}))
+
+
 @dataclass(frozen=True)
 class Layers:
-    """What a reconciliation reads. ``declared`` is every recording, good or bad."""
+    """What a reconciliation reads. ``declared`` is every recording, good or bad; ``returns`` has each kept copy."""
 
     file_index: DataFrame
     archive: DataFrame
@@ -151,11 +162,12 @@ def all_gaps(layers: Layers) -> DataFrame:
         ONLY_IN_TARGET: F.count_if(F.col("in_ledger") == 0),
     }
     problem = F.col("problem")
+    unsound = return_problems(loaded_messages(layers.messages, index), layers.declared, layers.returns)
     return stack(
         per_file(archive_problems(index, layers.archive).where(problem != NOT_INDEXED), problem),
         per_file(index.where(~F.col("file_state").isin(*FINAL_STATES)), F.lit(STUCK)),
         in_total(layers.unanswered_silver, {NO_DESTINATION: F.count("*")}),
         in_total(not_in_ledger(layers.gold, index, layers.ledger), {NOT_IN_LEDGER: F.count("*")}),
         in_total(id_places, one_sided_ids),
-        per_file(return_problems(loaded_messages(layers.messages, index), layers.declared, layers.returns), problem),
+        per_file(unsound, problem).distinct(),
     )

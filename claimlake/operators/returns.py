@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from claimlake.functions.codes import content_id
 from claimlake.functions.logic import named
 from claimlake.functions.manifests import STATUS_COUNTS, manifest_json
-from claimlake.functions.text import natural_order, xml_element
-from claimlake.operators.joins import stack
+from claimlake.functions.text import matches_wholly, natural_order, xml_element
+from claimlake.operators.joins import lookup, stack
 from claimlake.operators.ordered import OrderedGroups, total_before
 from claimlake.operators.rules import refusal_reason, with_flags
 from claimlake.operators.states import files_in, of_files
+from claimlake.sources.outbox import DOCUMENT_ENDING
 from claimlake.vocabulary import ACCEPTED, GATE_REASONS, ISRC_ALREADY_REGISTERED, LOADED, POTENTIAL_CONFLICT, REJECTED
 
 # The lines around the items of a status document.
@@ -23,7 +24,8 @@ INDENT = "  "
 MESSAGE = ["file_id", "lot", "message_id"]
 ITEM = ["resource_ref", "isrc", "status", "reason"]
 
-_MAX_NAME_STEM = 100
+# A message id that can serve as a file name.
+PLAIN_NAME = "[A-Za-z0-9_-]{1,200}"
 
 
 def loaded_messages(messages: DataFrame, file_index: DataFrame) -> DataFrame:
@@ -31,6 +33,18 @@ def loaded_messages(messages: DataFrame, file_index: DataFrame) -> DataFrame:
     return of_files(messages, files_in(file_index, LOADED)).select(*MESSAGE)
 
 
+def addressed_messages(messages: DataFrame, file_index: DataFrame) -> DataFrame:
+    """The :func:`loaded_messages` with the ``stem`` of their files' names.
+
+    That is the message id, unless it is no plain name or another message of the lot has it; then it is the file id.
+    """
+    key = ["lot", "message_id"]
+    shared = messages.groupBy(*key).count().where(F.col("count") > 1)
+    is_usable = F.col("count").isNull() & matches_wholly(F.col("message_id"), PLAIN_NAME)
+    stem = F.when(is_usable, F.col("message_id")).otherwise(F.col("file_id"))
+    return lookup(loaded_messages(messages, file_index), shared, key).select(*MESSAGE, stem.alias("stem"))
+
+
 def _status() -> Column:
     return (
         F.when(F.col("reason").isNotNull(), REJECTED)
@@ -75,10 +89,10 @@ def status_counts() -> dict[str, Column]:
 
 
 def status_documents(messages: DataFrame, items: DataFrame) -> DataFrame:
-    """One document and manifest per message, also for a message without items.
+    """One document and manifest for each of :func:`addressed_messages`, also for a message without items.
 
     A document is a single value by definition, and shorter than the delivered file that it answers
-    by all of that file's detail. Its name includes the file id, as files may share a message id.
+    by all of that file's detail.
     """
     line = F.concat(
         F.lit(f"{INDENT}<ClaimStatus>"),
@@ -99,13 +113,12 @@ def status_documents(messages: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce("body", F.lit("")),
         F.lit(DOCUMENT_END),
     )
-    stem = F.substring(F.regexp_replace("message_id", "[^A-Za-z0-9-]", "-"), 1, _MAX_NAME_STEM)
     return (
         messages.join(bodies, "file_id", "left")
         .fillna(0, list(counts))
         .withColumn("status_xml", document)
         .withColumn("sha256", content_id("status_xml"))
-        .withColumn("file_name", F.concat_ws(".", stem, "file_id", F.lit("xml")))
+        .withColumn("file_name", F.concat("stem", F.lit(DOCUMENT_ENDING)))
         .select(*MESSAGE, "status_xml", "sha256", *counts, "file_name", manifest_json().alias("manifest"))
     )
 

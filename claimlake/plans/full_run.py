@@ -25,7 +25,7 @@ from claimlake.sources.csv_exports import LEGACY_EXPORT, REGISTRY_EXPORT, read_l
 from claimlake.sources.extract import Extract
 from claimlake.sources.inbox import read_inbox
 from claimlake.sources.lake import Lake
-from claimlake.workspace import checkpoint
+from claimlake.workspace import checkpoint, spool
 
 # The tables whose sizes show whether a run added anything; the returns are counted besides.
 COUNTED_TABLES = (
@@ -47,11 +47,15 @@ COUNTED_TABLES = (
 
 @dataclass(frozen=True)
 class Inputs:
-    """The three things that come from outside. Each is opened only by the stage that needs it."""
+    """The three things that come from outside. Each is opened only by the stage that needs it.
+
+    With an ``export_folder``, the returns are also laid out there as files, and those files are reconciled.
+    """
 
     deliveries: Callable[[], DataFrame]
     registry: Callable[[], DataFrame]
     legacy: Callable[[], DataFrame]
+    export_folder: str | None = None
 
     @classmethod
     def from_inbox(
@@ -61,7 +65,7 @@ class Inputs:
         return cls(
             partial(read_inbox, spark, inbox),
             partial(read_registry_export, spark, registry or f"{inbox}/{REGISTRY_EXPORT}"),
-            partial(read_legacy_export, spark, legacy or f"{inbox}/{LEGACY_EXPORT}"),
+            lambda: spool(read_legacy_export(spark, legacy or f"{inbox}/{LEGACY_EXPORT}")),
         )
 
     @classmethod
@@ -79,8 +83,8 @@ STAGES: dict[str, Callable[[Lake, Inputs], StageReport]] = {
     "registry": lambda lake, inputs: refresh_registry(lake, inputs.registry()),
     "rules": lambda lake, _: apply_rules(lake),
     "load": lambda lake, _: load(lake),
-    "returns": lambda lake, _: generate_returns(lake),
-    "reconcile": lambda lake, _: reconcile(lake),
+    "returns": lambda lake, inputs: generate_returns(lake, inputs.export_folder),
+    "reconcile": lambda lake, inputs: reconcile(lake, export_folder=inputs.export_folder),
     "compare": lambda lake, inputs: compare(lake, inputs.legacy()),
 }
 

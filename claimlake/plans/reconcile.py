@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import stack
 from claimlake.operators.reconciliation import Layers, all_gaps, without_destination
+from claimlake.operators.returns import addressed_messages
 from claimlake.plans.stage import SHOWN_FINDINGS, StageReport
 from claimlake.sources.folders import escape_glob
 from claimlake.sources.lake import Lake
+from claimlake.sources.outbox import read_returns
 from claimlake.workspace import measured
 
 
@@ -32,13 +35,24 @@ def stored_layers(lake: Lake, lots: Collection[str] | None = None) -> Layers:
     )
 
 
-def reconcile(lake: Lake, lots: Collection[str] | None = None) -> StageReport:
+def with_exported_files(layers: Layers, folder: str) -> Layers:
+    """The layers with a second copy of each return: what the partners' files in ``folder`` hold."""
+    messages = addressed_messages(layers.messages, layers.file_index)
+    in_outbox = messages.select("file_id").join(layers.returns, "file_id", "left")
+    copies = (in_outbox, read_returns(messages, folder))
+    columns = "file_id", F.col("status_xml").cast("binary"), "manifest"
+    return replace(layers, returns=stack(*(rows.select(*columns) for rows in copies)))
+
+
+def reconcile(lake: Lake, lots: Collection[str] | None = None, export_folder: str | None = None) -> StageReport:
     """Write all gaps as a new JSON report; the stage fails if there is any.
 
-    It hashes the whole archive. Naming ``lots`` gives a cheap daily check between such full ones.
+    It hashes the whole archive, and the partners' files in ``export_folder`` if one is given. Naming ``lots``
+    gives a cheap daily check between such full ones.
     """
     folder = lake.new_report_folder("reconciliation", datetime.now(timezone.utc))
-    gaps = all_gaps(stored_layers(lake, lots))
+    layers = stored_layers(lake, lots)
+    gaps = all_gaps(layers if export_folder is None else with_exported_files(layers, export_folder))
     _, counts = measured(lambda rows: rows.write.json(folder), gaps.hint("rebalance"), gaps=F.count("*"))
     report = lake.spark.read.json(escape_glob(folder), schema=gaps.schema)
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.codes import rows_digest
+from claimlake.operators.joins import stack
 from claimlake.operators.returns import (
+    addressed_messages,
     changed_documents,
     items_of,
-    loaded_messages,
     status_documents,
     stored_statuses,
 )
@@ -21,43 +23,39 @@ from claimlake.sources.outbox import export_documents
 from claimlake.workspace import checkpoint, measured
 
 
-def generate_returns(lake: Lake, all_lots: bool = False) -> StageReport:
+def generate_returns(lake: Lake, export_folder: str | None = None) -> StageReport:
     """Answer the messages of LOADED files from gold, the rejections and the record quarantine.
 
-    Whatever alters a lot's returns also alters its index rows. Unless ``all_lots`` is set, a lot is
-    therefore passed over if those rows have the digest that they had when it was last answered.
+    Every document is made anew and compared with the outbox, and then with the partners' files in ``export_folder``
+    if one is given. Whatever was lost or altered there is thus repaired, and nothing else is written.
     """
-    index = lake.file_index.read()
-    digest = F.bit_xor(F.xxhash64("file_id", "file_state", "updated_at")).alias("index_digest")
-    digests = index.groupBy("lot").agg(digest)
-    due = digests if all_lots else digests.join(lake.answered_lots.read(), digests.columns, "left_anti")
-    lots = [row.lot for row in due.collect()]
-
-    messages = loaded_messages(lake.silver_messages.read_lots(lots), index.where(F.col("lot").isin(lots)))
-    destinations = (lake.gold_recordings, lake.gold_rejections, lake.record_quarantine)
-    report = publish_returns(lake, messages, stored_statuses(*(table.read_lots(lots) for table in destinations)), lots)
-    if lots:
-        lake.answered_lots.replace(digests)
-    return report
+    messages = addressed_messages(lake.silver_messages.read(), lake.file_index.read())
+    statuses = stored_statuses(lake.gold_recordings.read(), lake.gold_rejections.read(), lake.record_quarantine.read())
+    report = publish_returns(lake, messages, statuses)
+    if export_folder is None:
+        return report
+    _, exported = export_documents(report.rows.join(messages.select("file_id", "stem"), "file_id"), export_folder)
+    return replace(report, counts={**report.counts, "exported": exported})
 
 
-def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame, lots: Iterable[str] = ()) -> StageReport:
-    """Add a revision to the outbox for each document of ``messages`` that has changed.
+def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame) -> StageReport:
+    """Add a revision to the outbox for each document of the addressed ``messages`` that has changed.
 
-    The return items are replaced for the messages' lots and any further ``lots``. A document and its
-    manifest share a row, so they appear together and whole or not at all.
+    The return items are replaced in the lots where they differ. A document and its manifest share a row, so they
+    appear together and whole or not at all.
     """
     messages, seen = measured(checkpoint, messages, messages=F.count("*"), lots=F.collect_set("lot"))
-    lots, written = {*lots, *seen["lots"]}, 0
+    items, table = items_of(broadcast_if_few(messages, seen["messages"]), statuses), lake.return_items
+    lots = _lots_that_differ(items, table.read()) if table.stored_lots() else seen["lots"]
     if lots:
-        lake.return_items.replace_lots(items_of(broadcast_if_few(messages, seen["messages"]), statuses), lots)
-        documents = status_documents(messages, lake.return_items.read_lots(lots))
-        written = lake.outbox.append(changed_documents(documents, lake.outbox.read_lots(lots)))
-    counts = {"messages": seen["messages"], "written": written}
-    return StageReport("returns", counts, lake.current_returns())
+        table.replace_lots(items.where(F.col("lot").isin(lots)), lots)
+    documents, written = status_documents(messages, table.read()), 0
+    if seen["messages"]:
+        written = lake.outbox.append(changed_documents(documents, lake.outbox.read()))
+    return StageReport("returns", {"messages": seen["messages"], "written": written}, lake.current_returns())
 
 
-def export_returns(lake: Lake, folder: str) -> StageReport:
-    """Lay the current documents and manifests out as files for the partners, in one folder per lot."""
-    documents = lake.current_returns()
-    return StageReport("export", {"written": export_documents(documents, folder)}, documents)
+def _lots_that_differ(new: DataFrame, stored: DataFrame) -> list[str]:
+    sides = (rows.groupBy("lot").agg(rows_digest(*new.columns).alias("digest")) for rows in (new, stored))
+    unmatched = stack(*sides).groupBy("lot", "digest").count().where(F.col("count") == 1)
+    return sorted({row.lot for row in unmatched.collect()})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.gate import IDENTITY, LABEL, failing, passing
 from claimlake.operators.joins import lookup, stack
-from claimlake.operators.returns import MESSAGE, loaded_messages, with_status
+from claimlake.operators.returns import MESSAGE, addressed_messages, with_status
 from claimlake.operators.rules import credited, loadable, registry_snapshot, with_flags
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
@@ -21,13 +21,14 @@ from claimlake.plans.full_run import Inputs, file_outcomes, rerun, run_stages
 from claimlake.plans.ingest import ingest
 from claimlake.plans.load import LoadRun, load
 from claimlake.plans.parse import parse
+from claimlake.plans.restore import restore_contributors
 from claimlake.plans.returns import publish_returns
 from claimlake.plans.rules import apply_rules
 from claimlake.plans.stage import merge_state_log
 from claimlake.sources.extract import Extract, open_extract
 from claimlake.sources.lake import Lake
 from claimlake.vocabulary import RULED
-from claimlake.workspace import side_by_side, spread, work_folder
+from claimlake.workspace import side_by_side, spool, spread, work_folder
 
 
 def scratch_lake(spark: SparkSession, **inherited: DataFrame) -> Lake:
@@ -145,10 +146,24 @@ def load_file_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.files
 
 
+def restore_target_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the contributors that half-finished loads lost, and tell how often each was and now is stored."""
+    tables = open_extract(spark, data_dir)
+    gold = spool(loadable(tables["recordings"]))
+    lake = scratch_lake(
+        spark,
+        gold_recordings=gold,
+        gold_contributors=credited(gold, tables["contributors"]),
+        target_recordings=tables["target_keys"],
+        target_contributors=tables["target_contributors"],
+    )
+    return restore_contributors(lake).rows
+
+
 def generate_status_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the status document and manifest of every loaded message, and return the documents."""
     tables = open_extract(spark, data_dir)
-    messages = loaded_messages(tables["messages"], tables["file_index"])
+    messages = addressed_messages(tables["messages"], tables["file_index"])
     statuses = with_status(tables["recordings"], tables["registered_isrcs"])
     documents = publish_returns(scratch_lake(spark), messages, statuses).rows
     return documents.select(*MESSAGE, "status_xml", "sha256", "item_count", "accepted", "conflicts", "rejected")

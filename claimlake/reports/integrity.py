@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.functions.logic import any_of, first_that_applies, total
+from claimlake.operators.declarations import contributor_rows, read_declarations, recording_rows
 from claimlake.operators.gate import passing
-from claimlake.operators.reconciliation import Layers, all_gaps, archive_problems, ledger_problems, return_problems
+from claimlake.operators.joins import stack
+from claimlake.operators.reconciliation import (
+    Layers,
+    all_gaps,
+    archive_problems,
+    ledger_problems,
+    return_problems,
+    unmatched_rows,
+)
 from claimlake.operators.returns import loaded_messages
 from claimlake.operators.rules import loadable
 from claimlake.operators.states import files_in
 from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import LOADED, RULED
+from claimlake.workspace import spool, spread
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +65,28 @@ def return_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded messages that lack an unaltered status document with one item per recording."""
     tables = open_extract(spark, data_dir)
     messages = loaded_messages(tables["messages"], tables["file_index"])
-    return return_problems(messages, tables["recordings"], tables["sent_returns"])
+    return return_problems(messages, tables["recordings"], tables["sent_returns"]).drop("actual_sha256", "actual_bytes")
+
+
+def verify_silver_against_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each read file's header, recordings and contributors can be reproduced from its archived copy."""
+    tables = open_extract(spark, data_dir)
+    stored = {name: tables[name] for name in ("messages", "recordings", "contributors")}
+    read_so_far = stack(*(rows.select("file_id") for rows in stored.values())).distinct()
+    files = read_so_far.join(tables["file_index"].select("file_id", "lot", "raw_path"), "file_id", "left")
+    copies = read_declarations(spread(tables["raw_archive"]).select("raw_path", "payload"))
+    files = spool(files.join(copies, "raw_path", "left"))
+
+    recordings = recording_rows(files, "file_id", "message_id")
+    reread = files.where(F.col("message_id").isNotNull()), recordings, contributor_rows(recordings)
+    unmatched = stack(*(unmatched_rows(rows, again, name) for (name, rows), again in zip(stored.items(), reread)))
+    counts = unmatched.columns[1:]
+    per_file = unmatched.groupBy("file_id").agg(*(total(name).alias(name) for name in counts))
+    verdicts = {
+        "NO_COPY": F.col("reason").isNull() & F.col("message_id").isNull(),
+        "REFUSED": F.col("reason").isNotNull(),
+        "DIFFERS": any_of([F.col(name) > 0 for name in counts]),
+        "MATCHES": F.lit(True),
+    }
+    judged = files.join(per_file, "file_id", "left").fillna(0, counts)
+    return judged.select("file_id", "lot", first_that_applies(verdicts).alias("verdict"), *counts)

@@ -1,7 +1,7 @@
 -- uses: gold
 WITH files AS (
-    SELECT message_id, isrc, first(file_id ORDER BY loaded_at, file_id) AS loaded_file_id,
-        last(file_id ORDER BY received_at, file_id) AS latest_file_id
+    SELECT message_id, isrc, first(file_id ORDER BY loaded_at, file_name, file_id) AS loaded_file_id,
+        last(file_id ORDER BY received_at, lot, file_name, file_id) AS latest_file_id
     FROM load_ledger
     JOIN file_index USING (file_id)
     GROUP BY message_id, isrc

@@ -3,7 +3,7 @@ WITH returned AS (
     SELECT m.*, status_xml,
         CASE WHEN status_xml IS NOT NULL AND json_valid(manifest) AND regexp_matches(manifest, '^\s*\{')
             THEN manifest END AS stated,
-        (SELECT count(resource_ref) FROM recordings r WHERE r.file_id = m.file_id) AS expected_items
+        (SELECT count(*) FROM recordings r WHERE r.file_id = m.file_id) AS expected_items
     FROM loaded_messages m
     LEFT JOIN sent_returns USING (file_id)
 ), checked AS (

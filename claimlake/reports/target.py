@@ -15,11 +15,13 @@ from claimlake.operators.loading import (
     target_contributors,
     with_outcome,
 )
-from claimlake.operators.rules import credited, loadable
+from claimlake.operators.rules import credited, loadable, with_flags
 from claimlake.operators.sizing import broadcast_if_few
 from claimlake.operators.states import files_in, of_files
+from claimlake.operators.target_checks import drifted_values
 from claimlake.sources.extract import open_extract
 from claimlake.vocabulary import INSERTED, RULED
+from claimlake.workspace import spool
 
 CORRECTABLE = ("title", "duration_sec", "reference_date", "holder_id", "share_pct")
 
@@ -66,12 +68,13 @@ def target_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unapplied_corrections(gold: DataFrame, ledger: DataFrame, file_index: DataFrame) -> DataFrame:
     """The values in which a key's latest loaded file differs from the file that first loaded the key.
 
-    A file that declares a key twice speaks through its first acceptable row by label, as in a load.
+    Of files in one load the first by name was inserted, and of files received together the last by lot and name is
+    the latest. A file that declares a key twice speaks through its first acceptable row by label, as in a load.
     """
-    entries = ledger.join(file_index.select("file_id", "received_at"), "file_id")
+    entries = ledger.join(file_index.select("file_id", "received_at", "lot", "file_name"), "file_id")
     files = entries.groupBy(*TARGET_KEY).agg(
-        F.min(F.struct("loaded_at", "file_id"))["file_id"].alias("loaded_file_id"),
-        F.max(F.struct("received_at", "file_id"))["file_id"].alias("latest_file_id"),
+        F.min(F.struct("loaded_at", "file_name", "file_id"))["file_id"].alias("loaded_file_id"),
+        F.max(F.struct("received_at", "lot", "file_name", "file_id"))["file_id"].alias("latest_file_id"),
     )
     sides = files.where(F.col("loaded_file_id") != F.col("latest_file_id")).select(
         "*", F.posexplode(F.array("loaded_file_id", "latest_file_id")).alias("is_latest", "file_id")
@@ -97,3 +100,11 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that partners sent and the target never took, because its rows don't change once loaded."""
     tables = open_extract(spark, data_dir)
     return unapplied_corrections(loadable(tables["recordings"]), tables["load_ledger"], tables["file_index"])
+
+
+def target_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values and contributors that today's gold no longer bears out, such as flags of an older registry."""
+    tables = open_extract(spark, data_dir)
+    gold = spool(with_flags(loadable(tables["recordings"]), tables["registered_isrcs"]))
+    people = credited(gold, tables["contributors"])
+    return drifted_values(tables["target_values"], tables["target_contributors"], gold, people)

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from claimlake.sources import folders, schemas
 from claimlake.sources.csv_exports import LEGACY_EXPORT, read_legacy_export
 from claimlake.sources.folders import escape_glob
-from claimlake.sources.inbox import batch_bytes, read_inbox, stream_inbox
+from claimlake.sources.inbox import Arrivals, batch_bytes, read_inbox
 from claimlake.sources.lake import Lake
+from claimlake.workspace import spool, work_folder
 
 TABLE_SCHEMAS = {
     "delivered_files": schemas.DELIVERED_FILES,
@@ -24,6 +25,8 @@ TABLE_SCHEMAS = {
     "registered_isrcs": schemas.REGISTRY,
     "legacy_recordings": schemas.LEGACY_RECORDINGS,
     "target_keys": schemas.TARGET_KEYS,
+    "target_values": schemas.TARGET_VALUES,
+    "target_contributors": schemas.TARGET_PEOPLE,
     "load_ledger": schemas.LEDGER,
     "sent_returns": schemas.SENT_RETURNS,
 }
@@ -61,8 +64,10 @@ class LiveExtract(Extract):
             "recordings": lambda: lake.silver_recordings.read().union(lake.record_quarantine.read().drop("reason")),
             "contributors": lake.silver_contributors.read,
             "registered_isrcs": lake.registry_snapshot.read,
-            "legacy_recordings": lambda: read_legacy_export(self.spark, f"{lake.inbox}/{LEGACY_EXPORT}"),
+            "legacy_recordings": lambda: spool(read_legacy_export(self.spark, f"{lake.inbox}/{LEGACY_EXPORT}")),
             "target_keys": lake.target_recordings.read,
+            "target_values": lake.target_recordings.read,
+            "target_contributors": lake.target_contributors.read,
             "load_ledger": lake.ledger.read,
             "sent_returns": lake.current_returns,
         }
@@ -73,7 +78,8 @@ class LiveExtract(Extract):
     def stream(self, table: str) -> DataFrame:
         if table != "delivered_files":
             raise KeyError(f"a lake's {table} is rewritten in place and can't be streamed; use an extract")
-        return stream_inbox(self.spark, Lake(self.spark, self.folder).inbox)
+        inbox = Lake(self.spark, self.folder).inbox
+        return Arrivals(self.spark, inbox, work_folder(self.spark, "arrivals")).look().stream()
 
 
 def open_extract(spark: SparkSession, folder: str) -> Extract:

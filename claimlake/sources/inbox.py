@@ -1,24 +1,26 @@
 """The inbox: lot folders of XML files, read as rows of ``file_path``, ``payload`` and ``delivered_at``.
 
-As everywhere in Spark, names that start with a dot or an underscore are taken for unfinished files.
+Every name that ends in ``.xml`` is a delivery, so an unfinished upload must go by another ending.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.sources import folders, schemas
+from claimlake.sources import folders
+from claimlake.sources.files import LISTING, file_bytes, list_files
 from claimlake.sources.folders import escape_glob
-from claimlake.sources.tables import no_rows
+from claimlake.sources.tables import Table
+from claimlake.workspace import measured, spool
 
 # How partners name the folder of a lot and the files in it.
 LOT_FOLDERS = "lote_*"
-DECLARATION_FILES = "*.xml"
+DECLARATION_ENDING = ".xml"
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BATCH_FILES_PER_CORE = 10_000
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -27,45 +29,48 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Every XML file that lies directly in a lot folder, empty ones included."""
-    names = folders.folder_names(spark, f"{escape_glob(folder)}/{LOT_FOLDERS}")
-    lots = [escape_glob(f"{folder}/{name}") for name in names]
-    if not lots:
-        return no_rows(spark, schemas.DELIVERED_FILES)
-    files = spark.read.load(lots, format="binaryFile", pathGlobFilter=DECLARATION_FILES)
-    return _as_delivered(files).unionByName(_empty_files(files), allowMissingColumns=True)
-
-
-def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The XML files as they appear. A stream doesn't see empty files; the batch stage finds those."""
-    files = spark.readStream.load(
-        f"{escape_glob(folder)}/{LOT_FOLDERS}",
-        format="binaryFile",
-        schema=_BINARY_FILE,
-        pathGlobFilter=DECLARATION_FILES,
-        maxBytesPerTrigger=batch_bytes(spark),
-    )
-    return _as_delivered(files)
-
-
-def _lot_and_name(path: Column | str) -> Column:
-    return F.substring_index(path, "/", -2).alias("file_path")
-
-
-def _as_delivered(files: DataFrame) -> DataFrame:
-    return files.select(
-        _lot_and_name("path"),
-        F.col("content").alias("payload"),
-        F.col("modificationTime").alias("delivered_at"),
-    )
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of length zero but gives them no row, so they are what the scan leaves over."""
-    listed = files.sparkSession.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return (
-        listed.select(_lot_and_name(path))
-        .join(files.select(_lot_and_name("path")), "file_path", "left_anti")
-        .withColumn("payload", F.lit(b""))
-    )
+    """Every XML file that now lies directly in a lot folder. The files of a large lot are read by many tasks."""
+    listing, listed = measured(spool, _listing(spark, folder), size=F.sum("size_bytes"))
+    tasks = max((listed["size"] or 0) // BATCH_BYTES_PER_CORE, spark.sparkContext.defaultParallelism)
+    return _as_delivered(listing, folder, tasks)
+
+
+class Arrivals:
+    """A journal, kept in the folder ``journal``, of the files that have appeared or changed in an inbox."""
+
+    def __init__(self, spark: SparkSession, inbox: str, journal: str):
+        self._spark, self._inbox = spark, inbox
+        self._journal = Table(spark, journal, LISTING)
+        self._journal.create()
+
+    def look(self) -> Arrivals:
+        """List the inbox, and note the files whose name, size or time is new."""
+        listing = _listing(self._spark, self._inbox)
+        new = listing.join(self._journal.read(), listing.columns, "left_anti")
+        if not new.isEmpty():
+            new.write.option("maxRecordsPerFile", BATCH_FILES_PER_CORE).parquet(self._journal.path, mode="append")
+        return self
+
+    def watch(self, every: str) -> StreamingQuery:
+        """Keep looking, at intervals such as ``"5 minutes"``, until the returned query is stopped."""
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.look()).trigger(processingTime=every)
+        return writer.start(checkpointLocation=f"{self._journal.path}/_ticks")
+
+    def stream(self) -> DataFrame:
+        """The noted files, with their payloads, as a stream."""
+        cores = self._spark.sparkContext.defaultParallelism
+        reader = self._spark.readStream.schema(LISTING).option("maxFilesPerTrigger", cores)
+        return _as_delivered(reader.parquet(escape_glob(self._journal.path)), self._inbox, cores)
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    lots = folders.folder_names(spark, f"{escape_glob(folder)}/{LOT_FOLDERS}")
+    return list_files(spark, folder, lots).where(F.col("file_path").endswith(DECLARATION_ENDING))
+
+
+def _as_delivered(listing: DataFrame, folder: str, tasks: int) -> DataFrame:
+    gone = F.raise_error(F.format_string("%s was removed before it was read", "file_path"))
+    payload = F.coalesce(file_bytes(folder, F.col("file_path")), gone)
+    dealt = listing.repartition(tasks, "file_path")
+    return dealt.select("file_path", payload.alias("payload"), F.col("modified_at").alias("delivered_at"))

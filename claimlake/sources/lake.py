@@ -22,6 +22,7 @@ class Lake:
         self.spark = spark
         self.base = str(base).rstrip("/")
         self.inbox = f"{self.base}/inbox"
+        self.partners = f"{self.base}/partners"
         self.tables: dict[str, Table] = {}
 
         def table(kind: type[Table], name: str, folder: str, ddl: str):
@@ -49,7 +50,6 @@ class Lake:
         self.target_control = table(Table, "target_control", "target/control", schemas.TARGET_CONTROL)
         self.return_items = table(LotTable, "return_items", "returns/items", schemas.RETURN_ITEMS)
         self.outbox = table(LotTable, "outbox", "returns/outbox", schemas.OUTBOX)
-        self.answered_lots = table(SnapshotTable, "answered_lots", "returns/answered_lots", schemas.ANSWERED_LOTS)
         if inherited:
             raise ValueError(f"the lake has no tables named {sorted(inherited)}")
 

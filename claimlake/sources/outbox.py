@@ -1,52 +1,54 @@
-"""Hand status documents to partners as files, written by the executors."""
+"""The files that partners receive: ``<lot>/<stem>.xml`` and ``<lot>/<stem>.manifest.json`` for each message."""
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from claimlake.functions.manifests import parse_manifest
+from claimlake.sources.files import file_bytes, write_files
+from claimlake.workspace import measured, spool
 
-from claimlake.functions.logic import total
+DOCUMENT_ENDING = ".xml"
+MANIFEST_ENDING = ".manifest.json"
 
+CREATED = "CREATED"
+REWRITTEN = "REWRITTEN"
+UNCHANGED = "UNCHANGED"
 
-def export_documents(documents: DataFrame, folder: str) -> int:
-    """Write ``<lot>/<name>.xml`` and ``<name>.manifest.json`` per document; count the documents written.
 
-    ``folder`` is a URI that Arrow can open, or a path that is mounted on every executor. A file with
-    the right content is left untouched. Others are written under a hidden name and then renamed, the
-    manifest last, so a reader never sees half a file and a repeated task does no harm.
+def export_path(ending: str) -> Column:
+    """Where a file of the row's ``lot`` and ``stem`` lies. No name of a lot leads out of the export folder."""
+    lot_folder = F.regexp_replace(F.replace("lot", F.lit("/"), F.lit("%2F")), r"\A\.{0,2}\z", "%$0")
+    return F.concat(lot_folder, F.lit("/"), "stem", F.lit(ending))
+
+
+def write_returns(documents: DataFrame, folder: str) -> None:
+    """Write each row's ``status_xml`` and then its ``manifest``, so that a manifest never precedes its document."""
+    paths = {"status_xml": export_path(DOCUMENT_ENDING), "manifest": export_path(MANIFEST_ENDING)}
+    write_files(documents, folder, paths)
+
+
+def read_returns(messages: DataFrame, folder: str) -> DataFrame:
+    """The rows with their document's bytes as ``status_xml`` and their ``manifest`` as text; null if absent."""
+    # The rows are small next to the work of opening their files, so their size must not decide the tasks.
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    manifest = F.try_validate_utf8(file_bytes(folder, export_path(MANIFEST_ENDING)).cast("string"))
+    files = {"status_xml": file_bytes(folder, export_path(DOCUMENT_ENDING)), "manifest": manifest}
+    return messages.repartition(tasks, "file_id").withColumns(files)
+
+
+def export_documents(documents: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Bring the folder's files up to date. Give each ``file_id`` its ``outcome``, and count the documents written.
+
+    The files themselves decide, so lost and edited ones are restored. Right ones, and all others, are left alone.
     """
-    location = folder if urlsplit(folder).scheme else os.path.abspath(folder)
-
-    def put(file_system: fs.FileSystem, lot_folder: str, name: str, text: str) -> bool:
-        path, content = f"{lot_folder}/{quote(name, safe='')}", text.encode()
-        if file_system.get_file_info(path).size == len(content):
-            with file_system.open_input_stream(path) as present:
-                if present.read() == content:
-                    return False
-        file_system.create_dir(lot_folder)
-        draft = f"{lot_folder}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as sink:
-            sink.write(content)
-        file_system.move(draft, path)
-        return True
-
-    def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            written = 0
-            for document in batch.to_pylist():
-                lot_folder = f"{root}/{quote(document['lot'], safe=' ')}"
-                stem = document["file_name"].removesuffix(".xml")
-                new_text = put(file_system, lot_folder, f"{stem}.xml", document["status_xml"])
-                new_manifest = put(file_system, lot_folder, f"{stem}.manifest.json", document["manifest"])
-                written += new_text or new_manifest
-            yield pa.record_batch({"written": [written]})
-
-    files = documents.select("lot", "file_name", "status_xml", "manifest")
-    return files.mapInArrow(put_batches, "written bigint").agg(total("written")).first()[0]
+    wanted = documents.select("file_id", "lot", "stem", "sha256", parse_manifest(F.col("manifest")).alias("values"))
+    is_right = (F.sha2("status_xml", 256) == F.col("sha256")) & (parse_manifest(F.col("manifest")) == F.col("values"))
+    outcome = F.when(F.col("status_xml").isNull(), CREATED).when(is_right, UNCHANGED).otherwise(REWRITTEN)
+    is_due = F.col("outcome") != UNCHANGED
+    decided = read_returns(wanted, folder).select("file_id", outcome.alias("outcome"))
+    outcomes, counted = measured(spool, decided, due=F.count_if(is_due))
+    if counted["due"]:
+        write_returns(documents.join(outcomes.where(is_due), "file_id", "left_semi"), folder)
+    return outcomes, counted["due"]

@@ -35,11 +35,15 @@ TARGET_RECORDINGS = (
     "holder_id string, share_pct double, flags string"
 )
 TARGET_CONTRIBUTORS = f"{TARGET_KEYS}, party_name string, role_class string"
+TARGET_VALUES = (
+    f"{TARGET_KEYS}, title string, duration_sec bigint, reference_date string, holder_id string, "
+    "share_pct double, flags string"
+)
+TARGET_PEOPLE = "target_id bigint, party_name string, role_class string"
 TARGET_CONTROL = "file_id string, message_id string, loaded_at timestamp"
 LEDGER = "file_id string, message_id string, isrc string, target_id bigint, loaded_at timestamp"
 
 RETURN_ITEMS = f"{_ORIGIN}, resource_ref string, isrc string, status string, reason string"
-ANSWERED_LOTS = "lot string, index_digest bigint"
 SENT_RETURNS = "file_id string, lot string, message_id string, status_xml string, manifest string"
 OUTBOX = (
     f"{SENT_RETURNS}, file_name string, sha256 string, item_count bigint, accepted bigint, "
