@@ -77,6 +77,11 @@ class _Draw(Random):
             self.mostly([sound["holder_id"]], ["PA-2", None]),
         )
 
+    def target_row(self, target_id: int, sound: dict) -> dict:
+        required = {"title": sound["title"] or "", "holder_id": sound["holder_id"] or "", "duration_sec": 180}
+        flags = self.choice([None, "", "ISRC_ALREADY_REGISTERED"])
+        return {**sound, **required, "target_id": target_id, "reference_date": self.choice(DATES), "flags": flags}
+
     def sent_return(self, file_id: str, items: int) -> tuple:
         text = f"<Status>é {file_id}</Status>"
         statuses = ("Accepted", "PotentialConflict", "Rejected")
@@ -133,7 +138,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
     for change_id in range(240):
         file_id = draw.mostly(file_ids, file_ids[:1], 0.33)
         changes.append((change_id, file_id, draw.choice([*STATES, "RECEIVED"]), draw.instant(), draw.instant()))
-    labelled = [sound["file_id"] for sound in recordings if sound["resource_ref"] is not None]
+    declaring = [sound["file_id"] for sound in recordings]
+    by_key = {(sound["message_id"], sound["isrc"]): sound for sound in recordings}
+    stored = {target_id: by_key[key] for key, target_id in ids.items() if target_id < 120}
     return {
         "delivered_files": delivered,
         "file_index": file_index,
@@ -146,5 +153,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "legacy_recordings": draw.with_repeats([*map(draw.legacy_row, recordings[::3]), (None,) * 6]),
         "target_keys": [(target_id, *key) for key, target_id in ids.items() if target_id < 120],
         "load_ledger": draw.with_repeats(ledger),
-        "sent_returns": [draw.sent_return(file_id, labelled.count(file_id)) for file_id in file_ids[2:]],
+        "sent_returns": [draw.sent_return(file_id, declaring.count(file_id)) for file_id in file_ids[2:]],
+        "target_values": [draw.target_row(target_id, sound) for target_id, sound in stored.items()],
+        "target_contributors": [
+            (draw.randrange(98, 118), draw.choice(NAMES), draw.choice(["AUTHOR", "OTHER", None])) for _ in range(50)
+        ],
     }

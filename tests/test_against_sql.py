@@ -21,9 +21,10 @@ from claimlake.sources import schemas
 from claimlake.streaming.deliveries import stream_upload_sessions
 from claimlake.streaming.recordings import stream_shadow_parity
 from claimlake.streaming.states import stream_file_states, stream_overdue_files, stream_stage_throughput
+from claimlake.workspace import session_settings
 from tests.support.documents import recording
 from tests.support.fixtures import on_every_extract
-from tests.support.tables import assert_same_rows, at, by_sql, dicts, frame, read_rows, settings, tuples, write_extract
+from tests.support.tables import assert_same_rows, at, by_sql, dicts, frame, read_rows, tuples, write_extract
 
 # The jobs that treat a group differently once it is too large for one task.
 SPLITTING_JOBS = [
@@ -76,6 +77,7 @@ JOBS = [
     shadow.load_file_completion,
     shadow.merge_file_states,
     shadow.quality_gate,
+    shadow.restore_target_contributors,
     stream_file_states,
     stream_overdue_files,
     stream_shadow_parity,
@@ -83,6 +85,7 @@ JOBS = [
     stream_upload_sessions,
     target.ignored_corrections,
     target.target_lineage,
+    target.target_value_drift,
 ]
 
 # Makes a few hundred rows behave like a large table: many partitions, no broadcasts, hot groups.
@@ -102,7 +105,7 @@ def test_job_returns_what_its_statement_says(spark, folder, job):
 
 @pytest.mark.parametrize("job", SPLITTING_JOBS)
 def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, job):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert_same_rows(job(spark, awkward_dir), by_sql(awkward_dir, job.__name__))
 
 

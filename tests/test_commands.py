@@ -30,7 +30,7 @@ FIRST = declaration(
     recording(4, holder_id="PA-9999"),
 )
 SECOND = declaration("../M2", recording(5))
-LATE = declaration("M3", recording(6, contributors=[("Di", "MainArtist")]), recording(7, contributors=[("Ed", None)]))
+LATE = declaration("M3", recording(6, contributors=[("Di", "Mixer")] * 2), recording(7, contributors=[("Ed", None)]))
 LEGACY = (
     "message_id,isrc,title,duration_sec,reference_date,holder_id\n"
     "M1,ZZTST2500010,SONG 10,180,2024-01-15,PA-1\n"
@@ -82,7 +82,7 @@ class Site:
 def finished(spark, tmp_path_factory):
     site = Site(spark, tmp_path_factory.mktemp("finished"))
     site.deliver(INBOX)
-    assert site.command("run", "--export-to", str(site.base / "partners")) == 0
+    assert site.command("run") == 0
     return site
 
 
@@ -134,7 +134,7 @@ def test_a_run_fills_every_layer(finished):
 
 
 def test_partners_get_a_document_and_a_manifest_inside_their_lot_folder(finished):
-    stems = [f"lote_01/M1.{sha256(FIRST)}", f"lote_02/---M2.{sha256(SECOND)}"]
+    stems = ["lote_01/M1", f"lote_02/{sha256(SECOND)}"]
     paths = [finished.base / "partners" / f"{stem}.{kind}" for stem in stems for kind in ("manifest.json", "xml")]
     assert sorted(data_files(finished.base / "partners")) == paths
     assert json.loads(paths[0].read_text()) == {
@@ -165,10 +165,30 @@ def test_a_second_run_writes_nothing_but_the_snapshot_and_new_reports(site):
     assert len(audits) == 2 and all(audit["generated_at"].endswith("+00:00") for audit in audits)
 
 
-def test_checking_all_returns_rewrites_no_unchanged_document(site):
-    before = site.files("returns/outbox"), site.files("partners")
-    assert site.command("returns", "--all-lots", "--export-to", str(site.base / "partners")) == 0
-    assert (site.files("returns/outbox"), site.files("partners")) == before
+def test_a_plain_run_rewrites_a_lost_and_an_edited_document(site, capsys):
+    outbox, exported = site.lake.outbox, site.files("partners")
+    outbox.replace(checkpoint(outbox.read_lots(["lote_01"]).withColumn("status_xml", F.lit("<Edited/>"))))
+    site.stages("run")
+    lines = capsys.readouterr().out.splitlines()
+    assert {"returns: ok (messages 2, written 2, exported 0)", "reconcile: ok (gaps 0)"} <= set(lines)
+    assert site.files("partners") == exported
+
+
+@pytest.mark.parametrize(
+    ("name", "damage", "gap"),
+    [
+        ("M1.xml", Path.unlink, "RETURN_MISSING"),
+        ("M1.xml", lambda path: path.write_bytes(b""), "RETURN_ALTERED"),
+        ("M1.manifest.json", lambda path: path.write_text(path.read_text().replace('s":4', 's":3')), "RETURN_COUNT"),
+    ],
+)
+def test_a_damaged_file_of_a_partner_fails_the_reconciliation_until_it_is_exported(site, capsys, name, damage, gap):
+    path = site.base / "partners" / "lote_01" / name
+    content, other_lot = path.read_bytes(), site.files("partners/lote_02")
+    damage(path)
+    assert site.command("reconcile") == 1 and f"{gap} {sha256(FIRST)}" in capsys.readouterr().out
+    site.stages("returns")
+    assert (path.read_bytes(), site.files("partners/lote_02")) == (content, other_lot)
 
 
 def test_a_file_sent_back_rebuilds_its_lot_under_the_present_registry(site, capsys):
@@ -181,7 +201,7 @@ def test_a_file_sent_back_rebuilds_its_lot_under_the_present_registry(site, caps
     assert capsys.readouterr().out.splitlines()[-3:] == [
         "rules: ok (loadable 1, ISRC_ALREADY_REGISTERED 1)",
         "load: ok (files 1, skipped 1, inserted 0, recovered 0, failed 0, resumed 0)",
-        "returns: ok (messages 1, written 1)",
+        "returns: ok (messages 2, written 1, exported 1)",
     ]
     assert tuples(site.lake.outbox.read_lots(["lote_02"]), "revision", "conflicts") == [(1, 0), (2, 1)]
     assert tuples(layer_totals(site.lake)) == totals and site.lake.target_control.read().count() == 2
@@ -218,10 +238,11 @@ def test_an_index_update_that_died_in_its_swap_is_completed(site):
 def assert_late_file_is_loaded_once(site):
     lake = site.lake
     credits = lake.target_recordings.read().join(lake.target_contributors.read(), ["target_id", "message_id", "isrc"])
-    assert tuples(credits.where("message_id = 'M3'"), "title", "party_name") == [("Song 6", "Di"), ("Song 7", "Ed")]
+    people = tuples(credits.where("message_id = 'M3'"), "title", "party_name")
+    assert people == [("Song 6", "Di"), ("Song 6", "Di"), ("Song 7", "Ed")]
     keys = tuples(lake.target_recordings.read(), "target_id", "isrc")
     assert tuples(lake.ledger.read(), "target_id", "isrc") == keys and len(dict(keys)) == 5
-    assert (lake.target_contributors.read().count(), lake.target_control.read().count()) == (4, 3)
+    assert (lake.target_contributors.read().count(), lake.target_control.read().count()) == (5, 3)
     assert site.states()["late.xml"] == "LOADED"
 
 
@@ -238,12 +259,33 @@ def test_a_load_stopped_before_any_of_its_writes_is_completed_by_the_next(ruled,
     assert_late_file_is_loaded_once(site)
 
 
+@pytest.mark.parametrize("table", ["target_recordings", "target_contributors", "target_control", "ledger"])
+def test_a_load_stopped_in_the_middle_of_an_append_is_completed_by_the_next(ruled, tmp_path, monkeypatch, table):
+    site = ruled.copy_to(tmp_path)
+    append = site.lake.tables[table].append
+    monkeypatch.setattr(site.lake.tables[table], "append", lambda rows: stop(append(rows.sort(*rows.columns).limit(1))))
+    with pytest.raises(InterruptedError):
+        load(site.lake)
+    assert site.lake.target_control.read().count() == (3 if table in ("target_control", "ledger") else 2)
+    site.stages("load")
+    assert_late_file_is_loaded_once(site)
+
+
+def test_lost_contributors_are_restored_once(site, capsys):
+    table = site.lake.target_contributors
+    whole = tuples(table.read())
+    checkpoint(table.read().where("party_name = 'Ana'")).write.parquet(table.path, mode="overwrite")
+    site.stages("restore", "restore")
+    assert [line.rpartition(", ")[2] for line in capsys.readouterr().out.splitlines()] == ["added 1)", "added 0)"]
+    assert tuples(table.read()) == whole
+
+
 def test_a_failed_row_leaves_its_file_open_and_its_siblings_committed(ruled, tmp_path):
     site = ruled.copy_to(tmp_path)
     report = load(site.lake, held_back=F.col("title") == "Song 7")
     assert (report.ok, report.counts["inserted"], report.counts["failed"], report.counts["files"]) == (False, 1, 1, 0)
     tables = (site.lake.target_recordings, site.lake.target_contributors, site.lake.ledger, site.lake.target_control)
-    assert [table.read().where("message_id = 'M3'").count() for table in tables] == [1, 1, 1, 0]
+    assert [table.read().where("message_id = 'M3'").count() for table in tables] == [1, 2, 1, 0]
     resumed = load(site.lake)
     assert (resumed.ok, resumed.counts["skipped"], resumed.counts["inserted"]) == (True, 1, 1)
     assert_late_file_is_loaded_once(site)
@@ -296,7 +338,7 @@ def test_reconciliation_finds_every_kind_of_damage(site, capsys):
         "RETURN_ALTERED": 1,
         "RETURN_COUNT": 1,
     }
-    assert site.command("returns", "--all-lots") == 0 and "written 2" in capsys.readouterr().out
+    assert site.command("returns") == 0 and "written 2" in capsys.readouterr().out
 
 
 def test_a_reconciliation_of_some_lots_looks_at_no_others(site):

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.operators.declarations import contributor_rows, gate_declarations, read_declarations, recording_rows
 from claimlake.operators.deliveries import archive_around
+from claimlake.operators.loading import plan_load
+from claimlake.operators.rules import loadable
 from claimlake.reports import gold, integrity, quality
 from claimlake.sources import schemas
 from claimlake.sources.extract import Extract
 from claimlake.sources.tables import LotTable
+from claimlake.workspace import session_settings
 from tests.support.tables import frame
 
 
@@ -52,3 +56,12 @@ def test_rules_and_checks_run_no_python(spark, sample_dir, plan_of, report):
 def test_checking_the_archive_moves_hashes_and_no_payloads(spark, sample_dir, plan_of):
     exchanges = re.findall(r"Exchange\nInput.*", plan_of(integrity.raw_archive_integrity(spark, sample_dir)))
     assert exchanges and not any("payload" in exchange for exchange in exchanges)
+
+
+def test_a_small_load_filters_the_target_before_any_shuffle(spark, sample_dir, capsys):
+    tables = Extract(spark, sample_dir)
+    offers = loadable(tables["recordings"]).withColumns({"file_name": F.lit(""), "in_ledger": F.lit(False)})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan_load(offers, tables["target_keys"].withColumn("file_id", F.lit("")), tables["load_ledger"]).explain()
+    above_scan = capsys.readouterr().out.partition("FileScan parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_scan)

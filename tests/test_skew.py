@@ -10,14 +10,15 @@ from claimlake.operators.families import FAMILIES, Family
 from claimlake.operators.joins import drop_matching, first_per_key, flag_matching, join_in_blocks, keep_matching
 from claimlake.operators.ordered import OrderedGroups, following, previous, repeat_rows, total_after, total_before
 from claimlake.operators.parity import Comparison, new_side, summary
-from claimlake.operators.rules import accepted
+from claimlake.operators.rules import accepted, credited
 from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING, broadcast_if_few, narrowed
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import Extract
 from claimlake.sources.tables import LotTable
-from claimlake.workspace import checkpoint
-from tests.support.tables import assert_same_rows, data_files, frame, settings, tuples
+from claimlake.workspace import checkpoint, session_settings
+from tests.support.tables import assert_same_rows, data_files, frame, tuples
 
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -39,39 +40,48 @@ def final_plan(rows, capsys):
 
 @pytest.mark.parametrize("join", [keep_matching, drop_matching, lambda *sides: flag_matching(*sides, "known")])
 def test_a_hot_join_key_is_divided_among_tasks(spark, skewed, join, capsys):
-    with settings(spark, SMALL_TASKS):
+    with session_settings(spark, SMALL_TASKS):
         joined = join(skewed, skewed.where("id < 50"), ["lot"])
         assert "skew=true" in final_plan(joined.agg(*map(F.max, joined.columns)), capsys)
 
 
 def test_the_pairs_of_one_key_are_made_by_several_tasks(spark):
     left, right = (spark.range(60).selectExpr("nullif(greatest(id, 50), 59) AS key", f"id AS {side}") for side in "ab")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, NO_COALESCING):
         pairs = tuples(join_in_blocks(left, right, ["key"], block_rows=5).select("a", "b", F.spark_partition_id()))
     assert [pair[:2] for pair in pairs] == [(a, b) for a in range(60) for b in range(60) if max(a, 50) == max(b, 50)]
     assert len({task for a, _, task in pairs if a == 0}) > 2
 
 
+def test_identical_contributors_under_a_null_label_are_credited_by_several_tasks(spark):
+    label = "'f' AS file_id", "string(NULL) AS resource_ref"
+    gold = spark.range(30).selectExpr(*label, "'lote_01' AS lot", "'M1' AS message_id", "string(id) AS isrc")
+    people = spark.range(7000).selectExpr(*label, "'Ana' AS party_name", "'Producer' AS party_role")
+    rows = credited(checkpoint(gold), checkpoint(people)).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in tuples(rows.groupBy("task").count())]
+    assert sum(per_task) == 30 * 7000 and max(per_task) < 30 * 7000 / 2
+
+
 def test_first_rows_are_picked_before_the_shuffle(skewed, capsys):
     assert "row_number(), 1, Partial" in final_plan(first_per_key(skewed, ["lot"], ["id"]), capsys)
 
 
 def test_a_hot_lot_is_written_by_several_tasks_and_a_small_one_by_one(spark, skewed, tmp_path):
-    with settings(spark, SMALL_TASKS):
+    with session_settings(spark, SMALL_TASKS):
         LotTable(spark, str(tmp_path), "lot string, id bigint").append(skewed.where("lot IN ('hot', '1')"))
     assert len(data_files(tmp_path / "lot=hot")) > 2 and len(data_files(tmp_path / "lot=1")) == 1
 
 
 @pytest.mark.parametrize(("counted", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_side_within_the_limit_is_broadcast(spark, counted, is_broadcast, capsys):
-    with settings(spark, {**SMALL_TASKS, BROADCAST_LIMIT_SETTING: "10"}):
+    with session_settings(spark, {**SMALL_TASKS, BROADCAST_LIMIT_SETTING: "10"}):
         joined = spark.range(99).join(broadcast_if_few(spark.range(counted), counted), "id")
         assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
 
 
 @pytest.mark.parametrize(("counted", "left"), [(10, 10), (11, 99)])
 def test_a_large_table_is_narrowed_only_by_a_batch_within_the_limit(spark, counted, left):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
         assert narrowed(spark.range(99), spark.range(counted), ["id"], counted).count() == left
 
 
@@ -87,21 +97,21 @@ def test_running_values_equal_a_plain_loop(spark, keys, limit):
         expected.append((place, sum(before), sum(after), (before or [None])[-1], (after or [None])[0]))
 
     value = F.col("value")
-    with settings(spark, {GROUP_LIMIT_SETTING: limit, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: limit, **NO_COALESCING}):
         groups = OrderedGroups.of(frame(spark, "key string, place int, value int", rows), keys, ["place"])
         scanned = groups.scan(a=total_before(value), b=total_after(value), c=previous(value), d=following(value))
         assert tuples(scanned.rows(), "place", *"abcd") == expected
 
 
 def test_identical_rows_of_a_hot_group_are_numbered_by_several_tasks(spark):
-    with settings(spark, {GROUP_LIMIT_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "5", **NO_COALESCING}):
         copies = OrderedGroups.of(spark.range(900).selectExpr("'hot' AS key", "1 AS place"), ["key"], ["place"])
         numbered = tuples(copies.scan(n=total_before(F.lit(1))).rows().select("n", F.spark_partition_id()))
     assert [n for n, _ in numbered] == list(range(900)) and len({task for _, task in numbered}) > 2
 
 
 def test_very_many_copies_are_made_by_several_tasks(spark):
-    with settings(spark, {GROUP_LIMIT_SETTING: "7"}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "7"}):
         repeated = repeat_rows(frame(spark, "key string, copies bigint", [("many", 100), ("one", 1)]), "copies")
         rows = tuples(repeated.select("key", "copy_no", F.spark_partition_id()))
     assert [row[:2] for row in rows] == [*(("many", n) for n in range(1, 101)), ("one", 1)]
@@ -142,8 +152,10 @@ def test_a_trillion_pairs_are_counted_without_being_formed(spark):
     comparison = Comparison(new_side(accepted(silver), silver), legacy)
     verdict = summary(comparison.tally()).first()
     assert (verdict.common_rows, verdict.equal_cells, verdict.explained_cells) == (n**3, n**3, n**3 + n**2 + n)
-    unexplained = tuples(comparison.unexplained(in_brief=True), "column_name", "weight")
-    assert unexplained == [("reference_date", n**3 - n), ("title", n**3 - n**2)]
+    assert verdict.unexplained_cells == (n**3 - n) + (n**3 - n**2)
+    first = tuples(comparison.first_unexplained(2), "column_name", "new_value", "legacy_value", "weight")
+    assert {row[:3] for row in first} == {("reference_date", "1970-01-02", "1942-08-17")}
+    assert sum(row[3] for row in first) == n
 
 
 def test_overlapping_families_are_counted_alike_by_pairs_and_by_frequencies(spark, awkward_dir):
@@ -153,7 +165,7 @@ def test_overlapping_families_are_counted_alike_by_pairs_and_by_frequencies(spar
         Family("SAME_LENGTH", "title", "Is as long.", F.length, F.length),
     )
     sides = comparison_of(Extract(spark, awkward_dir))
-    with settings(spark, {GROUP_LIMIT_SETTING: "1"}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "1"}):
         comparison = Comparison(sides.new, sides.legacy, families)
         counted = comparison.family_ranking(comparison.tally()).dropna().select("verdict", "cells")
     cells = Comparison(sides.new, sides.legacy, families).differing_cells().dropna(subset="family")

@@ -14,8 +14,8 @@ from claimlake.sources.csv_exports import read_legacy_export, read_registry_expo
 from claimlake.sources.inbox import read_inbox
 from claimlake.sources.lake import Lake
 from claimlake.sources.tables import BatchTable, KeyedTable, LotTable, SnapshotTable, Table
-from claimlake.workspace import checkpoint, shared_folder, side_by_side
-from tests.support.tables import arrow_table, assert_same_rows, at, data_files, frame, settings, tuples
+from claimlake.workspace import checkpoint, scratch, session_settings, shared_folder, side_by_side
+from tests.support.tables import arrow_table, assert_same_rows, at, data_files, frame, tuples
 
 ROWS = "lot string, n int"
 
@@ -52,7 +52,8 @@ def test_a_snapshot_survives_a_failed_refresh_and_spares_other_files(spark, tmp_
     (tmp_path / "_notes.txt").write_text("not the table's")
     table, rows = SnapshotTable(spark, str(tmp_path), ROWS), frame(spark, ROWS, [("a", 1)])
     table.replace(rows)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.raises(PySparkException, match="broken"):
+    unadaptive = session_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+    with unadaptive, pytest.raises(PySparkException, match="broken"):
         table.replace(spark.range(1).selectExpr("'b' AS lot", "raise_error('broken') AS n"))
     assert tuples(table.read()) == [("a", 1)]
     assert table.replace(rows.limit(0)) == 0 and table.read().isEmpty()
@@ -92,6 +93,22 @@ def test_an_upsert_rewrites_only_the_days_that_hold_its_keys(spark, tmp_path):
     assert data_files(tmp_path / "first_stored=2025-01-01") == oldest
 
 
+def test_an_upsert_that_died_in_its_swap_loses_no_other_key(spark, tmp_path):
+    table, day = KeyedTable(spark, str(tmp_path), ROWS, ["lot"]), "first_stored=2025-01-01"
+    table.upsert(frame(spark, ROWS, [("a", 1), ("b", 2)]), date(2025, 1, 1))
+    (tmp_path / ".spark-staging-1").mkdir()
+    (tmp_path / day).rename(tmp_path / ".spark-staging-1" / day)
+    table.upsert(frame(spark, ROWS, [("b", 2)]))
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch(spark) as store:
+        files = [Path(uri.removeprefix("file://")) for uri in store(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_a_lake_refuses_rows_for_a_table_that_it_lacks(spark, tmp_path):
     with pytest.raises(ValueError, match="bronze"):
         Lake(spark, str(tmp_path), bronze=spark.range(1))
@@ -115,13 +132,17 @@ def test_a_registry_export_keeps_codes_that_look_like_blank_lines(spark, tmp_pat
     assert_same_rows(read_registry_export(spark, str(tmp_path / "export")).dropna(), codes.dropna())
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_an_export_by_another_program_is_read_with_its_line_ends_as_line_feeds(spark, tmp_path, line_end):
-    rows = [tuple(text and text.replace(line_end, "\n") for text in row) for row in awkward_csv_rows()]
+@pytest.mark.parametrize(
+    ("line_end", "quoting"), [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)]
+)
+def test_an_export_by_another_program_comes_back_unbent(spark, tmp_path, line_end, quoting):
+    rows = awkward_csv_rows()
+    if quoting == csv.QUOTE_MINIMAL:
+        # Here a CR at the very end of a row's last value can't be told from that of the line end.
+        rows = [(*row[:-1], row[-1] and f"{row[-1]}1") for row in rows]
     expected = arrow_table(schemas.LEGACY_RECORDINGS, rows)
     with open(tmp_path / "legacy.csv", "w", encoding="utf-8", newline="") as file:
-        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL)
-        writer.writerows([expected.column_names, *awkward_csv_rows()])
+        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([expected.column_names, *rows])
     assert_same_rows(read_legacy_export(spark, str(tmp_path / "legacy.csv")), expected)
 
 
@@ -141,9 +162,10 @@ def test_the_registry_column_is_found_by_its_header(spark, tmp_path, content, co
     assert tuples(read_registry_export(spark, str(tmp_path / "registry.csv"))) == [(code,) for code in codes]
 
 
-def test_the_inbox_gives_the_xml_files_of_lot_folders_even_if_empty(spark, tmp_path):
+def test_the_inbox_gives_the_xml_files_of_lot_folders_whatever_their_names_and_sizes(spark, tmp_path):
     assert read_inbox(spark, str(tmp_path)).isEmpty()
     wanted = {"lote_01/a b+%20.xml": b"<a/>", "lote_01/empty +%41.xml": b"", "lote_2 x/b.xml": b"\xff"}
+    wanted |= dict.fromkeys(["lote_01/_a.xml", "lote_01/.a.xml", "lote_01/2025-01-06T10:00.xml"], b"<b/>")
     strays = dict.fromkeys(["lote_01/a.XML", "lote_01/a.tmp", "lote_01/deep/a.xml", "trial/a.xml"], b"<a/>")
     for name, content in {**wanted, **strays}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -160,7 +182,7 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_checkpoint_can_be_joined_with_its_own_source(spark):
     source = spark.range(3).selectExpr("string(id) AS lot").union(frame(spark, "lot string", [("a",)]))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert source.join(checkpoint(source.where("lot <> '0'")), "lot").count() == 3
 
 

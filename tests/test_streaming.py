@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, the arrival order, and stops in between."""
 
+import time
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from claimlake.plans.shadow import shadow_lake
 from claimlake.reports.parity import comparison_of
 from claimlake.sources.extract import Extract
-from claimlake.sources.inbox import stream_inbox
+from claimlake.sources.inbox import Arrivals
 from claimlake.sources.lake import Lake
 from claimlake.streaming import deliveries as delivery_jobs
 from claimlake.streaming import recordings as recording_jobs
@@ -67,6 +68,13 @@ def test_late_and_repeated_rows_correct_what_was_stored(spark, awkward_dir, bump
     assert_same_rows(job.result(), by_sql(awkward_dir, statement))
 
 
+def test_state_is_kept_on_disk(spark, awkward_dir, tmp_path):
+    changes = Extract(spark, awkward_dir).stream("state_changes")
+    query = state_jobs.FileStates(spark, str(tmp_path)).start(changes, availableNow=True)
+    query.awaitTermination()
+    assert all("rocksdbSstFileSize" in operator.customMetrics for operator in query.lastProgress.stateOperators)
+
+
 def test_a_receipt_is_met_from_its_own_instant_to_exactly_a_day_later(spark, tmp_path):
     offsets = {"before": -1, "at once": 0, "just in time": 86_400_000_000, "too late": 86_400_000_001}
     receipts = [(n, name, "RECEIVED", at(hours=30), at()) for n, name in enumerate(offsets)]
@@ -115,27 +123,31 @@ def test_ingest_of_a_whole_table(spark, folder):
 
 def test_files_are_taken_from_lot_folders_as_they_appear(spark, tmp_path):
     job = delivery_jobs.ContinuousIngest(Lake(spark, str(tmp_path)))
+    names = ["own file.xml", "_a.xml", ".a.xml", "10:00.xml"]
     for lot in ("lote_01", "lote_02"):
         (tmp_path / "inbox" / lot).mkdir(parents=True)
-        (tmp_path / "inbox" / lot / "same.xml").write_text("<Same/>")
-        (tmp_path / "inbox" / lot / "own file.xml").write_text(lot)
-        added = job.catch_up(stream_inbox(spark, str(tmp_path / "inbox")))
-    places = [("lote_01", "own file.xml"), ("lote_01", "same.xml"), ("lote_02", "own file.xml")]
-    assert tuples(added, "lot", "file_name") == places
+        (tmp_path / "inbox" / lot / "empty.xml").touch()
+        for name in names:
+            (tmp_path / "inbox" / lot / name).write_text(lot + name)
+        added = job.catch_up(Arrivals(spark, str(tmp_path / "inbox"), str(tmp_path / "journal")).look().stream())
+    places = [("lote_01", "empty.xml"), *((lot, name) for lot in ("lote_01", "lote_02") for name in names)]
+    assert tuples(added, "lot", "file_name") == sorted(places)
 
 
 def test_a_running_job_picks_up_files_without_being_restarted(spark, tmp_path):
     lake, lot = Lake(spark, str(tmp_path)), tmp_path / "inbox" / "lote_01"
     lot.mkdir(parents=True)
     job = delivery_jobs.ContinuousIngest(lake)
-    query = job.start(stream_inbox(spark, lake.inbox), processingTime="1 second")
+    arrivals = Arrivals(spark, lake.inbox, str(tmp_path / "journal"))
+    watch, query = arrivals.watch("1 second"), job.start(arrivals.stream(), processingTime="1 second")
     try:
-        (lot / ".uploading").write_text("<Late/>")
-        (lot / ".uploading").rename(lot / "late.xml")
-        # A look at the folder that began before the file was there can end the first wait.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        (lot / "late.part").write_text("<Late/>")
+        (lot / "late.part").rename(lot / "late.xml")
+        deadline = time.monotonic() + 120
+        while not any(progress.numInputRows for progress in query.recentProgress) and time.monotonic() < deadline:
+            time.sleep(0.2)
     finally:
+        watch.stop()
         query.stop()
     assert tuples(job.result(), "file_name") == [("late.xml",)]
 
