@@ -2,13 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+
+from claimlake.llm.common.arrays import mix, run_bounds
+
+_BLOCKS = "shard long, block binary"
+_RECORDS_PER_SHARD = 1 << 20
+
+
+def shard_count(spark: SparkSession, records: int) -> int:
+    """Enough shards for each to fit into a task's memory, and for each partition to get some."""
+    return max(records // _RECORDS_PER_SHARD, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def there_and_back(
+    rows: DataFrame,
+    send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    answer: Callable[[int, pa.Table], pa.RecordBatch],
+) -> GroupedData:
+    """Let each shard ``answer`` the blocks that ``send`` deals to it, and group the answers by their documents.
+
+    Answers come from :func:`deal_by_document`. Those that ``send`` can give itself pass the shards untouched.
+    """
+
+    def relay(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        return group if key[0].as_py() < 0 else pa.table(answer(key[0].as_py(), group))
+
+    return rows.mapInArrow(send, _BLOCKS).groupBy("shard").applyInArrow(relay, _BLOCKS).groupBy("shard")
 
-from claimlake.llm.common.arrays import run_bounds
 
-BLOCKS = "shard long, block binary"
+def deal_by_document(shards: int, docs: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Blocks that bring each document's records together. Their shards have negative numbers."""
+    return deal(~(mix(docs.view(np.uint64)).view(np.int64) % shards), docs, *columns)
 
 
 def deal(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:

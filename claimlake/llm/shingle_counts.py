@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimlake.llm.common.arrays import bounds_of, gram_hashes, mix, ranges, run_bounds
-from claimlake.llm.common.blocks import BLOCKS, deal, gather
+from claimlake.llm.common.blocks import deal, deal_by_document, gather, shard_count, there_and_back
 from claimlake.llm.common.texts import LOWER_CASE, Texts, chunks
 
 _CHUNK_BYTES = 6 << 20
-_SHINGLES_PER_SHARD = 1 << 20
 _FREQUENT_IN_CHUNK = 4
 _FREQUENT_IN_CORPUS = 500
 _MAX_FREQUENT = 1 << 18
@@ -57,13 +56,9 @@ def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
     """Groups of bounded size for :meth:`Shared.of`. Every document is in exactly one."""
     spark = texts.sparkSession
     total, frequent = _frequent_shingles(texts, width)
-    shards = max(total // _SHINGLES_PER_SHARD, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = shard_count(spark, total)
     known = spark.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
 
-    def homeward(docs: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """Shards by document have negative numbers. A record without holders gives the size of a set."""
-        return deal(~(mix(docs.view(np.uint64)).view(np.int64) % shards), docs, *columns)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(known.value[0])
         for chunk in chunks(batches, size=_CHUNK_BYTES):
@@ -73,11 +68,10 @@ def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
             yield deal(shingles[is_rare] % shards, docs[is_rare], shingles[is_rare])
             places = places[~is_rare]
             answered = docs[~is_rare], shards << 32 | places, *(column[places] for column in known.value[1:])
-            yield homeward(*map(np.concatenate, zip(answered, (doc_ids, sizes, nothing, nothing))))
+            # A record without holders gives the size of a set.
+            yield deal_by_document(shards, *map(np.concatenate, zip(answered, (doc_ids, sizes, nothing, nothing))))
 
-    def count(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        if (shard := key[0].as_py()) < 0:
-            return group
+    def count(shard: int, group: pa.Table) -> pa.RecordBatch:
         docs, shingles = gather(group, 2)
         order = shingles.argsort()
         runs = run_bounds(shingles[order])
@@ -85,9 +79,9 @@ def shared_shingles(texts: DataFrame, width: int) -> GroupedData:
         starts, holders = runs[:-1][holders > 1], holders[holders > 1]
         docs, numbers = docs[order[ranges(starts, holders)]], shard << 32 | np.arange(len(holders))
         leaders = np.minimum.reduceat(docs, bounds_of(holders)[:-1])
-        return pa.table(homeward(docs, *(np.repeat(column, holders) for column in (numbers, holders, leaders))))
+        return deal_by_document(shards, docs, *(np.repeat(column, holders) for column in (numbers, holders, leaders)))
 
-    return texts.mapInArrow(send, BLOCKS).groupBy("shard").applyInArrow(count, BLOCKS).groupBy("shard")
+    return there_and_back(texts, send, count)
 
 
 def _frequent_shingles(texts: DataFrame, width: int) -> tuple[int, pa.Table]:

@@ -25,22 +25,22 @@ from claimlake.llm.common.anchors import (
     with_contexts,
 )
 from claimlake.llm.common.arrays import bounds_of, gram_hashes, list_column, merge_spans, ranges
+from claimlake.llm.common.crowds import MATCH, MATCH_SCHEMA, crowded_matches, crowded_seeds
 from claimlake.llm.common.inputs import texts_of
 from claimlake.llm.common.texts import Texts, chunks
 from claimlake.operators.joins import lookup
-from claimlake.operators.sizing import group_limit
-from claimlake.workspace import Store, measured, scratch, spool
+from claimlake.workspace import scratch, spool
 
 SEED_WORDS = 16
 
-_REPEAT = ("start", "end", "source_id", "source_start")
+_REPEAT = MATCH[1:]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut each word that is covered by ``min_words`` consecutive words which a smaller ``doc_id`` has too.
 
     Words are divided by ASCII white space and compared unchanged. The result has ``doc_id``, ``n_words``,
-    ``n_removed``, the kept words joined by spaces as ``text``, and the ``repeats``: spans of words, each with the
+    ``n_removed``, the kept words joined by spaces as ``text``, and the ``repeats``: spans of words, each with an
     earlier document that has it and its place there. Repeats within one document stay.
 
     A null or blank text has no words, and a text of any length is searched whole. Of equal texts the smallest id
@@ -54,18 +54,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     with scratch(docs.sparkSession) as store:
         anchors = store(_anchors(texts, seed_words, min_words))
-        is_shared, is_crowded = F.min("doc_id") < F.max("doc_id"), F.count("*") > group_limit(docs)
-        seeds = anchors.groupBy("seed").agg(is_shared.alias("is_shared"), is_crowded.alias("is_crowded"))
-        shared = lookup(anchors, seeds.where("is_shared"), ["seed"], "inner")
-        shared, counted = measured(store, shared, crowded=F.count_if("is_crowded"))
+        seeds = anchors.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+        shared = store(lookup(anchors, seeds.where("is_shared"), ["seed"], "left_semi"))
+        crowded = crowded_seeds(shared)
 
-        contexts = with_contexts(texts, shared.where(~F.col("is_crowded")), min_words, by_words=True)
+        contexts = with_contexts(texts, crowded.drop(shared), min_words, by_words=True)
         by_seed = contexts.repartition("seed").sortWithinPartitions("seed", "doc_id", "anchor")
-        matches = by_seed.mapInArrow(extend, ", ".join(f"{name} long" for name in ("doc_id", *_REPEAT)))
-        if counted["crowded"]:
-            contexts = with_contexts(texts, shared.where("is_crowded"), min_words, by_words=True)
-            matches = matches.union(_crowded_matches(contexts, min_words, store))
-        matches = spool(matches)
+        matches = spool(by_seed.mapInArrow(extend, MATCH_SCHEMA))
+        if crowded:
+            further = crowded_matches(texts, crowded.keep(shared), min_words, by_words=True, spare_first=True)
+            matches = matches.union(spool(further))
     repeats = ", ".join(f"{name}: long" for name in _REPEAT)
     schema = f"doc_id long, n_words long, n_removed long, text string, repeats array<struct<{repeats}>>"
     return listed_per_text(texts, matches, "left").mapInArrow(_cut, schema)
@@ -98,7 +96,7 @@ def _extended_matches(occurrences: pa.RecordBatch, min_words: int) -> pa.RecordB
     left = _agreement(words, here - 1, there - 1, -1, np.minimum(before[later], before[earlier]))
     right = _agreement(words, here, there, 1, np.minimum(after[later], after[earlier]))
     columns = doc_ids[later], anchors[later] - left, anchors[later] + right, doc_ids[earlier], anchors[earlier] - left
-    return pa.record_batch(list(columns), ["doc_id", *_REPEAT]).filter(left + right >= min_words)
+    return pa.record_batch(list(columns), MATCH).filter(left + right >= min_words)
 
 
 def _partners(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,17 +119,6 @@ def _agreement(words: np.ndarray, here: np.ndarray, there: np.ndarray, step: int
     return lengths
 
 
-def _crowded_matches(contexts: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """A seed with too many occurrences for one task is lengthened to whole windows, which need no extending."""
-    words = contexts.select(*PLACE, F.split(F.col("context").cast("string"), r"[ \t-\r]+").alias("words"))
-    starts = words.withColumn("start", F.explode(F.sequence("first", "last")))
-    window = F.concat_ws(" ", F.slice("words", F.col("start") - F.col("first") + 1, F.lit(min_words)))
-    windows = store(starts.select("doc_id", "start", F.unhex(F.sha2(window, 256)).alias("window")))
-    sources = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    later = lookup(windows, sources, ["window"], "inner").where(F.col("source.doc_id") < F.col("doc_id"))
-    return later.select("doc_id", "start", F.col("start") + min_words, "source.doc_id", "source.start")
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         rows, matches = unlisted(chunk)

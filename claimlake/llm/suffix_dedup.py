@@ -2,7 +2,8 @@
 
 The index finds the suffixes that start alike. Those are sorted to full depth, once forwards and once
 backwards from their anchor, and the two arrays of longest common prefixes then say exactly which of the
-windows around them repeat. Bytes are compared, not hashes, and no pair of suffixes is ever listed.
+windows around them repeat. No pair of suffixes is ever listed. The few heads with too many suffixes for one
+task are divided by :mod:`claimlake.llm.common.crowds`.
 """
 
 from __future__ import annotations
@@ -13,17 +14,15 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimlake.llm.common.anchors import PLACE, listed_per_text, unlisted, whole_seeds, with_contexts
 from claimlake.llm.common.arrays import bounds_of, list_column, merge_spans, ranges
+from claimlake.llm.common.crowds import crowded_matches, crowded_seeds
 from claimlake.llm.common.inputs import texts_of
 from claimlake.llm.common.texts import Texts, chunks
 from claimlake.llm.suffix_index import SuffixIndex
-from claimlake.operators.joins import lookup
-from claimlake.operators.sizing import CrowdedKeys, group_limit
 from claimlake.sources.folders import PassingFolder
-from claimlake.workspace import Store, scratch, shared_folder, spool
+from claimlake.workspace import scratch, shared_folder, spool
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, batches: int = 4) -> DataFrame:
@@ -53,15 +52,14 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeated_spans(suffixes, min_bytes) for suffixes in whole_seeds(batches))
 
-    with scratch(docs.sparkSession) as store:
-        crowded = CrowdedKeys(ties, ["seed"], group_limit(ties))
+    with scratch(docs.sparkSession):
+        crowded = crowded_seeds(ties)
         contexts = with_contexts(texts, crowded.drop(ties), min_bytes, by_words=False)
         by_seed = contexts.repartition("seed").sortWithinPartitions("seed")
-        spans = by_seed.mapInArrow(compare, "doc_id long, start long, end long")
+        spans = spool(by_seed.mapInArrow(compare, "doc_id long, start long, end long"))
         if crowded:
-            contexts = with_contexts(texts, crowded.keep(ties), min_bytes, by_words=False)
-            spans = spans.union(_crowded_spans(contexts, min_bytes, store))
-        spans = spool(spans)
+            further = crowded_matches(texts, crowded.keep(ties), min_bytes, by_words=False, spare_first=False)
+            spans = spans.union(spool(further.select(*spans.columns)))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return listed_per_text(texts, spans, "left").mapInArrow(_cut, schema)
 
@@ -100,15 +98,6 @@ class _Sorted:
         return np.cumsum(self._common < depth)[self._ranks[rows]]
 
 
-def _crowded_spans(contexts: DataFrame, length: int, store: Store) -> DataFrame:
-    """The same for heads with too many suffixes for one task: each window is counted on its own, in any task."""
-    starts = contexts.withColumn("start", F.explode(F.sequence("first", "last")))
-    window = F.col("context").substr(F.col("start") - F.col("first") + 1, F.lit(length))
-    windows = store(starts.select("doc_id", "start", F.unhex(F.sha2(window, 256)).alias("window")))
-    repeated = windows.groupBy("window").count().where(F.col("count") > 1)
-    return lookup(windows, repeated, ["window"], "left_semi").select("doc_id", "start", F.col("start") + length)
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         (data, bounds), (rows, spans) = Texts.of(chunk["text"]), unlisted(chunk)
