@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from random import Random
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,8 @@ from claimlake.operators.sizing import broadcast_if_few
 from claimlake.workspace import Store, measured, scratch, session_settings, spool
 
 ROWS_PER_BAND = 4
-STRATA = 4
+STRATA = 6
 
-_CHARACTER_BYTES = 4
 _BIT_WORDS = 16
 # In a bucket up to this size, verifying the pairs is cheaper than making the bits that would rule them out.
 _SMALL_BUCKET = 8
@@ -77,14 +77,19 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _shingle_starts(wide: Column, shingle_chars: int) -> Column:
-    last = F.greatest(F.length(wide) - shingle_chars * _CHARACTER_BYTES, F.lit(0))
-    return F.sequence(F.lit(1), last + 1, F.lit(_CHARACTER_BYTES))
+class _Cutter(NamedTuple):
+    """Cuts shingles from a line in an encoding of fixed width, where a place is found without reading up to it."""
 
+    encoding: str
+    width: int
+    shingle_chars: int
 
-def _shingle(wide: Column, start: Column, shingle_chars: int) -> Column:
-    """A shingle's hash. It is cut from UTF-32, where a character is found without reading all before it."""
-    return F.xxhash64(wide.substr(start, F.lit(shingle_chars * _CHARACTER_BYTES)))
+    def starts(self, wide: Column) -> Column:
+        last = F.greatest(F.length(wide) - self.shingle_chars * self.width, F.lit(0))
+        return F.sequence(F.lit(1), last + 1, F.lit(self.width))
+
+    def hash_at(self, wide: Column, start: Column) -> Column:
+        return F.xxhash64(wide.substr(start, F.lit(self.shingle_chars * self.width)))
 
 
 def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> DataFrame:
@@ -93,18 +98,22 @@ def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> Da
     As in one-permutation hashing, shingles are dealt into strata by hash and each stratum gives a part of the
     signature, so a shingle meets only that part's hash functions. Those flip bits of the shingle's hash. Within
     a band they differ in the highest bits, which makes them choose different shingles.
+
+    Shingles are cut from UTF-16 here, which is quicker; the rare characters that take two units count twice.
     """
+    cutter = _Cutter("UTF-16BE", 2, shingle_chars)
     # With each line in one partition beforehand, its shingles are aggregated where they arise.
-    wide = lines.repartition("line_id").select("line_id", F.encode("line", "UTF-32").alias("wide"))
-    starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), shingle_chars)))
-    shingles = starts.select("line_id", _shingle(F.col("wide"), F.col("start"), shingle_chars).alias("shingle"))
+    wide = lines.repartition("line_id").select("line_id", F.encode("line", cutter.encoding).alias("wide"))
+    starts = wide.withColumn("start", F.explode(cutter.starts(F.col("wide"))))
+    shingles = starts.select("line_id", cutter.hash_at(F.col("wide"), F.col("start")).alias("shingle"))
 
     random, span = Random(0), 2**64 // ROWS_PER_BAND
     bands = []
     for band in range(bands_per_stratum):
         flips = [row * span + random.randrange(span) - 2**63 for row in range(ROWS_PER_BAND)]
         bands.append(F.xxhash64(F.lit(band), *(F.min(F.col("shingle").bitwiseXOR(flip)) for flip in flips)))
-    strata = shingles.groupBy("line_id", F.col("shingle").bitwiseAND(STRATA - 1)).agg(F.array(*bands).alias("bands"))
+    stratum = F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * STRATA, 16)
+    strata = shingles.groupBy("line_id", stratum).agg(F.array(*bands).alias("bands"))
     return strata.select("line_id", F.explode_outer("bands").alias("bucket"))
 
 
@@ -158,23 +167,21 @@ def _parity_bits(lines: DataFrame, shingle_chars: int) -> DataFrame:
 
     Shared shingles cancel out, so two lines differ in at least as many shingles as bits.
     """
-
-    def word(number: Column) -> Column:
-        own = F.filter("set", lambda shingle: F.shiftright(shingle, 8).bitwiseAND(_BIT_WORDS - 1) == number)
-        flips = F.transform(own, lambda shingle: F.call_function("shiftleft", one, F.shiftrightunsigned(shingle, 58)))
-        return F.aggregate(flips, one - 1, lambda bits, flip: bits.bitwiseXOR(flip))
-
-    one, sets = F.lit(1).cast("long"), lines.select("line_id", _shingle_set("line", shingle_chars).alias("set"))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(_BIT_WORDS - 1)), word)
-    return sets.select("line_id", F.size("set").alias("shingles"), bits.alias("bits"))
+    sets = lines.select("line_id", F.explode_outer(_shingle_set("line", shingle_chars)).alias("shingle"))
+    own_word = F.col("shingle").bitwiseAND(_BIT_WORDS - 1)
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("shingle", 58))
+    bits = F.array(*(F.bit_xor(F.when(own_word == word, flip).otherwise(0)) for word in range(_BIT_WORDS)))
+    return sets.groupBy("line_id").agg(F.count("*").alias("shingles"), bits.alias("bits"))
 
 
 def _shingle_set(line: str, shingle_chars: int) -> Column:
+    cutter = _Cutter("UTF-32", 4, shingle_chars)
+
     def shingles(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, shingle_chars), lambda start: _shingle(wide, start, shingle_chars))
+        return F.transform(cutter.starts(wide), lambda start: cutter.hash_at(wide, start))
 
     # As the variable of a function, the encoded line is not copied for each of its shingles.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), shingles)[0])
+    return F.array_distinct(F.transform(F.array(F.encode(line, cutter.encoding)), shingles)[0])
 
 
 def _with_similarity(pairs: DataFrame, lines: DataFrame, shingle_chars: int) -> DataFrame:
