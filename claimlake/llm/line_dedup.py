@@ -26,7 +26,8 @@ from claimlake.workspace import Store, measured, scratch, session_settings, spoo
 ROWS_PER_BAND = 4
 STRATA = 6
 
-_BIT_WORDS = 16
+_SERIAL_BITS = 57
+_BIT_WORDS = 32
 # In a bucket up to this size, verifying the pairs is cheaper than making the bits that would rule them out.
 _SMALL_BUCKET = 8
 _ROUNDING = 1e-9
@@ -52,10 +53,7 @@ def remove_similar_lines(
         raise ValueError("threshold and recall must lie between 0 and 1")
     split = texts_of(docs).select("doc_id", F.split("text", "\n").alias("lines"))
     with scratch(docs.sparkSession) as store:
-        lines = split.select("doc_id", F.posexplode("lines").alias("place", "line")).where(_is_filled(F.col("line")))
-        firsts = first_per_key(lines, ["line"], ["doc_id", "place"])
-        lines = store(firsts.withColumn("line_id", F.monotonically_increasing_id()))
-
+        lines = store(_distinct_lines(split))
         bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS_PER_BAND))
         with session_settings(docs.sparkSession, _LARGER_FAST_MAP):
             buckets = store(_buckets(lines, shingle_chars, math.ceil(bands / STRATA)))
@@ -77,6 +75,18 @@ def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``doc_id`` and ``place`` of its first occurrence, and a ``line_id``.
+
+    More frequent lines get smaller ids and so lead their buckets: variants are nearer to their common original
+    than to each other.
+    """
+    lines = docs.select("doc_id", F.posexplode("lines").alias("place", "line")).where(_is_filled(F.col("line")))
+    firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
+    line_id = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _SERIAL_BITS)
+    return firsts.select("line", "first.*", line_id.alias("line_id"))
+
+
 class _Cutter(NamedTuple):
     """Cuts shingles from a line in an encoding of fixed width, where a place is found without reading up to it."""
 
@@ -147,7 +157,8 @@ def _open_pairs(
 
     # Jaccard distance is a metric: two lines are no nearer than their distances to the leader differ.
     is_too_far = F.abs(F.col("x.nearness") - F.col("y.nearness")) > 1 - threshold + _ROUNDING
-    differing = sum(F.bit_count(F.col("x.bits")[word].bitwiseXOR(F.col("y.bits")[word])) for word in range(_BIT_WORDS))
+    per_word = F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
     allowed = (F.col("x.shingles") + F.col("y.shingles")) * (1 - threshold) / (1 + threshold) + _ROUNDING
     pairs = join_in_blocks(side(rest.where(F.col("root") != F.col("main")), "x"), side(rest, "y"), ["bucket"])
     return (
