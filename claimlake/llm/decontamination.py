@@ -42,6 +42,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     copy is always found, and nothing beyond the allowed distance is reported.
 
     A null or blank item matches nothing, repeated items count once, and one without an id is reported with a null.
+    Different texts under one id each get their row.
     A null or empty document contains nothing, and one of any length is searched whole. Documents without an id are
     left out, those that share one count once, other columns are ignored, and an empty table gives no rows.
     """
@@ -63,6 +64,17 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
+def with_fragments(benchmark: DataFrame, min_bytes: int = 64) -> DataFrame:
+    """The items, and under the same ids what may be left of them in a corpus that has lost its repeated lines.
+
+    That is any single line, or the first with the last, as long as it has ``min_bytes``.
+    """
+    lines = F.split("text", "\n")
+    ends = F.when(F.size(lines) > 2, F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1)))
+    fragments = F.filter(F.array_append(lines, ends), lambda fragment: F.octet_length(fragment) >= min_bytes)
+    return benchmark.select("item_id", F.explode(F.array_append(fragments, F.col("text"))).alias("text"))
+
+
 def _leaks(texts: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     passes = (_search_block(texts, block, search) for block in _blocks(benchmark, search.block_bytes))
     return stack(no_rows(texts.sparkSession, _LEAKS), *passes)

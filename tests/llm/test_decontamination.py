@@ -3,7 +3,7 @@
 from random import Random
 
 from claimlake.llm.cgk import closest_window
-from claimlake.llm.decontamination import Search, find_leaks, flag_contaminated
+from claimlake.llm.decontamination import Search, find_leaks, flag_contaminated, with_fragments
 from tests.llm.corpora import by_id, documents, odd_texts, prose
 from tests.support.tables import frame, tuples
 
@@ -56,6 +56,13 @@ def test_odd_items_and_documents(spark):
     assert leaks == {1: [1, 2], 4: [1, 2], -15: [], -14: [6], -(2**63): [5]}
 
 
+def test_an_item_is_still_found_without_its_inner_lines(spark):
+    first, inner, last = prose(1, 6), prose(2, 30), prose(3, 6)
+    items = with_fragments(benchmark(spark, [(1, f"{first}\n{inner}\n{last}"), (2, None), (3, prose(4, 6))]))
+    docs = documents(spark, {1: f"a {first}\n{last} b", 2: inner, 3: first, 4: prose(4, 6)})
+    assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(1, 1), (2, 1), (4, 3)]
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(documents(spark, {}), benchmark(spark, [(1, "some item")])).count() == 0
     assert tuples(flag_contaminated(documents(spark, {1: "text"}), benchmark(spark, []))) == [(1, False, [])]
