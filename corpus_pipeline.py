@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm.common.inputs import one_row_per_id, read_table
-from claimlake.llm.decontamination import find_leaks
+from claimlake.llm.decontamination import find_leaks, with_fragments
 from claimlake.llm.jaccard_join import jaccard_components
 from claimlake.llm.line_dedup import remove_similar_lines
 from claimlake.llm.pieces import encode_pieces
@@ -47,8 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the benchmark."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """The documents that contain no item of the benchmark, nor what removing repeated lines has left of one."""
+    return _without(docs, find_leaks(docs, with_fragments(read_table(spark, sf_dir, "benchmark"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
