@@ -62,7 +62,8 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block
 
     def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
         placed = lookup(rows, sizes, keys, "inner").withColumn("_block", block)
-        return placed.select(*rows.columns, F.struct(*keys, "_block").alias("_block")).repartition(tasks, "_block")
+        key = F.struct(*keys, "_block").cast(placed.select(*keys, "_block").schema.simpleString())
+        return placed.select(*rows.columns, key.alias("_block")).repartition(tasks, "_block")
 
     copied = in_blocks(crowded.keep(left), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     dealt = in_blocks(numbered, F.pmod(F.xxhash64("_row"), "_blocks")).drop("_row", *keys)
