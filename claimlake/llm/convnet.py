@@ -68,7 +68,7 @@ class ConvNet:
             docs = slice(owners(bounds, start), owners(bounds, stop - 1) + 1)
             pooled = np.maximum.reduceat(responses, np.maximum(bounds[docs] - start, 0), axis=1)
             peaks[:, docs] = np.maximum(peaks[:, docs], pooled)
-        return self.judge(peaks)[1]
+        return self.classify(peaks)[1]
 
     def padded_rows(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedding rows with padding around each text, so that no filter sees two texts; and the new bounds."""
@@ -90,7 +90,7 @@ class ConvNet:
             responses[filters] += products[taps, shift : shift + positions]
         return responses
 
-    def judge(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rectified peaks, and the probability that they give each text."""
         features = np.maximum(peaks + self.weights.biases[:, None], 0)
         logits = self.weights.votes.astype(np.float64) @ features + self.weights.intercept
@@ -177,7 +177,7 @@ def _gradients(net: ConvNet, texts: list[np.ndarray], labels: np.ndarray, eviden
     vectors = net.vectors(rows) + counted.take(own_table + rows[:, 0], 0) + counted.take(own_table + rows[:, 1], 0)
     responses = net.responses(vectors)
     winners = np.column_stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])])
-    features, probabilities = net.judge(np.take_along_axis(responses, winners, axis=1))
+    features, probabilities = net.classify(np.take_along_axis(responses, winners, axis=1))
 
     errors = (probabilities - labels) / len(labels)
     at_peaks = np.outer(weights.votes, errors) * (features > 0)
