@@ -3,17 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimlake.operators.declarations import contributor_rows, gate_declarations, read_declarations, recording_rows
 from claimlake.operators.deliveries import archive_around
-from claimlake.operators.loading import plan_load
-from claimlake.operators.rules import loadable
 from claimlake.reports import gold, integrity, quality
+from claimlake.reports.parity import comparison_of
 from claimlake.sources import schemas
 from claimlake.sources.extract import Extract
+from claimlake.sources.lake import Lake
 from claimlake.sources.tables import LotTable
-from claimlake.workspace import session_settings
+from claimlake.streaming.deliveries import DeclarationStatuses
+from claimlake.streaming.recordings import ContinuousLoad, ShadowParity
+from claimlake.workspace import checkpoint, session_settings
 from tests.support.tables import frame
 
 
@@ -58,10 +59,40 @@ def test_checking_the_archive_moves_hashes_and_no_payloads(spark, sample_dir, pl
     assert exchanges and not any("payload" in exchange for exchange in exchanges)
 
 
-def test_a_small_load_filters_the_target_before_any_shuffle(spark, sample_dir, capsys):
+@pytest.fixture
+def plans_of_batch(spark, monkeypatch, capsys):
+    """The plans of all that a job checkpoints for one batch, with no table small enough to be broadcast unasked."""
+
+    def store(job, batch, mode):
+        batch, run = checkpoint(batch), type(batch).checkpoint
+        monkeypatch.setattr(type(batch), "checkpoint", lambda rows: rows.explain(mode) or run(rows))
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job.store(batch, 0)
+        return capsys.readouterr().out
+
+    return store
+
+
+def assert_scans_are_filtered_before_any_shuffle(plans, scans):
+    above_scans = [part.rpartition("Exchange")[2] for part in plans.split("FileScan parquet")[:-1]]
+    assert [bool(re.search("BroadcastHashJoin.*LeftSemi", above)) for above in above_scans] == [True] * scans
+
+
+def test_a_small_load_shuffles_no_whole_target_ledger_or_registry(spark, sample_dir, tmp_path, plans_of_batch):
     tables = Extract(spark, sample_dir)
-    offers = loadable(tables["recordings"]).withColumns({"file_name": F.lit(""), "in_ledger": F.lit(False)})
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan_load(offers, tables["target_keys"].withColumn("file_id", F.lit("")), tables["load_ledger"]).explain()
-    above_scan = capsys.readouterr().out.partition("FileScan parquet")[0].rpartition("Exchange hashpartitioning")[2]
-    assert re.search("BroadcastHashJoin.*LeftSemi", above_scan)
+    history = {"target_recordings": "target_keys", "ledger": "load_ledger", "registry_snapshot": "registered_isrcs"}
+    job = ContinuousLoad(Lake(spark, str(tmp_path), **{name: tables[table] for name, table in history.items()}))
+    assert_scans_are_filtered_before_any_shuffle(plans_of_batch(job, tables["recordings"].limit(20), "simple"), 3)
+
+
+def test_a_small_legacy_batch_does_not_shuffle_the_new_side(spark, sample_dir, tmp_path, plans_of_batch):
+    tables = Extract(spark, sample_dir)
+    job, batch = ShadowParity(spark, str(tmp_path), comparison_of(tables).new), tables["legacy_recordings"].limit(20)
+    assert_scans_are_filtered_before_any_shuffle(plans_of_batch(job, batch, "simple"), 1)
+
+
+def test_statuses_are_found_without_shuffling_a_payload(spark, sample_dir, tmp_path, plans_of_batch):
+    tables = Extract(spark, sample_dir)
+    job = DeclarationStatuses(spark, str(tmp_path), tables["registered_isrcs"])
+    exchanges = re.findall(r"Exchange\nInput.*", plans_of_batch(job, tables["delivered_files"], "formatted"))
+    assert exchanges and not any("payload" in exchange for exchange in exchanges)
