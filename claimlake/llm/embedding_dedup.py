@@ -33,13 +33,15 @@ class PivotIndex(NamedTuple):
     """How many nearest pivots describe a vector, on how many of their lists it stands, and how many two must share.
 
     The pivots are a sample of the vectors: four times the square root of their number, ``max_pivots`` at most,
-    and no more than fit into 64 MB.
+    and no more than fit into 64 MB. Near copies would order pivots from their own group at random, so a pivot is
+    dropped if an earlier one is within ``separation`` times the angle of a link.
     """
 
     described_by: int = 16
     posted_on: int = 5
     min_shared: int = 4
     max_pivots: int = 1 << 16
+    separation: float = 2.0
 
 
 def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -55,7 +57,9 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index:
         usable = vectors.where(_is_usable())
         classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
         classes, found = measured(store, classes, rows=F.count("*"), dimensions=F.max(F.size("embedding")))
-        postings = _described(classes, _pivots(classes, found["rows"], found["dimensions"] or 1, index), index)
+        sample = _sampled_directions(classes, found["rows"], found["dimensions"] or 1, index)
+        pivots = _separated(sample, math.cos(min(index.separation * math.acos(threshold), math.pi)))
+        postings = _described(classes, pivots, index)
         postings = store(postings).withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted_on)))
         postings = postings.withColumn("cell", F.struct("pivot", F.size("embedding").alias("dimensions")))
 
@@ -105,13 +109,22 @@ def _is_usable() -> Column:
     return is_finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _pivots(classes: DataFrame, rows: int, dimensions: int, index: PivotIndex) -> np.ndarray:
+def _sampled_directions(classes: DataFrame, rows: int, dimensions: int, index: PivotIndex) -> np.ndarray:
     count = max(min(4 * math.isqrt(rows), index.max_pivots, _MAX_PIVOT_VALUES // dimensions), 1)
     sample = classes.orderBy(F.xxhash64("class_id")).limit(count).select("embedding").toArrow()
     pivots = _scaled(sample["embedding"].combine_chunks()).astype(np.float32)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 
+def _separated(directions: np.ndarray, cosine: float) -> np.ndarray:
+    """The directions whose cosine with every earlier one is below the given."""
+    is_kept = np.ones(len(directions), bool)
+    for rows in portions(np.full(len(directions), len(directions)), 8 * _VALUES_AT_ONCE):
+        is_near = directions[rows] @ directions[: rows.stop].T >= cosine
+        is_kept[rows] = ~np.tril(is_near, rows.start - 1).any(axis=1)
+    return directions[is_kept]
+
+
 def _described(classes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
     """The vectors with ``pivots``, the numbers of their nearest pivots from the nearest on."""
     shared, (total, dimensions) = classes.sparkSession.sparkContext.broadcast(pivots), pivots.shape
@@ -136,7 +149,8 @@ def _link(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     posted = pivots[:, : index.posted_on]
     # Two vectors may be on several lists together; they count on the first of them.
     met_before = _shared_pivots(posted, posted < tile["pivot"][0].as_py()) > 0
-    candidates = _compared(tile) & ~met_before & (_shared_pivots(pivots, True) >= index.min_shared)
+    shares_enough = _shared_pivots(pivots, True) >= min(index.min_shared, pivots.shape[1])
+    candidates = _compared(tile) & ~met_before & shares_enough
     rows = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
     links = candidates[rows][:, rows] & (_cosines(_scaled(tile["embedding"].combine_chunks())[rows]) >= threshold)
     links |= links.T

@@ -117,6 +117,14 @@ def test_vectors_link_as_their_cosines_say(spark, monkeypatch):
     assert by_id(embedding_components(embeddings(spark, vectors)), "vec_id") == expected
 
 
+@pytest.mark.parametrize(("near_copies", "others"), [(2, 0), (1000, 2000)])
+def test_a_group_of_near_copies_keeps_all_its_links_whatever_its_share(spark, near_copies, others):
+    rows = np.random.default_rng(3).normal(size=(near_copies + others, 64))
+    rows[:near_copies] = 1 + 0.05 * rows[:near_copies]
+    components = embedding_components(embeddings(spark, dict(enumerate(rows.tolist()))))
+    assert tuples(components, "n_links") == [(0,)] * others + [(near_copies - 1,)] * near_copies
+
+
 def test_pairs_just_above_the_cosine_threshold_are_recalled(spark):
     bases = np.linalg.qr(np.random.default_rng(2).normal(size=(1200, 64, 2)))[0]
     cosines = np.where(np.arange(1200) < 1000, 0.9501, 0.9499)[:, None]
