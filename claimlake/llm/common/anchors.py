@@ -22,6 +22,7 @@ PLACE = ("doc_id", "anchor", "first", "last")
 PLACE_SCHEMA = "doc_id long, anchor long, first long, last long"
 
 _WINDOWS_AT_ONCE = 1 << 16
+_CONTEXT_BYTES_AT_ONCE = 1 << 22
 
 
 def winnow(
@@ -67,8 +68,12 @@ def with_contexts(texts: DataFrame, anchors: DataFrame, window: int, by_words: b
             words = own.words() if by_words else None
             offsets = (words.bounds if by_words else own.bounds)[rows]
             starts, ends = offsets + fields["first"], offsets + fields["last"] + window
-            contexts = own.cut(words.starts[starts], words.ends[ends - 1]) if by_words else own.cut(starts, ends)
-            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), **fields, "context": contexts})
+            if by_words:
+                starts, ends = words.starts[starts], words.ends[ends - 1]
+            places = pa.record_batch({"doc_id": chunk["doc_id"].take(rows), **fields})
+            # A periodic text has an anchor in every period, so its contexts can be far longer than itself.
+            for part in portions(ends - starts, _CONTEXT_BYTES_AT_ONCE):
+                yield places[part].append_column("context", pa.array(own.cut(starts[part], ends[part])))
 
     wanted = listed_per_text(texts, anchors.select(*PLACE, "seed"), "inner")
     return wanted.mapInArrow(cut, f"{PLACE_SCHEMA}, seed long, context binary")

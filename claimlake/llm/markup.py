@@ -41,6 +41,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _DESCRIBES_SOMETHING_ELSE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 
@@ -62,7 +63,7 @@ class _Element(NamedTuple):
 
 def read_tokens(html: str) -> list[Token]:
     """The tokens of a page, with every block closed. Text that the markup itself shows to be furniture is left out."""
-    reader, parts = _Reader(), _MARKUP.split(html)
+    reader, parts = _Reader(), _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag and (tag := tag.lower()) not in ("html", "head", "body"):

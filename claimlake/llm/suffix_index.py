@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,7 +153,7 @@ def _sampled_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
             data, bounds = Texts.of(chunk["text"])
             grams = gram_hashes(symbols.take(data), head_bytes)
             anchors, places = winnow(grams, head_bytes, min_bytes, chunk["doc_id"].to_numpy(), bounds)
-            heads = data[(anchors[:, None] + np.arange(head_bytes)).ravel()]
+            heads = sliding_window_view(np.pad(data, (0, head_bytes)), head_bytes)[anchors].ravel()
             yield pa.record_batch({"head": Texts(heads, head_bytes * np.arange(len(anchors) + 1)).column(), **places})
 
     return texts.mapInArrow(sample, f"head binary, {PLACE_SCHEMA}")

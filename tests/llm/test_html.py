@@ -11,6 +11,7 @@ PAGES = "page_id bigint, url string, html string"
 LONE_PAGES = {
     None: "",
     "": "",
+    f"&#{'9' * 5000};": "\ufffd",
     "plain &amp;amp; 1 < 2": "plain &amp; 1 < 2",
     "<P>a<B>b</B>\n c<br>d<p><i>e<p>f &#233;&#x1F600;&nbsp;": "ab c d\n\ne\n\nf é😀",
     '<title>t</title><script>"</p><p>no"</script><!-- <p>no --><p title="a>b">yes<style>no</style><script>no': "yes",
