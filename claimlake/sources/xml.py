@@ -1,6 +1,6 @@
 """Turn XML payloads into nested columns, one Arrow batch at a time on the executors.
 
-This is the only place where rows are read by Python. Spark's ``from_xml`` takes text rather than
+This is the only place where declarations are read by Python. Spark's ``from_xml`` takes text rather than
 bytes in a declared encoding, accepts trailing junk and any root, and can't find an element at any
 depth. The helpers here only pick out texts; what they mean is decided by column expressions.
 """
