@@ -31,8 +31,10 @@ _BIT_WORDS = 32
 # In a bucket up to this size, verifying the pairs is cheaper than making the bits that would rule them out.
 _SMALL_BUCKET = 8
 _ROUNDING = 1e-9
-# Lets the groups of a whole partition stay in the quicker of the aggregation's two hash maps.
-_LARGER_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# The quicker of an aggregation's two hash maps has one memory page, and so many signature parts fit into 16 MB.
+_FAST_MAP_BITS = 17
+_LARGER_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_FAST_MAP_BITS)}
+_MOST_TASKS_PER_PARTITION = 4
 
 
 def remove_similar_lines(
@@ -53,10 +55,10 @@ def remove_similar_lines(
         raise ValueError("threshold and recall must lie between 0 and 1")
     split = texts_of(docs).select("doc_id", F.split("text", "\n").alias("lines"))
     with scratch(docs.sparkSession) as store:
-        lines = store(_distinct_lines(split))
+        lines, distinct = measured(store, _distinct_lines(split), lines=F.count("*"))
         bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS_PER_BAND))
         with session_settings(docs.sparkSession, _LARGER_FAST_MAP):
-            buckets = store(_buckets(lines, shingle_chars, math.ceil(bands / STRATA)))
+            buckets = store(_buckets(_dealt(lines, distinct["lines"]), shingle_chars, math.ceil(bands / STRATA)))
         leaders = buckets.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("size"))
         shared = leaders.where(F.col("size") > 1).drop("size").hint("shuffle_hash")
         members = store(lookup(buckets, shared, ["bucket"], "inner"))
@@ -102,6 +104,14 @@ class _Cutter(NamedTuple):
         return F.xxhash64(wide.substr(start, F.lit(self.shingle_chars * self.width)))
 
 
+def _dealt(lines: DataFrame, counted: int) -> DataFrame:
+    """The lines partitioned by id, so that their shingles are aggregated where they arise, and in the quick map."""
+    spark = lines.sparkSession
+    wanted = max(math.ceil(counted * STRATA / 2**_FAST_MAP_BITS), spark.sparkContext.defaultParallelism)
+    most = _MOST_TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(min(wanted, most), "line_id")
+
+
 def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> DataFrame:
     """``line_id`` and ``bucket``, for each band of its signature.
 
@@ -112,8 +122,7 @@ def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> Da
     Shingles are cut from UTF-16 here, which is quicker; the rare characters that take two units count twice.
     """
     cutter = _Cutter("UTF-16BE", 2, shingle_chars)
-    # With each line in one partition beforehand, its shingles are aggregated where they arise.
-    wide = lines.repartition("line_id").select("line_id", F.encode("line", cutter.encoding).alias("wide"))
+    wide = lines.select("line_id", F.encode("line", cutter.encoding).alias("wide"))
     starts = wide.withColumn("start", F.explode(cutter.starts(F.col("wide"))))
     shingles = starts.select("line_id", cutter.hash_at(F.col("wide"), F.col("start")).alias("shingle"))
 
