@@ -58,10 +58,8 @@ def remove_similar_lines(
         lines, distinct = measured(store, _distinct_lines(split), lines=F.count("*"))
         bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**ROWS_PER_BAND))
         with session_settings(docs.sparkSession, _LARGER_FAST_MAP):
-            buckets = store(_buckets(_dealt(lines, distinct["lines"]), shingle_chars, math.ceil(bands / STRATA)))
-        leaders = buckets.groupBy("bucket").agg(F.min("line_id").alias("leader"), F.count("*").alias("size"))
-        shared = leaders.where(F.col("size") > 1).drop("size").hint("shuffle_hash")
-        members = store(lookup(buckets, shared, ["bucket"], "inner"))
+            signatures = store(_signatures(_dealt(lines, distinct["lines"]), shingle_chars, math.ceil(bands / STRATA)))
+        members = store(_shared_buckets(signatures, store))
         ids, counted = measured(store, members.select("line_id").distinct(), rows=F.count("*"))
         ids = broadcast_if_few(ids, counted["rows"])
         suspects = store(lines.join(ids, "line_id"))
@@ -112,8 +110,8 @@ def _dealt(lines: DataFrame, counted: int) -> DataFrame:
     return lines.repartition(min(wanted, most), "line_id")
 
 
-def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> DataFrame:
-    """``line_id`` and ``bucket``, for each band of its signature.
+def _signatures(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> DataFrame:
+    """For each stratum of a line, its ``line_id`` and one column per band with that band's bucket.
 
     As in one-permutation hashing, shingles are dealt into strata by hash and each stratum gives a part of the
     signature, so a shingle meets only that part's hash functions. Those flip bits of the shingle's hash. Within
@@ -132,8 +130,25 @@ def _buckets(lines: DataFrame, shingle_chars: int, bands_per_stratum: int) -> Da
         flips = [row * span + random.randrange(span) - 2**63 for row in range(ROWS_PER_BAND)]
         bands.append(F.xxhash64(F.lit(band), *(F.min(F.col("shingle").bitwiseXOR(flip)) for flip in flips)))
     stratum = F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * STRATA, 16)
-    strata = shingles.groupBy("line_id", stratum).agg(F.array(*bands).alias("bands"))
-    return strata.select("line_id", F.explode_outer("bands").alias("bucket"))
+    strata = shingles.groupBy("line_id", stratum.alias("stratum"))
+    return strata.agg(*(bucket.alias(f"band_{band}") for band, bucket in enumerate(bands))).drop("stratum")
+
+
+def _shared_buckets(signatures: DataFrame, store: Store) -> DataFrame:
+    """Each ``line_id`` in a ``bucket`` with others, and that bucket's ``leader`` and ``size``.
+
+    Most such buckets hold two lines, which are their least and greatest. Only larger ones look up their lines.
+    """
+    bands = F.array(*signatures.drop("line_id").columns)
+    buckets = signatures.select("line_id", F.explode_outer(bands).alias("bucket"))
+    ends = buckets.groupBy("bucket").agg(
+        F.min("line_id").alias("leader"), F.max("line_id").alias("last"), F.count("*").alias("size")
+    )
+    is_larger = F.col("size") > 2
+    shared, counted = measured(store, ends.where(F.col("size") > 1), larger=F.count_if(is_larger))
+    in_pairs = shared.where(~is_larger).withColumn("line_id", F.explode(F.array("leader", "last"))).drop("last")
+    larger = broadcast_if_few(shared.where(is_larger).drop("last"), counted["larger"])
+    return buckets.join(larger, "bucket").unionByName(in_pairs)
 
 
 def _components(members: DataFrame, lines: DataFrame, threshold: float, shingle_chars: int, store: Store) -> DataFrame:
@@ -143,7 +158,7 @@ def _components(members: DataFrame, lines: DataFrame, threshold: float, shingle_
     to_leader = store(_with_similarity(to_leader.toDF("a", "b"), lines, shingle_chars))
     roots = find_roots(to_leader.where(is_link), store)
 
-    members = store(with_root(members, roots, "line_id"))
+    members = store(with_root(members.where(F.col("size") > 2), roots, "line_id"))
     pairs = _open_pairs(members, to_leader, lines, threshold, shingle_chars, store)
     further = store(_with_similarity(pairs, lines, shingle_chars))
     return unite(roots, further.where(is_link).select("low_root", "high_root").toDF("a", "b"), store)
@@ -155,8 +170,8 @@ def _open_pairs(
     """The pairs within a bucket that lie in different components and that two exact bounds can't rule out."""
     parts = members.groupBy("bucket", "root").count().groupBy("bucket")
     main = F.max_by("root", F.struct("count", "root"))
-    mixed = parts.agg(main.alias("main"), F.count("*").alias("parts"), F.sum("count").alias("size"))
-    rest = lookup(members, mixed.where((F.col("parts") > 1) & (F.col("size") > 2)), ["bucket"], "inner")
+    mixed = parts.agg(main.alias("main"), F.count("*").alias("parts")).where(F.col("parts") > 1)
+    rest = lookup(members, mixed, ["bucket"], "inner")
     rest = store(rest.join(to_leader.toDF("line_id", "leader", "nearness"), ["line_id", "leader"]))
     in_large_buckets = lines.join(rest.where(F.col("size") > _SMALL_BUCKET), "line_id", "left_semi")
     rest = store(rest.join(_parity_bits(in_large_buckets, shingle_chars), "line_id", "left"))
