@@ -81,7 +81,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     More frequent lines get smaller ids and so lead their buckets: variants are nearer to their common original
     than to each other.
     """
-    lines = docs.select("doc_id", F.posexplode("lines").alias("place", "line")).where(_is_filled(F.col("line")))
+    # An inner explode would add a filter on the array's size, for which each text is split once more.
+    lines = docs.select("doc_id", F.posexplode_outer("lines").alias("place", "line")).where(_is_filled(F.col("line")))
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
     line_id = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _SERIAL_BITS)
     return firsts.select("line", "first.*", line_id.alias("line_id"))
