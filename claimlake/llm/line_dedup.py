@@ -203,11 +203,13 @@ def _parity_bits(lines: DataFrame, shingle_chars: int) -> DataFrame:
 
     Shared shingles cancel out, so two lines differ in at least as many shingles as bits.
     """
-    sets = lines.select("line_id", F.explode_outer(_shingle_set("line", shingle_chars)).alias("shingle"))
-    own_word = F.col("shingle").bitwiseAND(_BIT_WORDS - 1)
+    shingle = F.explode_outer(_shingle_set("line", shingle_chars))
+    sets = lines.repartition("line_id").select("line_id", shingle.alias("shingle"))
+    own_word = F.col("shingle").bitwiseAND(_BIT_WORDS - 1).alias("word")
     flip = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("shingle", 58))
-    bits = F.array(*(F.bit_xor(F.when(own_word == word, flip).otherwise(0)) for word in range(_BIT_WORDS)))
-    return sets.groupBy("line_id").agg(F.count("*").alias("shingles"), bits.alias("bits"))
+    words = sets.groupBy("line_id", own_word).agg(F.count("*").alias("shingles"), F.bit_xor(flip).alias("bits"))
+    bits = (F.bit_xor(F.when(F.col("word") == word, F.col("bits")).otherwise(0)) for word in range(_BIT_WORDS))
+    return words.groupBy("line_id").agg(F.sum("shingles").alias("shingles"), F.array(*bits).alias("bits"))
 
 
 def _shingle_set(line: str, shingle_chars: int) -> Column:
