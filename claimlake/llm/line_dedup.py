@@ -228,7 +228,7 @@ def _with_similarity(pairs: DataFrame, lines: DataFrame, shingle_chars: int) ->
     joined = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     of_a, of_b = (_shingle_set(f"line_{end}", shingle_chars).alias(f"of_{end}") for end in "ab")
     sets = joined.select(*pairs.columns, of_a, of_b)
-    common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+    common, both = F.size("of_a") - F.size(F.array_except("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     sizes = sets.select(*pairs.columns, common.alias("common"), both.alias("both"))
     return sizes.select(*pairs.columns, (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
 
