@@ -12,10 +12,13 @@ from claimlake.llm.common.union_find import find_roots
 from claimlake.llm.embedding_dedup import embedding_components, link_recall
 from claimlake.llm.jaccard_join import cheapest_level, jaccard_components, jaccard_links
 from claimlake.llm.line_dedup import remove_similar_lines
-from claimlake.workspace import spool
+from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING
+from claimlake.workspace import session_settings, spool
 from tests.llm.corpora import by_id, documents, odd_texts, prose, reworded, smallest_reachable
 from tests.support.tables import frame, tuples
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_union_find_joins_chains_and_cycles(spark):
     order = np.random.default_rng(0).permutation(40).tolist()
@@ -62,7 +65,8 @@ def test_a_prefix_grows_only_while_its_lists_stay_short():
     assert cheapest_level(np.array([5] * 24 + [10_000] * 76), 20) == 5
 
 
-def test_one_line_of_each_component_stays(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_one_line_of_each_component_stays(spark, settings):
     base, chain = prose(2, 40), [prose(3, 40)]
     for step in range(8):
         chain.append(reworded(chain[-1], 1, step))
@@ -80,7 +84,8 @@ def test_one_line_of_each_component_stays(spark):
         kept = [line for at, line in enumerate(own) if roots.get((doc_id, at), (doc_id, at)) == (doc_id, at)]
         filled = sum(key[0] == doc_id for key in lines)
         expected[doc_id] = {"n_lines": filled, "n_removed": len(own) - len(kept), "text": "\n".join(kept)}
-    assert by_id(remove_similar_lines(documents(spark, texts))) == expected
+    with session_settings(spark, settings):
+        assert by_id(remove_similar_lines(documents(spark, texts))) == expected
 
 
 def test_lines_at_the_threshold_are_found_and_none_below_it(spark):
