@@ -37,6 +37,10 @@ def role_class(role: Column) -> Column:
 
 
 def rows_digest(*columns: str) -> Column:
-    """An aggregate of 128 bits that is equal for groups with the same rows equally often, in any order."""
-    row = F.to_json(F.struct(*columns))
-    return F.array(*(F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(28, 0)")) for seed in (0, 1)))
+    """An aggregate of 128 bits that is equal for groups with the same rows equally often, in any order.
+
+    Hashing passes over nulls, so their places are hashed too. Hashes are summed by halves, which fit plain integers.
+    """
+    row = [part for column in columns for part in (F.isnull(column), F.col(column))]
+    hashes = [F.xxhash64(F.lit(seed), *row) for seed in (0, 1)]
+    return F.array(*(F.sum(F.shiftright(F.shiftleft(value, skipped), 32)) for value in hashes for skipped in (0, 32)))

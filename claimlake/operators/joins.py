@@ -37,6 +37,16 @@ def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def unmatched_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that don't occur in ``other``, each with its ``row_count``.
+
+    Where counts are enough, this takes one shuffle and no join, and both sides are reduced before it.
+    """
+    sides = stack(rows.select(*keys, F.lit(True).alias("_own")), other.select(*keys, F.lit(False).alias("_own")))
+    counted = sides.groupBy(*keys).agg(F.count("*").alias("row_count"), F.bool_and("_own").alias("_alone"))
+    return counted.where("_alone").drop("_alone")
+
+
 def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """The rows, with a boolean column that says whether their keys occur in ``other``."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import any_of, named
 from claimlake.operators.gate import MAX_TITLE_LENGTH
-from claimlake.operators.joins import first_per_key, flag_matching, lookup
-from claimlake.operators.sizing import narrowed
+from claimlake.operators.joins import first_per_key, lookup
+from claimlake.operators.sizing import broadcast_if_few, narrowed
 from claimlake.operators.states import of_files
 from claimlake.vocabulary import FAILED, INSERTED, LOAD_OUTCOMES, LOADED, RECOVERED, RULED, SKIPPED
 from claimlake.workspace import checkpoint, measured, side_by_side
@@ -30,9 +30,15 @@ def refused_by_target() -> Column:
 
 
 def pending_offers(gold: DataFrame, files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The gold rows of ``files``, with the file's name and whether the ledger has noted them already."""
+    """The gold rows of ``files``, with the file's name and whether the ledger has noted them already.
+
+    Only files that are tried again have ledger rows. These are counted first, since few need no shuffle of gold.
+    """
     offers = gold.join(files.select("file_id", "file_name"), "file_id")
-    return flag_matching(offers, of_files(ledger, files), LEDGER_KEY, "in_ledger")
+    noted = of_files(ledger, files).select(*LEDGER_KEY).distinct().withColumn("in_ledger", F.lit(True))
+    noted, counted = measured(checkpoint, noted, rows=F.count("*"))
+    flagged = lookup(offers, broadcast_if_few(noted, counted["rows"]), LEDGER_KEY)
+    return flagged.withColumn("in_ledger", F.col("in_ledger").isNotNull())
 
 
 def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back: Column | None = None) -> DataFrame:
@@ -45,6 +51,7 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
     FAILED in any case, which leaves them for a later load.
 
     Few offers filter the target while it is scanned, so only its rows with their keys are shuffled.
+    The ids of each key are settled on narrow rows, so that the offers themselves are shuffled once.
     """
     known = target.select(*TARGET_KEY, *(F.col(name).alias(f"prior_{name}") for name in ("target_id", "file_id")))
     is_held_back = F.lit(False) if held_back is None else F.coalesce(held_back, F.lit(False))
@@ -54,6 +61,8 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
 
     can_insert = ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
     firsts = first_per_key(offers.where(can_insert), TARGET_KEY, ["file_name", "file_id", "resource_ref", "unused_id"])
+    new_ids = firsts.select(*TARGET_KEY, F.col("unused_id").alias("inserted_id"))
+    ids = new_ids.join(narrowed(known.dropna(subset=TARGET_KEY), offers, TARGET_KEY, offered), TARGET_KEY, "full")
     key_id = F.coalesce("prior_target_id", "inserted_id")
     outcome = (
         F.when(F.col("in_ledger"), SKIPPED)
@@ -62,8 +71,7 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
         .otherwise(RECOVERED)
     )
     return (
-        lookup(offers, firsts.select(*TARGET_KEY, F.col("unused_id").alias("inserted_id")), TARGET_KEY)
-        .join(narrowed(known, offers, TARGET_KEY, offered), TARGET_KEY, "left")
+        lookup(offers, ids, TARGET_KEY)
         .withColumn("outcome", outcome)
         .withColumn("target_id", F.when(F.col("outcome").isin(INSERTED, RECOVERED), key_id))
         .drop("in_ledger", "is_held_back", "unused_id", "inserted_id")

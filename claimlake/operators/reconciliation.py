@@ -11,7 +11,7 @@ from claimlake.functions.codes import content_id
 from claimlake.functions.logic import first_that_applies, named
 from claimlake.functions.manifests import parse_manifest
 from claimlake.operators.gate import LABEL
-from claimlake.operators.joins import drop_matching, stack
+from claimlake.operators.joins import drop_matching, stack, unmatched_keys
 from claimlake.operators.loading import LEDGER_KEY, TARGET_KEY
 from claimlake.operators.returns import loaded_messages
 from claimlake.operators.states import files_in, of_files
@@ -55,9 +55,12 @@ def archive_problems(file_index: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def without_destination(silver: DataFrame, gold: DataFrame, rejections: DataFrame) -> DataFrame:
-    """Silver recordings that neither gold nor the rejections answer. One without a label can't be traced."""
+    """Silver's labels that neither gold nor the rejections answer, each with its ``row_count``.
+
+    A recording without a label can't be traced.
+    """
     answered = gold.select(*LABEL).union(rejections.select(*LABEL))
-    return drop_matching(silver, answered.where(F.col("resource_ref").isNotNull()), LABEL)
+    return unmatched_keys(silver, answered.where(F.col("resource_ref").isNotNull()), LABEL)
 
 
 def not_in_ledger(gold: DataFrame, file_index: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -125,7 +128,10 @@ def unmatched_rows(stored: DataFrame, reread: DataFrame, name: str) -> DataFrame
 
 @dataclass(frozen=True)
 class Layers:
-    """What a reconciliation reads. ``declared`` is every recording, good or bad; ``returns`` has each kept copy."""
+    """What a reconciliation reads. ``declared`` is every recording, good or bad; ``returns`` has each kept copy.
+
+    A row of ``unanswered_silver`` stands for ``row_count`` recordings.
+    """
 
     file_index: DataFrame
     archive: DataFrame
@@ -161,13 +167,14 @@ def all_gaps(layers: Layers) -> DataFrame:
         ONLY_IN_LEDGER: F.count_if(F.col("in_target") == 0),
         ONLY_IN_TARGET: F.count_if(F.col("in_ledger") == 0),
     }
+    unnoted = of_files(unmatched_keys(layers.gold, layers.ledger, LEDGER_KEY), files_in(index, LOADED))
     problem = F.col("problem")
     unsound = return_problems(loaded_messages(layers.messages, index), layers.declared, layers.returns)
     return stack(
         per_file(archive_problems(index, layers.archive).where(problem != NOT_INDEXED), problem),
         per_file(index.where(~F.col("file_state").isin(*FINAL_STATES)), F.lit(STUCK)),
-        in_total(layers.unanswered_silver, {NO_DESTINATION: F.count("*")}),
-        in_total(not_in_ledger(layers.gold, index, layers.ledger), {NOT_IN_LEDGER: F.count("*")}),
+        in_total(layers.unanswered_silver, {NO_DESTINATION: F.sum("row_count")}),
+        in_total(unnoted, {NOT_IN_LEDGER: F.sum("row_count")}),
         in_total(id_places, one_sided_ids),
         per_file(unsound, problem).distinct(),
     )

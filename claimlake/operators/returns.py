@@ -102,9 +102,11 @@ def status_documents(messages: DataFrame, items: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), xml_element("Reason", F.col("reason"))).otherwise(""),
         F.lit("</ClaimStatus>\n"),
     )
-    lines = F.sort_array(F.collect_list(F.struct(_item_order().alias("sort_key"), line.alias("line"))))
+    # Spark interprets the argument of collect_list row by row, but compiles a column that is made beforehand.
+    entries = items.withColumn("entry", F.struct(_item_order().alias("sort_key"), line.alias("line")))
+    lines = F.sort_array(F.collect_list("entry"))
     counts = {"item_count": F.count("*"), **status_counts()}
-    bodies = items.groupBy("file_id").agg(F.array_join(lines["line"], "").alias("body"), *named(counts))
+    bodies = entries.groupBy("file_id").agg(F.array_join(lines["line"], "").alias("body"), *named(counts))
 
     document = F.concat(
         F.lit(DOCUMENT_START + INDENT),

@@ -21,6 +21,7 @@ from claimlake.plans.registry import refresh_registry
 from claimlake.plans.returns import generate_returns
 from claimlake.plans.rules import apply_rules
 from claimlake.plans.stage import StageReport
+from claimlake.session import tuned_for_stages
 from claimlake.sources.csv_exports import LEGACY_EXPORT, REGISTRY_EXPORT, read_legacy_export, read_registry_export
 from claimlake.sources.extract import Extract
 from claimlake.sources.inbox import read_inbox
@@ -93,7 +94,9 @@ def stage_by_stage(lake: Lake, inputs: Inputs, stages: Iterable[str] = STAGES) -
     """Run stages in order, giving each report as it comes. One that isn't ok doesn't stop the later ones."""
     lake.prepare()
     for stage in stages:
-        yield STAGES[stage](lake, inputs)
+        with tuned_for_stages(lake.spark):
+            report = STAGES[stage](lake, inputs)
+        yield report
 
 
 def run_stages(lake: Lake, inputs: Inputs, stages: Iterable[str] = STAGES) -> dict[str, StageReport]:

@@ -34,12 +34,13 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     index, recordings = tables["file_index"], tables["recordings"]
     in_gold = files_in(index, RULED, LOADED).select("file_id", "file_state")
     is_unanswered = F.col("resource_ref").isNull() | F.col("file_state").isNull()
+    unanswered = passing(recordings).join(in_gold, "file_id", "left").where(is_unanswered)
     layers = Layers(
         file_index=index,
         archive=tables["raw_archive"],
         messages=tables["messages"],
         declared=recordings,
-        unanswered_silver=passing(recordings).join(in_gold, "file_id", "left").where(is_unanswered),
+        unanswered_silver=unanswered.withColumn("row_count", F.lit(1)),
         gold=loadable(recordings),
         ledger=tables["load_ledger"],
         target=tables["target_keys"],

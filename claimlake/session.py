@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from claimlake.workspace import session_settings
+
+# The settings that the stages also ask of a session that someone else has started.
+STAGE_SETTINGS = {
+    # A join whose measured partitions are this small on one side is hashed rather than sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The tables compress so well that splits of the default size make a few long tasks and leave cores idle.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 SETTINGS = {
+    **STAGE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys and hot lots are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A join whose measured partitions are this small on one side is hashed rather than sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A table has one folder a week, and listing some years of them is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The stages run the same expressions many times; the default cache would compile them anew.
@@ -31,3 +41,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("claimlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tuned_for_stages(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those ``STAGE_SETTINGS`` for which the session has no value of its own."""
+    unset = {key: value for key, value in STAGE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

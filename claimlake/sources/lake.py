@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.sources import folders, schemas
-from claimlake.sources.tables import LotTable, SnapshotTable, Table
+from claimlake.sources.tables import ArchiveTable, LoadedTable, LotTable, SnapshotTable, Table
 
 
 class Lake:
@@ -29,7 +29,7 @@ class Lake:
             self.tables[name] = kind(spark, f"{self.base}/{folder}", ddl, inherited.pop(name, None))
             return self.tables[name]
 
-        self.raw_archive = table(LotTable, "raw_archive", "bronze/raw_archive", schemas.RAW_ARCHIVE)
+        self.raw_archive = table(ArchiveTable, "raw_archive", "bronze/raw_archive", schemas.RAW_ARCHIVE)
         self.file_index = table(LotTable, "file_index", "bronze/file_index", schemas.FILE_INDEX)
         self.silver_messages = table(LotTable, "silver_messages", "silver/messages", schemas.MESSAGES)
         self.silver_recordings = table(LotTable, "silver_recordings", "silver/recordings", schemas.RECORDINGS)
@@ -42,10 +42,10 @@ class Lake:
         self.gold_recordings = table(LotTable, "gold_recordings", "gold/recordings", schemas.GOLD_RECORDINGS)
         self.gold_contributors = table(LotTable, "gold_contributors", "gold/contributors", schemas.GOLD_CONTRIBUTORS)
         self.gold_rejections = table(LotTable, "gold_rejections", "gold/rejections", schemas.REJECTED_RECORDINGS)
-        self.ledger = table(Table, "ledger", "gold/ledger", schemas.LEDGER)
-        self.target_recordings = table(Table, "target_recordings", "target/recordings", schemas.TARGET_RECORDINGS)
+        self.ledger = table(LoadedTable, "ledger", "gold/ledger", schemas.LEDGER)
+        self.target_recordings = table(LoadedTable, "target_recordings", "target/recordings", schemas.TARGET_RECORDINGS)
         self.target_contributors = table(
-            Table, "target_contributors", "target/contributors", schemas.TARGET_CONTRIBUTORS
+            LoadedTable, "target_contributors", "target/contributors", schemas.TARGET_CONTRIBUTORS
         )
         self.target_control = table(Table, "target_control", "target/control", schemas.TARGET_CONTROL)
         self.return_items = table(LotTable, "return_items", "returns/items", schemas.RETURN_ITEMS)

@@ -31,6 +31,9 @@ class Table:
 
     partition_column: str | None = None
     writes_one_partition = False
+    rebalances = True
+    # A row group is the least that a reading task can be given.
+    row_group_bytes = 16 << 20
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, inherited: DataFrame | None = None):
         self.spark = spark
@@ -86,11 +89,13 @@ class Table:
 
         def save(frame: DataFrame) -> None:
             writer = frame.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer = writer.option("parquet.block.size", self.row_group_bytes)
             writer.parquet(self.path, partitionBy=self.partition_column)
 
         partitions = {"partitions": F.collect_set(*gathered_by)} if gathered_by and mode == "overwrite" else {}
-        balanced = self._conform(rows).hint("rebalance", *gathered_by)
-        return measured(save, balanced, rows=F.count("*"), **partitions)[1]
+        conformed = self._conform(rows)
+        placed = conformed.hint("rebalance", *gathered_by) if self.rebalances else conformed
+        return measured(save, placed, rows=F.count("*"), **partitions)[1]
 
     def _empty_partition(self, value: str) -> None:
         """A dynamic overwrite passes over a partition without rows, so such a one is overwritten by name."""
@@ -103,6 +108,12 @@ class Table:
         )
 
 
+class LoadedTable(Table):
+    """A table that loads add to. The joins of a load leave its rows evenly spread, so they are not shuffled again."""
+
+    rebalances = False
+
+
 class SnapshotTable(Table):
     """A table that is replaced whole. It has one partition, so the old rows stay until the new are written."""
 
@@ -171,6 +182,12 @@ class LotTable(Table):
         return written["rows"]
 
 
+class ArchiveTable(LotTable):
+    """A table of whole files. They compress well and are slow to parse, so many tasks must be able to share a lot."""
+
+    row_group_bytes = 2 << 20
+
+
 class BatchTable(Table):
     """A table that a stream adds to. Each batch owns a partition, so a replay doubles nothing."""
 

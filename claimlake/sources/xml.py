@@ -155,11 +155,14 @@ def _column_reader(source: str | Shape) -> Callable[[ElementTree.Element], Any]:
         return lambda element: [read_child(child) for child in element.findall(tag)]
     parents, _, leaf = source.rpartition("/")
 
+    def child_text(element: ElementTree.Element) -> str | None:
+        return element.findtext(leaf, "").strip() or None
+
     def first_text(element: ElementTree.Element) -> str | None:
-        for parent in element.findall(parents) if parents else (element,):
+        for parent in element.findall(parents):
             text = parent.findtext(leaf)
             if text is not None:
                 return text.strip() or None
         return None
 
-    return first_text
+    return first_text if parents else child_text
