@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.logic import any_of, named
 from claimlake.operators.gate import MAX_TITLE_LENGTH
-from claimlake.operators.joins import first_per_key, lookup
-from claimlake.operators.sizing import broadcast_if_few, narrowed
+from claimlake.operators.joins import first_per_key, lookup, stack
+from claimlake.operators.sizing import CrowdedKeys, are_few, broadcast_if_few, narrowed
 from claimlake.operators.states import of_files
 from claimlake.vocabulary import FAILED, INSERTED, LOAD_OUTCOMES, LOADED, RECOVERED, RULED, SKIPPED
 from claimlake.workspace import checkpoint, measured, side_by_side
@@ -51,7 +51,7 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
     FAILED in any case, which leaves them for a later load.
 
     Few offers filter the target while it is scanned, so only its rows with their keys are shuffled.
-    The ids of each key are settled on narrow rows, so that the offers themselves are shuffled once.
+    Of many offers, only those are shuffled whose key also occurs in another offer or in the target.
     """
     known = target.select(*TARGET_KEY, *(F.col(name).alias(f"prior_{name}") for name in ("target_id", "file_id")))
     is_held_back = F.lit(False) if held_back is None else F.coalesce(held_back, F.lit(False))
@@ -59,10 +59,13 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
     used = target.select("target_id").union(ledger.select("target_id"))
     offers, offered = _with_unused_ids(offers.withColumn("is_held_back", is_held_back), used)
 
-    can_insert = ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
-    firsts = first_per_key(offers.where(can_insert), TARGET_KEY, ["file_name", "file_id", "resource_ref", "unused_id"])
-    new_ids = firsts.select(*TARGET_KEY, F.col("unused_id").alias("inserted_id"))
-    ids = new_ids.join(narrowed(known.dropna(subset=TARGET_KEY), offers, TARGET_KEY, offered), TARGET_KEY, "full")
+    known = known.dropna(subset=TARGET_KEY)
+    if are_few(offers, offered):
+        settled = _with_key_ids(offers, narrowed(known, offers, TARGET_KEY, offered))
+    else:
+        shared = CrowdedKeys(stack(offers.select(*TARGET_KEY), known.select(*TARGET_KEY)), TARGET_KEY, limit=1)
+        alone = shared.drop(offers).withColumn("inserted_id", F.when(_can_insert(), F.col("unused_id")))
+        settled = stack(_with_key_ids(shared.keep(offers), shared.keep(known)), alone)
     key_id = F.coalesce("prior_target_id", "inserted_id")
     outcome = (
         F.when(F.col("in_ledger"), SKIPPED)
@@ -71,13 +74,27 @@ def plan_load(offers: DataFrame, target: DataFrame, ledger: DataFrame, held_back
         .otherwise(RECOVERED)
     )
     return (
-        lookup(offers, ids, TARGET_KEY)
-        .withColumn("outcome", outcome)
+        settled.withColumn("outcome", outcome)
         .withColumn("target_id", F.when(F.col("outcome").isin(INSERTED, RECOVERED), key_id))
         .drop("in_ledger", "is_held_back", "unused_id", "inserted_id")
     )
 
 
+def _can_insert() -> Column:
+    return ~(F.col("in_ledger") | F.col("is_held_back") | refused_by_target())
+
+
+def _with_key_ids(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the ``known`` row of each offer's key, and as ``inserted_id`` the id of the key's first acceptable offer.
+
+    The ids of each key are settled on narrow rows, so that the offers themselves are shuffled once.
+    """
+    order = ["file_name", "file_id", "resource_ref", "unused_id"]
+    firsts = first_per_key(offers.where(_can_insert()), TARGET_KEY, order)
+    new_ids = firsts.select(*TARGET_KEY, F.col("unused_id").alias("inserted_id"))
+    return lookup(offers, new_ids.join(known, TARGET_KEY, "full"), TARGET_KEY)
+
+
 def _with_unused_ids(rows: DataFrame, used: DataFrame) -> tuple[DataFrame, int]:
     """Fix and count the rows, and give each an ``unused_id`` above all ``used`` ids, without a global order.
 

@@ -99,7 +99,9 @@ def decision_counts(decided: DataFrame) -> DataFrame:
     )
     always_shown = decided.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(is_loadable)), F.lit(0))
     return (
-        decided.select(F.inline(tallies), F.lit(1).alias("amount"))
+        decided.groupBy("reason", "flags")
+        .agg(F.count("*").alias("amount"))
+        .select(F.inline(tallies), "amount")
         .union(always_shown)
         .groupBy("section", "metric")
         .agg(F.sum("amount").alias("amount"))

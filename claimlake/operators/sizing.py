@@ -29,9 +29,14 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (largest or 0) > group_limit(rows)
 
 
+def are_few(rows: DataFrame, counted: int) -> bool:
+    """True if so many narrow rows may be broadcast."""
+    return counted <= _limit(rows, BROADCAST_LIMIT_SETTING)
+
+
 def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number is within the limit; more are shuffled."""
-    return F.broadcast(rows) if counted <= _limit(rows, BROADCAST_LIMIT_SETTING) else rows
+    return F.broadcast(rows) if are_few(rows, counted) else rows
 
 
 def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], counted: int) -> DataFrame:
@@ -39,7 +44,7 @@ def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], counted:
 
     If the batch's counted rows can be broadcast, the table is filtered while it is scanned.
     """
-    if counted > _limit(batch, BROADCAST_LIMIT_SETTING):
+    if not are_few(batch, counted):
         return history
     return history.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 

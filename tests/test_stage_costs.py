@@ -12,12 +12,14 @@ from claimlake.functions.codes import rows_digest
 from claimlake.operators.loading import pending_offers, plan_load
 from claimlake.operators.reconciliation import without_destination
 from claimlake.operators.returns import status_documents
+from claimlake.operators.rules import decision_counts
+from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING
 from claimlake.plans.full_run import STAGES, run_stages
 from claimlake.plans.stage import StageReport
 from claimlake.sources import schemas
 from claimlake.sources.lake import Lake
 from claimlake.workspace import checkpoint, session_settings
-from tests.support.tables import frame, tuples
+from tests.support.tables import assert_same_rows, frame, tuples
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 HASH_JOIN_SIZE = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
@@ -78,6 +80,30 @@ def test_a_load_shuffles_its_recordings_once(spark, shuffles_of):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_large_load_sets_apart_the_recordings_that_share_a_key(spark, broadcast_limit):
+    singles = [f"z{number:02}" for number in range(20)]
+    songs = [{**SONG, "isrc": isrc} for isrc in [*"abcch", None, None, *singles]]
+    songs += [{**SONG, "isrc": isrc, "duration_sec": None} for isrc in "cd"]
+    gold = checkpoint(frame(spark, schemas.GOLD_RECORDINGS, songs).coalesce(1))
+    files = F.broadcast(frame(spark, schemas.FILE_INDEX, [{"file_id": "f", "file_name": "f.xml"}]))
+    stored = [{"file_id": "f", "message_id": "M", "isrc": isrc, "target_id": n} for n, isrc in enumerate([*"ab", None])]
+    target, ledger = frame(spark, schemas.TARGET_RECORDINGS, stored), frame(spark, schemas.LEDGER, stored[:1])
+    offers, held_back = pending_offers(gold, files, ledger), F.col("isrc") == "h"
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_limit)}):
+        outcomes = plan_load(offers, target, ledger, held_back)
+    assert_same_rows(outcomes, plan_load(offers, target, ledger, held_back))
+    by_task = outcomes.groupBy(F.spark_partition_id()).agg(F.collect_set("isrc").alias("isrcs")).collect()
+    assert not any({"a", "b", "c"} & set(task.isrcs) and set(singles) & set(task.isrcs) for task in by_task)
+
+
+def test_decisions_are_counted_before_they_are_spelled_out(spark, shuffles_of):
+    decided = checkpoint(frame(spark, "reason string, flags string", [(None, None), (None, "X,Y"), ("R", "X")] * 2))
+    expected = [("ACCEPTED", "loadable", 4), ("FLAGGED", "X", 2), ("FLAGGED", "Y", 2), ("REJECTED", "R", 2)]
+    assert tuples(decision_counts(decided)) == expected
+    assert "flags" in shuffles_of(decision_counts(decided))[0]
+
+
 def test_unanswered_recordings_are_counted_in_one_shuffle(spark, shuffles_of):
     def labelled(*labels):
         return checkpoint(frame(spark, "file_id string, resource_ref string", [("f", label) for label in labels]))
