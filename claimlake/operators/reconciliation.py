@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.codes import content_id
+from claimlake.functions.codes import content_id, rows_digest
 from claimlake.functions.logic import first_that_applies, named
 from claimlake.functions.manifests import parse_manifest
 from claimlake.operators.gate import LABEL
@@ -63,6 +63,25 @@ def without_destination(silver: DataFrame, gold: DataFrame, rejections: DataFram
     return unmatched_keys(silver, answered.where(F.col("resource_ref").isNotNull()), LABEL)
 
 
+def lots_that_differ(new: DataFrame, stored: DataFrame) -> list[str]:
+    """The lots in which the two sides don't hold the same rows equally often. Only digests are shuffled."""
+    sides = (rows.groupBy("lot").agg(rows_digest(*new.columns).alias("digest")) for rows in (new, stored))
+    unmatched = stack(*sides).groupBy("lot", "digest").count().where(F.col("count") == 1)
+    return sorted({row.lot for row in unmatched.collect()})
+
+
+def without_destination_by_lot(silver: DataFrame, gold: DataFrame, rejections: DataFrame) -> DataFrame:
+    """:func:`without_destination` for tables that keep a recording and its answer in the same lot.
+
+    Every label is read. Those of a lot whose answers are just its labels are then settled without a shuffle.
+    """
+    has_label = F.col("resource_ref").isNotNull()
+    sides = (rows.where(has_label).select("lot", *LABEL) for rows in (silver, stack(gold, rejections)))
+    lots = lots_that_differ(*sides)
+    unsettled = silver.where(F.col("lot").isin(lots) | ~has_label)
+    return without_destination(unsettled, *(rows if lots else rows.limit(0) for rows in (gold, rejections)))
+
+
 def not_in_ledger(gold: DataFrame, file_index: DataFrame, ledger: DataFrame) -> DataFrame:
     """Gold recordings of LOADED files that the ledger has not noted."""
     return drop_matching(of_files(gold, files_in(file_index, LOADED)), ledger, LEDGER_KEY)

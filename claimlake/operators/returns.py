@@ -102,8 +102,10 @@ def status_documents(messages: DataFrame, items: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), xml_element("Reason", F.col("reason"))).otherwise(""),
         F.lit("</ClaimStatus>\n"),
     )
+    # Collecting makes nothing smaller, so the items are shuffled before they grow into lines.
+    gathered = items.repartition("file_id")
     # Spark interprets the argument of collect_list row by row, but compiles a column that is made beforehand.
-    entries = items.withColumn("entry", F.struct(_item_order().alias("sort_key"), line.alias("line")))
+    entries = gathered.withColumn("entry", F.struct(_item_order().alias("sort_key"), line.alias("line")))
     lines = F.sort_array(F.collect_list("entry"))
     counts = {"item_count": F.count("*"), **status_counts()}
     bodies = entries.groupBy("file_id").agg(F.array_join(lines["line"], "").alias("body"), *named(counts))

@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.codes import rows_digest
-from claimlake.operators.joins import stack
+from claimlake.operators.reconciliation import lots_that_differ
 from claimlake.operators.returns import (
     addressed_messages,
     changed_documents,
@@ -46,16 +45,10 @@ def publish_returns(lake: Lake, messages: DataFrame, statuses: DataFrame) -> Sta
     """
     messages, seen = measured(checkpoint, messages, messages=F.count("*"), lots=F.collect_set("lot"))
     items, table = items_of(broadcast_if_few(messages, seen["messages"]), statuses), lake.return_items
-    lots = _lots_that_differ(items, table.read()) if table.stored_lots() else seen["lots"]
+    lots = lots_that_differ(items, table.read()) if table.stored_lots() else seen["lots"]
     if lots:
         table.replace_lots(items.where(F.col("lot").isin(lots)), lots)
     documents, written = status_documents(messages, table.read()), 0
     if seen["messages"]:
         written = lake.outbox.append(changed_documents(documents, lake.outbox.read()))
     return StageReport("returns", {"messages": seen["messages"], "written": written}, lake.current_returns())
-
-
-def _lots_that_differ(new: DataFrame, stored: DataFrame) -> list[str]:
-    sides = (rows.groupBy("lot").agg(rows_digest(*new.columns).alias("digest")) for rows in (new, stored))
-    unmatched = stack(*sides).groupBy("lot", "digest").count().where(F.col("count") == 1)
-    return sorted({row.lot for row in unmatched.collect()})

@@ -15,6 +15,7 @@ from claimlake.operators.returns import status_documents
 from claimlake.operators.rules import decision_counts
 from claimlake.operators.sizing import BROADCAST_LIMIT_SETTING
 from claimlake.plans.full_run import STAGES, run_stages
+from claimlake.plans.reconcile import stored_layers
 from claimlake.plans.stage import StageReport
 from claimlake.sources import schemas
 from claimlake.sources.lake import Lake
@@ -25,6 +26,11 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 HASH_JOIN_SIZE = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 SONG = {"file_id": "f", "message_id": "M", "title": "T", "duration_sec": 1, "reference_date": "d", "holder_id": "h"}
+DECIDED = {
+    "silver_recordings": schemas.RECORDINGS,
+    "gold_recordings": schemas.GOLD_RECORDINGS,
+    "gold_rejections": schemas.REJECTED_RECORDINGS,
+}
 
 
 @pytest.fixture
@@ -113,6 +119,37 @@ def test_unanswered_recordings_are_counted_in_one_shuffle(spark, shuffles_of):
     assert tuples(unanswered.fillna("none")) == [("f", "c", 2), ("f", "none", 1)]
 
 
+def lake_with_labels(spark, folder, **labels):
+    """A lake whose tables hold recordings written as lot, file and label, one character each."""
+    lake = Lake(spark, str(folder))
+    for name, spelled in labels.items():
+        rows = [{"lot": text[0], "file_id": text[1], "resource_ref": text[2:] or None} for text in spelled.split()]
+        lake.tables[name].append(frame(spark, DECIDED[name], rows))
+    return lake
+
+
+def test_the_labels_of_fully_answered_lots_are_not_shuffled(spark, tmp_path):
+    labels = {"silver_recordings": "1fa 1fa 1fb 1f 2ga", "gold_recordings": "1fa 1f 2ga", "gold_rejections": "1fa 1fb"}
+    lake = lake_with_labels(spark, tmp_path, **labels)
+    unanswered = stored_layers(lake).unanswered_silver
+    assert tuples(unanswered) == [("f", None, 1)]
+    assert set(unanswered.inputFiles()) <= set(lake.silver_recordings.read().inputFiles())
+
+
+def test_lost_swapped_and_misplaced_answers_are_judged_label_by_label(spark, tmp_path):
+    labels = {"silver_recordings": "1fa 1fb 2ga 2ga 3ha 4ia 4i", "gold_recordings": "1fa 1fa 4ia 5ha"}
+    unanswered = stored_layers(lake_with_labels(spark, tmp_path, **labels)).unanswered_silver
+    assert tuples(unanswered) == [("f", "b", 1), ("g", "a", 2), ("i", None, 1)]
+
+
+def test_status_items_are_shuffled_before_they_become_lines(spark, shuffles_of):
+    messages = frame(spark, "file_id string, lot string, message_id string, stem string", [("f", "a", "M", "M")])
+    items = checkpoint(frame(spark, schemas.RETURN_ITEMS, [{"file_id": "f", "resource_ref": "A1"}]))
+    shuffles = shuffles_of(status_documents(messages, items))
+    assert sum("resource_ref" in columns for columns in shuffles) == 1
+    assert not any("buf#" in columns or "entry#" in columns for columns in shuffles)
+
+
 def test_status_lines_are_made_before_they_are_collected(spark, capsys):
     messages = frame(spark, "file_id string, lot string, message_id string, stem string", [("f", "a", "M", "M")])
     items = checkpoint(frame(spark, schemas.RETURN_ITEMS, [{"file_id": "f", "resource_ref": "A1"}]))
